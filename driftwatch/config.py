@@ -24,7 +24,11 @@ class DataSettings:
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Which model is served and how its boosted trees are grown."""
+    """Which model is served and how its boosted trees are grown.
+
+    Each tree sees `row_share` of the rows and each split `feature_share` of the features. A split
+    chooses among `max_bins` ranges of a number or as many groups of a text's values.
+    """
 
     name: str = "income_model"
     n_estimators: int = 200
@@ -33,7 +37,7 @@ class ModelSettings:
     row_share: float = 0.8
     feature_share: float = 0.8
     max_bins: int = 64
-    min_leaf_rows: int = 10
+    min_leaf_rows: int = 20
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,13 @@ class PromotionSettings:
     min_auc_improvement: float = 0.005
 
 
+@dataclass(frozen=True)
+class ScoringSettings:
+    """The run time (UTC) under which scored rows are logged if they bring no time of their own."""
+
+    run_at: datetime = datetime(2025, 5, 2)
+
+
 @dataclass(frozen=True)
 class MonitoringSettings:
     """When drift is checked, how far a check looks back and when it raises an alert.
@@ -56,6 +67,7 @@ class MonitoringSettings:
     history_days: int = 30
     drift_threshold: float = 0.15
     small_sample_tests: bool = False
+    segment_by: str = "education"
 
     def __post_init__(self) -> None:
         if self.window_days < 1 or self.history_days < 0:
@@ -88,6 +100,7 @@ class Settings:
     data: DataSettings = DataSettings()
     model: ModelSettings = ModelSettings()
     promotion: PromotionSettings = PromotionSettings()
+    scoring: ScoringSettings = ScoringSettings()
     monitoring: MonitoringSettings = MonitoringSettings()
     stream: StreamSettings = StreamSettings()
 

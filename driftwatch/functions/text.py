@@ -1,4 +1,6 @@
-"""Stripping text, and reading numbers and labels out of it."""
+"""Stripping text, and reading names, numbers and labels out of it."""
+
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,10 +8,11 @@ from pyspark.sql import functions as F
 from driftwatch.schema import HIGH_INCOME
 
 # The characters with Unicode's White_Space property. Spark's `trim` knows only the space.
-WHITE_SPACE = (
-    "\t\n\x0b\x0c\r \x85\xa0           "
-    "     　"
+_WHITE_SPACE_CODES = (
+    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F,
+    0x205F, 0x3000,
 )
+WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -22,7 +25,11 @@ def strip(text: Column | str) -> Column:
 
 def normalized_names(header: Column | str) -> Column:
     """A comma-separated header as names in lower case, with underscores for hyphens and spaces."""
-    return F.split(F.translate(F.lower(header), "- ", "__"), ",")
+    # Each executor needs seconds to load the Unicode case tables, which ASCII can do without.
+    is_ascii = F.octet_length(header) == F.length(header)
+    ascii_lowered = F.translate(header, ascii_uppercase, ascii_lowercase)
+    lowered = F.when(is_ascii, ascii_lowered).otherwise(F.lower(header))
+    return F.split(F.translate(lowered, "- ", "__"), ",")
 
 
 def parse_integer(text: Column) -> Column:

@@ -1,10 +1,12 @@
 """Arithmetic on UTC timestamps without a zone, which the session's time zone never affects."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MICROS_PER_SECOND = 1_000_000
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -13,6 +15,11 @@ def utc_now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None)
 
 
+def midnight(day: date) -> datetime:
+    """The first moment of the day."""
+    return datetime.combine(day, time.min)
+
+
 def moment(at: datetime) -> Column:
     """A timestamp literal. A plain `lit` would shift it by the machine's time zone."""
     if at.tzinfo is not None:
@@ -22,6 +29,24 @@ def moment(at: datetime) -> Column:
 
 def epoch_micros(column: str) -> Column:
     """The microseconds from 1970 to the timestamp."""
-    return F.expr(f"CAST(({column} - {_EPOCH}) * 1000000 / 1 AS BIGINT)") if False else F.expr(
-        f"CAST(CAST({column} - {_EPOCH} AS DECIMAL(18, 6)) * 1000000 AS BIGINT)"
-    )
+    return F.expr(f"CAST(CAST({column} - {_EPOCH} AS DECIMAL(18, 6)) * 1000000 AS BIGINT)")
+
+
+def from_epoch_seconds(seconds: Column) -> Column:
+    """The timestamp that lies a whole number of seconds after 1970."""
+    return F.expr(_EPOCH) + F.expr("INTERVAL 1 SECOND") * seconds
+
+
+def period_number(column: str, seconds: int) -> Column:
+    """How many whole periods of that length lie between 1970 and the timestamp."""
+    return F.expr(f"({column} - {_EPOCH}) DIV INTERVAL {seconds} SECONDS")
+
+
+def period_start(column: str, seconds: int) -> Column:
+    """The start of the clock period, such as the minute or the hour, that holds the timestamp."""
+    return from_epoch_seconds(period_number(column, seconds) * seconds)
+
+
+def day_of(column: str) -> Column:
+    """The timestamp's date, named `event_date`."""
+    return F.expr(f"CAST({column} AS DATE) AS event_date")

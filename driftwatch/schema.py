@@ -58,6 +58,11 @@ VALID_RANGES = {
 MISSING_TEXT = "Unknown"
 HIGH_INCOME, LOW_INCOME = ">50K", "<=50K"
 SHADOW_PREFIX = "shadow-v"
+NO_VERSION = "none"
+PREDICT_ENDPOINT, SHADOW_ENDPOINT = "/predict", "/shadow"
+
+# The stages of a model version in the registry.
+UNSTAGED, STAGING, PRODUCTION, ARCHIVED = "None", "Staging", "Production", "Archived"
 
 
 def feature_layout(names: Iterable[str]) -> str:

@@ -1,12 +1,13 @@
-"""Sessions, the cluster's shared folder, and the guarded ways in which rows leave or enter Spark."""
+"""Sessions, the cluster's shared folder, and guarded ways for rows to leave or enter Spark."""
 
+import sys
 import tempfile
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -26,6 +27,7 @@ def local_session(cores: int | str = "*", conf: Mapping[str, str] | None = None)
         "spark.driver.memory": "8g",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         **(conf or {}),
     }
@@ -82,3 +84,8 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Sends a module's code along with each task that uses it, so executors needn't install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

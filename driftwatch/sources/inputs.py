@@ -18,6 +18,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_LAYOUTS[name]).parquet(input_path(data_dir, name))
 
 
+def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> dict[str, DataFrame]:
+    """Several tables by name, in the order given."""
+    return {name: read_input(spark, data_dir, name) for name in names}
+
+
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table with the columns that its files really have, for jobs that check them."""
     path = input_path(data_dir, name)

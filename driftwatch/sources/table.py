@@ -7,7 +7,7 @@ are left to the storage's retention rules. A table has one writer at a time.
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +17,9 @@ from pyspark.sql.types import StructType
 from driftwatch.session import local_frame
 from driftwatch.sources import files
 
+# A keyed table is rewritten in one piece once reading it has to merge this many writes.
+MAX_UNMERGED_WRITES = 32
+
 _COMMIT = "commit"
 
 
@@ -33,22 +36,19 @@ class Commit(NamedTuple):
         return "-".join(self)
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """The schema's columns, matched by name and cast. Input that lacks one is refused."""
-    missing = [name for name in schema.names if name not in rows.columns]
+def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
+    """Refuses input that lacks one of the columns."""
+    missing = [name for name in names if name not in rows.columns]
     if missing:
         raise ValueError(f"input lacks the columns {missing}")
-    return rows.selectExpr(
-        *(f"CAST(`{f.name}` AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema)
-    )
 
 
 class Table:
-    """A table with a declared layout.
+    """A table with a declared layout, written by column name.
 
-    With a `key` (columns or SQL expressions), `append` is an upsert: a key's rows from a later write
-    hide those from earlier ones. `by_date` names a date column to store in one folder per day;
-    `split_by` names a column with a few values, each of which gets its own folder.
+    With a `key`, `append` is an upsert: a key's rows from a later write hide those from earlier
+    ones. `by_date` names a date column to store in one folder per day. A write may carry a tag,
+    such as a stream's batch number; a write whose tag is known already is skipped.
     """
 
     def __init__(
@@ -59,59 +59,60 @@ class Table:
         *,
         key: Sequence[str] = (),
         by_date: str | None = None,
-        split_by: str | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.layout = layout
         self.schema = StructType.fromDDL(layout)
-        self.key = tuple(key)
+        self.key = list(key)
         self.by_date = by_date
-        self.split_by = split_by
 
     def exists(self) -> bool:
         """Whether the table was created or written."""
         return bool(self._commits())
 
+    def was_written(self, without: str | None = None) -> bool:
+        """Whether any write has finished, other than one with the given tag."""
+        return any(commit.tag != without for commit in self._live())
+
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
         return any(commit.tag == tag for commit in self._commits())
 
-    def create(self) -> None:
+    def create(self) -> "Table":
         """Creates the table without rows, unless it exists."""
         if not self.exists():
-            self._commit(None, "create", "")
+            self._mark(self._next_commit("create", ""))
+        return self
 
-    def replace(self, rows: DataFrame, tag: str = "") -> None:
-        """Makes `rows` the whole content. A write whose tag is known already is skipped."""
-        self._commit(rows, "replace", tag)
+    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
+        """Makes `rows` the whole content, and returns them as stored."""
+        return self._write(rows, "replace", tag)
 
-    def append(self, rows: DataFrame, tag: str = "") -> None:
-        """Adds `rows`. A write whose tag is known already is skipped."""
-        self._commit(rows, "append", tag)
+    def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
+        """Adds `rows`, and returns them as stored."""
+        is_repeat = tag and self.has(tag)
+        if self.key and not is_repeat and len(self._live()) >= MAX_UNMERGED_WRITES:
+            self.compact()
+        return self._write(rows, "append", tag)
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes don't change a DataFrame that was read before them."""
-        live = self._live()
+    def read(self, without: str | None = None) -> DataFrame:
+        """The current rows, which later writes don't change.
+
+        A stream's batch reads `without` its own tag, so a replay sees what the first attempt saw.
+        """
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.path}")
+        live = [commit for commit in self._live() if commit.tag != without]
         rows = self._scan(live)
         if self.key and len(live) > 1:
-            newest_first = Window.partitionBy(*map(F.expr, self.key)).orderBy(F.desc(_COMMIT))
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_COMMIT))
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return rows.select(*self.schema.names)
-
-    def read_written(self, tag: str | None = None) -> DataFrame:
-        """The rows of one tagged write or, without a tag, of all writes, hidden rows included."""
-        commits = self._live() if tag is None else [c for c in self._commits() if c.tag == tag]
-        return self._scan(commits).select(*self.schema.names)
-
-    def writes_newest_first(self) -> Iterator[DataFrame]:
-        """The rows of each write that still counts, one DataFrame per write."""
-        return (self._scan([commit]) for commit in reversed(self._live()))
+        return rows.selectExpr(*self.schema.names)
 
-    def compact(self, max_writes: int = 1) -> None:
-        """Rewrites the table in one piece if reading it has to merge more than `max_writes`."""
-        if len(self._live()) > max_writes:
-            self.replace(self.read())
+    def compact(self) -> None:
+        """Rewrites the table in one piece, which speeds up reading after many small writes."""
+        self.replace(self.read())
 
     def _commits(self) -> list[Commit]:
         names = files.list_names(self.spark, f"{self.path}/_commits")
@@ -119,8 +120,6 @@ class Table:
 
     def _live(self) -> list[Commit]:
         commits = self._commits()
-        if not commits:
-            raise FileNotFoundError(f"there is no table at {self.path}")
         start = max((i for i, commit in enumerate(commits) if commit.mode == "replace"), default=0)
         return [commit for commit in commits[start:] if commit.mode != "create"]
 
@@ -134,18 +133,25 @@ class Table:
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/{_COMMIT}={commit.name}"
 
-    def _commit(self, rows: DataFrame | None, mode: str, tag: str) -> None:
+    def _next_commit(self, mode: str, tag: str) -> Commit:
+        return Commit(f"{len(self._commits()):010d}", mode, tag, uuid.uuid4().hex[:12])
+
+    def _mark(self, commit: Commit) -> None:
+        files.touch(self.spark, f"{self.path}/_commits/{commit.name}")
+
+    def _write(self, rows: DataFrame, mode: str, tag: str) -> DataFrame:
         if not re.fullmatch(r"\w*", tag, re.ASCII):
             raise ValueError(f"a tag holds only letters, digits and underscores, not {tag!r}")
-        earlier = self._commits()
-        if tag and any(commit.tag == tag for commit in earlier):
-            return
-        commit = Commit(f"{len(earlier):010d}", mode, tag, uuid.uuid4().hex[:12])
-        if rows is not None:
-            rows = conform(rows, self.schema)
+        require_columns(rows, self.schema.names)
+        commit = next((done for done in self._commits() if tag and done.tag == tag), None)
+        if commit is None:
+            commit = self._next_commit(mode, tag)
+            rows = rows.selectExpr(
+                *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
+            )
             if self.by_date:
                 # Few files per day, while adaptive execution still splits a heavy day.
                 rows = rows.hint("rebalance", self.by_date)
-            folders = [column for column in (self.split_by, self.by_date) if column]
-            rows.write.parquet(self._folder(commit), partitionBy=folders or None)
-        files.touch(self.spark, f"{self.path}/_commits/{commit.name}")
+            rows.write.parquet(self._folder(commit), partitionBy=self.by_date)
+            self._mark(commit)
+        return self._scan([commit]).selectExpr(*self.schema.names)
