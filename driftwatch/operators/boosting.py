@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from driftwatch.config import ModelSettings
@@ -84,13 +84,11 @@ def prepare(train: DataFrame, settings: ModelSettings) -> TrainingSet:
         math.ceil(row_count / MAX_ROWS_PER_TASK),
     )
     laid_out = weighted.repartition(tasks, *content, "copy").sortWithinPartitions(*content)
-    nominal = (
-        F.col(name).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": len(of) + 1}})
-        for name, of in vocabulary.items()
-    )
+    nominal = (_nominal(name, len(values) + 1) for name, values in vocabulary.items())
     assembler = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features")
     examples = assembler.transform(laid_out.select(*NUMERIC_FEATURES, *nominal, LABEL, "weight"))
-    return TrainingSet(checkpoint(examples.select("features", LABEL, "weight")), vocabulary, row_count)
+    examples = checkpoint(examples.select("features", LABEL, "weight"))
+    return TrainingSet(examples, vocabulary, row_count)
 
 
 def fit(training: TrainingSet, settings: ModelSettings, seed: int, save_to: str) -> Fit:
@@ -138,6 +136,12 @@ def _most_frequent_categories(train: DataFrame, count: int) -> Vocabulary:
     }
 
 
+def _nominal(name: str, codes: int) -> Column:
+    """The column marked as unordered categories. MLlib reads the mark only on doubles."""
+    mark = {"ml_attr": {"type": "nominal", "num_vals": max(codes, 2)}}
+    return F.col(name).cast("double").alias(name, metadata=mark)
+
+
 def _export(saved: Mapping[int, Row], scale: float, vocabulary: Vocabulary) -> Tree:
     """One MLlib tree with splits on the text itself, so that scoring needs no separate encoding."""
     tree = {}

@@ -1,12 +1,34 @@
-"""Running SQL in DuckDB, and comparing results."""
+"""Building input tables, running SQL in DuckDB, and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from driftwatch.schema import INPUT_LAYOUTS
+
+# A made-up person who keeps every rule.
+PERSON = {
+    "age": 41, "workclass": "State-gov", "fnlwgt": 150_000, "education": "Masters",
+    "education_num": 14, "marital_status": "Divorced", "occupation": "Sales",
+    "relationship": "Unmarried", "race": "Other", "sex": "Female", "capital_gain": 0,
+    "capital_loss": 0, "hours_per_week": 38, "native_country": "Canada", "income": 0,
+}
+
+ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "float": pa.float32(),
+    "string": pa.string(),
+    "array<string>": pa.list_(pa.string()),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",
@@ -20,6 +42,55 @@ SPARK_TYPES = {
 }
 
 
+def people(count: int, **values: object) -> list[dict]:
+    """Rows for any table of persons, one in four with high income. A function is given the id."""
+    rows = []
+    for number in range(count):
+        row = {**PERSON, "income": int(number % 4 == 0), "batch_id": 1}
+        row |= dict.fromkeys(("record_id", "row_id", "inference_id"), number)
+        row |= {"logged_at": datetime(2025, 4, 28), "model_version": "1"}
+        rows.append(row | {k: v(number) if callable(v) else v for k, v in values.items()})
+    return rows
+
+
+def history(*stages: tuple[int, str], model_name: str = "income_model") -> list[dict]:
+    """Registry events that move versions to stages, one after the other."""
+    return [
+        {
+            "event_id": number,
+            "model_name": model_name,
+            "version_no": version,
+            "stage": stage,
+            "changed_at": datetime(2025, 3, 1, number),
+            "run_id": f"run-{version}",
+        }
+        for number, (version, stage) in enumerate(stages)
+    ]
+
+
+def add_file(data_dir: str | Path, name: str, rows: Sequence[Mapping]) -> None:
+    """Adds one file of rows to an input table."""
+    folder = Path(data_dir) / f"{name}.parquet"
+    folder.mkdir(parents=True, exist_ok=True)
+    columns = (column.split() for column in INPUT_LAYOUTS[name].split(", "))
+    schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in columns)
+    number = len(list(folder.iterdir()))
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"part-{number}.parquet")
+
+
+def write_tables(data_dir: Path, rows: Mapping[str, Sequence[Mapping]], files: int = 1) -> str:
+    """Writes all the input tables, dealing out the rows of each over some files."""
+    for name in INPUT_LAYOUTS:
+        for number in range(files):
+            add_file(data_dir, name, rows.get(name, [])[number::files])
+    return str(data_dir)
+
+
+def read_table(data_dir: str, name: str) -> list[dict]:
+    """An input table's rows, read without Spark."""
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns with their Spark types, and the rows, of a query over a folder's tables."""
     with duckdb.connect(config={"temp_directory": ""}) as database:
