@@ -138,7 +138,7 @@ def _most_frequent_categories(train: DataFrame, count: int) -> Vocabulary:
 
 def _nominal(name: str, codes: int) -> Column:
     """The column marked as unordered categories. MLlib reads the mark only on doubles."""
-    mark = {"ml_attr": {"type": "nominal", "num_vals": max(codes, 2)}}
+    mark = {"ml_attr": {"type": "nominal", "num_vals": codes}} if codes > 1 else {}
     return F.col(name).cast("double").alias(name, metadata=mark)
 
 

@@ -1,4 +1,4 @@
-"""Views of the inference log: time windows, first writes, shadow pairs and moving scores."""
+"""Views of the inference log: time windows, first writes and shadow pairs."""
 
 from collections.abc import Sequence
 from datetime import datetime, timedelta
@@ -8,15 +8,7 @@ from pyspark.sql import functions as F
 
 from driftwatch.functions.labels import DIVERGENCE_GAUGE, RED_FROM, is_shadow, severity
 from driftwatch.functions.times import day_of, moment
-from driftwatch.operators.distances import compare
-from driftwatch.operators.drift import DISTANCE_THRESHOLD, HAS_BOTH_SIDES
-from driftwatch.operators.ordered import (
-    BLOCK,
-    quantile_blocks,
-    scan_in_order,
-    sorted_blocks,
-    top_rows,
-)
+from driftwatch.operators.ordered import scan_in_order, sorted_blocks, top_rows
 
 PAIR_COUNTS = ("count(*) AS pair_count", "count_if(diverged) AS diverged")
 
@@ -102,36 +94,3 @@ def running_divergence(pairs: DataFrame, served: DataFrame) -> DataFrame:
         "running_differences AS diverged_so_far",
         "running_differences / running_pairs AS shadow_divergence_rate",
     )
-
-
-def score_drift(log: DataFrame, baseline_days: int) -> DataFrame:
-    """Per model version and day, the exact distance of its scores from those of the days before."""
-    scores = log.where("abs(prediction_proba) < double('Infinity')").select(
-        "model_version", day_of("logged_at"), F.expr("double(prediction_proba) AS number")
-    )
-    group = ["model_version", "event_date"]
-    daily = quantile_blocks(scores, "number").groupBy(*group, BLOCK, "number").count()
-    # Equal scores of different days stay apart: they enclose no area, and merging costs a shuffle.
-    profile = daily.selectExpr("*", f"explode(sequence(0, {baseline_days})) AS later").selectExpr(
-        "model_version",
-        "date_add(event_date, later) AS event_date",
-        BLOCK,
-        "'score' AS feature",
-        "number",
-        "string(NULL) AS text",
-        "IF(later > 0, count, 0) AS in_reference",
-        "IF(later = 0, count, 0) AS in_current",
-    )
-    return (
-        compare(profile, group)
-        .where(HAS_BOTH_SIDES)
-        .selectExpr(
-            *group,
-            "reference_values AS baseline_rows",
-            "current_values AS current_rows",
-            "reference_mean AS baseline_mean",
-            "current_mean",
-            "wasserstein AS distance",
-            f"wasserstein >= {DISTANCE_THRESHOLD}D AS drifted",
-        )
-    )

@@ -2,7 +2,8 @@
 
 A body is exactly one standard JSON object. Key case matters, unknown keys are ignored, and of a
 repeated key the last counts. Text fields take JSON strings; numeric fields take a number of whole
-value or a string of digits. `age` is required and the other fields have defaults.
+value or a string of digits. `age` is required and the other fields have defaults. An escape for half
+a surrogate pair, which UTF-8 can't hold, is decoded as `?`.
 """
 
 from pyspark.sql import DataFrame
@@ -64,6 +65,9 @@ def check_bodies(requests: DataFrame) -> DataFrame:
     # No filter is pushed through a generator, so the parse is never copied into one.
     parsed = F.explode(F.array(F.from_json(wrapped, _WRAPPER_LAYOUT, _STRICT)))
     faults = ", ".join(_fault(name) for name in sorted(FEATURES, key=lambda name: f"{name}:"))
+    # `array_compact` also ends the generated method, which would be too long for the JIT compiler.
+    violations = f"IF(well_formed, array_compact(array({faults})), array('{MALFORMED}'))"
+    accepted = "size(violations) = 0"
     return (
         requests.withColumn("parsed", parsed)
         .selectExpr(
@@ -72,12 +76,12 @@ def check_bodies(requests: DataFrame) -> DataFrame:
             *(f"get(parsed.items, 0).`:{name}` AS sent_{name}" for name in FEATURES),
         )
         .selectExpr("*", *(f"{_decoded(name)} AS {name}" for name in FEATURES))
-        .selectExpr("*", f"IF(well_formed, concat_ws(',', {faults}), '{MALFORMED}') AS faults")
+        .selectExpr("*", f"{violations} AS violations")
         .selectExpr(
             *requests.columns,
-            "faults = '' AS accepted",
-            "array_remove(split(faults, ','), '') AS violations",
-            *(f"IF(faults = '', {_with_default(name)}, NULL) AS {name}" for name in FEATURES),
+            f"{accepted} AS accepted",
+            "violations",
+            *(f"IF({accepted}, {_with_default(name)}, NULL) AS {name}" for name in FEATURES),
             *(f"sent_{name} IS NULL AS omitted_{name}" for name in DEFAULTS_BY_FIELD),
         )
     )

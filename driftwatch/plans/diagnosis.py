@@ -8,8 +8,9 @@ from driftwatch.functions.labels import is_shadow
 from driftwatch.functions.times import day_of
 from driftwatch.operators import drift, histograms
 from driftwatch.operators.distances import compare, compare_each
-from driftwatch.operators.inferences import first_writes, score_drift
+from driftwatch.operators.inferences import first_writes
 from driftwatch.operators.profiling import stacked
+from driftwatch.operators.score_drift import score_drift
 from driftwatch.operators.value_counts import (
     count_values,
     feature_values,

@@ -40,7 +40,9 @@ SELECT check_name, column_name, checked, unexpected, observed, success,
     bool_and(success) OVER () AS suite_passed
 FROM (
     SELECT check_name, column_name, {RULE_RESULTS}, avg((NOT broken)::INT) AS observed
-    FROM ({_OUTCOMES}) GROUP BY 1, 2
+    FROM (VALUES {", ".join(str((kind, name, percent)) for kind, name, _, percent in _RULES)})
+        AS rules(check_name, column_name, required)
+    LEFT JOIN ({_OUTCOMES}) USING (check_name, column_name, required) GROUP BY 1, 2
     UNION ALL
     SELECT 'class_balance', 'income', count(income), NULL, {_IS_BALANCED}, round(avg(income), 4)
     FROM census_raw

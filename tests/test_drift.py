@@ -21,7 +21,7 @@ from driftwatch.session import local_frame
 from driftwatch.sources.alerts import FLAG_FILE, AlertLog
 from driftwatch.sources.inputs import read_inputs
 from tests.brute_force import scaled_wasserstein
-from tests.support import assert_matches_sql, by_key, people, read_table, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, by_key, people, read_table, run_sql
 
 
 def test_normal_tails_match_the_error_function(spark):
@@ -132,12 +132,10 @@ def test_distances_to_a_shared_reference_equal_those_to_a_copy_per_group(spark,
     groups = log.withColumn("part", F.expr("int(log2(inference_id + 1))"))
     current = count_values(groups, MONITORED_FEATURES, ["part"])
     copied = side_by_side(for_each(known, "part", range(12), "int"), current, ["part"])
-    expected = by_key(compare(copied, ["part"]).where("current_rows > 0"), "part", "feature")
-    found = by_key(compare_each(known, current, "part"), "part", "feature")
-    assert found.keys() == expected.keys()
-    for key, row in found.items():
-        for name in ("current_rows", "current_values", "wasserstein", "jensen_shannon"):
-            assert row[name] == pytest.approx(expected[key][name], rel=1e-9), (key, name)
+    shared = ("part", "feature", "current_rows", "current_values", "wasserstein", "jensen_shannon")
+    expected = compare(copied, ["part"]).where("current_rows > 0")
+    found = compare_each(known, current, "part")
+    assert_same_rows(found.select(*shared).collect(), expected.select(*shared).collect())
 
 
 @pytest.mark.parametrize("folder", ["given_dir", "odd_dir"])

@@ -8,6 +8,7 @@ from random import Random
 from driftwatch.operators.requests import DEFAULTS_BY_FIELD, MALFORMED, check_bodies
 from driftwatch.schema import FEATURES, NUMERIC_FEATURES, VALID_RANGES
 from driftwatch.session import local_frame
+from driftwatch.sources.inputs import read_input
 from tests.odd_tables import ODD_BODIES
 
 
@@ -28,7 +29,10 @@ def expected_verdict(body):
         if name in NUMERIC_FEATURES and isinstance(value, str) and re.fullmatch("[0-9]+", value):
             value = values[name] = int(value)
         if name not in NUMERIC_FEATURES:
-            faults += [] if isinstance(value, str) else [f"{name}:type"]
+            if isinstance(value, str):
+                values[name] = value.encode(errors="replace").decode()
+            else:
+                faults.append(f"{name}:type")
         elif type(value) not in (int, float) or (math.isfinite(value) and value % 1):
             faults.append(f"{name}:type")
         elif not VALID_RANGES[name][0] <= value <= VALID_RANGES[name][1]:
@@ -59,5 +63,5 @@ def test_thousands_of_damaged_bodies(spark):
 
 
 def test_a_filter_on_the_verdict_does_not_repeat_the_parse(spark, odd_dir):
-    accepted = check_bodies(spark.read.parquet(f"{odd_dir}/predict_requests.parquet")).where("accepted")
+    accepted = check_bodies(read_input(spark, odd_dir, "predict_requests")).where("accepted")
     assert accepted._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
