@@ -37,7 +37,7 @@ class Lookup:
         """Measures rows that are cheap to read again."""
         return cls(rows, rows.agg(size_in_bytes()).first()[0])
 
-    def join(self, rows: DataFrame, on: Sequence[str], how: str, row_id: str) -> DataFrame:
+    def join(self, rows: DataFrame, on: Sequence[str], how: str, row_id: Column | str) -> DataFrame:
         """Joins `rows`, as the left side, to the lookup.
 
         A small lookup is broadcast. Otherwise both sides are shuffled, and each key with more than

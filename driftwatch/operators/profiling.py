@@ -39,3 +39,10 @@ def moments(rows: DataFrame, features: Sequence[str]) -> DataFrame:
         for name in features
     )
     return rows.selectExpr(f"array({summaries}) AS summaries").selectExpr("inline(summaries)")
+
+
+def fingerprint(rows: DataFrame) -> str:
+    """A digest of a table's content that neither row order nor file layout affects."""
+    # Hashing skips nulls, so they are marked to keep values from passing for their neighbours.
+    row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+    return "{}:{}".format(*rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(28)"))).first())

@@ -19,7 +19,7 @@ from driftwatch.plans.validation import refuse_failed_verdict
 from driftwatch.schema import FEATURE_TABLE, FEATURES, LABEL, MONITORED_FEATURES, MONITORED_NUMERIC
 from driftwatch.session import run_together
 from driftwatch.sources import files
-from driftwatch.sources.feature_store import ID_COLUMNS, INFERENCES, TEST, TRAIN, FeatureStore
+from driftwatch.sources.feature_store import ID_COLUMNS, INPUT_NAMES, TEST, TRAIN, FeatureStore
 from driftwatch.sources.inputs import read_as_stored, read_input
 from driftwatch.sources.table import Table
 from driftwatch.sources.workspace import Workspace
@@ -41,8 +41,7 @@ def init_feature_store(
     def load(name: str, source: str) -> None:
         store.load_if_new(name, read_as_stored(spark, data_dir, source))
 
-    sources = {TRAIN: TRAIN, TEST: TEST, INFERENCES: "inference_log"}
-    run_together(spark, *(partial(load, *pair) for pair in sources.items()))
+    run_together(spark, *(partial(load, *pair) for pair in INPUT_NAMES.items()))
     store.create()
     return stacked(
         {

@@ -139,7 +139,7 @@ def drift_alerts(
     alert_log = AlertLog(workspace)
     alert_log.raise_alerts(drifted)
     first, last = moment(midnight(dates[0])), moment(midnight(dates[-1]))
-    return alert_log.alerts.read().where(F.col("triggered_at").between(first, last))
+    return alert_log.read().where(F.col("triggered_at").between(first, last))
 
 
 def reference_and_window(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from driftwatch.config import DEFAULTS, Settings
 from driftwatch.functions.times import moment
+from driftwatch.operators.profiling import fingerprint
 from driftwatch.plans.evaluation import evaluate
 from driftwatch.plans.features import build_features
 from driftwatch.plans.ingestion import ingest
@@ -26,6 +27,7 @@ from driftwatch.sources.feature_store import TEST, TRAIN, FeatureStore
 from driftwatch.sources.inputs import input_stamp, read_as_stored, read_input
 from driftwatch.sources.registry import WritableRegistry
 from driftwatch.sources.run_log import new_run_id
+from driftwatch.sources.table import Table
 from driftwatch.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -56,8 +58,9 @@ class StageResult(NamedTuple):
 class TrainingJob:
     """Six stages, each reading what the one before wrote into the workspace.
 
-    A stage's record names everything that it depends on, the run of the stage before included. It
-    runs again only if one of those has changed or it never finished, so a stopped job resumes.
+    A stage's record names the parameters and the input that it ran with. It runs again only if one
+    of those has changed or it never finished, so a stopped job resumes. Tables are compared by
+    content: a new delivery that validation blocks leaves the features and the model as they are.
     """
 
     stages = ("ingest", "validate", "build_features", "train", "evaluate", "promote")
@@ -91,7 +94,9 @@ class TrainingJob:
         files.write_json(self.spark, self._record_path(stage), record)
         log.info("Running %s", stage)
         outputs = self._carry_out(stage, record["run_id"])
-        files.write_json(self.spark, self._record_path(stage), {**record, "outputs": outputs})
+        contents = [fingerprint(table.read()) for table in self._tables_written_by(stage)]
+        record |= {"outputs": outputs, "produced": contents or record["run_id"]}
+        files.write_json(self.spark, self._record_path(stage), record)
         return StageResult(stage, RAN, changed, outputs)
 
     def _carry_out(self, stage: str, run_id: str) -> dict[str, Any]:
@@ -114,13 +119,20 @@ class TrainingJob:
             case _:
                 return {"moved_versions": apply_evaluation_record(self.registry)}
 
+    def _tables_written_by(self, stage: str) -> list[Table]:
+        return {
+            "ingest": [self.workspace.raw],
+            "validate": [self.workspace.released],
+            "build_features": [self.store.table(TRAIN), self.store.table(TEST)],
+        }.get(stage, [])
+
     def _depends_on(self, stage: str) -> dict[str, Any]:
         if stage not in self.stages:
             raise ValueError(f"there is no stage {stage!r}, only {self.stages}")
         data = self.settings.data
         parameters = {
             "build_features": {"test_size": data.test_size, "seed": data.seed},
-            "train": {**asdict(self.settings.model), "sample_size": data.reference_sample_size},
+            "train": asdict(self.settings.model) | asdict(data),
             "evaluate": asdict(self.settings.promotion),
         }.get(stage, {})
         position = self.stages.index(stage)
@@ -130,7 +142,7 @@ class TrainingJob:
         record = self._record(earlier)
         if "outputs" not in record:
             raise RuntimeError(f"{stage} can't run before {earlier} has finished")
-        return parameters | {earlier: record["run_id"]}
+        return parameters | {earlier: record["produced"]}
 
     def _occasion(self) -> dict[str, Any]:
         return {"census_source": input_stamp(self.spark, self.data_dir, "census_source")}
@@ -206,34 +218,37 @@ def rerun_changed_stages(
 def retrain_on_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Checks for drift and, once per alert, retrains, gates the new model and checks again."""
+    """Checks for drift and, once per alert, retrains, gates the new model and checks again.
+
+    It is the stored request that starts retraining, so a run that was stopped after it had replaced
+    the baseline is still finished by the next one.
+    """
     workspace, monitoring = Workspace(spark, output_dir), settings.monitoring
     inferences = read_as_stored(spark, data_dir, "inference_log")
     reference = read_as_stored(spark, data_dir, "reference_snapshot")
     check = run_check(reference, inferences, workspace, monitoring)
-    outcome = {"retrained": False, "promoted": False}
+    alerts = AlertLog(workspace)
     if check["drift_detected"]:
-        AlertLog(workspace).raise_alerts([{**check, "triggered_at": monitoring.as_of}])
-        outcome = _answer_alert(workspace, data_dir, settings, inferences)
+        alerts.raise_alerts([{**check, "triggered_at": monitoring.as_of}])
+    outcome = {"retrained": False, "promoted": False}
+    if alerts.asks_for_retraining(monitoring.as_of):
+        job = AlertTrainingJob(workspace, data_dir, settings, monitoring.as_of)
+        outcome = _answer_alert(job, inferences)
     layout = f"drift_score double, drift_detected boolean, {OUTCOME_LAYOUT}"
     return local_frame(spark, [check | outcome], layout)
 
 
-def _answer_alert(
-    workspace: Workspace, data_dir: str, settings: Settings, inferences: DataFrame
-) -> dict[str, Any]:
-    """Retrains for the stored request of this run time, unless its outcome is on record."""
-    layout = f"triggered_at timestamp_ntz, {OUTCOME_LAYOUT}"
+def _answer_alert(job: AlertTrainingJob, inferences: DataFrame) -> dict[str, Any]:
+    """Runs the job and measures drift against its new baseline, unless the outcome is on record."""
+    workspace, layout = job.workspace, f"triggered_at timestamp_ntz, {OUTCOME_LAYOUT}"
     outcomes = workspace.table("retrainings", layout).create()
-    is_this_alert = F.col("triggered_at") == moment(settings.monitoring.as_of)
-    recorded = outcomes.read().where(is_this_alert).first()
+    recorded = outcomes.read().where(F.col("triggered_at") == moment(job.triggered_at)).first()
     if recorded:
         return recorded.asDict()
-    request = AlertLog(workspace).requests.read().where(is_this_alert).first()
-    job = AlertTrainingJob(workspace, data_dir, settings, request.triggered_at)
-    outcome = {**_summary(job.run()), "triggered_at": request.triggered_at}
+    outcome = {**_summary(job.run()), "triggered_at": job.triggered_at}
     if outcome["retrained"]:
-        again = measure_drift(workspace.reference_snapshot.read(), inferences, settings.monitoring)
+        baseline = workspace.reference_snapshot.read()
+        again = measure_drift(baseline, inferences, job.settings.monitoring)
         outcome["drift_score_after"] = again.select("drift_score").first()[0]
     outcomes.append(local_frame(workspace.spark, [outcome], layout))
     return outcome

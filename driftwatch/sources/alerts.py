@@ -8,8 +8,10 @@ from typing import Any
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from driftwatch.functions.times import moment
 from driftwatch.session import local_frame
 from driftwatch.sources import files
+from driftwatch.sources.table import Table
 from driftwatch.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -37,8 +39,18 @@ class AlertLog:
 
     def __init__(self, workspace: Workspace) -> None:
         self.workspace = workspace
-        self.alerts = workspace.table("drift_alerts", ALERT_LAYOUT).create()
-        self.requests = workspace.table("retraining_requests", ALERT_LAYOUT).create()
+        self.alerts = workspace.table("drift_alerts", ALERT_LAYOUT)
+        self.requests = workspace.table("retraining_requests", ALERT_LAYOUT)
+
+    def read(self) -> DataFrame:
+        """All alerts so far."""
+        return self.alerts.create().read()
+
+    def asks_for_retraining(self, triggered_at: datetime) -> bool:
+        """Whether a request is stored for the check of that time."""
+        if not self.requests.exists():
+            return False
+        return not self.requests.read().where(F.col("triggered_at") == moment(triggered_at)).isEmpty()
 
     def raise_alerts(self, checks: Sequence[Mapping[str, Any]]) -> None:
         """Stores the drifted checks that have no alert yet, and flags the newest alert."""
@@ -47,9 +59,9 @@ class AlertLog:
         log.warning("Drift detected in %d check(s)", len(checks))
         spark = self.workspace.spark
         events = ({**check, "event_type": DRIFT_EVENT} for check in checks)
-        self.alerts.append(_new_in(local_frame(spark, events, ALERT_LAYOUT), self.alerts.read()))
-        self.requests.append(_new_in(self.alerts.read(), self.requests.read()))
-        newest = self.alerts.read().orderBy(F.desc("triggered_at")).first()
+        _add_new(self.alerts, local_frame(spark, events, ALERT_LAYOUT))
+        _add_new(self.requests, self.read())
+        newest = self.read().orderBy(F.desc("triggered_at")).first()
         flag = {
             "drift_score": newest.drift_score,
             "triggered_at": newest.triggered_at.isoformat(),
@@ -59,5 +71,5 @@ class AlertLog:
         files.write_text(spark, self.workspace.location(FLAG_FILE), lines)
 
 
-def _new_in(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    return rows.join(stored, "triggered_at", "left_anti")
+def _add_new(table: Table, rows: DataFrame) -> None:
+    table.append(rows.join(table.create().read(), "triggered_at", "left_anti"))

@@ -9,24 +9,20 @@ from pyspark.sql import functions as F
 from driftwatch.functions.times import day_of, moment
 from driftwatch.operators.inferences import last_days
 from driftwatch.operators.ordered import number_in_order
-from driftwatch.schema import FEATURE_TABLE, FEATURES, INFERENCE_LOG, LABEL, MONITORED_FEATURES
+from driftwatch.schema import FEATURES, LABEL, MONITORED_FEATURES
 from driftwatch.sources.table import Table, require_columns
 from driftwatch.sources.workspace import Workspace
 
 TRAIN, TEST, INFERENCES = "features_train", "features_test", "features_inference"
 ID_COLUMNS = {TRAIN: "row_id", TEST: "row_id", INFERENCES: "inference_id"}
+INPUT_NAMES = {TRAIN: TRAIN, TEST: TEST, INFERENCES: "inference_log"}
 
 
 class FeatureStore:
     """The store's tables in a workspace. Any that are absent are created empty."""
 
     def __init__(self, workspace: Workspace) -> None:
-        log_layout = f"{INFERENCE_LOG}, event_date date"
-        self._tables = {
-            TRAIN: workspace.table(f"store/{TRAIN}", FEATURE_TABLE),
-            TEST: workspace.table(f"store/{TEST}", FEATURE_TABLE),
-            INFERENCES: workspace.table(f"store/{INFERENCES}", log_layout, by_date="event_date"),
-        }
+        self._tables = {name: workspace.own(source) for name, source in INPUT_NAMES.items()}
         # Remembered between appends, so that a stream doesn't search the log in every batch.
         self._last_inference_id: int | None = None
         self.create()

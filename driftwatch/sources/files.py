@@ -33,7 +33,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    # Fetched as the one text `{path,path}`, since each name would be a round trip of its own.
+    paths = _hadoop(spark, "FileUtil").stat2Paths(system.listStatus(location))
+    if len(paths) == 0:
+        return []
+    listed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{listed[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -1,4 +1,8 @@
-"""The input tables: one Parquet file or folder each, called `<name>.parquet`."""
+"""The input tables: one Parquet file or folder each, called `<name>.parquet`.
+
+A data folder may also be the output folder of other jobs. Batch reads then get the version that
+those jobs wrote, so a promoted model is served and a new baseline is used from the next run on.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,6 +10,7 @@ from pyspark.sql import functions as F
 from driftwatch.config import StreamSettings
 from driftwatch.schema import INPUT_LAYOUTS
 from driftwatch.sources import files
+from driftwatch.sources.workspace import OWN_TABLES, Workspace
 
 
 def input_path(data_dir: str, name: str) -> str:
@@ -15,6 +20,8 @@ def input_path(data_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table with its declared columns, which spares Spark a look into the files."""
+    if (written := _written_by_jobs(spark, data_dir, name)) is not None:
+        return written
     return spark.read.schema(INPUT_LAYOUTS[name]).parquet(input_path(data_dir, name))
 
 
@@ -25,6 +32,8 @@ def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> dict[str, Da
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table with the columns that its files really have, for jobs that check them."""
+    if (written := _written_by_jobs(spark, data_dir, name)) is not None:
+        return written
     path = input_path(data_dir, name)
     if not files.exists(spark, path):
         raise FileNotFoundError(f"there is no table {name} at {path}")
@@ -57,3 +66,10 @@ def input_stamp(spark: SparkSession, data_dir: str, name: str) -> str:
         F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
     )
     return "{}:{}".format(*stamp.first())
+
+
+def _written_by_jobs(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+    if name not in OWN_TABLES:
+        return None
+    table = Workspace(spark, data_dir).own(name)
+    return table.read() if table.was_written() else None

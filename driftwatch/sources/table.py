@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from driftwatch.session import local_frame
 from driftwatch.sources import files
 
-# A keyed table is rewritten in one piece once reading it has to merge this many writes.
+# A table is compacted after this many appends, so that a stream doesn't bury it in small files.
 MAX_UNMERGED_WRITES = 32
 
 _COMMIT = "commit"
@@ -91,8 +91,7 @@ class Table:
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Adds `rows`, and returns them as stored."""
-        is_repeat = tag and self.has(tag)
-        if self.key and not is_repeat and len(self._live()) >= MAX_UNMERGED_WRITES:
+        if len(self._unmerged()) >= MAX_UNMERGED_WRITES and not (tag and self.has(tag)):
             self.compact()
         return self._write(rows, "append", tag)
 
@@ -111,17 +110,34 @@ class Table:
         return rows.selectExpr(*self.schema.names)
 
     def compact(self) -> None:
-        """Rewrites the table in one piece, which speeds up reading after many small writes."""
-        self.replace(self.read())
+        """Merges the appends since the last compaction into one write of fewer, larger files.
+
+        Older rows stay where they are, unless the table has a key and some of them may be hidden.
+        """
+        if self.key:
+            self.replace(self.read())
+        elif len(appends := self._unmerged()) > 1:
+            self._write(self._scan(appends), "merge", "")
 
     def _commits(self) -> list[Commit]:
         names = files.list_names(self.spark, f"{self.path}/_commits")
         return [Commit(*name.split("-")) for name in names if name[0].isdigit()]
 
     def _live(self) -> list[Commit]:
-        commits = self._commits()
-        start = max((i for i, commit in enumerate(commits) if commit.mode == "replace"), default=0)
-        return [commit for commit in commits[start:] if commit.mode != "create"]
+        settled, appends = [], []
+        for commit in self._commits():
+            match commit.mode:
+                case "replace":
+                    settled, appends = [commit], []
+                case "merge":
+                    settled.append(commit)
+                    appends = []
+                case "append":
+                    appends.append(commit)
+        return settled + appends
+
+    def _unmerged(self) -> list[Commit]:
+        return [commit for commit in self._live() if commit.mode == "append"]
 
     def _scan(self, commits: Sequence[Commit]) -> DataFrame:
         layout = f"{self.layout}, `{_COMMIT}` string"

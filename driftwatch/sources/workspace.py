@@ -6,12 +6,27 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from driftwatch.schema import CENSUS_RAW, FEATURE_TABLE
+from driftwatch.schema import CENSUS_RAW, FEATURE_TABLE, INFERENCE_LOG, MODEL_NODES, STAGE_EVENTS
 from driftwatch.session import shared_folder
 from driftwatch.sources.table import Table
 
 log = logging.getLogger(__name__)
 
+# The input tables of which jobs write newer versions, and how a workspace stores those.
+OWN_TABLES: dict[str, dict[str, Any]] = {
+    "census_raw": {"name": "raw", "layout": CENSUS_RAW},
+    "features_train": {"name": "store/features_train", "layout": FEATURE_TABLE},
+    "features_test": {"name": "store/features_test", "layout": FEATURE_TABLE},
+    "inference_log": {
+        "name": "store/features_inference",
+        "layout": f"{INFERENCE_LOG}, event_date date",
+        "by_date": "event_date",
+    },
+    "reference_snapshot": {"name": "reference_snapshot", "layout": FEATURE_TABLE},
+    "stage_events": {"name": "registry/stage_events", "layout": STAGE_EVENTS},
+    "model_nodes": {"name": "registry/model_nodes", "layout": MODEL_NODES, "key": ["version_no"]},
+}
+
 
 class Workspace:
     """An output folder. Without a path it is a new one inside the cluster's shared folder."""
@@ -31,10 +46,14 @@ class Workspace:
         """The table of that name; `options` are those of `Table`."""
         return Table(self.spark, self.location(name), layout, **options)
 
+    def own(self, input_name: str) -> Table:
+        """The workspace's own version of an input table."""
+        return self.table(**OWN_TABLES[input_name])
+
     @property
     def raw(self) -> Table:
         """Ingested records, typed but not yet validated."""
-        return self.table("raw", CENSUS_RAW)
+        return self.own("census_raw")
 
     @property
     def released(self) -> Table:
@@ -44,4 +63,4 @@ class Workspace:
     @property
     def reference_snapshot(self) -> Table:
         """The drift baseline of the newest trained model."""
-        return self.table("reference_snapshot", FEATURE_TABLE)
+        return self.own("reference_snapshot")

@@ -6,6 +6,8 @@ so a batch that is replayed after a stop changes nothing twice.
 """
 
 from collections.abc import Callable, Sequence
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,11 +15,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from driftwatch.config import StreamSettings
 from driftwatch.functions.times import day_of
-from driftwatch.session import collect_bounded
+from driftwatch.operators.lookup import Lookup
+from driftwatch.session import checkpoint, collect_bounded
 from driftwatch.sources.table import Table
 from driftwatch.sources.workspace import Workspace
 
-MAX_DAYS_PER_BATCH = 100_000
+MAX_DATES = 100_000
 
 
 def run_stream(
@@ -55,22 +58,40 @@ def keep_updated(
     run_stream(writer.foreachBatch(lambda rows, _: table.append(rows)), name, workspace, settings)
 
 
+def matching_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that share a key with the batch, found without shuffling the history.
+
+    Parquet statistics skip whatever lies outside the batch's range of the first key column. The
+    rest is filtered where it lies, unless the batch has too many keys to broadcast.
+    """
+    keys = Lookup.of(batch.select(*key).dropna().distinct())
+    first, kind = F.col(key[0]), stored.schema[key[0]].dataType
+    # As text, a timestamp comes back from Python untouched by any time zone.
+    ends = keys.rows.agg(F.min(first).cast("string"), F.max(first).cast("string")).first()
+    in_range = stored.where(first.between(*(F.lit(end).cast(kind) for end in ends)))
+    return keys.join(in_range, key, "left_semi", F.struct("*"))
+
+
+def dates_in(rows: DataFrame, column: str) -> set[date]:
+    """The distinct values of a date column."""
+    found = collect_bounded(rows.select(column).dropna().distinct(), MAX_DATES, "dates")
+    return {row[column] for row in found}
+
+
 def new_requests(batch: DataFrame, time: str, tag: str, *stored: Table) -> DataFrame:
     """The batch's requests that none of the tables holds yet, once each, with their `event_date`.
 
-    A redelivery equals its original, so only the batch's own days and range of ids are searched.
+    A redelivery equals its original, so only the folders of the batch's own days are searched.
     """
     fresh = batch.distinct().withColumn("event_date", day_of(time))
     written = [table for table in stored if table.was_written(without=tag)]
-    per_day = batch.groupBy(day_of(time)).agg(F.min("request_id"), F.max("request_id")).dropna()
-    spans = collect_bounded(per_day, MAX_DAYS_PER_BATCH, "days in one batch") if written else []
-    if not spans:
+    if not written:
         return fresh
-    days, lows, highs = zip(*spans)
-    nearby = F.col("event_date").isin(*days) & F.col("request_id").between(min(lows), max(highs))
-    for table in written:
-        fresh = fresh.join(table.read(without=tag).where(nearby), "request_id", "left_anti")
-    return fresh
+    fresh = checkpoint(fresh)
+    same_days = F.col("event_date").isin(dates_in(fresh, "event_date"))
+    seen = (table.read(without=tag).where(same_days).select("request_id") for table in written)
+    repeated = matching_rows(reduce(DataFrame.union, seen), fresh, ["request_id"])
+    return fresh.join(repeated, "request_id", "left_anti")
 
 
 def add_counts(
@@ -82,13 +103,16 @@ def add_counts(
 ) -> DataFrame:
     """Adds a batch's counters to those stored under the same keys, and returns the rows written.
 
-    The other columns of `increase` say what is counted; `derive` adds the table's remaining ones.
+    `increase` has one row for each thing counted, which its other columns name. `derive` adds the
+    table's remaining columns.
     """
-    group = [name for name in increase.columns if name not in counters]
-    touched = table.read(without=tag).join(increase, table.key, "left_semi")
+    if not table.was_written(without=tag):
+        return table.append(derive(increase), tag)
+    increase = checkpoint(increase)
+    so_far = matching_rows(table.read(without=tag), increase, table.key)
     totals = (
-        increase.unionByName(touched.select(*increase.columns))
-        .groupBy(*group)
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in counters))
+        increase.unionByName(so_far.select(*increase.columns))
+        .groupBy(*(name for name in increase.columns if name not in counters))
+        .agg(*(F.sum(name).alias(name) for name in counters))
     )
     return table.append(derive(totals), tag)

@@ -7,11 +7,12 @@ from driftwatch.config import DEFAULTS, Settings
 from driftwatch.functions.times import day_of, period_start
 from driftwatch.operators.inferences import first_writes, shadow_pairs, with_divergence_rate
 from driftwatch.schema import INFERENCE_LOG
+from driftwatch.session import checkpoint
 from driftwatch.sources.feature_store import INFERENCES, FeatureStore
 from driftwatch.sources.inputs import stream_input
 from driftwatch.sources.table import Table
 from driftwatch.sources.workspace import Workspace
-from driftwatch.streaming.batches import add_counts, for_each_batch
+from driftwatch.streaming.batches import add_counts, for_each_batch, matching_rows
 
 SIDE_LAYOUT = (
     "inference_id bigint, logged_at timestamp_ntz, request_id bigint, prediction int, "
@@ -64,21 +65,32 @@ class UniqueInferences:
 
     def merge(self, batch: DataFrame, tag: str) -> None:
         """Stores the batch's rows that are new, or lower-numbered than the one kept so far."""
+        kept = first_writes(batch, ["model_version"]).withColumn("event_date", day_of("logged_at"))
+        if self._table.was_written(without=tag):
+            kept = self._new_or_lower(checkpoint(kept), self._table.read(without=tag))
+        else:
+            kept = kept.withColumn("displaces", F.lit(None))
+        self._table.append(kept, tag)
+
+    @staticmethod
+    def _new_or_lower(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+        stored = stored.select("inference_id", "request_id", "model_version")
+        unrelated = (rows.where("request_id IS NULL") for rows in (stored, arrived))
+        rivals = matching_rows(stored, arrived, ["request_id"]).unionByName(
+            matching_rows(*unrelated, ["inference_id"])
+        )
         # A row without a request is its own subject, so that they don't all share a null join key.
         key = {
             "subject": F.expr("coalesce(request_id, inference_id)"),
             "has_request": F.expr("request_id IS NOT NULL"),
         }
         on = [*key, "model_version"]
-        stored = _stored_near(self._table, batch, tag).withColumns(key)
-        lowest = stored.groupBy(*on).agg(F.min("inference_id").alias("displaces"))
-        kept = (
-            first_writes(batch, ["model_version"])
-            .withColumns({**key, "event_date": day_of("logged_at")})
+        lowest = rivals.withColumns(key).groupBy(*on).agg(F.min("inference_id").alias("displaces"))
+        return (
+            arrived.withColumns(key)
             .join(lowest, on, "left")
             .where("displaces IS NULL OR inference_id < displaces")
         )
-        self._table.append(kept, tag)
 
 
 def dedup_inference_stream(
@@ -108,11 +120,10 @@ def shadow_divergence_stream(
 
     def write(batch: DataFrame, tag: str) -> None:
         arrived = sides.append(batch, tag)
-        requests = arrived.select("request_id").distinct()
-        earlier = _stored_near(sides, arrived, tag).join(requests, "request_id", "left_semi")
-        signed = arrived.selectExpr("*", "1 AS sign").unionByName(
-            earlier.selectExpr("*", "explode(array(-1, 1)) AS sign")
-        )
+        signed = arrived.selectExpr("*", "1 AS sign")
+        if sides.was_written(without=tag):
+            earlier = matching_rows(sides.read(without=tag), arrived, ["request_id"])
+            signed = signed.unionByName(earlier.selectExpr("*", "explode(array(-1, 1)) AS sign"))
         increase = (
             shadow_pairs(signed, ["sign"])
             .groupBy(period_start("logged_at", 3600).alias("hour_start"))
@@ -125,16 +136,3 @@ def shadow_divergence_stream(
     narrow = usable.select(*sides.schema.names)
     for_each_batch(narrow, "shadow_divergence", workspace, settings.stream, write)
     return hourly.read().where("pair_count > 0")
-
-
-def _stored_near(table: Table, batch: DataFrame, tag: str) -> DataFrame:
-    """The rows of earlier batches in this one's range of ids. Parquet statistics skip the rest."""
-    stored = table.read(without=tag)
-    if not table.was_written(without=tag):
-        return stored
-    ends = (end(name) for name in ("request_id", "inference_id") for end in (F.min, F.max))
-    first_request, last_request, first_id, last_id = batch.agg(*ends).first()
-    return stored.where(
-        F.col("request_id").between(first_request, last_request)
-        | (F.col("request_id").isNull() & F.col("inference_id").between(first_id, last_id))
-    )

@@ -13,15 +13,9 @@ from driftwatch.operators import drift, stages
 from driftwatch.operators.expectations import FEATURE_RULES, run_suite
 from driftwatch.operators.value_counts import COUNTS_LAYOUT, daily_counts, reference_counts
 from driftwatch.schema import MONITORED_FEATURES
-from driftwatch.session import collect_bounded
 from driftwatch.sources.inputs import read_input, stream_input
 from driftwatch.sources.workspace import Workspace
-from driftwatch.streaming.batches import (
-    MAX_DAYS_PER_BATCH,
-    add_counts,
-    for_each_batch,
-    keep_updated,
-)
+from driftwatch.streaming.batches import add_counts, dates_in, for_each_batch, keep_updated
 
 DAILY_CHECK_LAYOUT = (
     "event_date date, check_name string, checked bigint, unexpected bigint, success boolean"
@@ -81,7 +75,7 @@ def drift_monitor_stream(
     scores = workspace.table("drift_scores", DRIFT_SCORE_LAYOUT, key=["check_date"]).create()
     reference = read_input(spark, data_dir, "reference_snapshot")
     look_back = [timedelta(days=days) for days in range(1, monitoring.window_days + 1)]
-    never_scored = set(monitoring.check_dates) - _dates_in(scores.read(), "check_date")
+    never_scored = set(monitoring.check_dates) - dates_in(scores.read(), "check_date")
 
     def revise(changed_days: Iterable[date]) -> None:
         affected = {day + later for day in changed_days for later in look_back}
@@ -102,15 +96,10 @@ def drift_monitor_stream(
 
     def write(batch: DataFrame, tag: str) -> None:
         updated = add_counts(counts, daily_counts(batch, MONITORED_FEATURES), ["rows"], tag)
-        revise(_dates_in(updated, "event_date"))
+        revise(dates_in(updated, "event_date"))
 
     inferences = stream_input(spark, data_dir, "inference_log", settings.stream)
     watched = inferences.select("logged_at", *MONITORED_FEATURES)
     for_each_batch(watched, "drift_monitor", workspace, settings.stream, write)
     revise([])
     return scores.read()
-
-
-def _dates_in(rows: DataFrame, column: str) -> set[date]:
-    found = collect_bounded(rows.select(column).distinct(), MAX_DAYS_PER_BATCH, "dates")
-    return {row[column] for row in found}

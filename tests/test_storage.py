@@ -46,6 +46,17 @@ def test_upserts_hide_older_rows_survive_compaction_and_skip_known_tags(
     assert sorted(table.read(without="b2").collect()) == [(0, 0), (1, 1), (2, 1)]
 
 
+def test_many_appends_are_merged_once_each_and_keep_their_tags(spark, workspace, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_UNMERGED_WRITES", 2)
+    table = workspace.table("log", "id bigint, day date", by_date="day")
+    for batch in (0, 1, 2, 3, 4, 1):
+        rows = spark.range(batch, batch + 1).selectExpr("id", "DATE '2025-04-01' AS day")
+        assert table.append(rows, f"b{batch}").first().id == batch
+    assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3, 4]
+    assert sorted(row.id for row in table.read(without="b4").collect()) == [0, 1, 2, 3]
+    assert len(table.read().inputFiles()) == 3
+
+
 def test_a_new_store_has_three_empty_tables_and_refuses_others(spark, workspace):
     store = FeatureStore(workspace)
     rows = local_frame(spark, people(2), FEATURE_TABLE)

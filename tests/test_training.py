@@ -148,6 +148,8 @@ def test_the_training_job_resumes_and_then_repeats_only_what_changed(
         "promote": ["evaluate"],
     }
     assert WritableRegistry(workspace, data_dir).contenders("income_model") == (1, 2)
+    add_file(data_dir, "census_source", delivery(4, oldest=130))
+    assert rerun(deeper) == {"ingest": ["census_source"], "validate": ["ingest"]}
     add_file(data_dir, "census_source", delivery(3))
     assert rerun(deeper, "ingest") == {"ingest": ["census_source"]}
     assert rerun(deeper, "validate") == {"validate": ["ingest"]}
