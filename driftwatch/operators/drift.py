@@ -7,8 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwatch.functions import tails
-from driftwatch.operators.distances import compare
-from driftwatch.operators.value_counts import for_each, in_check_windows, side_by_side
+from driftwatch.operators.distances import compare, compare_each
+from driftwatch.operators.value_counts import (
+    count_values,
+    feature_values,
+    for_each,
+    in_check_windows,
+    side_by_side,
+)
 
 WASSERSTEIN, JENSEN_SHANNON = "wasserstein", "jensen_shannon"
 KS, CHI_SQUARE, Z = "ks", "chi_square", "z"
@@ -115,6 +121,25 @@ def summarize(verdicts: DataFrame, threshold: float, by: Sequence[str] = ()) ->
     return verdicts.groupBy(*by).agg(*map(F.expr, aggregates))
 
 
+def score_each(
+    reference: DataFrame, rows: DataFrame, features: Sequence[str], by: str, threshold: float
+) -> DataFrame:
+    """One row per group of rows, of which there may be any number, against the whole reference."""
+    statistics = compare_each(
+        feature_values(reference, features), count_values(rows, features, [by]), by
+    )
+    return (
+        with_verdicts(statistics)
+        .groupBy(by)
+        .agg(
+            F.expr("max(current_rows) AS current_rows"),
+            F.expr("sort_array(collect_list(IF(drifted, feature, NULL))) AS drifted_features"),
+            F.expr("avg(int(drifted)) AS drift_score"),
+        )
+        .withColumn("drift_detected", F.col("drift_score") > threshold)
+    )
+
+
 def daily_verdicts(
     reference: DataFrame,
     daily: DataFrame,

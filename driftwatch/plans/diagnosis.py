@@ -7,12 +7,12 @@ from driftwatch.config import DEFAULTS, Settings
 from driftwatch.functions.labels import is_shadow
 from driftwatch.functions.times import day_of
 from driftwatch.operators import drift, histograms
-from driftwatch.operators.distances import compare, compare_each
+from driftwatch.operators.cleaning import clean_features
+from driftwatch.operators.distances import compare
 from driftwatch.operators.inferences import first_writes
 from driftwatch.operators.profiling import stacked
 from driftwatch.operators.score_drift import score_drift
 from driftwatch.operators.value_counts import (
-    count_values,
     feature_values,
     for_each,
     largest_share_changes,
@@ -52,21 +52,18 @@ def drift_top_values(
 def drift_by_caller(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Scores drift separately for each calling application, to find who causes it."""
     reference, window = reference_and_window(spark, data_dir, settings)
-    statistics = compare_each(
-        feature_values(reference, MONITORED_FEATURES),
-        count_values(window, MONITORED_FEATURES, ["caller_id"]),
-        "caller_id",
-    )
-    return (
-        drift.with_verdicts(statistics)
-        .groupBy("caller_id")
-        .agg(
-            F.expr("max(current_rows) AS current_rows"),
-            F.expr("sort_array(collect_list(IF(drifted, feature, NULL))) AS drifted_features"),
-            F.expr("avg(int(drifted)) AS drift_score"),
-        )
-        .withColumn("drift_detected", F.col("drift_score") > settings.monitoring.drift_threshold)
-    )
+    threshold = settings.monitoring.drift_threshold
+    return drift.score_each(reference, window, MONITORED_FEATURES, "caller_id", threshold)
+
+
+def drift_by_batch(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Scores each delivered batch against the reference snapshot, cleaned as training would.
+
+    A batch can keep every rule and still describe other people than the model has learned from.
+    """
+    reference, raw = read_inputs(spark, data_dir, "reference_snapshot", "census_raw").values()
+    cleaned, threshold = clean_features(raw), settings.monitoring.drift_threshold
+    return drift.score_each(reference, cleaned, MONITORED_FEATURES, "batch_id", threshold)
 
 
 def drift_production_only(

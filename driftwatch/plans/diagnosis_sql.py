@@ -1,5 +1,6 @@
 """The results of the jobs that explain drift, stated in DuckDB SQL for the tests to compare with."""
 
+from driftwatch.plans.features_sql import CLEANED_FEATURES
 from driftwatch.plans.monitoring_sql import RECENT, WITH_RECENT_DISTANCES, with_distances
 from driftwatch.schema import FEATURES, LABEL, MONITORED_NUMERIC, TEXT_FEATURES
 
@@ -19,15 +20,20 @@ SELECT feature, row_number() OVER (
 FROM shares WHERE feature IN {TEXT_FEATURES} AND q - p IS NOT NULL QUALIFY value_rank <= 5
 """
 
-_BY_CALLER = f"SELECT coalesce(caller_id::VARCHAR, 'nobody') AS part, * FROM {RECENT}"
 
-CALLER_SCORES_SQL = f"""
-{with_distances(f"FROM (SELECT DISTINCT part FROM ({_BY_CALLER})), reference_snapshot", _BY_CALLER)}
-SELECT TRY_CAST(part AS BIGINT) AS caller_id, max(current_rows) AS current_rows,
-    coalesce(list(feature ORDER BY feature) FILTER (drifted), []) AS drifted_features,
-    max(drift_score) AS drift_score, max(drift_score) > 0.15 AS drift_detected
-FROM distances GROUP BY part
-"""
+def _scores_per(key: str, rows: str) -> str:
+    parts = f"SELECT coalesce({key}::VARCHAR, 'none') AS part, * FROM {rows}"
+    return f"""
+    {with_distances(f"FROM (SELECT DISTINCT part FROM ({parts})), reference_snapshot", parts)}
+    SELECT TRY_CAST(part AS BIGINT) AS {key}, max(current_rows) AS current_rows,
+        coalesce(list(feature ORDER BY feature) FILTER (drifted), []) AS drifted_features,
+        max(drift_score) AS drift_score, max(drift_score) > 0.15 AS drift_detected
+    FROM distances GROUP BY part
+    """
+
+
+CALLER_SCORES_SQL = _scores_per("caller_id", RECENT)
+BATCH_SCORES_SQL = _scores_per("batch_id", f"(SELECT batch_id, {CLEANED_FEATURES} FROM census_raw)")
 
 _BY_SCOPE = f"""
 SELECT 'all' AS part, * FROM {RECENT}

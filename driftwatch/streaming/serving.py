@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.config import DEFAULTS, Settings
+from driftwatch.functions.labels import DIVERGENCE_GAUGE
 from driftwatch.operators.answers import (
     ANSWER_LAYOUT,
     OK,
@@ -21,6 +22,7 @@ from driftwatch.operators.answers import (
     responses_to,
 )
 from driftwatch.operators.inferences import with_divergence_rate
+from driftwatch.operators.profiling import stacked
 from driftwatch.operators.requests import (
     ACCEPTED_LAYOUT,
     MALFORMED,
@@ -28,6 +30,7 @@ from driftwatch.operators.requests import (
     check_bodies,
     split_by_verdict,
 )
+from driftwatch.operators.scrapes import PREDICTION_COUNTER, REQUEST_COUNTER
 from driftwatch.schema import PREDICT_ENDPOINT, PREDICT_REQUESTS, SHADOW_ENDPOINT, SHADOW_PREFIX
 from driftwatch.session import TooLargeError, run_together
 from driftwatch.sources.feature_store import FeatureStore
@@ -162,6 +165,30 @@ def serve_shadow_stream(
     )
 
 
+def serving_metrics_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Serves both endpoints in one stream into one inference log, and returns its counters.
+
+    The readings are named and labelled like the scraped metrics of any other server.
+    """
+    endpoints = [PREDICT_ENDPOINT, SHADOW_ENDPOINT]
+    stream = RequestStream(Workspace(spark, output_dir), data_dir, settings, endpoints)
+    stream.run()
+    readings = {
+        REQUEST_COUNTER: stream.request_counts().selectExpr(
+            "endpoint", "string(status_code) AS tag", "double(request_count) AS reading"
+        ),
+        PREDICTION_COUNTER: stream.prediction_counts().selectExpr(
+            "'' AS endpoint", "string(prediction) AS tag", "double(request_count) AS reading"
+        ),
+        DIVERGENCE_GAUGE: stream.divergence().selectExpr(
+            "'' AS endpoint", "'' AS tag", "divergence_rate AS reading"
+        ),
+    }
+    return stacked(readings, "metric")
+
+
 def split_request_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

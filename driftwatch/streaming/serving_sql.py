@@ -30,3 +30,17 @@ SELECT request_id, prediction, prediction_proba, model_version, shadow_predictio
     shadow_version, prediction != shadow_prediction AS diverged
 FROM answers WHERE endpoint = '/shadow' AND status_code = 200
 """
+
+SERVING_COUNTERS_SQL = f"""
+{_WITH_ANSWERS},
+answered AS (FROM answers WHERE endpoint IN ('/predict', '/shadow'))
+SELECT 'request_count_total' AS metric, endpoint, status_code::VARCHAR AS tag,
+    count(*)::DOUBLE AS reading
+FROM answered GROUP BY ALL
+UNION ALL
+SELECT 'prediction_total', '', prediction::VARCHAR, count(*)
+FROM answered WHERE prediction IS NOT NULL GROUP BY ALL
+UNION ALL
+SELECT 'shadow_divergence_rate', '', '', coalesce(avg((prediction != shadow_prediction)::INT), 0)
+FROM answered
+"""

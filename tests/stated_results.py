@@ -78,6 +78,7 @@ BATCH_JOBS = {
     diagnosis.drift_value_profile: diagnosis_sql.VALUE_PROFILE_SQL,
     diagnosis.drift_top_values: diagnosis_sql.LARGEST_SHARE_CHANGES_SQL,
     diagnosis.drift_by_caller: diagnosis_sql.CALLER_SCORES_SQL,
+    diagnosis.drift_by_batch: diagnosis_sql.BATCH_SCORES_SQL,
     diagnosis.drift_production_only: diagnosis_sql.SCOPE_DISTANCES_SQL,
     diagnosis.prediction_drift: diagnosis_sql.SCORE_DISTANCES_SQL,
     diagnosis.train_test_drift: diagnosis_sql.SPLIT_DISTANCES_SQL,
@@ -103,6 +104,7 @@ BATCH_JOBS = {
 STREAM_JOBS = {
     serving.serve_predictions_stream: serving_sql.RESPONSES_SQL,
     serving.serve_shadow_stream: serving_sql.SHADOW_COMPARISONS_SQL,
+    serving.serving_metrics_stream: serving_sql.SERVING_COUNTERS_SQL,
     inference_log.inference_log_stream: inference_log_sql.DAILY_LOG_COUNTS_SQL,
     inference_log.dedup_inference_stream: inference_log_sql.FIRST_WRITES_SQL,
     inference_log.shadow_divergence_stream: inference_log_sql.HOURLY_DIVERGENCE_SQL,

@@ -174,3 +174,12 @@ def test_sensitivity_measures_the_perturbed_table_and_rises_with_the_factor(spar
     for name in MONITORED_NUMERIC:
         expected = scaled_wasserstein([r[name] for r in reference], [r[name] for r in changed])
         assert rows[0.3, name].distance == pytest.approx(expected)
+
+
+def test_a_drill_ends_in_a_retraining_request_only_if_it_adds_noise(spark, given_dir):
+    loud = what_if.drift_alert_drill(spark, given_dir, draws=500).first()
+    assert (loud.current_rows, loud.drift_detected, loud.retraining_requested) == (500, True, True)
+    assert loud.drift_score == round(len(loud.drifted_features) / 13, 6) > 0.8
+    quiet = what_if.drift_alert_drill(spark, given_dir, noise_factor=0).first()
+    assert quiet.current_rows == len(read_table(given_dir, "features_test"))
+    assert (quiet.drift_detected, quiet.retraining_requested) == (False, False)
