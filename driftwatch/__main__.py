@@ -8,11 +8,13 @@ import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from driftwatch import plans, streaming
 from driftwatch.config import Settings
+from driftwatch.functions.times import in_utc, utc_now
 from driftwatch.session import local_session
 
 # The jobs whose result can mean failure, so that whatever runs them stops before the next one.
@@ -50,8 +52,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         parser.error(f"{given.job} takes no {', '.join(sorted(unknown))}")
     if given.output and "output_dir" in accepted:
         options["output_dir"] = given.output
-    if given.settings and "settings" in accepted:
-        options["settings"] = Settings.load(given.settings)
+    if "settings" in accepted:
+        options["settings"] = _settings(given.settings, given.as_of)
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("driftwatch").setLevel(logging.INFO)
@@ -76,12 +78,24 @@ def _parser() -> argparse.ArgumentParser:
     add("data_dir", metavar="DATA_DIR", help="the folder of input tables")
     add("--output", metavar="DIR", help="where the job keeps its tables, and resumes from")
     add("--settings", metavar="FILE", help="a TOML file that overrides the default parameters")
-    add("--option", metavar="NAME=VALUE", type=_option, action="append", help="a job's own argument")
+    add("--option", metavar="NAME=VALUE", type=_option, action="append", help="for the job itself")
+    add("--as-of", metavar="TIME", type=_run_time, help="the run time in ISO form (UTC), or 'now'")
     add("--save", metavar="DIR", help="write the result to a new Parquet folder, not the screen")
     add("--local", metavar="CORES", help="run on this machine rather than under spark-submit")
     return parser
 
 
+def _settings(path: str | None, run_time: datetime | None) -> Settings:
+    settings = Settings.load(path) if path else Settings()
+    if run_time is None:
+        return settings
+    return settings.changed(monitoring={"as_of": run_time}, scoring={"run_at": run_time})
+
+
+def _run_time(text: str) -> datetime:
+    return utc_now() if text == "now" else in_utc(datetime.fromisoformat(text))
+
+
 def _option(text: str) -> tuple[str, object]:
     name, _, value = text.partition("=")
     try:

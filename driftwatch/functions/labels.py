@@ -39,4 +39,5 @@ def is_shadow() -> Column:
 
 def severity(reading: Column, red_from: Column | float) -> Column:
     """The colour of a gauge. A reading on a limit takes the more severe one."""
-    return F.when(reading >= red_from, "red").when(reading >= YELLOW_FROM, "yellow").otherwise("green")
+    warning = F.when(reading >= red_from, "red").when(reading >= YELLOW_FROM, "yellow")
+    return warning.otherwise("green")

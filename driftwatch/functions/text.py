@@ -14,8 +14,8 @@ _WHITE_SPACE_CODES = (
 )
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_INTEGER = r"[+-]?[0-9]++"
+_DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
 
 def strip(text: Column | str) -> Column:
@@ -36,18 +36,24 @@ def normalized_names(header: Column | str) -> Column:
 
 
 def parse_integer(text: Column) -> Column:
-    """The 32-bit integer that the text spells with an optional sign and digits; otherwise null."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("int"))
+    """The 32-bit integer that padded text spells with an optional sign and digits, or null."""
+    return _spelled_as(text, _INTEGER).try_cast("int")
 
 
 def truncate_decimal(text: Column) -> Column:
-    """A decimal number cut toward zero; null for other text and for results beyond 32 bits.
+    """A padded decimal number cut toward zero; null for other text and for results beyond 32 bits.
 
     The pattern keeps out what a cast alone would accept, such as `12d`, `0x1p3` and `NaN`.
     """
-    return F.when(text.rlike(_DECIMAL), text.try_cast("double").try_cast("int"))
+    return _spelled_as(text, _DECIMAL).try_cast("double").try_cast("int")
 
 
 def income_class(text: Column) -> Column:
     """1 for the high-income class, however padded or dotted; 0 for anything else and for null."""
     return F.replace(strip(text), F.lit(".")).eqNullSafe(HIGH_INCOME).cast("int")
+
+
+def _spelled_as(text: Column, pattern: str) -> Column:
+    """The stripped text if all of it matches the pattern; otherwise empty."""
+    padding = r"\p{IsWhite_Space}*+"
+    return F.regexp_extract(text, rf"\A{padding}({pattern}){padding}\z", 1)

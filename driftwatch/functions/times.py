@@ -10,9 +10,14 @@ MICROS_PER_SECOND = 1_000_000
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
+def in_utc(at: datetime) -> datetime:
+    """The moment in UTC, without a zone. One that has no zone is in UTC already."""
+    return at.astimezone(UTC).replace(tzinfo=None) if at.tzinfo else at
+
+
 def utc_now() -> datetime:
     """The present moment in UTC, without a zone."""
-    return datetime.now(UTC).replace(tzinfo=None)
+    return in_utc(datetime.now(UTC))
 
 
 def midnight(day: date) -> datetime:
@@ -22,9 +27,7 @@ def midnight(day: date) -> datetime:
 
 def moment(at: datetime) -> Column:
     """A timestamp literal. A plain `lit` would shift it by the machine's time zone."""
-    if at.tzinfo is not None:
-        at = at.astimezone(UTC).replace(tzinfo=None)
-    return F.expr(f"TIMESTAMP_NTZ '{at.isoformat(sep=' ')}'")
+    return F.expr(f"TIMESTAMP_NTZ '{in_utc(at).isoformat(sep=' ')}'")
 
 
 def epoch_micros(column: str) -> Column:

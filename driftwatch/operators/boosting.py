@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from driftwatch.config import ModelSettings
 from driftwatch.functions.literals import array_of
-from driftwatch.operators.encoding import count_categories
-from driftwatch.operators.ordered import top_rows
+from driftwatch.operators.encoding import count_categories, most_frequent
 from driftwatch.operators.trees import LEAF, Model, Node, Tree
 from driftwatch.schema import LABEL, MODEL_FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
 from driftwatch.session import checkpoint, collect_bounded, shuffle_width
@@ -128,8 +127,7 @@ def fit(training: TrainingSet, settings: ModelSettings, seed: int, save_to: str)
 
 def _most_frequent_categories(train: DataFrame, count: int) -> Vocabulary:
     """Per text feature, its most frequent values among those that occur more than once."""
-    repeated = count_categories(train).where("train_rows > 1")
-    frequent = top_rows(repeated, ["feature"], [F.desc("train_rows"), "category"], count)
+    frequent = most_frequent(count_categories(train).where("train_rows > 1"), count)
     found = collect_bounded(frequent, count * len(TEXT_FEATURES), "categories")
     return {
         name: sorted(row.category for row in found if row.feature == name) for name in TEXT_FEATURES

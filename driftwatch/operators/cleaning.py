@@ -37,15 +37,8 @@ def fill_features(rows: DataFrame) -> DataFrame:
 
 def clean_features(rows: DataFrame) -> DataFrame:
     """Strips text, cuts numbers of any type to integers, and fills whatever is left missing."""
-    types = {name: kind for name, kind in rows.dtypes if name in FEATURES}
-    texts = [name for name in types if types[name] == "string" or name not in NUMERIC_FEATURES]
-    stripped = {name: strip(F.expr(f"CAST({name} AS STRING)")) for name in texts}
-    integers = {
-        name: truncate_decimal(F.col(name)) if name in texts else F.col(name).try_cast("int")
-        for name in types
-        if name in NUMERIC_FEATURES and types[name] != "int"
-    }
-    return fill_features(rows.withColumns(stripped).withColumns(integers))
+    present = ((name, kind) for name, kind in rows.dtypes if name in FEATURES)
+    return fill_features(rows.withColumns({name: _cleaned(name, kind) for name, kind in present}))
 
 
 def clamp(value: Column, feature: str) -> Column:
@@ -59,3 +52,10 @@ def clip_to_ranges(rows: DataFrame, features: Sequence[str] = MONITORED_NUMERIC)
     clamped = {name: clamp(F.col(name), name) for name in features}
     changes = sum((~value.eqNullSafe(F.col(name))).cast("int") for name, value in clamped.items())
     return rows.withColumns({**clamped, "clipped_count": changes})
+
+
+def _cleaned(feature: str, stored_type: str) -> Column:
+    value = F.col(feature)
+    if feature not in NUMERIC_FEATURES:
+        return strip(value.cast("string"))
+    return truncate_decimal(value) if stored_type == "string" else value.try_cast("int")

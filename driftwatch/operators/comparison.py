@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwatch.functions.draws import draw
@@ -17,7 +17,9 @@ CONTEST_LAYOUT = (
     "model_name string, production_version bigint, staging_version bigint, production_auc double, "
     "staging_auc double"
 )
-EVALUATION_LAYOUT = f"{CONTEST_LAYOUT}, improvement double, threshold double, should_promote boolean"
+EVALUATION_LAYOUT = (
+    f"{CONTEST_LAYOUT}, improvement double, threshold double, should_promote boolean"
+)
 
 _SIDES = ("production", "staging")
 
@@ -37,7 +39,8 @@ def holdout_contests(contenders: DataFrame, holdout: DataFrame) -> DataFrame:
     """Adds to each model's champion and challenger the AUCs of their saved hold-out scores."""
     counts = count_scores(_scores_of(contenders, holdout), ["model_name", "side"])
     measured = auc_from_counts(checkpoint(counts), ["model_name", "side"])
-    return contenders.join(measured.groupBy("model_name").agg(*_by_side("auc")), "model_name", "left")
+    aucs = measured.groupBy("model_name").agg(*_by_side("auc"))
+    return contenders.join(aucs, "model_name", "left")
 
 
 def compare_by_segment(
@@ -110,26 +113,26 @@ def replay_gate(aucs: DataFrame, threshold: float) -> DataFrame:
 
     The walk is sequential by nature, but only over one AUC per registered version.
     """
-    visit = (
-        "version_no bigint, auc double, champion_before bigint, champion_auc double, "
-        "promoted boolean"
+
+    def wins(version: Column, champion: Column) -> Column:
+        return F.coalesce(version.auc - champion.auc >= threshold, F.lit(False))
+
+    before = Window.partitionBy("model_name").orderBy("version_no")
+    before = before.rowsBetween(Window.unboundedPreceding, -1)
+    this, champion = F.struct("version_no", "auc"), F.col("champion")
+    last_promoted = F.aggregate(
+        F.collect_list(this).over(before),
+        F.expr("struct(bigint(NULL) AS version_no, 0D AS auc)"),
+        lambda holder, version: F.when(wins(version, holder), version).otherwise(holder),
     )
-    promoted = f"coalesce(next.auc - state.auc >= {threshold}D, false)"
-    walk = f"""aggregate(
-        sort_array(collect_list(struct(version_no, auc))),
-        struct(bigint(NULL) AS champion, 0D AS auc, CAST(array() AS array<struct<{visit}>>) AS visits),
-        (state, next) -> struct(
-            IF({promoted}, next.version_no, state.champion) AS champion,
-            IF({promoted}, next.auc, state.auc) AS auc,
-            array_append(state.visits, CAST(
-                struct(next.version_no, next.auc, state.champion, state.auc, {promoted})
-                AS struct<{visit}>)) AS visits),
-        state -> state.visits)"""
-    return (
-        aucs.groupBy("model_name")
-        .agg(F.expr(walk).alias("visits"))
-        .selectExpr("model_name", "inline(visits)")
-        .withColumn("champion_after", F.expr("IF(promoted, version_no, champion_before)"))
+    return aucs.withColumn("champion", last_promoted).select(
+        "model_name",
+        "version_no",
+        "auc",
+        champion.version_no.alias("champion_before"),
+        champion.auc.alias("champion_auc"),
+        wins(this, champion).alias("promoted"),
+        F.when(wins(this, champion), this).otherwise(champion).version_no.alias("champion_after"),
     )
 
 

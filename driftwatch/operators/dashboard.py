@@ -22,7 +22,9 @@ def traffic_panels(served: DataFrame, now: datetime) -> DataFrame:
     counts = (
         once_each(recent, "endpoint", "status_code", "latency_seconds")
         .rollup("endpoint", "status_code")
-        .agg(F.count("*").alias("count"), F.count("latency_seconds").alias("timed"), *bucket_counts())
+        .agg(
+            F.count("*").alias("count"), F.count("latency_seconds").alias("timed"), *bucket_counts()
+        )
         .where("endpoint IS NOT NULL")
     )
     is_rate = F.col("status_code").isNotNull()

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.functions.literals import array_of
-from driftwatch.functions.text import income_class, normalized_names, parse_integer, strip
+from driftwatch.functions.text import income_class, normalized_names, parse_integer
 from driftwatch.operators.lookup import Lookup
 from driftwatch.schema import FEATURES, LABEL, MONITORED_NUMERIC, NUMERIC_FEATURES, TEXT_FEATURES
 
@@ -73,8 +73,7 @@ def type_records(fields: DataFrame) -> DataFrame:
     typed = {name: parse_integer(F.col(name)) for name in NUMERIC_FEATURES}
     typed |= {name: F.expr(f"nullif({name}, '{MISSING_MARK}')") for name in TEXT_FEATURES}
     typed[LABEL] = income_class(F.col(SOURCE_LABEL))
-    stripped = fields.withColumns({name: strip(name) for name in NUMERIC_FEATURES})
-    return stripped.withColumns(typed).drop(SOURCE_LABEL)
+    return fields.withColumns(typed).drop(SOURCE_LABEL)
 
 
 def normalize_columns(rows: DataFrame) -> DataFrame:
@@ -83,3 +82,12 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
     if len(set(names)) < len(names):
         raise ValueError(f"column names collide once normalised: {rows.columns}")
     return rows.toDF(*names)
+
+
+def fields_by_name(rows: DataFrame) -> list[Column]:
+    """The features and the class of a table with normalised names, as text; null where absent."""
+    present = set(rows.columns)
+    return [
+        (F.col(name) if name in present else F.lit(None)).cast("string").alias(name)
+        for name in SOURCE_COLUMNS
+    ]

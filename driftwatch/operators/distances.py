@@ -1,7 +1,7 @@
 """Exact two-sample statistics per feature, from counts of values.
 
 Throughout, `n` and `m` are the non-null values of the reference and the current side, `r` and `c`
-their rows with one value, and `p` and `q` that value's shares.
+their rows with one value, and `p` and `q` that value's shares. A `mass` is rows times their number.
 """
 
 import math
@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from driftwatch.operators.lookup import Lookup
 from driftwatch.operators.ordered import BLOCK, block_count, integer_block, scan_in_order
-from driftwatch.operators.value_counts import side_by_side
+from driftwatch.operators.value_counts import IS_PRESENT, side_by_side
 from driftwatch.session import checkpoint
 
 # The Wasserstein distance is measured in standard deviations of the reference, at least this one.
 MIN_DEVIATION = 0.001
 
-_PRESENT = "(number IS NOT NULL OR text IS NOT NULL)"
-_VALUE_KEY = "coalesce('t' || text, 'n' || number, '')"
+_VALUE_KEY = "coalesce('t' || text, 'n' || number, '') AS value"
 _DIVERGENCE_TERM = """(IF(p > 0, p * ln(2 * p / (p + q)), 0)
     + IF(q > 0, q * ln(2 * q / (p + q)), 0)) / 2"""
 
@@ -28,27 +27,25 @@ def compare(profile: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and feature of a profile, with its counts and every test statistic.
 
     Spark computes only the statistics that are used. Those that need both sides are null if one is
-    empty. A profile of fractional numbers should bring its own blocks.
+    empty. A large profile of fractional numbers should bring its own `quantile_blocks`.
     """
     group = [*by, "feature"]
     counted = _in_blocks(profile).selectExpr(
-        *group,
-        BLOCK,
-        "number",
-        "text",
-        "in_reference",
-        "in_current",
-        f"{_PRESENT} AS present",
-        f"IF({_PRESENT}, in_reference, 0) AS r",
-        f"IF({_PRESENT}, in_current, 0) AS c",
+        "*",
+        f"{IS_PRESENT} AS present",
+        f"IF({IS_PRESENT}, in_reference, 0) AS r",
+        f"IF({IS_PRESENT}, in_current, 0) AS c",
         "in_reference * number AS mass",
     )
-    scanned = scan_in_order(counted, group, ["number"], sums=["r", "c", "mass"], previous=["number"])
-    shares = scanned.selectExpr("*", "nullif(total_r, 0) AS n", "nullif(total_c, 0) AS m").selectExpr(
-        "*",
-        "r / n AS p",
-        "c / m AS q",
-        "abs((running_r - r) / n - (running_c - c) / m) AS gap_below",
+    shares = (
+        scan_in_order(counted, group, ["number"], sums=["r", "c", "mass"], previous=["number"])
+        .selectExpr("*", "nullif(total_r, 0) AS n", "nullif(total_c, 0) AS m")
+        .selectExpr(
+            "*",
+            "r / n AS p",
+            "c / m AS q",
+            "abs((running_r - r) / n - (running_c - c) / m) AS gap_below",
+        )
     )
     aggregates = (
         "sum(in_reference) AS reference_rows",
@@ -57,8 +54,6 @@ def compare(profile: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "sum(c) AS current_values",
         "count_if(present) AS distinct_values",
         "count(number) AS distinct_numbers",
-        "sum(p * number) AS reference_mean",
-        "sum(q * number) AS current_mean",
         "sum(p * pow(number - total_mass / n, 2)) AS variance",
         "sum(gap_below * (number - previous_number)) AS area",
         f"sum({_DIVERGENCE_TERM}) AS divergence",
@@ -73,64 +68,76 @@ def compare(profile: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def compare_each(reference: DataFrame, current: DataFrame, by: str) -> DataFrame:
     """The distances from one reference to each of any number of groups, given counts of values.
 
-    The reference is never repeated per group. A group's value x fills its ranks a to b, and the
-    Wasserstein distance is the cost of moving the reference's values of those ranks to x. With the
-    reference's running sums that takes three lookups: at x, at a and at b. For the Jensen-Shannon
-    distance, all the values that a group lacks add up to a single term.
+    The reference is never repeated per group: both distances are sums over a group's own values.
+    For the Jensen-Shannon distance, all the values that a group lacks add up to a single term.
     """
     current = checkpoint(current)
-    ladder = _reference_ladder(reference, current)
+    known = _reference_at_each_value(reference, current)
     counted = _in_blocks(current).selectExpr(
-        by, "feature", BLOCK, "number", "rows", f"{_VALUE_KEY} AS value", f"IF({_PRESENT}, rows, 0) AS c"
+        by, "feature", BLOCK, "number", "rows", _VALUE_KEY, f"IF({IS_PRESENT}, rows, 0) AS c"
     )
-    steps = scan_in_order(counted, [by, "feature"], ["number"], sums=["c"])
-    steps = Lookup.of_stored(ladder.drop("number")).join(steps, ["feature", "value"], "left", by)
-    ranks = Lookup.of_stored(
-        ladder.where("r > 0 AND number IS NOT NULL").selectExpr(
-            "feature",
-            "explode(sequence(running_r - r, running_r - 1)) AS rank",
-            "number AS slope",
-            "running_mass - running_r * number AS intercept",
-        )
+    values = scan_in_order(counted, [by, "feature"], ["number"], sums=["c"])
+    values = Lookup.of_stored(known.drop("number")).join(values, ["feature", "value"], "left", by)
+    shares = _with_moving_costs(values, known, by).selectExpr(
+        "*", "r / n AS p", "try_divide(c, total_c) AS q"
     )
-    for end, rows_below in (("a", "running_c - c"), ("b", "running_c")):
-        steps = steps.withColumn("t", F.expr(f"try_divide(double({rows_below}) * n, total_c)"))
-        steps = steps.withColumn("rank", F.expr("IF(number IS NULL, -1, least(floor(t), n - 1))"))
-        to_x = "intercept + slope * t - running_mass - number * (t - running_r)"
-        steps = ranks.join(steps, ["feature", "rank"], "left", by)
-        steps = steps.withColumn(f"cost_{end}", F.expr(f"signum(t - running_r) * ({to_x})"))
-        steps = steps.drop("slope", "intercept")
+    new_numbers = "count_if(r = 0 AND number IS NOT NULL)"
+    lacking_term = f"(1 - sum(r) / max(n)) * {math.log(2) / 2}D"
     aggregates = (
         "sum(rows) AS current_rows",
         "coalesce(max(n), 0) AS reference_values",
         "sum(c) AS current_values",
-        "coalesce(max(known_numbers), 0) + count_if(r = 0 AND number IS NOT NULL) AS distinct_numbers",
+        f"coalesce(max(known_numbers), 0) + {new_numbers} AS distinct_numbers",
         "max(variance) AS variance",
-        "sum(cost_b - cost_a) / max(n) AS area",
-        f"sum({_DIVERGENCE_TERM}) + (1 - sum(r) / max(n)) * {math.log(2) / 2}D AS divergence",
+        "sum(cost_to_last - cost_to_first) / max(n) AS area",
+        f"sum({_DIVERGENCE_TERM}) + {lacking_term} AS divergence",
     )
-    shares = steps.selectExpr("*", "r / n AS p", "try_divide(c, total_c) AS q")
     return _with_distances(shares.groupBy(by, "feature").agg(*map(F.expr, aggregates)))
 
 
-def _reference_ladder(reference: DataFrame, current: DataFrame) -> DataFrame:
-    """Per value of either side: the reference's rows there, and their number and sum up to there."""
-    values = _in_blocks(side_by_side(reference, current).where(_PRESENT)).selectExpr(
-        "feature",
-        BLOCK,
-        "number",
-        f"{_VALUE_KEY} AS value",
-        "in_reference AS r",
-        "in_reference * number AS mass",
+def _reference_at_each_value(reference: DataFrame, current: DataFrame) -> DataFrame:
+    """Per value of either side: the reference's rows there, and its rows and mass up to there."""
+    values = _in_blocks(side_by_side(reference, current).where(IS_PRESENT)).selectExpr(
+        "feature", BLOCK, "number", _VALUE_KEY, "in_reference AS r", "in_reference * number AS mass"
     )
     scanned = checkpoint(scan_in_order(values, ["feature"], ["number"], sums=["r", "mass"]))
-    one_per_feature = scanned.where("r > 0").groupBy("feature").agg(
-        F.expr("sum(r) AS n"),
-        F.expr("count(number) AS known_numbers"),
-        F.expr("sum(r * pow(number - total_mass / total_r, 2)) / sum(r) AS variance"),
+    one_per_feature = (
+        scanned.where("r > 0")
+        .groupBy("feature")
+        .agg(
+            F.expr("sum(r) AS n"),
+            F.expr("count(number) AS known_numbers"),
+            F.expr("sum(r * pow(number - total_mass / total_r, 2)) / sum(r) AS variance"),
+        )
+    )
+    described = scanned.join(F.broadcast(one_per_feature), "feature")
+    return checkpoint(described.drop("mass", "total_r", "total_mass"))
+
+
+def _with_moving_costs(values: DataFrame, known: DataFrame, by: str) -> DataFrame:
+    """Adds `cost_to_first` and `cost_to_last`, whose difference is a value's Wasserstein term.
+
+    A group's value stands for the reference's rows between two ranks, and its term is the cost of
+    moving those rows to it. The reference's mass up to a rank is linear between whole ranks, so the
+    cost from the value's own place in the reference to either end takes one lookup.
+    """
+    mass_by_rank = Lookup.of_stored(
+        known.where("r > 0 AND number IS NOT NULL").selectExpr(
+            "feature",
+            "explode(sequence(running_r - r, running_r - 1)) AS whole_rank",
+            "number AS slope",
+            "running_mass - running_r * number AS intercept",
+        )
     )
-    ladder = scanned.join(F.broadcast(one_per_feature), "feature")
-    return checkpoint(ladder.drop("mass", "total_r", "total_mass"))
+    whole_rank = F.expr("IF(number IS NULL, -1, least(floor(rank), n - 1))")
+    mass_between, rows_between = "(intercept + slope * rank - running_mass)", "(rank - running_r)"
+    cost = F.expr(f"signum({rows_between}) * ({mass_between} - number * {rows_between})")
+    for name, rows_below in (("cost_to_first", "running_c - c"), ("cost_to_last", "running_c")):
+        rank = F.expr(f"try_divide(double({rows_below}) * n, total_c)")
+        ranked = values.withColumn("rank", rank).withColumn("whole_rank", whole_rank)
+        located = mass_by_rank.join(ranked, ["feature", "whole_rank"], "left", by)
+        values = located.withColumn(name, cost).drop("slope", "intercept")
+    return values
 
 
 def _in_blocks(counts: DataFrame) -> DataFrame:

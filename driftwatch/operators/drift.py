@@ -33,7 +33,8 @@ HAS_BOTH_SIDES = "reference_values > 0 AND current_values > 0"
 
 def ks_p_value() -> Column:
     """The p-value of the Kolmogorov-Smirnov test, with Stephens' correction for finite samples."""
-    root = F.expr("sqrt(double(reference_values) * current_values / (reference_values + current_values))")
+    n, m = F.col("reference_values").cast("double"), F.col("current_values")
+    root = F.sqrt(n * m / (n + m))
     scaled = (root + 0.12 + 0.11 / root) * F.col("ks_statistic")
     return tails.reported(tails.kolmogorov_tail(scaled))
 
@@ -108,6 +109,7 @@ def summarize(verdicts: DataFrame, threshold: float, by: Sequence[str] = ()) ->
     Drift is detected when the unrounded score exceeds the threshold. A check without current rows
     compares no columns.
     """
+    verdict = "struct(feature, test_name, result, threshold, drifted)"
     aggregates = (
         "round(avg(int(drifted)), 6) AS drift_score",
         f"avg(int(drifted)) > {threshold}D AND max(current_rows) > 0 AS drift_detected",
@@ -116,7 +118,7 @@ def summarize(verdicts: DataFrame, threshold: float, by: Sequence[str] = ()) ->
         f"{threshold}D AS drift_threshold",
         "max(current_rows) AS current_rows",
         "max(reference_rows) AS reference_rows",
-        "sort_array(collect_list(struct(feature, test_name, result, threshold, drifted))) AS features",
+        f"sort_array(collect_list({verdict})) AS features",
     )
     return verdicts.groupBy(*by).agg(*map(F.expr, aggregates))
 

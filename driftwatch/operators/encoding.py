@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from driftwatch.functions.text import strip
 from driftwatch.operators.lookup import Lookup, size_in_bytes
-from driftwatch.operators.ordered import scan_in_order, sorted_blocks
+from driftwatch.operators.ordered import scan_in_order, sorted_blocks, top_rows
 from driftwatch.operators.profiling import stacked
 from driftwatch.schema import TEXT_FEATURES
 from driftwatch.session import collect_bounded, local_frame
 
 DICTIONARY_LAYOUT = "feature string, category string, code int, train_rows bigint"
+COMMON_CATEGORIES = 1000
 
 _CATEGORY = ["feature", "category"]
 
@@ -43,7 +44,7 @@ def encode(rows: DataFrame, dictionary: DataFrame, row_id: str) -> DataFrame:
 
     A value that it lacks gets the code after the feature's last and counts in `unseen_features`.
     """
-    measured = dictionary.groupBy("feature").agg(F.count("*"), size_in_bytes())
+    measured = dictionary.groupBy("feature").agg(F.count("*"), size_in_bytes(dictionary))
     sizes = {row[0]: row[1:] for row in collect_bounded(measured, len(TEXT_FEATURES), "features")}
     codes = {}
     for name in TEXT_FEATURES:
@@ -89,27 +90,38 @@ def code_skew(train: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def most_frequent(counted: DataFrame, count: int) -> DataFrame:
+    """Per feature, the counted categories with the most training rows."""
+    return top_rows(counted, ["feature"], [F.desc("train_rows"), "category"], count)
+
+
 def unseen_in_training(train: DataFrame, inferences: DataFrame) -> DataFrame:
-    """The logged categories that training lacks: how often, from how many callers, and when."""
-    known = Lookup.of(categories(train).distinct().withColumn("known", F.lit(True)))
+    """The logged categories that training lacks: how often, from how many callers, and when.
+
+    Rows with a common category are left out where they lie. The others are counted first and then
+    looked up, so the log is never shuffled whole.
+    """
+    known = Lookup.of(count_categories(train))
+    common = known if known.is_small else Lookup.of(most_frequent(known.rows, COMMON_CATEGORIES))
     logged = categories(inferences, ["inference_id", "caller_id", "logged_at"])
-    unseen = (
-        known.join(logged, _CATEGORY, "left_anti", "inference_id")
-        .groupBy("feature", F.col("category").alias("as_logged"))
+    uncommon = (
+        common.join(logged, _CATEGORY, "left_anti", "inference_id")
+        .groupBy(*_CATEGORY)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("caller_id").alias("caller_count"),
             F.min("logged_at").alias("first_seen"),
             F.max("logged_at").alias("last_seen"),
         )
-        .withColumn("category", strip("as_logged"))
     )
-    return known.join(unseen, _CATEGORY, "left", "as_logged").selectExpr(
+    unseen = known.join(uncommon, _CATEGORY, "left_anti", "category")
+    stripped = unseen.withColumns({"as_logged": F.col("category"), "category": strip("category")})
+    return known.join(stripped, _CATEGORY, "left", "as_logged").selectExpr(
         "feature",
         "as_logged AS category",
         "row_count",
         "caller_count",
         "first_seen",
         "last_seen",
-        "known IS NOT NULL AS known_when_stripped",
+        "train_rows IS NOT NULL AS known_when_stripped",
     )

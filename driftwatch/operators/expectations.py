@@ -58,7 +58,7 @@ class RowRule:
         if self.column not in columns:
             return Measures(success="false")
         checked = "count(*)" if self.sees_nulls else f"count({self.column})"
-        unexpected = f"count_if({self.broken_if})"
+        unexpected = f"count(IF({self.broken_if}, 1, NULL))"
         share = f"try_divide({checked} - {unexpected}, {checked})"
         return Measures(
             f"coalesce({share} >= {self.required_share}D, true)", checked, unexpected, share
@@ -131,7 +131,9 @@ RAW_TABLE_SUITE = (
 )
 
 
-def run_suite(rows: DataFrame, suite: Sequence[Check], by: Sequence[Column | str] = ()) -> DataFrame:
+def run_suite(
+    rows: DataFrame, suite: Sequence[Check], by: Sequence[Column | str] = ()
+) -> DataFrame:
     """One row per group, or one in all, with `row_count` and an array of the checks' `results`."""
     results = []
     for check in suite:

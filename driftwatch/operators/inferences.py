@@ -56,7 +56,7 @@ def shadow_pairs(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def with_divergence_rate(counts: DataFrame) -> DataFrame:
-    """Adds the rate, 0 without pairs, and its colour to a `pair_count` and those that `diverged`."""
+    """Adds the share of a `pair_count` that `diverged`, 0 without pairs, and its colour."""
     rate = F.expr("coalesce(try_divide(diverged, pair_count), 0D)")
     return counts.withColumns(
         {"divergence_rate": rate, "severity": severity(rate, RED_FROM[DIVERGENCE_GAUGE])}

@@ -1,4 +1,4 @@
-"""Joining a large table to one with a single row per key, however skewed the keys are."""
+"""Joining a large table to one with few rows per key, however skewed the keys are."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -6,23 +6,29 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwatch.session import checkpoint, shuffle_width
+from driftwatch.session import checkpoint, collect_bounded, pilot_sample, shuffle_width
 
 BROADCAST_BYTES = 64 * 2**20
 
-_ROW_OVERHEAD_BYTES = 64
-_MAX_HOT_KEYS = 10_000
+_ROW_BYTES, _FIELD_BYTES = 64, 16
+_MAX_SALTS = 10_000
 _SALT = "_salt"
 
 
-def size_in_bytes() -> Column:
-    """An aggregate that estimates, on the high side, how much memory rows take in a hash table."""
-    return F.expr(f"coalesce(sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES}), 0)")
+def size_in_bytes(rows: DataFrame) -> Column:
+    """An aggregate that estimates, on the high side, the memory that rows take in a hash table."""
+    size = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns)).cast("bigint")
+    for name, kind in rows.dtypes:
+        if kind == "string" or "<" in kind:
+            # Text may be held twice, as key and as value; nested values take a word each.
+            factor = 2 if kind == "string" else 8
+            size += factor * F.coalesce(F.octet_length(F.col(name).cast("string")), F.lit(0))
+    return F.coalesce(F.sum(size), F.lit(0))
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A table with one row per key, and its measured size."""
+    """A table with one row per key, or a bounded few, and its measured size."""
 
     rows: DataFrame
     size: int
@@ -35,7 +41,12 @@ class Lookup:
     @classmethod
     def of_stored(cls, rows: DataFrame) -> "Lookup":
         """Measures rows that are cheap to read again."""
-        return cls(rows, rows.agg(size_in_bytes()).first()[0])
+        return cls(rows, rows.agg(size_in_bytes(rows)).first()[0])
+
+    @property
+    def is_small(self) -> bool:
+        """Whether it may be broadcast."""
+        return self.size <= BROADCAST_BYTES
 
     def join(self, rows: DataFrame, on: Sequence[str], how: str, row_id: Column | str) -> DataFrame:
         """Joins `rows`, as the left side, to the lookup.
@@ -43,12 +54,17 @@ class Lookup:
         A small lookup is broadcast. Otherwise both sides are shuffled, and each key with more than
         a task's share of the rows is spread over all tasks by `row_id`.
         """
-        if self.size <= BROADCAST_BYTES:
+        if self.is_small:
             return rows.join(F.broadcast(self.rows), list(on), how)
-        tasks = min(shuffle_width(rows.sparkSession), _MAX_HOT_KEYS)
+        tasks = min(shuffle_width(rows.sparkSession), _MAX_SALTS)
         key = F.xxhash64(*on)
-        hot_keys = rows.select(key.alias("key")).freqItems(["key"], 1 / tasks).first()[0]
-        salts = F.when(key.isin(hot_keys), tasks).otherwise(1)
+        salts = F.when(key.isin(_hot_keys(rows, key, tasks)), tasks).otherwise(1)
         spread = rows.withColumn(_SALT, F.pmod(F.hash(row_id), salts))
         copies = self.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return spread.join(copies.hint("merge"), [*on, _SALT], how).drop(_SALT)
+
+
+def _hot_keys(rows: DataFrame, key: Column, tasks: int) -> list[int]:
+    pilot, size = pilot_sample(rows.select(key.alias("key")), tasks)
+    frequent = pilot.groupBy("key").count().where(F.col("count") * tasks > size)
+    return [row.key for row in collect_bounded(frequent, 2 * tasks, "hot keys")]

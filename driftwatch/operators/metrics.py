@@ -102,7 +102,7 @@ def bounded_auc(scored: DataFrame, by: Sequence[str], row_id: str, width: float)
 
 
 def confusion(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per group, the four cells of the confusion matrix and the accuracy. Null scores are ignored."""
+    """Per group, the confusion matrix's four cells and the accuracy, ignoring null scores."""
     cells = {
         "true_negatives": (0, 0),
         "false_positives": (0, 1),

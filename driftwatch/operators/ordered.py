@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from driftwatch.functions.draws import draw
 from driftwatch.functions.literals import array_of
-from driftwatch.session import checkpoint, collect_bounded, shuffle_width
+from driftwatch.session import checkpoint, collect_bounded, pilot_sample, shuffle_width
 
 BLOCK = "_block"
 BLOCK_BITS = 16
@@ -48,9 +48,10 @@ def with_bins(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFram
 
 
 def quantile_blocks(rows: DataFrame, column: str) -> DataFrame:
-    """Adds blocks of about equal size along a numeric column, at the cost of one pass over it."""
+    """Adds blocks of about equal size along a numeric column, at the cost of reading it twice."""
     count = block_count(rows.sparkSession)
-    cuts = rows.approxQuantile(column, [i / count for i in range(1, count)], 0.25 / count)
+    pilot, _ = pilot_sample(rows.select(column), count)
+    cuts = pilot.approxQuantile(column, [i / count for i in range(1, count)], 0.25 / count)
     edges = sorted({cut for cut in cuts if math.isfinite(cut)}) or [0.0]
     return with_bins(rows, {column: edges}).withColumnRenamed(f"{column}_bin", BLOCK)
 

@@ -69,7 +69,7 @@ def _full_noise(
     noise = {}
     for found in collect_bounded(moments(rows, features), len(features), "features"):
         # The last bits of a floating-point sum depend on the data layout, and must not show.
-        mean, spread = (float(f"{value or 0:.10g}") for value in (found.mean_value, found.std_value))
+        mean, spread = (float(f"{x or 0:.10g}") for x in (found.mean_value, found.std_value))
         normal = standard_normal(row_id, seed, found.feature)
         noise[f"{found.feature}_noise"] = mean + spread * normal
     return noise

@@ -16,7 +16,7 @@ def stacked(tables: Mapping[str, DataFrame], name: str = "table_name") -> DataFr
 
 
 def class_shares(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and non-null label: its rows, its share of the table, and the table's mean label."""
+    """Per table and non-null label: its rows, their share, and the table's mean label."""
     labels = stacked({name: rows.select(LABEL).dropna() for name, rows in tables.items()})
     counts = labels.groupBy("table_name", LABEL).agg(F.count("*").alias("row_count"))
     one_per_table = counts.groupBy("table_name").agg(

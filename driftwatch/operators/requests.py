@@ -2,11 +2,11 @@
 
 A body is exactly one standard JSON object. Key case matters, unknown keys are ignored, and of a
 repeated key the last counts. Text fields take JSON strings; numeric fields take a number of whole
-value or a string of digits. `age` is required and the other fields have defaults. An escape for half
-a surrogate pair, which UTF-8 can't hold, is decoded as `?`.
+value or a string of digits. `age` is required and the other fields have defaults. An escape for
+half a surrogate pair, which UTF-8 can't hold, is decoded as `?`.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.functions.literals import sql_value
@@ -36,15 +36,12 @@ _ENVELOPE = "request_id bigint, received_at timestamp_ntz, caller_id bigint, end
 ACCEPTED_LAYOUT = f"{_ENVELOPE}, {feature_layout(FEATURES)}"
 REJECTED_LAYOUT = f"{_ENVELOPE}, body string, violations array<string>"
 
-# Read as text, `from_json` gives the same for 5 and "5", and the same for null and an absent key.
-# So every string, keys included, first gets a colon at its start, and null becomes "null:".
 _STRING_OR_NULL = r'(?s)"((?:[^"\\]++|\\.?)*+)(?:"|\z)|(null)(?!\s*+:)'
-_MARKED = '"$2:$1"'
 
 # `from_json` ignores whatever follows the first value. Wrapped like this, a body is whole only if
-# the closing item comes second, and no body can supply that item, since its key has no colon.
+# the closing item comes second, and no body can supply that item, since its key is not marked.
 _WRAPPER = ('{"items":[', ',{"closed":true}]}')
-_FIELDS = ", ".join(f"`:{name}` string" for name in FEATURES)
+_FIELDS = ", ".join(f"` {name}` string" for name in FEATURES)
 _WRAPPER_LAYOUT = f"items array<struct<{_FIELDS}, closed boolean>>, unreadable string"
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -61,7 +58,7 @@ def check_bodies(requests: DataFrame) -> DataFrame:
     Accepted requests have all features, with defaults applied; rejected ones have none.
     """
     opening, closing = map(F.lit, _WRAPPER)
-    wrapped = F.concat(opening, F.regexp_replace("body", _STRING_OR_NULL, _MARKED), closing)
+    wrapped = F.concat(opening, _mark_strings(F.col("body")), closing)
     # No filter is pushed through a generator, so the parse is never copied into one.
     parsed = F.explode(F.array(F.from_json(wrapped, _WRAPPER_LAYOUT, _STRICT)))
     faults = ", ".join(_fault(name) for name in sorted(FEATURES, key=lambda name: f"{name}:"))
@@ -73,7 +70,7 @@ def check_bodies(requests: DataFrame) -> DataFrame:
         .selectExpr(
             *requests.columns,
             f"{_WELL_FORMED} AS well_formed",
-            *(f"get(parsed.items, 0).`:{name}` AS sent_{name}" for name in FEATURES),
+            *(f"get(parsed.items, 0).` {name}` AS sent_{name}" for name in FEATURES),
         )
         .selectExpr("*", *(f"{_decoded(name)} AS {name}" for name in FEATURES))
         .selectExpr("*", f"{violations} AS violations")
@@ -113,15 +110,26 @@ def default_usage(checked: DataFrame) -> DataFrame:
     )
 
 
+def _mark_strings(body: Column) -> Column:
+    """The JSON with a space at the start of every string, keys included, and "null " for null.
+
+    Unmarked, `from_json` gives the same text for 5 and "5", and nothing for both null and an absent
+    key. Most bodies need no pattern: a space after a closing quote changes nothing.
+    """
+    needs_pattern = body.contains("\\") | body.contains("null")
+    by_pattern = F.regexp_replace(body, _STRING_OR_NULL, '"$2 $1"')
+    return F.when(needs_pattern, by_pattern).otherwise(F.replace(body, F.lit('"'), F.lit('" ')))
+
+
 def _decoded(name: str) -> str:
     """SQL for the field's value; null if it is absent or of the wrong type."""
     sent = f"sent_{name}"
     if name not in NUMERIC_FEATURES:
-        return f"IF(startswith({sent}, ':'), substr({sent}, 2), NULL)"
+        return f"IF(startswith({sent}, ' '), substr({sent}, 2), NULL)"
     # A number too large for a double is handed over as "Infinity", in quotes.
     return rf"""CASE
-        WHEN NOT startswith({sent}, ':') THEN try_cast(replace({sent}, '"') AS DOUBLE)
-        WHEN {sent} RLIKE r'\A:[0-9]++\z' THEN try_cast(substr({sent}, 2) AS DOUBLE)
+        WHEN NOT startswith({sent}, ' ') THEN try_cast(replace({sent}, '"') AS DOUBLE)
+        WHEN {sent} RLIKE r'\A [0-9]++\z' THEN try_cast(substr({sent}, 2) AS DOUBLE)
     END"""
 
 

@@ -110,9 +110,9 @@ def _areas_by_score(scores: DataFrame, ranges: DataFrame, baseline_days: int) ->
         )
     )
     so_far = up_to_row(Window.partitionBy("range_no", *_CHECK).orderBy("score"))
-    reached = {f"{side}_up_to": F.col(f"{side}_below") + F.sum(side).over(so_far) for side in _SIDES}
-    before = "(baseline_up_to - baseline) / baseline_rows - (current_up_to - current) / current_rows"
-    after = "baseline_up_to / baseline_rows - current_up_to / current_rows"
-    return counted.withColumns(reached).selectExpr(
-        *_CHECK, f"score * (abs({before}) - abs({after})) AS area"
+    reached = {side: F.col(f"{side}_below") + F.sum(side).over(so_far) for side in _SIDES}
+    gap = reached["baseline"] / F.col("baseline_rows") - reached["current"] / F.col("current_rows")
+    step = "baseline / baseline_rows - current / current_rows"
+    return counted.withColumn("gap", gap).selectExpr(
+        *_CHECK, f"score * (abs(gap - ({step})) - abs(gap)) AS area"
     )

@@ -96,7 +96,8 @@ def fleet_p95(steps: DataFrame) -> DataFrame:
     )
     interpolated = """IF(bound = double('Infinity'), lower, coalesce(lower, 0)
         + (bound - coalesce(lower, 0)) * (19 * total / 20 - below) / (count - below))"""
-    return buckets.where("total > 0 AND 20 * count >= 19 * total AND 20 * below < 19 * total").select(
+    holds_percentile = "total > 0 AND 20 * count >= 19 * total AND 20 * below < 19 * total"
+    return buckets.where(holds_percentile).select(
         from_epoch_seconds(F.col("minute") * 60).alias("minute_start"),
         "endpoint",
         F.col("total").alias("request_count"),

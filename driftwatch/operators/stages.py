@@ -95,5 +95,7 @@ def promotion_moves(events: DataFrame, evaluations: DataFrame) -> DataFrame:
 def stage_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per version, its `stage_before` and `stage_after`, given the events at two times."""
     earlier = current_stages(before).selectExpr(*VERSION, "stage AS stage_before")
-    later = mark_latest(current_stages(after))
-    return earlier.join(later.selectExpr(*VERSION, "stage AS stage_after", "latest_in_stage"), VERSION)
+    later = mark_latest(current_stages(after)).selectExpr(
+        *VERSION, "stage AS stage_after", "latest_in_stage"
+    )
+    return earlier.join(later, VERSION)

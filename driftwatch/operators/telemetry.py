@@ -1,6 +1,7 @@
 """Traffic, latency and predicted classes, from one telemetry record per answered request."""
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -61,12 +62,13 @@ def bucket_counts() -> list[Column]:
 
 def bucket_p95(total: str) -> Column:
     """The 95th percentile, interpolated in the first bucket that reaches 19/20 of `total`."""
-    cases = (
+    buckets = zip(pairwise((0, *LATENCY_BOUNDS)), pairwise((0, *BUCKETS)))
+    cases = " ".join(
         f"""WHEN 20 * {count} >= 19 * {total} THEN
             {low}D + ({high}D - {low}D) * (19 * {total} / 20 - {below}) / ({count} - {below})"""
-        for low, high, below, count in zip((0, *LATENCY_BOUNDS), LATENCY_BOUNDS, (0, *BUCKETS), BUCKETS)
+        for (low, high), (below, count) in buckets
     )
-    return F.expr(f"CASE WHEN {total} = 0 THEN NULL {' '.join(cases)} ELSE {LATENCY_BOUNDS[-1]}D END")
+    return F.expr(f"CASE WHEN {total} = 0 THEN NULL {cases} ELSE {LATENCY_BOUNDS[-1]}D END")
 
 
 def cumulative_histogram(served: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from driftwatch.functions.times import day_of
 from driftwatch.operators.ordered import top_rows
 
 VALUE = ("feature", "number", "text")
+IS_PRESENT = "(number IS NOT NULL OR text IS NOT NULL)"
 COUNTS_LAYOUT = "feature string, number double, text string, rows bigint"
 
 
@@ -111,7 +112,7 @@ def profile_of(reference: DataFrame, current: DataFrame, features: Sequence[str]
 
 def value_shares(profile: DataFrame) -> DataFrame:
     """A profile's non-null values, with each side's total for the feature and share of it."""
-    values = profile.where("number IS NOT NULL OR text IS NOT NULL")
+    values = profile.where(IS_PRESENT)
     one_per_feature = values.groupBy("feature").agg(
         F.expr("sum(in_reference) AS reference_values"), F.expr("sum(in_current) AS current_values")
     )

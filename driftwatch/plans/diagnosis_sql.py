@@ -1,4 +1,4 @@
-"""The results of the jobs that explain drift, stated in DuckDB SQL for the tests to compare with."""
+"""The results of the drift diagnoses, stated in DuckDB SQL for the tests to compare with."""
 
 from driftwatch.plans.features_sql import CLEANED_FEATURES
 from driftwatch.plans.monitoring_sql import RECENT, WITH_RECENT_DISTANCES, with_distances

@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.operators.cleaning import clean_features
-from driftwatch.operators.deliveries import describe_headers, split_records, type_records
+from driftwatch.operators.deliveries import (
+    describe_headers,
+    fields_by_name,
+    normalize_columns,
+    split_records,
+    type_records,
+)
 from driftwatch.schema import CENSUS_SOURCE, FEATURES, LABEL
-from driftwatch.session import run_together
+from driftwatch.session import checkpoint, run_together
 from driftwatch.sources import files
+from driftwatch.sources.csv_files import UNREADABLE, read_csv_files
 from driftwatch.sources.inputs import read_input
 from driftwatch.sources.table import Table
 from driftwatch.sources.workspace import Workspace
@@ -35,6 +42,26 @@ def ingest_census(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return workspace.raw.read()
 
 
+def ingest_csv_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Replaces the raw table with the records in a folder of CSV files that share one header."""
+    workspace = Workspace(spark, output_dir)
+    # Spark checks a line only as far as the columns in use, so all of them are read at once.
+    rows = normalize_columns(checkpoint(read_csv_files(spark, data_dir)))
+    header = ",".join(rows.drop("record_id", "batch_id", UNREADABLE).columns)
+    readable = rows.where(F.col(UNREADABLE).isNull())
+    unreadable = rows.where(F.col(UNREADABLE).isNotNull()).select(
+        "record_id",
+        "batch_id",
+        F.lit(header).alias("header_line"),
+        F.col(UNREADABLE).alias("record_line"),
+        F.lit("field_count").alias("reason"),
+    )
+    _store(readable.select("record_id", "batch_id", *fields_by_name(rows)), unreadable, workspace)
+    return workspace.raw.read()
+
+
 def rejected_lines(workspace: Workspace) -> Table:
     """The lines that the last ingestion could not read, with the reason."""
     return workspace.table("quarantine/lines", f"{CENSUS_SOURCE}, reason string")
@@ -42,7 +69,10 @@ def rejected_lines(workspace: Workspace) -> Table:
 
 def ingest(source: DataFrame, workspace: Workspace) -> dict:
     """Writes the raw table, the quarantine and a report of the row counts and class shares."""
-    fields, unreadable = split_records(source)
+    return _store(*split_records(source), workspace)
+
+
+def _store(fields: DataFrame, unreadable: DataFrame, workspace: Workspace) -> dict:
     raw, rejected_rows = run_together(
         workspace.spark,
         lambda: workspace.raw.replace(type_records(fields)),

@@ -14,7 +14,8 @@ def bucket_percentile(requests: str, by: str) -> str:
     """SQL for each group's `request_count` and `p95_seconds`, as read from latency buckets."""
     return f"""(
         SELECT {by}, request_count, IF(isinf(high), low,
-            low + (high - low) * (19 * request_count / 20 - below) / (reached - below)) AS p95_seconds
+            low + (high - low) * (19 * request_count / 20 - below) / (reached - below))
+            AS p95_seconds
         FROM (
             SELECT {by}, low, high, count(latency_seconds) AS request_count,
                 count(*) FILTER (latency_seconds <= high) AS reached,
@@ -28,7 +29,8 @@ def _last_gauges(samples: str) -> str:
         SELECT scrape_target, metric, reading, scraped_at, CASE
             WHEN reading >= IF(metric = 'drift_score', 0.15, 0.25) THEN 'red'
             WHEN reading >= 0.1 THEN 'yellow' ELSE 'green' END AS severity
-        FROM {samples} WHERE metric IN ('drift_score', 'shadow_divergence_rate') AND NOT isnan(reading)
+        FROM {samples}
+        WHERE metric IN ('drift_score', 'shadow_divergence_rate') AND NOT isnan(reading)
         QUALIFY row_number() OVER (
             PARTITION BY scrape_target, metric ORDER BY scraped_at DESC, reading DESC) = 1)"""
 

@@ -12,7 +12,7 @@ _GOES_LEFT = " ".join(
 
 
 def with_scores(rows: str) -> str:
-    """SQL that defines `scored`: the rows, which have an `id`, once per `stage` that has a model."""
+    """SQL that defines `scored`: the rows, by their `id`, once per `stage` that has a model."""
     return f"""
     WITH RECURSIVE {STAGES},
     roles AS (

@@ -1,4 +1,4 @@
-"""The results of the drift tests per segment, stated in DuckDB SQL for the tests to compare with."""
+"""The results of the tests per segment, stated in DuckDB SQL for the tests to compare with."""
 
 from driftwatch.plans.monitoring_sql import RECENT, with_distances
 from driftwatch.schema import MONITORED_FEATURES, MONITORED_NUMERIC
@@ -32,7 +32,8 @@ measured AS (
     FROM distances LEFT JOIN (
         SELECT part, feature,
             sum((c - p * current_values) ** 2 / (p * current_values)) FILTER (r > 0) AS chi_square,
-            sum(IF(r = 0, c, 0))::BIGINT AS unseen_rows, sum(IF(place > 1, p, 0)) AS reference_share,
+            sum(IF(r = 0, c, 0))::BIGINT AS unseen_rows,
+            sum(IF(place > 1, p, 0)) AS reference_share,
             sum(IF(place > 1, q, 0)) AS current_share,
             sum(IF(place > 1, r + c, 0)) / sum(r + c) AS pooled
         FROM shares WHERE p + q IS NOT NULL GROUP BY 1, 2

@@ -15,7 +15,7 @@ _RANGES = {"age": (17, 90), "hours_per_week": (1, 99), "education_num": (1, 16)}
 _RULES = [
     *(("not_null", name, f"{name} IS NULL", percent) for name, percent in _FILLED.items()),
     *(("in_set", name, f"{name} NOT IN {ALLOWED_VALUES[name]}", p) for name, p in _LISTED.items()),
-    *(("between", n, f"{n} NOT BETWEEN {low} AND {high}", 100) for n, (low, high) in _RANGES.items()),
+    *(("between", n, f"{n} NOT BETWEEN {lo} AND {hi}", 100) for n, (lo, hi) in _RANGES.items()),
 ]
 
 

@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+PILOT_ROWS_PER_PART = 100
 
 
 class TooLargeError(RuntimeError):
@@ -65,6 +66,17 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(configured), cores) if configured.isdigit() else cores
 
 
+def pilot_sample(rows: DataFrame, parts: int) -> tuple[DataFrame, int]:
+    """Enough random rows to plan a division into `parts`, and about how many they are.
+
+    Sketching the whole table would leave one process to merge a large summary from every input
+    partition. A pilot only ever decides where rows go, never what a result is.
+    """
+    total = rows.count()
+    size = min(total, PILOT_ROWS_PER_PART * parts)
+    return (rows.sample(size / total, seed=0) if size < total else rows), size
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetches a result that is small by design, and fails rather than fetch more than `limit`."""
     fetched = rows.take(limit + 1)

@@ -48,9 +48,8 @@ class AlertLog:
 
     def asks_for_retraining(self, triggered_at: datetime) -> bool:
         """Whether a request is stored for the check of that time."""
-        if not self.requests.exists():
-            return False
-        return not self.requests.read().where(F.col("triggered_at") == moment(triggered_at)).isEmpty()
+        is_that_check = F.col("triggered_at") == moment(triggered_at)
+        return self.requests.exists() and not self.requests.read().where(is_that_check).isEmpty()
 
     def raise_alerts(self, checks: Sequence[Mapping[str, Any]]) -> None:
         """Stores the drifted checks that have no alert yet, and flags the newest alert."""

@@ -69,7 +69,7 @@ class Registry:
 
 
 class WritableRegistry(Registry):
-    """A workspace's own registry. It starts as a copy of the input and is the record from then on."""
+    """A workspace's own registry. It starts as a copy of the input and then takes its place."""
 
     def __init__(self, workspace: Workspace, data_dir: str) -> None:
         super().__init__(workspace.spark, data_dir)

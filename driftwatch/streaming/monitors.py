@@ -11,7 +11,7 @@ from driftwatch.functions.labels import DRIFT_GAUGE, RED_FROM, severity
 from driftwatch.functions.times import day_of
 from driftwatch.operators import drift, stages
 from driftwatch.operators.expectations import FEATURE_RULES, run_suite
-from driftwatch.operators.value_counts import COUNTS_LAYOUT, daily_counts, reference_counts
+from driftwatch.operators.value_counts import COUNTS_LAYOUT, VALUE, daily_counts, reference_counts
 from driftwatch.schema import MONITORED_FEATURES
 from driftwatch.sources.inputs import read_input, stream_input
 from driftwatch.sources.workspace import Workspace
@@ -20,6 +20,8 @@ from driftwatch.streaming.batches import add_counts, dates_in, for_each_batch, k
 DAILY_CHECK_LAYOUT = (
     "event_date date, check_name string, checked bigint, unexpected bigint, success boolean"
 )
+# A value is keyed by its hash, which is never null. Values that share one are updated together.
+DAILY_COUNTS_LAYOUT = f"event_date date, value_hash bigint, {COUNTS_LAYOUT}"
 DRIFT_SCORE_LAYOUT = (
     "check_date date, current_rows bigint, drift_score double, drift_detected boolean, "
     "severity string"
@@ -70,8 +72,8 @@ def drift_monitor_stream(
     days are computed again, from those counts and not from the log.
     """
     workspace, monitoring = Workspace(spark, output_dir), settings.monitoring
-    layout = f"event_date date, {COUNTS_LAYOUT}"
-    counts = workspace.table("daily_value_counts", layout, key=["event_date"]).create()
+    key = ["event_date", "value_hash"]
+    counts = workspace.table("daily_value_counts", DAILY_COUNTS_LAYOUT, key=key).create()
     scores = workspace.table("drift_scores", DRIFT_SCORE_LAYOUT, key=["check_date"]).create()
     reference = read_input(spark, data_dir, "reference_snapshot")
     look_back = [timedelta(days=days) for days in range(1, monitoring.window_days + 1)]
@@ -95,7 +97,9 @@ def drift_monitor_stream(
         never_scored.clear()
 
     def write(batch: DataFrame, tag: str) -> None:
-        updated = add_counts(counts, daily_counts(batch, MONITORED_FEATURES), ["rows"], tag)
+        arrived = daily_counts(batch, MONITORED_FEATURES)
+        arrived = arrived.withColumn("value_hash", F.xxhash64(*VALUE))
+        updated = add_counts(counts, arrived, ["rows"], tag)
         revise(dates_in(updated, "event_date"))
 
     inferences = stream_input(spark, data_dir, "inference_log", settings.stream)

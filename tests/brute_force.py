@@ -14,5 +14,5 @@ def scaled_wasserstein(reference, current) -> float:
     """The area between two distribution functions, in standard deviations of the reference."""
     reference, current = (np.sort(np.asarray(side, dtype=float)) for side in (reference, current))
     points = np.union1d(reference, current)
-    below = [np.searchsorted(side, points[:-1], "right") / len(side) for side in (reference, current)]
+    below = [side.searchsorted(points[:-1], "right") / len(side) for side in (reference, current)]
     return float(np.abs(below[0] - below[1]) @ np.diff(points) / max(reference.std(), 0.001))

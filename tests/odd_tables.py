@@ -100,14 +100,20 @@ def _moment(random: Random) -> datetime:
 def _deliveries(random: Random) -> list[dict]:
     plain = [*FEATURES, "class"]
     layouts = (plain, plain[::-1], plain[3:], plain[:-1], [*plain, "NÖTE", ""], [*plain, "age"])
-    spellings = (str, str.upper, lambda n: n.replace("_", "-"), lambda n: n.title().replace("_", " "))
+    spellings = (
+        str,
+        str.upper,
+        lambda name: name.replace("_", "-"),
+        lambda name: name.title().replace("_", " "),
+    )
     rows = []
     for number in range(260):
         batch = random.choice((0, 0, 0, *range(8)))
         names = layouts[batch % len(layouts)]
         values = {name: str(value) for name, value in _person(random, 0.1).items()}
         values[random.choice(NUMERIC_FEATURES)] = ODD_NUMBER_TEXTS[number % len(ODD_NUMBER_TEXTS)]
-        values["class"] = random.choice((">50K", " >50K.\t", ">.50K", ">50k", ">50K .", "<=50K", "?"))
+        labels = (">50K", " >50K.\t", ">.50K", ">50k", ">50K .", "<=50K", "?")
+        values["class"] = random.choice(labels)
         line = ",".join(values.get(name, "extra") for name in names)
         rows.append(
             {
@@ -248,7 +254,8 @@ def _inferences(random: Random, served: list[dict]) -> list[dict]:
     rows = []
     for request in [*served, *[served[3]] * 60, *[batch] * 20, {**batch, "request_id": -1}]:
         person = _person(random, 0.02, 0.05)
-        for version in random.choices(("9", "9", "2", "shadow-v10", "shadow-v3"), k=random.randint(0, 4)):
+        versions = ("9", "9", "2", "shadow-v10", "shadow-v3")
+        for version in random.choices(versions, k=random.randint(0, 4)):
             scores = {
                 "prediction": random.choice((0, 0, 0, 1, None)),
                 "prediction_proba": random.choice((random.random(), random.random(), 0.5, None)),
@@ -265,7 +272,10 @@ def _samples(random: Random) -> list[dict]:
         ("request_count_total", "/predict", "200"),
         ("request_count_total", "/shadow", "422"),
         ("prediction_total", "", "1"),
-        *(("request_latency_seconds_bucket", "/predict", le) for le in ("0.05", "0.5", "2.5", "+Inf")),
+        *(
+            ("request_latency_seconds_bucket", "/predict", bound)
+            for bound in ("0.05", "0.5", "2.5", "+Inf")
+        ),
         ("request_latency_seconds_bucket", "/shadow", "+Inf"),
         ("drift_score", "", ""),
         ("shadow_divergence_rate", "", ""),

@@ -35,9 +35,9 @@ def test_a_promoted_model_is_served_and_its_traffic_is_monitored(spark, tables):
     assert "PartitionFilters: [isnotnull(event_date" in plan
 
 
-def test_retraining_is_finished_although_its_new_baseline_shows_no_drift(spark, tables, monkeypatch):
-    young = people(80, age=25)
-    folder = tables(reference_snapshot=people(80, race="Black"), inference_log=young, census_raw=young)
+def test_retraining_resumes_although_its_new_baseline_shows_no_drift(spark, tables, monkeypatch):
+    before, young = people(80, workclass="Private"), people(80, age=25)
+    folder = tables(reference_snapshot=before, inference_log=young, census_raw=young)
 
     def stop(*_):
         raise InterruptedError

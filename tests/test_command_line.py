@@ -39,3 +39,10 @@ def test_unknown_or_impossible_settings_are_refused():
         DEFAULTS.changed(modle={"max_depth": 3})
     with pytest.raises(ValueError, match="test_size"):
         DEFAULTS.changed(data={"test_size": 1.5})
+
+
+@pytest.mark.parametrize(("as_of", "rows"), [("2025-05-05T02:00+02:00", 3), ("2025-05-05T02", 0)])
+def test_the_run_time_is_taken_in_utc(spark, tables, tmp_path, as_of, rows):
+    data_dir, saved = tables(inference_log=people(3)), str(tmp_path / "window")
+    assert main(["read_inference_window", data_dir, "--as-of", as_of, "--save", saved]) == 0
+    assert spark.read.parquet(saved).count() == rows

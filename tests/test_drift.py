@@ -51,7 +51,8 @@ def test_identical_sides_never_drift_and_other_constants_always_do(spark, small_
     assert [f.feature for f in check.features if f.drifted] == ["capital_gain", "sex"]
     assert {f.result for f in check.features if not f.drifted} == {float(small_sample_tests)}
     assert (check.drift_score, check.drift_detected) == (0.153846, True)
-    expected = {"ks", "chi_square", "z"} if small_sample_tests else {"wasserstein", "jensen_shannon"}
+    distances = {"wasserstein", "jensen_shannon"}
+    expected = {"ks", "chi_square", "z"} if small_sample_tests else distances
     assert {f.test_name for f in check.features} == expected
 
 
@@ -92,7 +93,8 @@ def test_a_missing_snapshot_is_an_error(spark, tmp_path):
     ],
 )
 def test_reports_list_every_feature_even_for_empty_tables(spark, empty_dir, job, row_count):
-    assert job(spark, empty_dir).select("distance", "drifted").collect() == [(None, False)] * row_count
+    verdicts = job(spark, empty_dir).select("distance", "drifted")
+    assert verdicts.collect() == [(None, False)] * row_count
 
 
 def test_a_backfill_replaces_only_its_own_dates(spark, tables, workspace):

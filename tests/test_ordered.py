@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from driftwatch.operators import lookup, ordered
+from driftwatch.operators import encoding, lookup, ordered
 from driftwatch.plans import diagnosis, ingestion, profiles
 from driftwatch.session import TooLargeError, collect_bounded, local_frame
 from tests.stated_results import BATCH_JOBS
@@ -53,7 +53,8 @@ def test_numbering_follows_sparse_and_huge_ids(spark):
 def test_shuffled_numbering_depends_on_neither_layout_nor_cluster_size(spark, monkeypatch):
     first = sorted(ordered.number_shuffled(spark.range(0, 500, 1, 1), "id", "number").collect())
     monkeypatch.setattr(ordered, "BLOCKS_PER_TASK", 100)
-    assert first == sorted(ordered.number_shuffled(spark.range(0, 500, 1, 7), "id", "number").collect())
+    again = ordered.number_shuffled(spark.range(0, 500, 1, 7), "id", "number")
+    assert first == sorted(again.collect())
     assert sorted(row.number for row in first) == list(range(500))
 
 
@@ -64,13 +65,21 @@ def test_a_large_lookup_is_not_broadcast_and_its_hot_key_is_spread(spark):
     assert_same_rows(joined.collect(), rows.join(names, "key", "left").collect())
     plan = joined._jdf.queryExecution().executedPlan().toString()
     assert "Broadcast" not in plan and "_salt" in plan
+    assert str(rows.select(F.xxhash64("key")).first()[0]) in plan
 
 
 @pytest.mark.parametrize(
-    "job", [ingestion.ingest_census, profiles.unseen_categories, diagnosis.drift_by_caller]
+    "job",
+    [
+        ingestion.ingest_census,
+        profiles.unseen_categories,
+        diagnosis.drift_by_caller,
+        diagnosis.prediction_drift,
+    ],
 )
 def test_jobs_agree_when_no_lookup_may_be_broadcast(spark, odd_dir, monkeypatch, job):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(encoding, "COMMON_CATEGORIES", 2)
     assert_matches_sql(job(spark, odd_dir), BATCH_JOBS[job], odd_dir)
 
 

@@ -15,7 +15,8 @@ from tests.support import assert_matches_sql, history
 
 
 def test_the_gate_is_inclusive_and_decides_before_rounding(spark):
-    contests = [(1, 0.0, 0.005), (1, 0.0, 0.0049999), (None, None, 0.6), (1, None, 0.9), (1, 0.1, None)]
+    contests = [(1, 0.0, 0.005), (1, 0.0, 0.0049999), (None, None, 0.6)]
+    contests += [(1, None, 0.9), (1, 0.1, None)]
     names = ("production_version", "production_auc", "staging_auc")
     rows = local_frame(spark, (dict(zip(names, contest)) for contest in contests), CONTEST_LAYOUT)
     decisions = [row.should_promote for row in apply_gate(rows, 0.005).collect()]
@@ -36,7 +37,8 @@ def test_promotion_appends_both_moves_at_once_and_only_once(spark, tables, works
         promotion.apply_evaluation_record(registry)
 
     result = sorted(promotion.promote_challengers(spark, data_dir, workspace.path).collect())
-    assert [row.stage_after for row in result] == ["Production", "Archived", "Staging", "Production"]
+    stages_after = [row.stage_after for row in result]
+    assert stages_after == ["Production", "Archived", "Staging", "Production"]
     assert promotion.apply_evaluations(registry) == 0
     *earlier, archived, promoted = sorted(registry.events().collect())
     assert [event.asDict() for event in earlier] == events

@@ -29,7 +29,8 @@ def comparisons(spark, request):
     def compare(data_dir, job):
         assert_matches_sql(job(spark, data_dir), JOBS[job], data_dir)
 
-    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    items = request.session.items
+    selected = (item.callspec.params for item in items if item.module is request.module)
     with ThreadPoolExecutor(4) as pool:
         yield {
             (case["folder"], case["job"]): pool.submit(

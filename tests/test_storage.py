@@ -83,7 +83,8 @@ def test_appended_features_match_by_name_and_start_at_zero(spark, workspace):
 
 def test_logging_keeps_own_times_and_refuses_a_batch_without_a_column(spark, workspace):
     store, own_time = FeatureStore(workspace), datetime(2025, 4, 1, 12)
-    rows = people(2, logged_at=lambda i: own_time if i else None, prediction=1, prediction_proba=0.7)
+    scores = {"prediction": 1, "prediction_proba": 0.7}
+    rows = people(2, logged_at=lambda i: own_time if i else None, **scores)
     batch = local_frame(spark, rows, INFERENCE_LOG).drop("request_id", "caller_id")
     with pytest.raises(ValueError, match="lacks.*prediction"):
         store.log_inferences(batch.drop("prediction"), ["inference_id"], RUN_AT)

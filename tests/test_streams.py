@@ -93,7 +93,8 @@ def test_predictions_are_logged_counted_and_rejected_exactly_once(interrupted, o
     assert all(row.violations and row.body == sent[key]["body"] for key, row in rejected.items())
     counts = {row.status_code: row.request_count for row in stream.request_counts().collect()}
     assert counts == {200: len(logged), 422: len(rejected)}
-    assert dict(stream.prediction_counts().collect()) == Counter(r.prediction for r in logged.values())
+    per_class = Counter(row.prediction for row in logged.values())
+    assert dict(stream.prediction_counts().collect()) == per_class
 
 
 def test_shadow_scores_are_logged_and_compared_but_never_sent(interrupted, odd_dir):
@@ -125,7 +126,9 @@ def test_trouble_with_the_challenger_does_not_stop_the_responses(
 ):
     if trouble == "fails to score":
         load, childless = Registry.load, Model({0: {0: Node("age", threshold=30.0)}})
-        monkeypatch.setattr(Registry, "load", lambda self, v: childless if v == 10 else load(self, v))
+        monkeypatch.setattr(
+            Registry, "load", lambda self, v: childless if v == 10 else load(self, v)
+        )
     data_dir = tables(
         predict_requests=two_requests(SHADOW_ENDPOINT),
         stage_events=history((9, "Production"), (77 if trouble == "not saved" else 10, "Staging")),
@@ -144,7 +147,8 @@ def test_request_files_are_split_across_restarts(spark, tmp_path, workspace):
     valid, invalid = two_requests(PREDICT_ENDPOINT)
     # The cut-off body is made up for the test.
     cut = {**valid, "request_id": 2, "body": '{"age": 3'}
-    for name, requests in {"first": [valid, valid, invalid], "second": [invalid, cut, valid]}.items():
+    arrivals = {"first": [valid, valid, invalid], "second": [invalid, cut, valid]}
+    for name, requests in arrivals.items():
         lines = (json.dumps(request, default=datetime.isoformat) for request in requests)
         (arriving / f"{name}.json").write_text("\n".join(lines))
         result = serving.split_request_files(spark, str(arriving), workspace.path)

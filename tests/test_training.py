@@ -32,12 +32,14 @@ def test_exported_trees_score_exactly_like_the_fitted_ones(spark, odd_dir, tmp_p
     fit = boosting.fit(prepared, settings, 42, str(tmp_path / "fit"))
     fitted = GBTClassificationModel.load(str(tmp_path / "fit")).transform(prepared.examples)
     expected = sorted(row[0] for row in fitted.select(vector_to_array("probability")[1]).collect())
-    assert sorted(row.p for row in score(rows, {"p": fit.model}).collect()) == pytest.approx(expected)
+    found = sorted(row.p for row in score(rows, {"p": fit.model}).collect())
+    assert found == pytest.approx(expected)
     assert any(node.categories for node in fit.model.splits())
 
     renumbered = rows.selectExpr("* EXCEPT (row_id)", "-row_id AS row_id").repartition(5)
     settings = replace(settings, n_estimators=2)
-    shorter = boosting.fit(boosting.prepare(renumbered, settings), settings, 42, str(tmp_path / "2"))
+    prepared = boosting.prepare(renumbered, settings)
+    shorter = boosting.fit(prepared, settings, 42, str(tmp_path / "shorter"))
     assert shorter.model == fit.model.first(2)
 
 
@@ -111,7 +113,9 @@ def delivery(batch_id, oldest=79):
             "record_id": 100 * batch_id + i,
             "batch_id": batch_id,
             "header_line": ",".join([*FEATURES, "class"]),
-            "record_line": ",".join([*(str(row[n]) for n in FEATURES), ">50K" if i < 20 else "<=50K"]),
+            "record_line": ",".join(
+                [*(str(row[name]) for name in FEATURES), ">50K" if i < 20 else "<=50K"]
+            ),
         }
         for i, row in enumerate(rows)
     ]

@@ -105,6 +105,17 @@ def test_cleaning_takes_columns_of_any_type_and_adds_absent_ones(spark):
 
 def test_column_names_are_normalised_unless_they_collide(spark):
     rows = spark.sql("SELECT 1 AS `Capital-Gain`, 2 AS `Hours per week`, 3 AS `capital gain`")
-    assert normalize_columns(rows.drop("capital gain")).columns == ["capital_gain", "hours_per_week"]
+    renamed = normalize_columns(rows.drop("capital gain"))
+    assert renamed.columns == ["capital_gain", "hours_per_week"]
     with pytest.raises(ValueError, match="collide"):
         normalize_columns(rows)
+
+
+def test_exactly_the_unicode_white_space_is_stripped_from_text_and_numbers(spark):
+    pads = [chr(code) for code in (*range(0x3001), 0xFEFF)]
+    rows = ({"pad": p, "age": f"{p}7{p}", "race": f"a{p}", "sex": f"{p}~"} for p in pads)
+    layout = "pad string, age string, race string, sex string"
+    for row in clean_features(local_frame(spark, rows, layout)).collect():
+        # Python also counts the four separator controls as white space, which Unicode doesn't.
+        is_white = row.pad.isspace() and row.pad not in "\x1c\x1d\x1e\x1f"
+        assert (row.age == 7, row.race == "a", row.sex == "~") == (is_white,) * 3, repr(row.pad)
