@@ -5,6 +5,7 @@ import importlib
 import inspect
 import json
 import logging
+import os
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
@@ -57,8 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("driftwatch").setLevel(logging.INFO)
-    spark = local_session(given.local) if given.local else SparkSession.builder.getOrCreate()
-    result = job(spark, given.data_dir, **options)
+    result = job(_session(given.cores), given.data_dir, **options)
     if given.save:
         result.write.parquet(given.save)
     else:
@@ -81,10 +81,17 @@ def _parser() -> argparse.ArgumentParser:
     add("--option", metavar="NAME=VALUE", type=_option, action="append", help="for the job itself")
     add("--as-of", metavar="TIME", type=_run_time, help="the run time in ISO form (UTC), or 'now'")
     add("--save", metavar="DIR", help="write the result to a new Parquet folder, not the screen")
-    add("--local", metavar="CORES", help="run on this machine rather than under spark-submit")
+    add("--cores", metavar="N", default="*", help="how many to use when not under spark-submit")
     return parser
 
 
+def _session(cores: str) -> SparkSession:
+    if "PYSPARK_GATEWAY_PORT" in os.environ:
+        # Started by spark-submit, which brings its own configuration.
+        return SparkSession.builder.getOrCreate()
+    return SparkSession.getActiveSession() or local_session(cores)
+
+
 def _settings(path: str | None, run_time: datetime | None) -> Settings:
     settings = Settings.load(path) if path else Settings()
     if run_time is None:

@@ -1,6 +1,7 @@
 """Constants for use in expressions."""
 
 import json
+import re
 from collections.abc import Iterable
 from typing import Any
 
@@ -16,5 +17,6 @@ def array_of(values: Iterable[Any], element_type: str) -> Column:
 def sql_value(value: str | int) -> str:
     """The value as it is written in SQL."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # An opening brace is escaped too, or Spark would substitute a variable for `${...}`.
+        return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
     return str(value)

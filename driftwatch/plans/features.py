@@ -19,7 +19,14 @@ from driftwatch.plans.validation import refuse_failed_verdict
 from driftwatch.schema import FEATURE_TABLE, FEATURES, LABEL, MONITORED_FEATURES, MONITORED_NUMERIC
 from driftwatch.session import run_together
 from driftwatch.sources import files
-from driftwatch.sources.feature_store import ID_COLUMNS, INPUT_NAMES, TEST, TRAIN, FeatureStore
+from driftwatch.sources.feature_store import (
+    ID_COLUMNS,
+    INPUT_NAMES,
+    TEST,
+    TRAIN,
+    FeatureStore,
+    require_feature_table,
+)
 from driftwatch.sources.inputs import read_as_stored, read_input
 from driftwatch.sources.table import Table
 from driftwatch.sources.workspace import Workspace
@@ -94,20 +101,25 @@ def build_features(raw: DataFrame, workspace: Workspace, settings: DataSettings)
 
 
 def append_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, tag: str = ""
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    table: str = TRAIN,
+    tag: str = "",
 ) -> DataFrame:
-    """Cleans the labelled raw records and appends them to the training table, continuing its ids.
+    """Cleans the labelled raw records and appends them to a feature table, continuing its ids.
 
     A store without that table starts from the input's. A delivery's `tag` makes a rerun harmless.
     """
+    require_feature_table(table)
     workspace = Workspace(spark, output_dir)
     refuse_failed_verdict(workspace)
     store = FeatureStore(workspace)
-    store.load_if_new(TRAIN, read_input(spark, data_dir, TRAIN))
+    store.load_if_new(table, read_input(spark, data_dir, table))
     cleaned = clean_features(read_input(spark, data_dir, "census_raw").where(has_label()))
-    row_count = store.append_features(TRAIN, cleaned, "record_id", tag)
-    log.info("%s now has %d rows", TRAIN, row_count)
-    return store.read(TRAIN)
+    row_count = store.append_features(table, cleaned, "record_id", tag)
+    log.info("%s now has %d rows", table, row_count)
+    return store.read(table)
 
 
 def read_inference_window(

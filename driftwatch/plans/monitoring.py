@@ -1,6 +1,7 @@
 """The drift monitor: the present check, its daily history and its alerts."""
 
 import logging
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +64,8 @@ def measure_drift(
     if not features:
         raise ValueError("the reference and the inferences share no monitored feature")
     current = last_days(inferences, settings.as_of, settings.window_days)
-    statistics = compare(profile_of(reference, current, features))
+    sides = (_by_kind(rows, features) for rows in (reference, current))
+    statistics = compare(profile_of(*sides, features))
     verdicts = drift.with_verdicts(statistics, settings.small_sample_tests)
     summary = drift.summarize(verdicts, settings.drift_threshold)
     return summary.withColumn("check_window_days", F.lit(settings.window_days))
@@ -167,3 +169,9 @@ def _daily_verdicts(
         days,
         small_sample_tests,
     )
+
+
+def _by_kind(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The features as numbers or as text, whatever types their files happen to have."""
+    kinds = {name: "DOUBLE" if name in NUMERIC_FEATURES else "STRING" for name in features}
+    return rows.selectExpr(*(f"try_cast({name} AS {kinds[name]}) AS {name}" for name in features))

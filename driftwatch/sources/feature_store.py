@@ -18,13 +18,19 @@ ID_COLUMNS = {TRAIN: "row_id", TEST: "row_id", INFERENCES: "inference_id"}
 INPUT_NAMES = {TRAIN: TRAIN, TEST: TEST, INFERENCES: "inference_log"}
 
 
+def require_feature_table(name: str) -> None:
+    """Refuses any target for features but the training and the test table."""
+    if name not in (TRAIN, TEST):
+        raise ValueError(f"features go to {TRAIN} or {TEST}, not to {name!r}")
+
+
 class FeatureStore:
     """The store's tables in a workspace. Any that are absent are created empty."""
 
     def __init__(self, workspace: Workspace) -> None:
         self._tables = {name: workspace.own(source) for name, source in INPUT_NAMES.items()}
-        # Remembered between appends, so that a stream doesn't search the log in every batch.
-        self._last_inference_id: int | None = None
+        # The log's highest id by revision, so that a stream doesn't search for it in every batch.
+        self._highest_ids: dict[int, int] = {}
         self.create()
 
     def create(self) -> None:
@@ -56,9 +62,8 @@ class FeatureStore:
 
     def load(self, name: str, rows: DataFrame) -> None:
         """Replaces a table by rows that bring their own ids."""
-        if name == INFERENCES:
-            rows, self._last_inference_id = _dated(rows), None
-        self.table(name).replace(rows)
+        table = self.table(name)
+        table.replace(table.gathered(_dated(rows)) if name == INFERENCES else rows)
 
     def load_if_new(self, name: str, rows: DataFrame) -> None:
         """Loads a table that has never been written."""
@@ -81,8 +86,7 @@ class FeatureStore:
         return table.read().count()
 
     def append_logged(self, rows: DataFrame, tag: str = "") -> None:
-        """Adds inferences that bring their own ids."""
-        self._last_inference_id = None
+        """Adds inferences that bring their own ids, without shuffling them."""
         self._tables[INFERENCES].append(_dated(rows), tag)
 
     def log_inferences(
@@ -99,17 +103,15 @@ class FeatureStore:
         complete = scored.withColumns(dict.fromkeys(sorted(absent), F.lit(None))).withColumn(
             "logged_at", F.coalesce("logged_at", moment(at))
         )
-        if self._last_inference_id is None:
-            self._last_inference_id = _highest(self.read(INFERENCES), "inference_id", 0)
-        last = self._last_inference_id
+        log = self._tables[INFERENCES]
+        last = self._highest_ids.get(log.revision()) or _highest(log.read(), "inference_id", 0)
         numbered = number_in_order(complete, order, "inference_id", last + 1)
-        stored = self._tables[INFERENCES].append(_dated(numbered), tag)
-        self._last_inference_id = max(last, _highest(stored, "inference_id", last))
+        stored = log.append(log.gathered(_dated(numbered)), tag)
+        self._highest_ids = {log.revision(): max(last, _highest(stored, "inference_id", last))}
         return stored
 
     def _feature_table(self, name: str) -> Table:
-        if name not in (TRAIN, TEST):
-            raise ValueError(f"features go to {TRAIN} or {TEST}, not to {name!r}")
+        require_feature_table(name)
         return self._tables[name]
 
 

@@ -4,6 +4,8 @@ A data folder may also be the output folder of other jobs. Batch reads then get
 those jobs wrote, so a promoted model is served and a new baseline is used from the next run on.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from driftwatch.schema import INPUT_LAYOUTS
 from driftwatch.sources import files
 from driftwatch.sources.workspace import OWN_TABLES, Workspace
 
+log = logging.getLogger(__name__)
+
 
 def input_path(data_dir: str, name: str) -> str:
     """Where the named table lies."""
@@ -72,4 +76,7 @@ def _written_by_jobs(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     if name not in OWN_TABLES:
         return None
     table = Workspace(spark, data_dir).own(name)
-    return table.read() if table.was_written() else None
+    if not table.was_written():
+        return None
+    log.info("Reading %s from %s", name, table.path)
+    return table.read()

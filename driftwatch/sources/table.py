@@ -2,7 +2,8 @@
 
 Every write goes to a folder of its own and counts once its marker in `_commits` exists. A job that
 stops midway leaves a folder that no reader looks at. Nothing is ever deleted: superseded folders
-are left to the storage's retention rules. A table has one writer at a time.
+are left to the storage's retention rules. A table has one writer at a time: a write that finds
+itself overtaken by another fails rather than hide or double that one's rows.
 """
 
 import re
@@ -23,6 +24,10 @@ MAX_UNMERGED_WRITES = 32
 _COMMIT = "commit"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the table while this write was under way."""
+
+
 class Commit(NamedTuple):
     """One finished write. Joined by hyphens, the fields name its folder and its marker."""
 
@@ -71,6 +76,10 @@ class Table:
         """Whether the table was created or written."""
         return bool(self._commits())
 
+    def revision(self) -> int:
+        """A number that rises with every finished write."""
+        return len(self._commits())
+
     def was_written(self, without: str | None = None) -> bool:
         """Whether any write has finished, other than one with the given tag."""
         return any(commit.tag != without for commit in self._live())
@@ -109,6 +118,13 @@ class Table:
             rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
         return rows.selectExpr(*self.schema.names)
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows arranged to make few files, for when a shuffle has scattered every day's rows.
+
+        Adaptive execution still splits a heavy day over many tasks.
+        """
+        return rows.hint("rebalance", self.by_date) if self.by_date else rows.hint("rebalance")
+
     def compact(self) -> None:
         """Merges the appends since the last compaction into one write of fewer, larger files.
 
@@ -117,7 +133,7 @@ class Table:
         if self.key:
             self.replace(self.read())
         elif len(appends := self._unmerged()) > 1:
-            self._write(self._scan(appends), "merge", "")
+            self._write(self.gathered(self._scan(appends)), "merge", "")
 
     def _commits(self) -> list[Commit]:
         names = files.list_names(self.spark, f"{self.path}/_commits")
@@ -150,7 +166,7 @@ class Table:
         return f"{self.path}/{_COMMIT}={commit.name}"
 
     def _next_commit(self, mode: str, tag: str) -> Commit:
-        return Commit(f"{len(self._commits()):010d}", mode, tag, uuid.uuid4().hex[:12])
+        return Commit(f"{self.revision():010d}", mode, tag, uuid.uuid4().hex[:12])
 
     def _mark(self, commit: Commit) -> None:
         files.touch(self.spark, f"{self.path}/_commits/{commit.name}")
@@ -165,9 +181,8 @@ class Table:
             rows = rows.selectExpr(
                 *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
             )
-            if self.by_date:
-                # Few files per day, while adaptive execution still splits a heavy day.
-                rows = rows.hint("rebalance", self.by_date)
             rows.write.parquet(self._folder(commit), partitionBy=self.by_date)
+            if self.revision() != int(commit.number):
+                raise ConcurrentWriteError(f"{self.path} was changed by another writer")
             self._mark(commit)
         return self._scan([commit]).selectExpr(*self.schema.names)

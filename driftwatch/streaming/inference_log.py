@@ -70,7 +70,7 @@ class UniqueInferences:
             kept = self._new_or_lower(checkpoint(kept), self._table.read(without=tag))
         else:
             kept = kept.withColumn("displaces", F.lit(None))
-        self._table.append(kept, tag)
+        self._table.append(self._table.gathered(kept), tag)
 
     @staticmethod
     def _new_or_lower(arrived: DataFrame, stored: DataFrame) -> DataFrame:

@@ -117,7 +117,8 @@ class RequestStream:
     def _write(
         self, champion: Version | None, challenger: Version | None, batch: DataFrame, tag: str
     ) -> None:
-        checked = check_bodies(new_requests(batch, "received_at", tag, self.answers))
+        fresh = new_requests(batch, "received_at", tag, self.answers)
+        checked = check_bodies(self.answers.gathered(fresh))
         try:
             answers = self.answers.append(answer(checked, champion, challenger), tag)
         except (PySparkException, Py4JError):
@@ -201,7 +202,7 @@ def split_request_files(
 
     def write(batch: DataFrame, tag: str) -> None:
         fresh = new_requests(batch, "received_at", tag, accepted, rejected)
-        good, bad = split_by_verdict(fresh)
+        good, bad = split_by_verdict(accepted.gathered(fresh))
         run_together(spark, lambda: accepted.append(good, tag), lambda: rejected.append(bad, tag))
 
     requests = stream_files(spark, data_dir, PREDICT_REQUESTS, settings.stream, "json")

@@ -77,7 +77,7 @@ def _keep_windows(
     counters = [F.count("*").alias("request_count"), *more_counters]
 
     def write(batch: DataFrame, tag: str) -> None:
-        fresh = seen.append(new_requests(batch, "finished_at", tag, seen), tag)
+        fresh = seen.append(seen.gathered(new_requests(batch, "finished_at", tag, seen)), tag)
         increase = in_sliding_windows(fresh, "finished_at", windows.key[1:], counters)
         add_counts(windows, increase, increase.columns[len(windows.key) :], tag, derive)
 

@@ -21,8 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         "spark.sql.session.timeZone": "Australia/Adelaide",
         # Small batches put the edges of Arrow batches inside the test tables.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "500",
-        # Short runs are over before the optimising compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.log.level": "FATAL",
     }
     session = local_session(conf=conf)

@@ -185,3 +185,12 @@ def test_a_drill_ends_in_a_retraining_request_only_if_it_adds_noise(spark, given
     quiet = what_if.drift_alert_drill(spark, given_dir, noise_factor=0).first()
     assert quiet.current_rows == len(read_table(given_dir, "features_test"))
     assert (quiet.drift_detected, quiet.retraining_requested) == (False, False)
+
+
+def test_a_feature_is_compared_by_its_kind_and_not_by_its_stored_type(spark):
+    rows = people(40, age=lambda i: 20 + i)
+    reference = local_frame(spark, rows, "age int")
+    log = local_frame(spark, rows, "logged_at timestamp_ntz, age int")
+    as_text = log.withColumn("age", F.col("age").cast("string"))
+    (verdict,) = monitoring.measure_drift(reference, as_text, DEFAULTS.monitoring).first().features
+    assert (verdict.test_name, verdict.result) == ("wasserstein", 0.0)

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from driftwatch.plans import features, ingestion, scoring
@@ -57,6 +58,29 @@ def test_many_appends_are_merged_once_each_and_keep_their_tags(spark, workspace,
     assert len(table.read().inputFiles()) == 3
 
 
+def test_a_write_that_is_overtaken_by_another_fails(spark, workspace, monkeypatch):
+    ours, theirs = (workspace.table("numbers", "id bigint") for _ in range(2))
+    write = DataFrameWriter.parquet
+
+    def write_while_overtaken(*arguments, **options):
+        monkeypatch.undo()
+        theirs.append(spark.range(1))
+        write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_while_overtaken)
+    with pytest.raises(table_module.ConcurrentWriteError):
+        ours.replace(spark.range(5, 9))
+    assert ours.read().collect() == [(0,)]
+
+
+def test_two_loggers_that_take_turns_never_repeat_an_id(spark, workspace):
+    first, second = FeatureStore(workspace), FeatureStore(workspace)
+    scored = local_frame(spark, people(2, request_id=lambda i: i), INFERENCE_LOG)
+    for store in (first, second, first):
+        store.log_inferences(scored, ["request_id"], RUN_AT)
+    assert sorted(by_key(first.read(INFERENCES), "inference_id")) == [1, 2, 3, 4, 5, 6]
+
+
 def test_a_new_store_has_three_empty_tables_and_refuses_others(spark, workspace):
     store = FeatureStore(workspace)
     rows = local_frame(spark, people(2), FEATURE_TABLE)

@@ -57,9 +57,10 @@ def test_reordered_or_missing_columns_fail_their_checks(spark):
 
 
 def test_own_rules_join_a_suite_with_their_values_quoted(spark):
-    rows = local_frame(spark, [{"name": "it's"}, {"name": "a\\b"}, {"name": "x"}], "name string")
+    allowed = ["it's", "a\\b", "${spark.app.name}"]
+    rows = local_frame(spark, ({"name": name} for name in (*allowed, "x")), "name string")
     suite = [
-        expectations.in_set("name", ["it's", "a\\b"], 0.6),
+        expectations.in_set("name", allowed, 0.6),
         expectations.RowRule("long_enough", "name", "length(name) < 2"),
     ]
     report = expectations.suite_report(rows, suite).select("unexpected", "success", "suite_passed")
