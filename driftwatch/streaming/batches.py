@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -21,6 +21,7 @@ from driftwatch.sources.table import Table
 from driftwatch.sources.workspace import Workspace
 
 MAX_DATES = 100_000
+SMALL_STATE_PARTITIONS = 8
 
 
 def run_stream(
@@ -50,6 +51,16 @@ def for_each_batch(
     run_stream(writer, name, workspace, settings)
 
 
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A session for a stream that aggregates to a few rows, however many it reads.
+
+    Spark commits a state store for every shuffle partition in every batch, even an empty one.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", SMALL_STATE_PARTITIONS)
+    return session
+
+
 def keep_updated(
     aggregated: DataFrame, name: str, workspace: Workspace, settings: StreamSettings, table: Table
 ) -> None:

@@ -15,7 +15,13 @@ from driftwatch.operators.value_counts import COUNTS_LAYOUT, VALUE, daily_counts
 from driftwatch.schema import MONITORED_FEATURES
 from driftwatch.sources.inputs import read_input, stream_input
 from driftwatch.sources.workspace import Workspace
-from driftwatch.streaming.batches import add_counts, dates_in, for_each_batch, keep_updated
+from driftwatch.streaming.batches import (
+    add_counts,
+    dates_in,
+    for_each_batch,
+    keep_updated,
+    small_state_session,
+)
 
 DAILY_CHECK_LAYOUT = (
     "event_date date, check_name string, checked bigint, unexpected bigint, success boolean"
@@ -38,7 +44,8 @@ def validate_inference_stream(
     workspace = Workspace(spark, output_dir)
     key = ["event_date", "check_name"]
     results = workspace.table("inference_checks", DAILY_CHECK_LAYOUT, key=key).create()
-    inferences = stream_input(spark, data_dir, "inference_log", settings.stream)
+    session = small_state_session(spark)
+    inferences = stream_input(session, data_dir, "inference_log", settings.stream)
     checks = (
         run_suite(inferences, FEATURE_RULES, [day_of("logged_at")])
         .selectExpr("event_date", "inline(results)")
@@ -58,8 +65,8 @@ def registry_upsert_stream(
     workspace = Workspace(spark, output_dir)
     layout = stages.CURRENT_STAGE_LAYOUT
     table = workspace.table("current_stages", layout, key=stages.VERSION).create()
-    current = stages.current_stages(stream_input(spark, data_dir, "stage_events", settings.stream))
-    keep_updated(current, "current_stages", workspace, settings.stream, table)
+    events = stream_input(small_state_session(spark), data_dir, "stage_events", settings.stream)
+    keep_updated(stages.current_stages(events), "current_stages", workspace, settings.stream, table)
     return stages.mark_latest(table.read())
 
 

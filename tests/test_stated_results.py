@@ -8,6 +8,7 @@ from tests.stated_results import BATCH_JOBS, STREAM_JOBS
 from tests.support import assert_matches_sql
 
 JOBS = BATCH_JOBS | STREAM_JOBS
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 # The SQL of these lists a feature only if some row has it; `test_drift` covers their empty inputs.
 _LIST_EVERY_FEATURE = {
@@ -27,7 +28,10 @@ def comparisons(spark, request):
     """The selected comparisons, a few at a time, since one small job leaves most cores idle."""
 
     def compare(data_dir, job):
-        assert_matches_sql(job(spark, data_dir), JOBS[job], data_dir)
+        result = job(spark, data_dir)
+        assert_matches_sql(result, JOBS[job], data_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
     items = request.session.items
     selected = (item.callspec.params for item in items if item.module is request.module)
