@@ -32,7 +32,7 @@ def moment(at: datetime) -> Column:
 
 def epoch_micros(column: str) -> Column:
     """The microseconds from 1970 to the timestamp."""
-    return F.expr(f"CAST(CAST({column} - {_EPOCH} AS DECIMAL(18, 6)) * 1000000 AS BIGINT)")
+    return F.expr(f"({column} - {_EPOCH}) DIV INTERVAL 1 MICROSECOND")
 
 
 def from_epoch_seconds(seconds: Column) -> Column:

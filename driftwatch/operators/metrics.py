@@ -4,16 +4,17 @@ AUC is the share of (positive, negative) pairs in which the positive scores high
 half. It is computed from counts per distinct score, never from the pairs themselves.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from driftwatch.functions.labels import predicted_class, probability
-from driftwatch.functions.literals import array_of
+from driftwatch.functions.labels import predicted_class
 from driftwatch.operators.lookup import Lookup
 from driftwatch.operators.ordered import BLOCK, quantile_blocks, up_to_row
-from driftwatch.operators.trees import Model, running_margins, score
+from driftwatch.operators.trees import Model, Scorer, score
 from driftwatch.schema import LABEL
 from driftwatch.session import checkpoint
 
@@ -123,22 +124,31 @@ def confusion(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def loss_after_each_tree(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """Per `model` and `tree_no`, the log loss and accuracy of the trees up to that one."""
-    names = [name for name, model in models.items() for _ in model.trees]
-    tree_numbers = [tree_no for model in models.values() for tree_no in model.trees]
-    margins = F.posexplode(running_margins(list(models.values()))).alias("step", "margin")
-    # The loss as a softplus of the margin stays finite where the probability rounds to 0 or 1.
-    loss = f"greatest(IF({LABEL} = 1, -margin, margin), 0) + log1p(exp(-abs(margin)))"
-    correct = predicted_class(probability(F.col("margin"))) == F.col(LABEL)
+    """Per `model` and `tree_no`, the log loss and accuracy of the trees up to that one.
+
+    Each batch is summed up where it is scored, so no row is ever repeated per tree.
+    """
+    scorer = Scorer(models)
+
+    def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            labels, *features = batch.columns
+            positive, sums = labels.to_numpy(zero_copy_only=False) == 1, []
+            for name, tree_no, margins in scorer.running_margins(features):
+                # Taken from the margin, the loss stays finite where a probability rounds to 0 or 1.
+                loss = np.logaddexp(0, np.where(positive, -margins, margins)).sum()
+                hits = ((1 / (1 + np.exp(-margins)) > 0.5) == positive).sum()
+                sums.append(
+                    dict(model=name, tree_no=tree_no, rows=len(batch), loss=loss, hits=hits)
+                )
+            yield pa.RecordBatch.from_pylist(sums)
+
     return (
-        rows.select(LABEL, margins)
-        .groupBy("step")
-        .agg(F.expr(f"avg({loss}) AS log_loss"), F.avg(correct.cast("int")).alias("accuracy"))
-        .select(
-            array_of(names, "string")[F.col("step")].alias("model"),
-            array_of(tree_numbers, "bigint")[F.col("step")].alias("tree_no"),
-            "log_loss",
-            "accuracy",
+        rows.select(LABEL, *scorer.features)
+        .mapInArrow(sum_up, "model string, tree_no bigint, rows bigint, loss double, hits bigint")
+        .groupBy("model", "tree_no")
+        .agg(
+            F.expr("sum(loss) / sum(rows) AS log_loss"), F.expr("sum(hits) / sum(rows) AS accuracy")
         )
     )
 

@@ -6,15 +6,16 @@ categories. Its margin is the sum of the leaves it reaches.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from driftwatch.functions.labels import probability
 from driftwatch.schema import FEATURES, NUMERIC_FEATURES
@@ -77,40 +78,37 @@ class Model:
         return [n for tree in self.trees.values() for n in tree.values() if n.feature != LEAF]
 
 
-def score(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """Adds each model's probability under its key, in one pass. Features must not be null."""
-    margins = _margins(list(models.values()), after_each_tree=False)
-    probabilities = {name: probability(F.col("_margins")[i]) for i, name in enumerate(models)}
-    return rows.withColumn("_margins", margins).withColumns(probabilities).drop("_margins")
+class Scorer:
+    """Applies named models to Arrow batches of the `features` that they split on."""
 
+    def __init__(self, models: Mapping[str, Model]) -> None:
+        splits = [node for model in models.values() for node in model.splits()]
+        self.models = models
+        self.features = sorted({node.feature for node in splits}) or [FEATURES[0]]
+        self.vocabulary = sorted({text for node in splits for text in node.categories} - {None})
 
-def running_margins(models: Sequence[Model]) -> Column:
-    """An array of the margin after each tree of the first model, then of the second, and so on."""
-    return _margins(models, after_each_tree=True)
+    def running_margins(self, columns: Sequence[pa.Array]) -> Iterator[tuple[str, int, np.ndarray]]:
+        """Each model's name, a tree's number and the rows' margins after that tree, in order."""
+        batch = _Batch(dict(zip(self.features, columns)), self.vocabulary)
+        for name, model in self.models.items():
+            margins = np.zeros(len(columns[0]))
+            for tree_no, tree in model.trees.items():
+                margins = margins + batch.leaf_values(tree)
+                yield name, tree_no, margins
 
 
-def _margins(models: Sequence[Model], after_each_tree: bool) -> Column:
-    splits = [node for model in models for node in model.splits()]
-    features = sorted({node.feature for node in splits}) or [FEATURES[0]]
-    vocabulary = sorted({text for node in splits for text in node.categories if text is not None})
+def score(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
+    """Adds each model's probability under its key, in one pass. Features must not be null."""
+    scorer = Scorer(models)
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in models]))
     def tree_margins(*columns: pa.Array) -> pa.Array:
-        batch = _Batch(dict(zip(features, columns)), vocabulary)
-        outputs = []
-        for model in models:
-            margin = np.zeros(len(columns[0]))
-            for tree in model.trees.values():
-                margin = margin + batch.leaf_values(tree)
-                if after_each_tree:
-                    outputs.append(margin)
-            if not after_each_tree:
-                outputs.append(margin)
-        values = np.column_stack(outputs).ravel()
-        starts = np.arange(0, len(values) + 1, len(outputs), dtype=np.int32)
-        return pa.ListArray.from_arrays(starts, values)
-
-    return tree_margins(*features)
+        final = {name: margins for name, _, margins in scorer.running_margins(columns)}
+        return pa.StructArray.from_arrays(list(final.values()), list(final))
+
+    with_margins = rows.withColumn("_margins", tree_margins(*scorer.features))
+    probabilities = {name: probability(F.col("_margins")[name]) for name in models}
+    return with_margins.withColumns(probabilities).drop("_margins")
 
 
 class _Batch:

@@ -1,7 +1,6 @@
 """Jobs that explain drift: which values moved, who sends them, and whether the scores follow."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from driftwatch.config import DEFAULTS, Settings
 from driftwatch.functions.labels import is_shadow

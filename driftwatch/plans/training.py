@@ -135,6 +135,11 @@ def tune_classifier(
     return local_frame(spark, results, TUNING_LAYOUT)
 
 
+def list_training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lists the parameters and metrics of every run that was logged in an output folder."""
+    return RunLog(Workspace(spark, data_dir)).by_run()
+
+
 def _fit(
     training: boosting.TrainingSet, settings: ModelSettings, seed: int, workspace: Workspace
 ) -> boosting.Fit:

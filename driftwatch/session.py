@@ -33,7 +33,6 @@ def local_session(cores: int | str = "*", conf: Mapping[str, str] | None = None)
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         **(conf or {}),
     }
     builder = SparkSession.builder.master(f"local[{cores}]").appName("driftwatch")

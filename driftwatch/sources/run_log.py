@@ -4,7 +4,8 @@ import uuid
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from driftwatch.session import local_frame
 from driftwatch.sources import files
@@ -23,12 +24,22 @@ class RunLog:
 
     def __init__(self, workspace: Workspace) -> None:
         self.workspace = workspace
-        self._table = workspace.table("run_log", RUN_LOG_LAYOUT, key=["run_id"]).create()
+        self._table = workspace.table("run_log", RUN_LOG_LAYOUT, key=["run_id"])
 
     def read(self) -> DataFrame:
         """All rows. `value` is always text; `number` repeats it where it is one."""
         return self._table.read()
 
+    def by_run(self) -> DataFrame:
+        """One row per run, with its `parameters` as text and its `metrics` as numbers by name."""
+
+        def entries(kind: str, value: str) -> Column:
+            entry = F.when(F.col("kind") == kind, F.struct("key", value))
+            return F.map_from_entries(F.sort_array(F.collect_list(entry))).alias(f"{kind}s")
+
+        runs = self.read().groupBy("run_id")
+        return runs.agg(entries("parameter", "value"), entries("metric", "number"))
+
     def log(self, run_id: str, parameters: Mapping[str, Any], metrics: Mapping[str, Any]) -> None:
         """Records a run."""
         rows = (

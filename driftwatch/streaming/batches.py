@@ -5,13 +5,14 @@ therefore kept in tables rather than in Spark's state store. Every write carries
 so a batch that is replayed after a stop changes nothing twice.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from driftwatch.config import StreamSettings
 from driftwatch.functions.times import day_of
@@ -24,21 +25,6 @@ MAX_DATES = 100_000
 SMALL_STATE_PARTITIONS = 8
 
 
-def run_stream(
-    writer: DataStreamWriter, name: str, workspace: Workspace, settings: StreamSettings
-) -> None:
-    """Runs a stream from its checkpoint until it has caught up or, with an interval, is stopped."""
-    if settings.interval_seconds is None:
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=f"{settings.interval_seconds} seconds")
-    query = writer.option("checkpointLocation", workspace.location(f"streams/{name}")).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
 def for_each_batch(
     rows: DataFrame,
     name: str,
@@ -46,27 +32,24 @@ def for_each_batch(
     settings: StreamSettings,
     write: Callable[[DataFrame, str], object],
 ) -> None:
-    """Hands each batch of a stream to `write`, together with the tag for its writes."""
-    writer = rows.writeStream.foreachBatch(lambda batch, number: write(batch, f"{name}_{number}"))
-    run_stream(writer, name, workspace, settings)
+    """Hands each batch of a stream to `write`, together with the tag for its writes.
 
-
-def small_state_session(spark: SparkSession) -> SparkSession:
-    """A session for a stream that aggregates to a few rows, however many it reads.
-
-    Spark commits a state store for every shuffle partition in every batch, even an empty one.
+    The stream runs from its checkpoint until it has caught up or, with an interval, is stopped.
     """
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", SMALL_STATE_PARTITIONS)
-    return session
+    writer = rows.writeStream.foreachBatch(lambda batch, number: write(batch, f"{name}_{number}"))
+    _await(_start(writer, name, workspace, settings))
 
 
 def keep_updated(
     aggregated: DataFrame, name: str, workspace: Workspace, settings: StreamSettings, table: Table
 ) -> None:
-    """Upserts the changed rows of a streaming aggregation. A replay writes the same rows again."""
+    """Upserts the changed rows of a small streaming aggregation. A replay writes the same again."""
     writer = aggregated.writeStream.outputMode("update")
-    run_stream(writer.foreachBatch(lambda rows, _: table.append(rows)), name, workspace, settings)
+    writer = writer.foreachBatch(lambda rows, _: table.append(rows))
+    # Spark commits a state store for every shuffle partition in every batch, even an empty one.
+    with _shuffle_partitions(aggregated.sparkSession, SMALL_STATE_PARTITIONS):
+        query = _start(writer, name, workspace, settings)
+    _await(query)
 
 
 def matching_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -127,3 +110,32 @@ def add_counts(
         .agg(*(F.sum(name).alias(name) for name in counters))
     )
     return table.append(derive(totals), tag)
+
+
+def _start(
+    writer: DataStreamWriter, name: str, workspace: Workspace, settings: StreamSettings
+) -> StreamingQuery:
+    if settings.interval_seconds is None:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime=f"{settings.interval_seconds} seconds")
+    return writer.option("checkpointLocation", workspace.location(f"streams/{name}")).start()
+
+
+def _await(query: StreamingQuery) -> None:
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Sets their number for a stream that starts meanwhile, which keeps a copy of the settings."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

@@ -10,7 +10,6 @@ from driftwatch.schema import INFERENCE_LOG
 from driftwatch.session import checkpoint
 from driftwatch.sources.feature_store import INFERENCES, FeatureStore
 from driftwatch.sources.inputs import stream_input
-from driftwatch.sources.table import Table
 from driftwatch.sources.workspace import Workspace
 from driftwatch.streaming.batches import add_counts, for_each_batch, matching_rows
 

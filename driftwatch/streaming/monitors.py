@@ -15,13 +15,7 @@ from driftwatch.operators.value_counts import COUNTS_LAYOUT, VALUE, daily_counts
 from driftwatch.schema import MONITORED_FEATURES
 from driftwatch.sources.inputs import read_input, stream_input
 from driftwatch.sources.workspace import Workspace
-from driftwatch.streaming.batches import (
-    add_counts,
-    dates_in,
-    for_each_batch,
-    keep_updated,
-    small_state_session,
-)
+from driftwatch.streaming.batches import add_counts, dates_in, for_each_batch, keep_updated
 
 DAILY_CHECK_LAYOUT = (
     "event_date date, check_name string, checked bigint, unexpected bigint, success boolean"
@@ -44,8 +38,7 @@ def validate_inference_stream(
     workspace = Workspace(spark, output_dir)
     key = ["event_date", "check_name"]
     results = workspace.table("inference_checks", DAILY_CHECK_LAYOUT, key=key).create()
-    session = small_state_session(spark)
-    inferences = stream_input(session, data_dir, "inference_log", settings.stream)
+    inferences = stream_input(spark, data_dir, "inference_log", settings.stream)
     checks = (
         run_suite(inferences, FEATURE_RULES, [day_of("logged_at")])
         .selectExpr("event_date", "inline(results)")
@@ -65,7 +58,7 @@ def registry_upsert_stream(
     workspace = Workspace(spark, output_dir)
     layout = stages.CURRENT_STAGE_LAYOUT
     table = workspace.table("current_stages", layout, key=stages.VERSION).create()
-    events = stream_input(small_state_session(spark), data_dir, "stage_events", settings.stream)
+    events = stream_input(spark, data_dir, "stage_events", settings.stream)
     keep_updated(stages.current_stages(events), "current_stages", workspace, settings.stream, table)
     return stages.mark_latest(table.read())
 
@@ -76,7 +69,8 @@ def drift_monitor_stream(
     """Keeps each daily check's drift score and severity up to date as inferences arrive.
 
     A batch is folded into counts of values per day. Only the checks that look back on one of its
-    days are computed again, from those counts and not from the log.
+    days are computed again, from those counts and not from the log. The checks end at
+    `monitoring.as_of`, so a stream that keeps running is given a time in the future.
     """
     workspace, monitoring = Workspace(spark, output_dir), settings.monitoring
     key = ["event_date", "value_hash"]

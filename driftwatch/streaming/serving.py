@@ -117,16 +117,19 @@ class RequestStream:
     def _write(
         self, champion: Version | None, challenger: Version | None, batch: DataFrame, tag: str
     ) -> None:
-        fresh = new_requests(batch, "received_at", tag, self.answers)
-        checked = check_bodies(self.answers.gathered(fresh))
+        checked = check_bodies(new_requests(batch, "received_at", tag, self.answers))
+
+        def decide(shadowing: Version | None) -> DataFrame:
+            decided = answer(checked, champion, shadowing)
+            return self.answers.append(self.answers.gathered(decided), tag)
+
         try:
-            answers = self.answers.append(answer(checked, champion, challenger), tag)
+            answers = decide(challenger)
         except (PySparkException, Py4JError):
             if challenger is None:
                 raise
             log.exception("Answering %s without the challenger", tag)
-            answers = self.answers.append(answer(checked, champion, None), tag)
-
+            answers = decide(None)
         diverged = F.expr("prediction != shadow_prediction AS diverged")
         counted = answers.groupBy("endpoint", "status_code", "prediction", diverged).count()
         order, run_at = ["request_id", "model_version"], self.settings.scoring.run_at
@@ -202,8 +205,12 @@ def split_request_files(
 
     def write(batch: DataFrame, tag: str) -> None:
         fresh = new_requests(batch, "received_at", tag, accepted, rejected)
-        good, bad = split_by_verdict(accepted.gathered(fresh))
-        run_together(spark, lambda: accepted.append(good, tag), lambda: rejected.append(bad, tag))
+        good, bad = split_by_verdict(fresh)
+        run_together(
+            spark,
+            lambda: accepted.append(accepted.gathered(good), tag),
+            lambda: rejected.append(rejected.gathered(bad), tag),
+        )
 
     requests = stream_files(spark, data_dir, PREDICT_REQUESTS, settings.stream, "json")
     for_each_batch(requests, "split_requests", workspace, settings.stream, write)

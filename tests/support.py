@@ -10,7 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from driftwatch.schema import INPUT_LAYOUTS
+from driftwatch.config import DEFAULTS
+from driftwatch.schema import FEATURES, INPUT_LAYOUTS
+
+TINY = DEFAULTS.changed(model={"n_estimators": 2, "max_depth": 2, "min_leaf_rows": 2})
 
 # A made-up person who keeps every rule.
 PERSON = {
@@ -53,6 +56,22 @@ def people(count: int, **values: object) -> list[dict]:
     return rows
 
 
+def delivery(batch_id, oldest=79):
+    """A delivered file of 80 persons, of whom the oldest quarter have high income."""
+    rows = people(80, age=lambda i: oldest - i // 2)
+    return [
+        {
+            "record_id": 100 * batch_id + i,
+            "batch_id": batch_id,
+            "header_line": ",".join([*FEATURES, "class"]),
+            "record_line": ",".join(
+                [*(str(row[name]) for name in FEATURES), ">50K" if i < 20 else "<=50K"]
+            ),
+        }
+        for i, row in enumerate(rows)
+    ]
+
+
 def history(*stages: tuple[int, str], model_name: str = "income_model") -> list[dict]:
     """Registry events that move versions to stages, one after the other."""
     return [
@@ -75,7 +94,9 @@ def add_file(data_dir: str | Path, name: str, rows: Sequence[Mapping]) -> None:
     columns = (column.split() for column in INPUT_LAYOUTS[name].split(", "))
     schema = pa.schema((column, ARROW_TYPES[kind]) for column, kind in columns)
     number = len(list(folder.iterdir()))
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / f"part-{number}.parquet")
+    # Hidden until it is whole, since a stream may be watching the folder.
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"part-{number}.parquet")
 
 
 def write_tables(data_dir: Path, rows: Mapping[str, Sequence[Mapping]], files: int = 1) -> str:

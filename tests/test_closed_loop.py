@@ -8,8 +8,7 @@ import pytest
 from driftwatch.plans import monitoring, promotion, retraining
 from driftwatch.sources.inputs import read_input
 from driftwatch.streaming import serving
-from tests.support import add_file, by_key, people
-from tests.test_training import TINY, delivery
+from tests.support import TINY, add_file, by_key, delivery, people
 
 
 def requests_at(received_at, ids):

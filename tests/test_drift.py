@@ -4,6 +4,7 @@ import json
 import math
 from datetime import date, datetime
 from pathlib import Path
+from random import Random
 
 import numpy as np
 import pytest
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from driftwatch.config import DEFAULTS
 from driftwatch.functions import tails
 from driftwatch.operators.distances import compare, compare_each
-from driftwatch.operators.value_counts import count_values, for_each, side_by_side
+from driftwatch.operators.drift import with_verdicts
+from driftwatch.operators.value_counts import count_values, for_each, profile_of, side_by_side
 from driftwatch.plans import diagnosis, monitoring, what_if
 from driftwatch.plans.diagnosis_sql import DAILY_KS_SQL
 from driftwatch.plans.monitoring_sql import ALERTS_SQL
@@ -194,3 +196,41 @@ def test_a_feature_is_compared_by_its_kind_and_not_by_its_stored_type(spark):
     as_text = log.withColumn("age", F.col("age").cast("string"))
     (verdict,) = monitoring.measure_drift(reference, as_text, DEFAULTS.monitoring).first().features
     assert (verdict.test_name, verdict.result) == ("wasserstein", 0.0)
+
+
+def test_score_drift_equals_the_area_between_the_distribution_functions(spark, tables):
+    random = Random(8)
+    kinds = {
+        "spread": lambda day: random.betavariate(1 + day / 4, 3),
+        "crowded": lambda day: 0.5 + random.randint(-40, 40) * 2**-22,
+        "tied": lambda day: random.choice((0.0, -0.0, 0.5, 1.0, 2**-149, -3.0, 1e6)),
+        "constant": lambda day: 0.3,
+    }
+    scores = {
+        (version, day): np.float32([kind(day) for _ in range(random.choice((1, 30, 400)))]).tolist()
+        for version, kind in kinds.items()
+        for day in (1, 2, 3, 9, 10, 18)
+    }
+    rows = [
+        {"model_version": version, "logged_at": datetime(2025, 4, day), "prediction_proba": score}
+        for (version, day), found in scores.items()
+        for score in (*found, None)
+    ]
+    expected = []
+    for (version, day), current in scores.items():
+        earlier = (scores.get((version, day - back), []) for back in range(1, 8))
+        baseline = [score for found in earlier for score in found]
+        if baseline:
+            expected.append((version, day, len(baseline), scaled_wasserstein(baseline, current)))
+    found = diagnosis.prediction_drift(spark, tables(inference_log=rows))
+    found = found.select("model_version", F.day("event_date"), "baseline_rows", "distance")
+    assert_same_rows(found.collect(), expected)
+
+
+def test_any_two_tables_can_be_compared_on_fractional_numbers_and_text(spark):
+    before = spark.range(60).selectExpr("id / 7 AS price", "'open' AS status")
+    after = spark.range(90).selectExpr("IF(id = 0, double('NaN'), id / 9) price", "'open' status")
+    verdicts = by_key(with_verdicts(compare(profile_of(before, after, before.columns))), "feature")
+    distance = scaled_wasserstein(np.arange(60) / 7, np.arange(1, 90) / 9)
+    assert verdicts["price"].result == pytest.approx(distance) and verdicts["price"].drifted
+    assert (verdicts["status"].result, verdicts["status"].drifted) == (0.0, False)

@@ -1,6 +1,7 @@
 """Streams give the same result however they are cut, stopped and resumed."""
 
 import json
+import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
@@ -169,3 +170,20 @@ def test_a_later_run_time_adds_checks_from_the_stored_counts(spark, tables, work
         result = monitors.drift_monitor_stream(spark, data_dir, workspace.path, settings)
     checks = [row[1:] for row in sorted(result.collect())]
     assert checks == [(0, 0.0, False, "green"), (5, 0.153846, True, "red")]
+
+
+def test_with_an_interval_a_stream_keeps_running_and_picks_up_new_files(spark, tables, workspace):
+    data_dir = tables(stage_events=history((1, "Staging")))
+    ongoing = DEFAULTS.changed(stream={"interval_seconds": 1})
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(monitors.registry_upsert_stream, spark, data_dir, workspace.path, ongoing)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            add_file(data_dir, "stage_events", history((1, "Staging"), (1, "Production"))[1:])
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert job.result().select("stage", "event_count").collect() == [("Production", 2)]

@@ -19,10 +19,9 @@ from driftwatch.sources.inputs import read_input
 from driftwatch.sources.registry import WritableRegistry
 from driftwatch.sources.run_log import RunLog
 from tests import brute_force
-from tests.support import add_file, by_key, people
+from tests.support import TINY, add_file, by_key, delivery, people
 
 SMALL = DEFAULTS.changed(model={"n_estimators": 8, "max_depth": 4})
-TINY = DEFAULTS.changed(model={"n_estimators": 2, "max_depth": 2, "min_leaf_rows": 2})
 
 
 def test_exported_trees_score_exactly_like_the_fitted_ones(spark, odd_dir, tmp_path):
@@ -103,22 +102,10 @@ def test_tuning_logs_each_run_and_saves_the_best(spark, given_dir, workspace):
     assert aucs.keys() == {row.validation_auc for row in rows}
     saved = Path(runs.location(aucs[best.validation_auc], "model.json")).read_text()
     assert len(Model.from_nodes(json.loads(saved)).trees) == best.n_estimators
-
-
-def delivery(batch_id, oldest=79):
-    """A delivered file of 80 persons, of whom the oldest quarter have high income."""
-    rows = people(80, age=lambda i: oldest - i // 2)
-    return [
-        {
-            "record_id": 100 * batch_id + i,
-            "batch_id": batch_id,
-            "header_line": ",".join([*FEATURES, "class"]),
-            "record_line": ",".join(
-                [*(str(row[name]) for name in FEATURES), ">50K" if i < 20 else "<=50K"]
-            ),
-        }
-        for i, row in enumerate(rows)
-    ]
+    listed = training.list_training_runs(spark, workspace.path).collect()
+    (winner,) = (run for run in listed if run.metrics["is_best"])
+    assert winner.metrics["validation_auc"] == best.validation_auc
+    assert winner.parameters["max_depth"] == str(best.max_depth)
 
 
 def test_the_training_job_resumes_and_then_repeats_only_what_changed(

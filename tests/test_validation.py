@@ -12,7 +12,7 @@ from driftwatch.operators.deliveries import normalize_columns
 from driftwatch.plans import features, validation
 from driftwatch.schema import CENSUS_RAW
 from driftwatch.session import local_frame
-from tests.support import assert_same_rows, by_key, people
+from tests.support import assert_same_rows, people
 
 
 def first_rows_have(count, value, others):
