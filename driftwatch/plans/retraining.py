@@ -59,8 +59,9 @@ class TrainingJob:
     """Six stages, each reading what the one before wrote into the workspace.
 
     A stage's record names the parameters and the input that it ran with. It runs again only if one
-    of those has changed or it never finished, so a stopped job resumes. Tables are compared by
-    content: a new delivery that validation blocks leaves the features and the model as they are.
+    of those has changed, its tables were overwritten or it never finished, so a stopped job
+    resumes. Input tables are compared by content: a new delivery that validation blocks leaves the
+    features and the model as they are.
     """
 
     stages = ("ingest", "validate", "build_features", "train", "evaluate", "promote")
@@ -85,19 +86,22 @@ class TrainingJob:
     def run_stage(self, stage: str) -> StageResult:
         """Brings one stage up to date. The stage before it must have finished."""
         depends_on, record = self._depends_on(stage), self._record(stage)
-        before = record.get("depends_on", {})
+        tables, before = self._tables_written_by(stage), record.get("depends_on", {})
         changed = sorted(key for key, value in depends_on.items() if before.get(key) != value)
-        if not changed and "outputs" in record:
-            return StageResult(stage, REUSED, [], record["outputs"])
+        if "outputs" in record:
+            if record["revisions"] != [table.revision() for table in tables]:
+                changed.append("outputs")
+            if not changed:
+                return StageResult(stage, REUSED, [], record["outputs"])
         # An interrupted attempt keeps its run id, by which training finds a version it registered.
         record = {"depends_on": depends_on, "run_id": new_run_id() if changed else record["run_id"]}
         files.write_json(self.spark, self._record_path(stage), record)
         log.info("Running %s", stage)
-        outputs = self._carry_out(stage, record["run_id"])
-        contents = [fingerprint(table.read()) for table in self._tables_written_by(stage)]
-        record |= {"outputs": outputs, "produced": contents or record["run_id"]}
+        record["outputs"] = self._carry_out(stage, record["run_id"])
+        record["revisions"] = [table.revision() for table in tables]
+        record["produced"] = [fingerprint(table.read()) for table in tables] or record["run_id"]
         files.write_json(self.spark, self._record_path(stage), record)
-        return StageResult(stage, RAN, changed, outputs)
+        return StageResult(stage, RAN, changed, record["outputs"])
 
     def _carry_out(self, stage: str, run_id: str) -> dict[str, Any]:
         workspace, settings = self.workspace, self.settings
