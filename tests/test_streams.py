@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from driftwatch.config import DEFAULTS
+from driftwatch.operators import lookup
 from driftwatch.operators.trees import Model, Node
 from driftwatch.schema import PREDICT_ENDPOINT, SHADOW_ENDPOINT
 from driftwatch.sources.feature_store import INFERENCES
@@ -19,7 +20,15 @@ from driftwatch.sources.table import Table
 from driftwatch.sources.workspace import Workspace
 from driftwatch.streaming import inference_log, monitors, serving, traffic
 from tests.stated_results import STREAM_JOBS
-from tests.support import add_file, assert_matches_sql, by_key, history, people, write_tables
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    assert_same_rows,
+    by_key,
+    history,
+    people,
+    write_tables,
+)
 
 SOURCES = {
     serving.serve_predictions_stream: "predict_requests",
@@ -183,7 +192,37 @@ def test_with_an_interval_a_stream_keeps_running_and_picks_up_new_files(spark, t
         try:
             query.processAllAvailable()
             add_file(data_dir, "stage_events", history((1, "Staging"), (1, "Production"))[1:])
-            query.processAllAvailable()
+            while sum(progress.numInputRows for progress in query.recentProgress) < 2:
+                query.processAllAvailable()
         finally:
             query.stop()
     assert job.result().select("stage", "event_count").collect() == [("Production", 2)]
+
+
+def test_deduplicated_rows_can_be_fed_through_again(spark, tables, odd_rows, workspace):
+    data_dir = tables(inference_log=odd_rows["inference_log"])
+    first = inference_log.dedup_inference_stream(spark, data_dir, workspace.path).collect()
+    assert any(row.request_id is None for row in first)
+    kept = inference_log.UniqueInferences(workspace).read().collect()
+    add_file(data_dir, "inference_log", [row.asDict() for row in kept])
+    again = inference_log.dedup_inference_stream(spark, data_dir, workspace.path).collect()
+    assert_same_rows(again, first)
+
+
+def test_streams_agree_when_batches_are_too_large_to_broadcast_and_tables_are_compacted(
+    spark, odd_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr("driftwatch.sources.table.MAX_UNMERGED_WRITES", 2)
+
+    def compare(job):
+        result = job(spark, odd_dir, str(tmp_path / job.__name__), FILE_BY_FILE)
+        assert_matches_sql(result, STREAM_JOBS[job], odd_dir)
+
+    jobs = (
+        traffic.request_rate_stream,
+        inference_log.dedup_inference_stream,
+        inference_log.shadow_divergence_stream,
+    )
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        list(pool.map(compare, jobs))
