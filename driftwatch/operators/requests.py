@@ -36,6 +36,7 @@ _ENVELOPE = "request_id bigint, received_at timestamp_ntz, caller_id bigint, end
 ACCEPTED_LAYOUT = f"{_ENVELOPE}, {feature_layout(FEATURES)}"
 REJECTED_LAYOUT = f"{_ENVELOPE}, body string, violations array<string>"
 
+# A JSON string, even one that is cut off, or a null that doesn't stand in the place of a key.
 _STRING_OR_NULL = r'(?s)"((?:[^"\\]++|\\.?)*+)(?:"|\z)|(null)(?!\s*+:)'
 
 # `from_json` ignores whatever follows the first value. Wrapped like this, a body is whole only if

@@ -2,8 +2,8 @@
 
 Every write goes to a folder of its own and counts once its marker in `_commits` exists. A job that
 stops midway leaves a folder that no reader looks at. Nothing is ever deleted: superseded folders
-are left to the storage's retention rules. A table has one writer at a time: a write that finds
-itself overtaken by another fails rather than hide or double that one's rows.
+are left to the storage's retention rules. A table has one writer at a time. There is no lock, but a
+write that finds itself overtaken by another fails rather than hide that one's rows.
 """
 
 import re
@@ -84,10 +84,6 @@ class Table:
         """Whether any write has finished, other than one with the given tag."""
         return any(commit.tag != without for commit in self._live())
 
-    def has(self, tag: str) -> bool:
-        """Whether a write with this tag has finished."""
-        return any(commit.tag == tag for commit in self._commits())
-
     def create(self) -> "Table":
         """Creates the table without rows, unless it exists."""
         if not self.exists():
@@ -96,13 +92,13 @@ class Table:
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Makes `rows` the whole content, and returns them as stored."""
-        return self._write(rows, "replace", tag)
+        return self._write(rows, self._next_commit("replace", tag))
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Adds `rows`, and returns them as stored."""
-        if len(self._unmerged()) >= MAX_UNMERGED_WRITES and not (tag and self.has(tag)):
+        if len(self._unmerged()) >= MAX_UNMERGED_WRITES and not self._finished_as(tag):
             self.compact()
-        return self._write(rows, "append", tag)
+        return self._write(rows, self._next_commit("append", tag))
 
     def read(self, without: str | None = None) -> DataFrame:
         """The current rows, which later writes don't change.
@@ -130,10 +126,12 @@ class Table:
 
         Older rows stay where they are, unless the table has a key and some of them may be hidden.
         """
+        # Numbered before the table is read, so that no write in between goes unnoticed.
+        commit = self._next_commit("replace" if self.key else "merge", "")
         if self.key:
-            self.replace(self.read())
+            self._write(self.read(), commit)
         elif len(appends := self._unmerged()) > 1:
-            self._write(self.gathered(self._scan(appends)), "merge", "")
+            self._write(self.gathered(self._scan(appends)), commit)
 
     def _commits(self) -> list[Commit]:
         names = files.list_names(self.spark, f"{self.path}/_commits")
@@ -166,18 +164,17 @@ class Table:
         return f"{self.path}/{_COMMIT}={commit.name}"
 
     def _next_commit(self, mode: str, tag: str) -> Commit:
+        if not re.fullmatch(r"\w*", tag, re.ASCII):
+            raise ValueError(f"a tag holds only letters, digits and underscores, not {tag!r}")
         return Commit(f"{self.revision():010d}", mode, tag, uuid.uuid4().hex[:12])
 
     def _mark(self, commit: Commit) -> None:
         files.touch(self.spark, f"{self.path}/_commits/{commit.name}")
 
-    def _write(self, rows: DataFrame, mode: str, tag: str) -> DataFrame:
-        if not re.fullmatch(r"\w*", tag, re.ASCII):
-            raise ValueError(f"a tag holds only letters, digits and underscores, not {tag!r}")
+    def _write(self, rows: DataFrame, commit: Commit) -> DataFrame:
         require_columns(rows, self.schema.names)
-        commit = next((done for done in self._commits() if tag and done.tag == tag), None)
-        if commit is None:
-            commit = self._next_commit(mode, tag)
+        finished = self._finished_as(commit.tag)
+        if finished is None:
             rows = rows.selectExpr(
                 *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
             )
@@ -185,4 +182,7 @@ class Table:
             if self.revision() != int(commit.number):
                 raise ConcurrentWriteError(f"{self.path} was changed by another writer")
             self._mark(commit)
-        return self._scan([commit]).selectExpr(*self.schema.names)
+        return self._scan([finished or commit]).selectExpr(*self.schema.names)
+
+    def _finished_as(self, tag: str) -> Commit | None:
+        return next((done for done in self._commits() if done.tag == tag), None) if tag else None

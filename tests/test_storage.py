@@ -73,6 +73,21 @@ def test_a_write_that_is_overtaken_by_another_fails(spark, workspace, monkeypatc
     assert ours.read().collect() == [(0,)]
 
 
+def test_a_compaction_never_hides_an_append_that_it_did_not_read(spark, workspace, monkeypatch):
+    ours, theirs = (workspace.table("numbers", "id bigint") for _ in range(2))
+    for number in (0, 1):
+        ours.append(spark.range(number, number + 1))
+
+    def append_meanwhile(rows):
+        theirs.append(spark.range(2, 3))
+        return rows
+
+    monkeypatch.setattr(ours, "gathered", append_meanwhile)
+    with pytest.raises(table_module.ConcurrentWriteError):
+        ours.compact()
+    assert sorted(ours.read().collect()) == [(0,), (1,), (2,)]
+
+
 def test_two_loggers_that_take_turns_never_repeat_an_id(spark, workspace):
     first, second = FeatureStore(workspace), FeatureStore(workspace)
     scored = local_frame(spark, people(2, request_id=lambda i: i), INFERENCE_LOG)
