@@ -28,6 +28,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """The number of bytes in a file."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
     system, location = _locate(spark, folder)
