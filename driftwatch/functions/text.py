@@ -17,6 +17,10 @@ WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
+# A double keeps 15 digits and a 32-bit integer has 10, so just below one the other five are nines.
+_DOUBLE_DIGITS = 15
+_JUST_BELOW_WHOLE = r"\A[^1-9]*+[0-9]{10}9{5}"
+
 
 def strip(text: Column | str) -> Column:
     """The text without Unicode white space at either end."""
@@ -45,7 +49,11 @@ def truncate_decimal(text: Column) -> Column:
 
     The pattern keeps out what a cast alone would accept, such as `12d`, `0x1p3` and `NaN`.
     """
-    return _spelled_as(text, _DECIMAL).try_cast("double").try_cast("int")
+    number = _spelled_as(text, _DECIMAL).try_cast("double")
+    # Only digits beyond a double's precision can make it round up to the next whole number.
+    is_long, digits = F.octet_length(text) > _DOUBLE_DIGITS, F.replace(text, F.lit("."))
+    was_rounded_up = is_long & digits.rlike(_JUST_BELOW_WHOLE) & (number == F.rint(number))
+    return F.when(was_rounded_up, number - F.signum(number)).otherwise(number).try_cast("int")
 
 
 def income_class(text: Column) -> Column:

@@ -36,8 +36,9 @@ _ENVELOPE = "request_id bigint, received_at timestamp_ntz, caller_id bigint, end
 ACCEPTED_LAYOUT = f"{_ENVELOPE}, {feature_layout(FEATURES)}"
 REJECTED_LAYOUT = f"{_ENVELOPE}, body string, violations array<string>"
 
-# A JSON string, even one that is cut off, or a null that doesn't stand in the place of a key.
-_STRING_OR_NULL = r'(?s)"((?:[^"\\]++|\\.?)*+)(?:"|\z)|(null)(?!\s*+:)'
+# A JSON string, even one that is cut off, or a null or number that isn't in the place of a key.
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_STRING_OR_LITERAL = rf'(?s)"((?:[^"\\]++|\\.?)*+)(?:"|\z)|(null|{_NUMBER})(?!\s*+:)'
 
 # `from_json` ignores whatever follows the first value. Wrapped like this, a body is whole only if
 # the closing item comes second, and no body can supply that item, since its key is not marked.
@@ -112,13 +113,14 @@ def default_usage(checked: DataFrame) -> DataFrame:
 
 
 def _mark_strings(body: Column) -> Column:
-    """The JSON with a space at the start of every string, keys included, and "null " for null.
+    """The JSON with a space at the start of every string, and with "null " and "1.5 " as strings.
 
-    Unmarked, `from_json` gives the same text for 5 and "5", and nothing for both null and an absent
-    key. Most bodies need no pattern: a space after a closing quote changes nothing.
+    Unmarked, `from_json` gives the same text for 5 and "5", nothing for both null and an absent
+    key, and only a double's digits of a fraction. Most bodies have only whole numbers and need no
+    pattern: a space after a closing quote changes nothing.
     """
-    needs_pattern = body.contains("\\") | body.contains("null")
-    by_pattern = F.regexp_replace(body, _STRING_OR_NULL, '"$2 $1"')
+    needs_pattern = body.contains("\\") | body.contains("null") | body.rlike("[0-9][.eE]")
+    by_pattern = F.regexp_replace(body, _STRING_OR_LITERAL, '"$2 $1"')
     return F.when(needs_pattern, by_pattern).otherwise(F.replace(body, F.lit('"'), F.lit('" ')))
 
 
@@ -127,9 +129,8 @@ def _decoded(name: str) -> str:
     sent = f"sent_{name}"
     if name not in NUMERIC_FEATURES:
         return f"IF(startswith({sent}, ' '), substr({sent}, 2), NULL)"
-    # A number too large for a double is handed over as "Infinity", in quotes.
     return rf"""CASE
-        WHEN NOT startswith({sent}, ' ') THEN try_cast(replace({sent}, '"') AS DOUBLE)
+        WHEN NOT startswith({sent}, ' ') THEN try_cast({sent} AS DOUBLE)
         WHEN {sent} RLIKE r'\A [0-9]++\z' THEN try_cast(substr({sent}, 2) AS DOUBLE)
     END"""
 
@@ -140,11 +141,20 @@ def _fault(name: str) -> str:
     cases = f"WHEN sent_{name} IS NULL THEN {if_absent} WHEN {name} IS NULL THEN '{name}:type'"
     if name in NUMERIC_FEATURES:
         low, high = VALID_RANGES[name]
-        cases += f" WHEN {name} != rint({name}) THEN '{name}:type'"
+        cases += f" WHEN {_has_fraction(f'sent_{name}')} THEN '{name}:type'"
         cases += f" WHEN {name} < {low} OR {name} > {high} THEN '{name}:range'"
     return f"CASE {cases} END"
 
 
+def _has_fraction(sent: str) -> str:
+    """SQL for whether a number has a digit but 0 behind where its exponent puts the point."""
+    mantissa = f"regexp_extract({sent}, '[0-9.]+', 0)"
+    exponent = f"zeroifnull(try_cast(regexp_extract({sent}, '[eE](.+)') AS DOUBLE))"
+    point = f"greatest(length(substring_index({mantissa}, '.', 1)) + {exponent}, 0)"
+    digits = f"trim(TRAILING '0' FROM replace({mantissa}, '.'))"
+    return f"endswith({sent}, ' ') AND length({digits}) > {point}"
+
+
 def _with_default(name: str) -> str:
     value = f"try_cast({name} AS INT)" if name in NUMERIC_FEATURES else name
     if name not in DEFAULTS_BY_FIELD:

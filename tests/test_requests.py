@@ -1,16 +1,28 @@
 """Request bodies get the verdict that Python's JSON parser and the written rules give."""
 
 import json
-import math
 import re
+from decimal import Decimal
 from random import Random
 
-from driftwatch.operators.requests import DEFAULTS_BY_FIELD, MALFORMED, check_bodies
-from driftwatch.schema import FEATURES, NUMERIC_FEATURES, VALID_RANGES
+from driftwatch.operators.requests import check_bodies
 from driftwatch.session import local_frame
 from driftwatch.sources.inputs import read_input
 from tests.odd_tables import ODD_BODIES
 
+# The request rules, written out so that a wrong constant in the library can't pass.
+VALID_RANGES = {
+    "age": (17, 90), "fnlwgt": (0, 2147483647), "education_num": (1, 16),
+    "capital_gain": (0, 2147483647), "capital_loss": (0, 2147483647), "hours_per_week": (1, 99),
+}
+DEFAULTS_BY_FIELD = {
+    "workclass": "Private", "fnlwgt": 0, "education": "HS-grad", "education_num": 9,
+    "marital_status": "Never-married", "occupation": "Other-service",
+    "relationship": "Not-in-family", "race": "White", "sex": "Male", "capital_gain": 0,
+    "capital_loss": 0, "hours_per_week": 40, "native_country": "United-States",
+}
+FEATURES = ("age", *DEFAULTS_BY_FIELD)
+
 
 def refuse_constant(name):
     raise ValueError(name)
@@ -18,22 +30,22 @@ def refuse_constant(name):
 
 def expected_verdict(body):
     try:
-        sent = json.loads(body or "", parse_constant=refuse_constant)
+        sent = json.loads(body or "", parse_float=Decimal, parse_constant=refuse_constant)
     except ValueError:
         sent = None
     if not isinstance(sent, dict):
-        return [MALFORMED], None
+        return ["body:malformed"], None
     faults = [] if "age" in sent else ["age:missing"]
     values = DEFAULTS_BY_FIELD | {name: sent[name] for name in FEATURES if name in sent}
     for name, value in values.items():
-        if name in NUMERIC_FEATURES and isinstance(value, str) and re.fullmatch("[0-9]+", value):
+        if name in VALID_RANGES and isinstance(value, str) and re.fullmatch("[0-9]+", value):
             value = values[name] = int(value)
-        if name not in NUMERIC_FEATURES:
+        if name not in VALID_RANGES:
             if isinstance(value, str):
                 values[name] = value.encode(errors="replace").decode()
             else:
                 faults.append(f"{name}:type")
-        elif type(value) not in (int, float) or (math.isfinite(value) and value % 1):
+        elif type(value) not in (int, Decimal) or value != Decimal(value).to_integral_value():
             faults.append(f"{name}:type")
         elif not VALID_RANGES[name][0] <= value <= VALID_RANGES[name][1]:
             faults.append(f"{name}:range")
@@ -52,6 +64,8 @@ def damaged(body, random):
 def test_thousands_of_damaged_bodies(spark):
     random = Random(3)
     bodies = [*ODD_BODIES, '{"age": 1e400}', json.dumps({"age": 30, "race": '\\"' * 50_000})]
+    numbers = ("41.0000000000000001", "1e-400", "0e-400", "-0.0", "4100e-2", "0.41E2")
+    bodies += [f'{{"age": 30, "fnlwgt": {number}}}' for number in (*numbers, "9" * 20 + ".5")]
     bodies += [damaged(body, random) for body in ODD_BODIES[1:] for _ in range(150)]
     rows = local_frame(spark, ({"body": body} for body in bodies), "body string")
     checked = check_bodies(rows).collect()
