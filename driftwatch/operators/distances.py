@@ -27,7 +27,7 @@ def compare(profile: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and feature of a profile, with its counts and every test statistic.
 
     Spark computes only the statistics that are used. Those that need both sides are null if one is
-    empty. A large profile of fractional numbers should bring its own `quantile_blocks`.
+    empty. Numbers are sorted in the blocks that the profile brings, or else as 32-bit integers.
     """
     group = [*by, "feature"]
     counted = _in_blocks(profile).selectExpr(
@@ -141,11 +141,10 @@ def _with_moving_costs(values: DataFrame, known: DataFrame, by: str) -> DataFram
 
 
 def _in_blocks(counts: DataFrame) -> DataFrame:
-    if BLOCK in counts.columns:
-        return counts
+    number_block = F.col(BLOCK) if BLOCK in counts.columns else integer_block(F.col("number"))
     # No statistic needs text in order, so its blocks only have to spread the values.
     text_block = F.pmod(F.xxhash64("text"), F.lit(block_count(counts.sparkSession)))
-    block = F.when(F.col("text").isNull(), integer_block(F.col("number"))).otherwise(text_block)
+    block = F.when(F.col("text").isNull(), number_block).otherwise(text_block)
     return counts.withColumn(BLOCK, block)
 
 

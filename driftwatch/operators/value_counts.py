@@ -10,11 +10,12 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, NumericType
+from pyspark.sql.types import FractionalType, IntegralType, LongType, NumericType
 
 from driftwatch.functions.literals import array_of
 from driftwatch.functions.times import day_of
-from driftwatch.operators.ordered import top_rows
+from driftwatch.operators.ordered import quantile_blocks, top_rows
+from driftwatch.session import checkpoint
 
 VALUE = ("feature", "number", "text")
 IS_PRESENT = "(number IS NOT NULL OR text IS NOT NULL)"
@@ -103,11 +104,18 @@ def side_by_side(reference: DataFrame, current: DataFrame, by: Sequence[str] = (
 
 
 def profile_of(reference: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The profile of two whole tables, from one pass over each."""
-    return side_by_side(
+    """The profile of two whole tables, from one pass over each.
+
+    Numbers other than 32-bit integers can crowd anywhere, so they get blocks by their quantiles.
+    """
+    profile = side_by_side(
         with_every_feature(feature_values(reference, features), features),
         feature_values(current, features),
     )
+    kinds = (rows.schema[name].dataType for rows in (reference, current) for name in features)
+    if any(isinstance(kind, FractionalType | LongType) for kind in kinds):
+        return quantile_blocks(checkpoint(profile), "number")
+    return profile
 
 
 def value_shares(profile: DataFrame) -> DataFrame:
