@@ -1,12 +1,16 @@
 """Answers to checked requests, and what the caller and the log get to see of them."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+from functools import reduce
+from operator import and_
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.functions.labels import income_label, predicted_class
+from driftwatch.functions.times import MICROS_PER_SECOND, epoch_micros, moment
 from driftwatch.operators.requests import ACCEPTED_LAYOUT
 from driftwatch.operators.trees import Model, score
 from driftwatch.schema import MONITORED_FEATURES, SHADOW_ENDPOINT
@@ -16,12 +20,17 @@ OK, UNPROCESSABLE, UNAVAILABLE = 200, 422, 503
 ANSWER_LAYOUT = (
     f"{ACCEPTED_LAYOUT}, status_code int, body string, violations array<string>, prediction int, "
     "proba double, model_version string, shadow_prediction int, shadow_proba double, "
-    "shadow_version string, event_date date"
+    "shadow_version string"
 )
 RESPONSE_LAYOUT = (
     "request_id bigint, status_code int, prediction int, prediction_proba double, "
-    "income_label string, model_version string"
+    "income_label string, model_version string, endpoint string, shadow_divergence_rate double, "
+    "shadow_total_requests bigint"
 )
+SHADOW_TOTALS = ("shadow_divergence_rate", "shadow_total_requests")
+
+# What the serving streams are called among the instances in the telemetry.
+STREAM_INSTANCE_ID = -1
 
 _CHAMPION_COLUMNS = ("proba", "prediction", "model_version")
 _CHALLENGER_COLUMNS = ("shadow_proba", "shadow_prediction", "shadow_version")
@@ -34,13 +43,39 @@ class Version(NamedTuple):
     model: Model
 
 
+class Outcome(NamedTuple):
+    """One of the few ways in which a request can end."""
+
+    endpoint: str
+    status_code: int
+    prediction: int | None = None
+    diverged: bool | None = None
+
+    @classmethod
+    def all_for(cls, endpoints: Sequence[str]) -> list[Self]:
+        """Every outcome at these endpoints."""
+        scored = [(OK, predicted, apart) for predicted in (0, 1) for apart in (None, False, True)]
+        ends = [(UNPROCESSABLE,), (UNAVAILABLE,), *scored]
+        return [cls(endpoint, *end) for endpoint in endpoints for end in ends]
+
+    def counter(self) -> Column:
+        """An aggregate that counts the answers with this outcome."""
+        facts = ("endpoint", "status_code", "prediction", "prediction != shadow_prediction")
+        equal = (F.expr(fact).eqNullSafe(value) for fact, value in zip(facts, self, strict=True))
+        return F.count_if(reduce(and_, equal))
+
+
 def answer(checked: DataFrame, champion: Version | None, challenger: Version | None) -> DataFrame:
-    """Gives each request its status and its scores. Only shadow requests meet the challenger."""
+    """Gives each request its status and its scores.
+
+    Only shadow requests meet the challenger. Where it fails to score, they have no shadow score.
+    """
     loaded = {_CHAMPION_COLUMNS[0]: champion, _CHALLENGER_COLUMNS[0]: challenger}
     models = {column: version.model for column, version in loaded.items() if version}
     accepted, shadowed = F.col("accepted"), F.col("endpoint") == SHADOW_ENDPOINT
     status = F.when(accepted, OK if champion else UNAVAILABLE).otherwise(UNPROCESSABLE)
-    return (score(checked, models) if models else checked).withColumns(
+    scored = score(checked, models, may_fail=_CHALLENGER_COLUMNS[:1]) if models else checked
+    return scored.withColumns(
         {
             "status_code": status,
             "body": F.when(~accepted, F.col("body")),
@@ -57,6 +92,25 @@ def responses_to(answers: DataFrame) -> DataFrame:
     )
 
 
+def with_shadow_totals(responses: DataFrame, totals: Mapping[Outcome, int]) -> DataFrame:
+    """Tells each shadow caller how the versions have compared, up to and including its batch."""
+    compared = sum(count for outcome, count in totals.items() if outcome.diverged is not None)
+    diverged = sum(count for outcome, count in totals.items() if outcome.diverged)
+    applies = (F.col("endpoint") == SHADOW_ENDPOINT) & (F.col("status_code") == OK)
+    values = (F.when(applies, value) for value in (round(diverged / max(compared, 1), 4), compared))
+    return responses.withColumns(dict(zip(SHADOW_TOTALS, values, strict=True)))
+
+
+def telemetry_of(answers: DataFrame, answered_at: datetime | None) -> DataFrame:
+    """Adds what `served_requests` records. Untimed requests have no latency and end on arrival."""
+    finished = moment(answered_at) if answered_at else F.col("received_at")
+    waited = (epoch_micros("finished_at") - epoch_micros("received_at")) / MICROS_PER_SECOND
+    latency = F.when(F.lit(answered_at is not None) & (waited >= 0), waited)
+    return answers.withColumn("finished_at", finished).withColumns(
+        {"instance_id": F.lit(STREAM_INSTANCE_ID), "latency_seconds": latency}
+    )
+
+
 def inferences_in(answers: DataFrame) -> DataFrame:
     """One log row for each score, so two for a shadowed request."""
     both = ", ".join(_CHAMPION_COLUMNS + _CHALLENGER_COLUMNS)
@@ -73,4 +127,5 @@ def _scores(columns: Sequence[str], version: Version | None, applies: Column) ->
     if version is None:
         return dict.fromkeys(columns, F.lit(None))
     proba = F.when(applies, F.col(columns[0]))
-    return dict(zip(columns, (proba, predicted_class(proba), F.when(applies, version.name))))
+    name = F.when(proba.isNotNull(), version.name)
+    return dict(zip(columns, (proba, predicted_class(proba), name)))

@@ -21,7 +21,8 @@ _PERCENTILE_ACCURACY = 1000
 
 def once_each(served: DataFrame, *columns: str) -> DataFrame:
     """The columns of each request once. Redeliveries are identical and fold before the shuffle."""
-    return served.select("request_id", *columns).distinct()
+    # The serving streams and other servers number their requests independently.
+    return served.select("request_id", "instance_id", *columns).distinct()
 
 
 def count_requests(served: DataFrame) -> DataFrame:

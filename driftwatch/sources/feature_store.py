@@ -6,10 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftwatch.functions.times import day_of, moment
+from driftwatch.functions.times import moment
 from driftwatch.operators.inferences import last_days
 from driftwatch.operators.ordered import number_in_order
 from driftwatch.schema import FEATURES, LABEL, MONITORED_FEATURES
+from driftwatch.sources.history import unseen_rows
+from driftwatch.sources.inputs import input_path, input_stamp, is_given
+from driftwatch.sources.manifest import Tag
 from driftwatch.sources.table import Table, require_columns
 from driftwatch.sources.workspace import Workspace
 
@@ -17,6 +20,12 @@ TRAIN, TEST, INFERENCES = "features_train", "features_test", "features_inference
 ID_COLUMNS = {TRAIN: "row_id", TEST: "row_id", INFERENCES: "inference_id"}
 INPUT_NAMES = {TRAIN: TRAIN, TEST: TEST, INFERENCES: "inference_log"}
 
+# Served requests are logged above this id, far from those that other servers may still deliver.
+SERVED_IDS_FROM = 2**62
+
+_TASK_BITS = 16
+_ROW_IN_TASK_BITS = 33
+
 
 def require_feature_table(name: str) -> None:
     """Refuses any target for features but the training and the test table."""
@@ -28,6 +37,7 @@ class FeatureStore:
     """The store's tables in a workspace. Any that are absent are created empty."""
 
     def __init__(self, workspace: Workspace) -> None:
+        self._workspace = workspace
         self._tables = {name: workspace.own(source) for name, source in INPUT_NAMES.items()}
         # The log's highest id by revision, so that a stream doesn't search for it in every batch.
         self._highest_ids: dict[int, int] = {}
@@ -61,15 +71,23 @@ class FeatureStore:
         return self.read(INFERENCES).count()
 
     def load(self, name: str, rows: DataFrame) -> None:
-        """Replaces a table by rows that bring their own ids."""
-        table = self.table(name)
-        table.replace(table.gathered(_dated(rows)) if name == INFERENCES else rows)
+        """Replaces the training or the test table by rows that bring their own ids."""
+        self._feature_table(name).replace(rows)
 
     def load_if_new(self, name: str, rows: DataFrame) -> None:
-        """Loads a table that has never been written."""
+        """Loads the training or the test table, if it has never been written."""
         if not self.table(name).was_written():
             self.load(name, rows)
 
+    def take_over_log(self, data_dir: str) -> None:
+        """Adds what the log lacks of the folder's `inference_log`, if there is one."""
+        spark, source = self._workspace.spark, INPUT_NAMES[INFERENCES]
+        if is_given(spark, data_dir, source):
+            tag = f"{source} {input_stamp(spark, data_dir, source)}"
+            if not self._tables[INFERENCES].has(tag):
+                given = spark.read.parquet(input_path(data_dir, source))
+                self.append_logged(given, tag)
+
     def overwrite_features(self, name: str, rows: DataFrame) -> int:
         """Replaces the training or the test table, and returns its row count."""
         return self._feature_table(name).replace(rows).count()
@@ -85,9 +103,12 @@ class FeatureStore:
         table.append(number_in_order(rows, [order], "row_id", first), tag)
         return table.read().count()
 
-    def append_logged(self, rows: DataFrame, tag: str = "") -> None:
-        """Adds inferences that bring their own ids, without shuffling them."""
-        self._tables[INFERENCES].append(_dated(rows), tag)
+    def append_logged(self, rows: DataFrame, tag: Tag | str = "") -> None:
+        """Adds inferences that bring their own ids, except those that the log has already."""
+        log, identity = self._tables[INFERENCES], ["inference_id", "logged_at", "model_version"]
+        require_columns(rows, identity)
+        fresh = unseen_rows(rows, identity, tag, log)
+        log.append(log.gathered(fresh.withColumn("scored_here", F.lit(False))), tag)
 
     def log_inferences(
         self, scored: DataFrame, order: Sequence[str], at: datetime, tag: str = ""
@@ -103,11 +124,36 @@ class FeatureStore:
         complete = scored.withColumns(dict.fromkeys(sorted(absent), F.lit(None))).withColumn(
             "logged_at", F.coalesce("logged_at", moment(at))
         )
-        log = self._tables[INFERENCES]
-        last = self._highest_ids.get(log.revision()) or _highest(log.read(), "inference_id", 0)
+        last = self._highest_inference_id()
         numbered = number_in_order(complete, order, "inference_id", last + 1)
-        stored = log.append(log.gathered(_dated(numbered)), tag)
-        self._highest_ids = {log.revision(): max(last, _highest(stored, "inference_id", last))}
+        return self._log_own(self._tables[INFERENCES].gathered(numbered), last, tag)
+
+    def log_served(self, scored: DataFrame, tag: Tag) -> None:
+        """Adds a stream's scores under new ids, which have gaps and so need no count and no sort.
+
+        An id tells a row's task and its place there. The rows must come straight from stored files,
+        so that a task which is run again numbers them alike.
+        """
+        last = self._highest_inference_id()
+        place = F.monotonically_increasing_id() % 2**_ROW_IN_TASK_BITS
+        number = F.shiftleft(place, _TASK_BITS) + F.spark_partition_id()
+        first = max(last + 1, SERVED_IDS_FROM)
+        numbered = scored.coalesce(2**_TASK_BITS).withColumn("inference_id", first + number)
+        self._log_own(numbered, last, tag)
+
+    def _highest_inference_id(self) -> int:
+        """Input files in the store's folder are taken over first, or the log would hide them."""
+        log = self._tables[INFERENCES]
+        if (known := self._highest_ids.get(log.revision())) is not None:
+            return known
+        self.take_over_log(self._workspace.path)
+        return _highest(log.read(), "inference_id", 0) if log.was_written() else 0
+
+    def _log_own(self, numbered: DataFrame, last: int, tag: Tag | str) -> DataFrame:
+        log, marked = self._tables[INFERENCES], numbered.withColumn("scored_here", F.lit(True))
+        highest = F.greatest(F.max("inference_id"), F.lit(last))
+        stored, (last,) = log.append_measured(marked, tag, highest)
+        self._highest_ids = {log.revision(): last}
         return stored
 
     def _feature_table(self, name: str) -> Table:
@@ -115,11 +161,6 @@ class FeatureStore:
         return self._tables[name]
 
 
-def _dated(rows: DataFrame) -> DataFrame:
-    require_columns(rows, ["logged_at"])
-    return rows.withColumn("event_date", day_of("logged_at"))
-
-
 def _highest(rows: DataFrame, column: str, if_empty: int) -> int:
     highest = rows.agg(F.max(column)).first()[0]
     return if_empty if highest is None else highest

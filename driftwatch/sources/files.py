@@ -1,9 +1,11 @@
 """Small records and folder listings on any file system that the session can reach."""
 
 import json
+import os
 import uuid
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -47,12 +49,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(f",{listed[1:-1]}".split(f",{paths[0].getParent()}/")[1:])
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Creates an empty file, and fails if there is one already."""
-    system, location = _locate(spark, path)
-    system.create(location, False).close()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
@@ -68,17 +64,26 @@ def read_text(spark: SparkSession, path: str) -> str:
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Writes a small UTF-8 file under a hidden name and renames it, so it never shows in part."""
     system, location = _locate(spark, path)
-    draft = _hadoop(spark, "Path")(location.getParent(), f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    _rename(spark, system, _draft(spark, system, location, text), location, "OVERWRITE")
+
+
+def claim(spark: SparkSession, path: str, text: str) -> bool:
+    """As `write_text`, unless the file exists. Of several who try at once, one succeeds."""
+    system, location = _locate(spark, path)
+    draft = _draft(spark, system, location, text)
     try:
-        stream.write(text.encode())
+        if system.getUri().getScheme() == "file":
+            # A local rename checks for the target in a step of its own, but a hard link doesn't.
+            os.link(*(system.makeQualified(each).toUri().getPath() for each in (draft, location)))
+        else:
+            _rename(spark, system, draft, location, "NONE")
+    except (FileExistsError, Py4JJavaError):
+        if not system.exists(location):
+            raise
+        return False
     finally:
-        stream.close()
-    rename = _hadoop(spark, "Options$Rename")
-    options = spark.sparkContext._gateway.new_array(rename, 1)
-    options[0] = rename.OVERWRITE
-    context = _hadoop(spark, "FileContext").getFileContext(system.getUri(), system.getConf())
-    context.rename(draft, location, options)
+        system.delete(draft, False)
+    return True
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -89,3 +94,21 @@ def read_json(spark: SparkSession, path: str) -> Any:
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Writes one JSON document, with dates and times in ISO form."""
     write_text(spark, path, json.dumps(document, indent=2, default=lambda at: at.isoformat()))
+
+
+def _draft(spark: SparkSession, system: Any, beside: Any, text: str) -> Any:
+    draft = _hadoop(spark, "Path")(beside.getParent(), f".{uuid.uuid4().hex}.draft")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    return draft
+
+
+def _rename(spark: SparkSession, system: Any, source: Any, target: Any, mode: str) -> None:
+    rename = _hadoop(spark, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = getattr(rename, mode)
+    context = _hadoop(spark, "FileContext").getFileContext(system.getUri(), system.getConf())
+    context.rename(source, target, options)

@@ -2,6 +2,7 @@
 
 A data folder may also be the output folder of other jobs. Batch reads then get the version that
 those jobs wrote, so a promoted model is served and a new baseline is used from the next run on.
+The telemetry of the serving streams is read together with that of other servers.
 """
 
 import logging
@@ -26,6 +27,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table with its declared columns, which spares Spark a look into the files."""
     if (written := _written_by_jobs(spark, data_dir, name)) is not None:
         return written
+    return read_given(spark, data_dir, name)
+
+
+def is_given(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder has the table as input files."""
+    return files.exists(spark, input_path(data_dir, name))
+
+
+def read_given(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table's input files, whatever jobs have written since."""
     return spark.read.schema(INPUT_LAYOUTS[name]).parquet(input_path(data_dir, name))
 
 
@@ -76,7 +87,9 @@ def _written_by_jobs(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     if name not in OWN_TABLES:
         return None
     table = Workspace(spark, data_dir).own(name)
-    if not table.was_written():
+    if not table.exists() or not table.was_written() and is_given(spark, data_dir, name):
         return None
     log.info("Reading %s from %s", name, table.path)
+    if name == "served_requests" and is_given(spark, data_dir, name):
+        return read_given(spark, data_dir, name).unionByName(table.read())
     return table.read()

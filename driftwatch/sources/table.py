@@ -1,44 +1,52 @@
 """Parquet tables whose writes show all at once and can be repeated safely.
 
-Every write goes to a folder of its own and counts once its marker in `_commits` exists. A job that
-stops midway leaves a folder that no reader looks at. Nothing is ever deleted: superseded folders
-are left to the storage's retention rules. A table has one writer at a time. There is no lock, but a
-write that finds itself overtaken by another fails rather than hide that one's rows.
+Every write goes to a folder of its own and counts once the table's manifest has it. A job that
+stops midway leaves a folder that no reader looks at. A table has one writer at a time: a write that
+finds itself overtaken by another fails rather than hide that one's rows. Nothing is ever deleted.
 """
 
-import re
+import itertools
 import uuid
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections import Counter
+from collections.abc import Collection, Sequence
+from typing import Any, NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from driftwatch.session import local_frame
 from driftwatch.sources import files
+from driftwatch.sources.manifest import WHOLE, Manifest, Tag, Write
 
-# A table is compacted after this many appends, so that a stream doesn't bury it in small files.
-MAX_UNMERGED_WRITES = 32
+# So many writes of one level in a partition are merged into one of the next level. A row is thus
+# rewritten about four times on a day of 5,760 batches, and never because of other days' rows.
+MAX_UNMERGED_WRITES = 8
+
+ID_RANGE_BITS = 20
+ID_RANGE_FOLDERS = 1_024
 
 _COMMIT = "commit"
+_NULL_PART = "__HIVE_DEFAULT_PARTITION__"
+
 
+class Partitioning(NamedTuple):
+    """One folder for each value of a SQL expression. A layout may have it as its last column."""
 
-class ConcurrentWriteError(RuntimeError):
-    """Another writer changed the table while this write was under way."""
+    column: str
+    kind: str
+    expression: str
 
 
-class Commit(NamedTuple):
-    """One finished write. Joined by hyphens, the fields name its folder and its marker."""
+def by_day(time: str) -> Partitioning:
+    """Folders by the date of a timestamp."""
+    return Partitioning("event_date", "date", f"CAST({time} AS DATE)")
 
-    number: str
-    mode: str
-    tag: str
-    attempt: str
 
-    @property
-    def name(self) -> str:
-        return "-".join(self)
+def by_id_range(column: str) -> Partitioning:
+    """Folders for ranges of ids. They take turns, so scattered ids make no folder per row."""
+    expression = f"pmod(shiftright({column}, {ID_RANGE_BITS}), {ID_RANGE_FOLDERS})"
+    return Partitioning("id_range", "bigint", expression)
 
 
 def require_columns(rows: DataFrame, names: Sequence[str]) -> None:
@@ -52,8 +60,7 @@ class Table:
     """A table with a declared layout, written by column name.
 
     With a `key`, `append` is an upsert: a key's rows from a later write hide those from earlier
-    ones. `by_date` names a date column to store in one folder per day. A write may carry a tag,
-    such as a stream's batch number; a write whose tag is known already is skipped.
+    ones. A write may carry a tag, a name or a stream's batch; one whose tag is known is skipped.
     """
 
     def __init__(
@@ -63,126 +70,167 @@ class Table:
         layout: str,
         *,
         key: Sequence[str] = (),
-        by_date: str | None = None,
+        folders: Partitioning | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.layout = layout
         self.schema = StructType.fromDDL(layout)
         self.key = list(key)
-        self.by_date = by_date
+        self.folders = folders
+        self._known: Manifest | None = None
 
     def exists(self) -> bool:
         """Whether the table was created or written."""
-        return bool(self._commits())
+        return self.revision() > 0
 
     def revision(self) -> int:
         """A number that rises with every finished write."""
-        return len(self._commits())
+        return self._manifest().revision
+
+    def has(self, tag: Tag | str) -> bool:
+        """Whether the write with that tag has finished."""
+        return self._manifest().written_as(_as_tag(tag)) is not None
 
-    def was_written(self, without: str | None = None) -> bool:
-        """Whether any write has finished, other than one with the given tag."""
-        return any(commit.tag != without for commit in self._live())
+    def was_written(self, without: Tag | str = "") -> bool:
+        """Whether it has any files, other than those of the write with the given tag."""
+        return bool(self._live(without))
 
-    def create(self) -> "Table":
+    def parts(self) -> set[str]:
+        """The partitions that have rows, by their value as text."""
+        return {part for write in self._live() for part in write.parts}
+
+    def part_of_row(self) -> Column:
+        """The partition in which a row belongs."""
+        value = F.expr(self.folders.expression) if self.folders else F.lit("")
+        return F.coalesce(value.cast("string"), F.lit(_NULL_PART))
+
+    def create(self) -> Self:
         """Creates the table without rows, unless it exists."""
-        if not self.exists():
-            self._mark(self._next_commit("create", ""))
+        if (state := self._manifest()).revision == 0:
+            self._known = state.commit(self.spark, self.path, Write("", 0, []), None)
         return self
 
-    def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
+    def replace(self, rows: DataFrame, tag: Tag | str = "") -> DataFrame:
         """Makes `rows` the whole content, and returns them as stored."""
-        return self._write(rows, self._next_commit("replace", tag))
+        return self._rows_of([self._write(self._manifest(), rows, WHOLE, _as_tag(tag))])
 
-    def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
+    def append(self, rows: DataFrame, tag: Tag | str = "") -> DataFrame:
         """Adds `rows`, and returns them as stored."""
-        if len(self._unmerged()) >= MAX_UNMERGED_WRITES and not self._finished_as(tag):
+        if not self.has(tag):
             self.compact()
-        return self._write(rows, self._next_commit("append", tag))
-
-    def read(self, without: str | None = None) -> DataFrame:
-        """The current rows, which later writes don't change.
+        return self._rows_of([self._write(self._manifest(), rows, 0, _as_tag(tag))])
+
+    def append_measured(
+        self, rows: DataFrame, tag: Tag | str, *aggregates: Column
+    ) -> tuple[DataFrame, list[Any]]:
+        """As `append`, and aggregates of the stored rows, which are taken while writing them."""
+        if self.has(tag):
+            stored = self.append(rows, tag)
+            return stored, list(stored.agg(*aggregates).first())
+        observation, names = Observation(), [f"value_{n}" for n in range(len(aggregates))]
+        named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names, strict=True))
+        stored = self.append(rows.observe(observation, *named), tag)
+        return stored, list(map(observation.get.__getitem__, names))
+
+    def read(self, without: Tag | str = "", parts: Collection[str] | None = None) -> DataFrame:
+        """The current rows, which later writes don't change; only the given `parts` are opened.
 
         A stream's batch reads `without` its own tag, so a replay sees what the first attempt saw.
         """
         if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.path}")
-        live = [commit for commit in self._live() if commit.tag != without]
-        rows = self._scan(live)
-        if self.key and len(live) > 1:
-            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_COMMIT))
-            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
-        return rows.selectExpr(*self.schema.names)
+        live = self._live(without)
+        return self._rows_of(live if parts is None else _within(live, parts))
 
     def gathered(self, rows: DataFrame) -> DataFrame:
-        """The rows arranged to make few files, for when a shuffle has scattered every day's rows.
+        """The rows arranged to make few files, for when a shuffle has scattered every partition.
 
-        Adaptive execution still splits a heavy day over many tasks.
+        Adaptive execution still splits a heavy partition over many tasks.
         """
-        return rows.hint("rebalance", self.by_date) if self.by_date else rows.hint("rebalance")
+        return self._placed(rows).hint("rebalance", *self._folder_column())
 
     def compact(self) -> None:
-        """Merges the appends since the last compaction into one write of fewer, larger files.
-
-        Older rows stay where they are, unless the table has a key and some of them may be hidden.
-        """
-        # Numbered before the table is read, so that no write in between goes unnoticed.
-        commit = self._next_commit("replace" if self.key else "merge", "")
-        if self.key:
-            self._write(self.read(), commit)
-        elif len(appends := self._unmerged()) > 1:
-            self._write(self.gathered(self._scan(appends)), commit)
-
-    def _commits(self) -> list[Commit]:
-        names = files.list_names(self.spark, f"{self.path}/_commits")
-        return [Commit(*name.split("-")) for name in names if name[0].isdigit()]
-
-    def _live(self) -> list[Commit]:
-        settled, appends = [], []
-        for commit in self._commits():
-            match commit.mode:
-                case "replace":
-                    settled, appends = [commit], []
-                case "merge":
-                    settled.append(commit)
-                    appends = []
-                case "append":
-                    appends.append(commit)
-        return settled + appends
-
-    def _unmerged(self) -> list[Commit]:
-        return [commit for commit in self._live() if commit.mode == "append"]
-
-    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
-        layout = f"{self.layout}, `{_COMMIT}` string"
-        if not commits:
-            return local_frame(self.spark, [], layout)
-        reader = self.spark.read.schema(layout).option("basePath", self.path)
-        return reader.parquet(*(self._folder(commit) for commit in commits))
-
-    def _folder(self, commit: Commit) -> str:
-        return f"{self.path}/{_COMMIT}={commit.name}"
-
-    def _next_commit(self, mode: str, tag: str) -> Commit:
-        if not re.fullmatch(r"\w*", tag, re.ASCII):
-            raise ValueError(f"a tag holds only letters, digits and underscores, not {tag!r}")
-        return Commit(f"{self.revision():010d}", mode, tag, uuid.uuid4().hex[:12])
-
-    def _mark(self, commit: Commit) -> None:
-        files.touch(self.spark, f"{self.path}/_commits/{commit.name}")
-
-    def _write(self, rows: DataFrame, commit: Commit) -> DataFrame:
+        """Merges the small writes in each partition that has too many."""
+        for level in itertools.count():
+            state = self._manifest()
+            writes = Counter(part for w in state.live if w.level == level for part in w.parts)
+            crowded = {part for part, count in writes.items() if count >= MAX_UNMERGED_WRITES}
+            if not crowded:
+                return
+            merged = _within([write for write in state.live if write.level <= level], crowded)
+            self._write(state, self.gathered(self._rows_of(merged)), level + 1, None)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of superseded and abandoned writes, safe to remove when no job is reading."""
+        state = self._manifest()
+        replayable = (write for _, write in state.last_by_writer.values())
+        used = {self._folder(write.name) for write in (*state.live, *replayable)}
+        first, pending = self._folder(""), self._folder(f"{state.revision:010d}")
+        found = (f"{self.path}/{name}" for name in files.list_names(self.spark, self.path))
+        return [folder for folder in found if first < folder < pending and folder not in used]
+
+    def _manifest(self) -> Manifest:
+        known = self._known or Manifest.saved_at(self.spark, self.path)
+        self._known = state = known.caught_up(self.spark, self.path)
+        return state
+
+    def _live(self, without: Tag | str = "") -> list[Write]:
+        state = self._manifest()
+        own = state.written_as(_as_tag(without))
+        return [write for write in state.live if own is None or write.name != own.name]
+
+    def _write(self, state: Manifest, rows: DataFrame, level: int, tag: Tag | None) -> Write:
+        rows = self._placed(rows)
         require_columns(rows, self.schema.names)
-        finished = self._finished_as(commit.tag)
-        if finished is None:
-            rows = rows.selectExpr(
-                *(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in self.schema)
-            )
-            rows.write.parquet(self._folder(commit), partitionBy=self.by_date)
-            if self.revision() != int(commit.number):
-                raise ConcurrentWriteError(f"{self.path} was changed by another writer")
-            self._mark(commit)
-        return self._scan([finished or commit]).selectExpr(*self.schema.names)
-
-    def _finished_as(self, tag: str) -> Commit | None:
-        return next((done for done in self._commits() if done.tag == tag), None) if tag else None
+        if finished := state.written_as(tag):
+            return finished
+        name = f"{state.revision:010d}-{uuid.uuid4().hex[:12]}"
+        typed = (f"CAST({column} AS {kind}) AS {column}" for column, kind in self._kinds().items())
+        rows.selectExpr(*typed).write.parquet(self._folder(name), partitionBy=self._folder_column())
+        write = Write(name, level, self._parts_in(name) if self.folders else [""])
+        self._known = state.commit(self.spark, self.path, write, tag)
+        return write
+
+    def _rows_of(self, writes: Sequence[Write]) -> DataFrame:
+        below = f"/{self.folders.column}=" if self.folders else ""
+        paths = [self._folder(each.name) + below + part for each in writes for part in each.parts]
+        if not paths:
+            return local_frame(self.spark, [], self.layout)
+        kinds = self._kinds() | {_COMMIT: "string"}
+        layout = ", ".join(f"`{column}` {kind}" for column, kind in kinds.items())
+        rows = self.spark.read.schema(layout).option("basePath", self.path).parquet(*paths)
+        if self.key and len(writes) > 1:
+            newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_COMMIT))
+            rows = rows.withColumn("_age", F.rank().over(newest_first)).where("_age = 1")
+        return rows.selectExpr(*self.schema.names)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        if not self.folders:
+            return rows
+        return rows.withColumn(self.folders.column, F.expr(self.folders.expression))
+
+    def _kinds(self) -> dict[str, str]:
+        kinds = {field.name: field.dataType.simpleString() for field in self.schema}
+        return kinds | ({self.folders.column: self.folders.kind} if self.folders else {})
+
+    def _folder_column(self) -> list[str]:
+        return [self.folders.column] if self.folders else []
+
+    def _folder(self, name: str) -> str:
+        return f"{self.path}/{_COMMIT}={name}"
+
+    def _parts_in(self, name: str) -> list[str]:
+        listed = files.list_names(self.spark, self._folder(name))
+        return [entry.partition("=")[2] for entry in listed if "=" in entry]
+
+
+def _as_tag(tag: Tag | str) -> Tag | None:
+    if isinstance(tag, Tag):
+        return tag
+    return Tag(str(tag)) if tag else None
+
+
+def _within(writes: Sequence[Write], parts: Collection[str]) -> list[Write]:
+    narrowed = (write._replace(parts=sorted(set(write.parts) & set(parts))) for write in writes)
+    return [write for write in narrowed if write.parts]

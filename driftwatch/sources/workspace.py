@@ -6,9 +6,16 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from driftwatch.schema import CENSUS_RAW, FEATURE_TABLE, INFERENCE_LOG, MODEL_NODES, STAGE_EVENTS
+from driftwatch.schema import (
+    CENSUS_RAW,
+    FEATURE_TABLE,
+    INFERENCE_LOG,
+    MODEL_NODES,
+    SERVED_REQUESTS,
+    STAGE_EVENTS,
+)
 from driftwatch.session import shared_folder
-from driftwatch.sources.table import Table
+from driftwatch.sources.table import Table, by_day
 
 log = logging.getLogger(__name__)
 
@@ -19,8 +26,13 @@ OWN_TABLES: dict[str, dict[str, Any]] = {
     "features_test": {"name": "store/features_test", "layout": FEATURE_TABLE},
     "inference_log": {
         "name": "store/features_inference",
-        "layout": f"{INFERENCE_LOG}, event_date date",
-        "by_date": "event_date",
+        "layout": f"{INFERENCE_LOG}, scored_here boolean, event_date date",
+        "folders": by_day("logged_at"),
+    },
+    "served_requests": {
+        "name": "serving/telemetry",
+        "layout": SERVED_REQUESTS,
+        "folders": by_day("finished_at"),
     },
     "reference_snapshot": {"name": "reference_snapshot", "layout": FEATURE_TABLE},
     "stage_events": {"name": "registry/stage_events", "layout": STAGE_EVENTS},

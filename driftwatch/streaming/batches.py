@@ -2,26 +2,25 @@
 
 A row counts however late it comes, so no watermark may forget it. What grows with the traffic is
 therefore kept in tables rather than in Spark's state store. Every write carries its batch's tag,
-so a batch that is replayed after a stop changes nothing twice.
+so a batch that is replayed after a stop changes nothing twice, and a stream that has lost its
+checkpoint fails instead of mistaking new batches for old ones.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
-from datetime import date
-from functools import reduce
+from collections.abc import Callable, Sequence
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from driftwatch.config import StreamSettings
-from driftwatch.functions.times import day_of
-from driftwatch.operators.lookup import Lookup
-from driftwatch.session import checkpoint, collect_bounded
+from driftwatch.session import checkpoint
+from driftwatch.sources import files
+from driftwatch.sources.history import matching_rows, unseen_rows
+from driftwatch.sources.manifest import Tag
 from driftwatch.sources.table import Table
 from driftwatch.sources.workspace import Workspace
 
-MAX_DATES = 100_000
 SMALL_STATE_PARTITIONS = 8
 
 
@@ -30,69 +29,57 @@ def for_each_batch(
     name: str,
     workspace: Workspace,
     settings: StreamSettings,
-    write: Callable[[DataFrame, str], object],
+    write: Callable[[DataFrame, Tag], object],
 ) -> None:
     """Hands each batch of a stream to `write`, together with the tag for its writes.
 
     The stream runs from its checkpoint until it has caught up or, with an interval, is stopped.
     """
-    writer = rows.writeStream.foreachBatch(lambda batch, number: write(batch, f"{name}_{number}"))
-    _await(_start(writer, name, workspace, settings))
 
+    @cache
+    def query_id() -> str:
+        return files.read_json(workspace.spark, f"{_checkpoint(workspace, name)}/metadata")["id"]
 
-def keep_updated(
-    aggregated: DataFrame, name: str, workspace: Workspace, settings: StreamSettings, table: Table
-) -> None:
-    """Upserts the changed rows of a small streaming aggregation. A replay writes the same again."""
-    writer = aggregated.writeStream.outputMode("update")
-    writer = writer.foreachBatch(lambda rows, _: table.append(rows))
-    # Spark commits a state store for every shuffle partition in every batch, even an empty one.
-    with _shuffle_partitions(aggregated.sparkSession, SMALL_STATE_PARTITIONS):
-        query = _start(writer, name, workspace, settings)
-    _await(query)
+    def write_tagged(batch: DataFrame, number: int) -> None:
+        write(batch, Tag(name, query_id(), number))
 
+    _run(rows.writeStream.foreachBatch(write_tagged), _checkpoint(workspace, name), settings)
 
-def matching_rows(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The stored rows that share a key with the batch, found without shuffling the history.
 
-    Parquet statistics skip whatever lies outside the batch's range of the first key column. The
-    rest is filtered where it lies, unless the batch has too many keys to broadcast.
+def small_state_session(spark: SparkSession) -> SparkSession:
+    """A session like the given one, for a streaming aggregation with few groups.
+
+    Spark commits a state store for every shuffle partition in every batch, even an empty one.
     """
-    keys = Lookup.of(batch.select(*key).dropna().distinct())
-    first, kind = F.col(key[0]), stored.schema[key[0]].dataType
-    # As text, a timestamp comes back from Python untouched by any time zone.
-    ends = keys.rows.agg(F.min(first).cast("string"), F.max(first).cast("string")).first()
-    in_range = stored.where(first.between(*(F.lit(end).cast(kind) for end in ends)))
-    return keys.join(in_range, key, "left_semi", F.struct("*"))
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", SMALL_STATE_PARTITIONS)
+    return session
 
 
-def dates_in(rows: DataFrame, column: str) -> set[date]:
-    """The distinct values of a date column."""
-    found = collect_bounded(rows.select(column).dropna().distinct(), MAX_DATES, "dates")
-    return {row[column] for row in found}
+def keep_updated(
+    aggregated: DataFrame, name: str, workspace: Workspace, settings: StreamSettings, table: Table
+) -> None:
+    """Upserts the changed rows of a small streaming aggregation. A replay writes the same again."""
+    writer = aggregated.writeStream.outputMode("update")
+    writer = writer.foreachBatch(lambda rows, _: table.append(rows))
+    _run(writer, _checkpoint(workspace, name), settings)
 
 
-def new_requests(batch: DataFrame, time: str, tag: str, *stored: Table) -> DataFrame:
-    """The batch's requests that none of the tables holds yet, once each, with their `event_date`.
+def new_requests(batch: DataFrame, tag: Tag, *stored: Table) -> DataFrame:
+    """The batch's requests that none of the tables holds yet, once each.
 
     A redelivery equals its original, so only the folders of the batch's own days are searched.
     """
-    fresh = batch.distinct().withColumn("event_date", day_of(time))
-    written = [table for table in stored if table.was_written(without=tag)]
-    if not written:
-        return fresh
-    fresh = checkpoint(fresh)
-    same_days = F.col("event_date").isin(dates_in(fresh, "event_date"))
-    seen = (table.read(without=tag).where(same_days).select("request_id") for table in written)
-    repeated = matching_rows(reduce(DataFrame.union, seen), fresh, ["request_id"])
-    return fresh.join(repeated, "request_id", "left_anti")
+    return unseen_rows(batch.distinct(), ["request_id"], tag, *stored)
 
 
 def add_counts(
     table: Table,
     increase: DataFrame,
     counters: Sequence[str],
-    tag: str,
+    tag: Tag,
     derive: Callable[[DataFrame], DataFrame] = lambda totals: totals,
 ) -> DataFrame:
     """Adds a batch's counters to those stored under the same keys, and returns the rows written.
@@ -101,41 +88,28 @@ def add_counts(
     table's remaining columns.
     """
     if not table.was_written(without=tag):
-        return table.append(derive(increase), tag)
+        return table.append(table.gathered(derive(increase)), tag)
     increase = checkpoint(increase)
-    so_far = matching_rows(table.read(without=tag), increase, table.key)
+    so_far = matching_rows(table, increase, table.key, tag)
     totals = (
         increase.unionByName(so_far.select(*increase.columns))
         .groupBy(*(name for name in increase.columns if name not in counters))
         .agg(*(F.sum(name).alias(name) for name in counters))
     )
-    return table.append(derive(totals), tag)
+    return table.append(table.gathered(derive(totals)), tag)
+
 
+def _checkpoint(workspace: Workspace, name: str) -> str:
+    return workspace.location(f"streams/{name}")
 
-def _start(
-    writer: DataStreamWriter, name: str, workspace: Workspace, settings: StreamSettings
-) -> StreamingQuery:
+
+def _run(writer: DataStreamWriter, checkpoint_dir: str, settings: StreamSettings) -> None:
     if settings.interval_seconds is None:
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{settings.interval_seconds} seconds")
-    return writer.option("checkpointLocation", workspace.location(f"streams/{name}")).start()
-
-
-def _await(query: StreamingQuery) -> None:
+    query = writer.option("checkpointLocation", checkpoint_dir).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Sets their number for a stream that starts meanwhile, which keeps a copy of the settings."""
-    setting = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)

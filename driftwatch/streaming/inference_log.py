@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.config import DEFAULTS, Settings
-from driftwatch.functions.times import day_of, period_start
+from driftwatch.functions.times import period_start
 from driftwatch.operators.inferences import first_writes, shadow_pairs, with_divergence_rate
 from driftwatch.schema import INFERENCE_LOG
 from driftwatch.session import checkpoint
 from driftwatch.sources.feature_store import INFERENCES, FeatureStore
+from driftwatch.sources.history import matching_rows
 from driftwatch.sources.inputs import stream_input
+from driftwatch.sources.manifest import Tag
+from driftwatch.sources.table import by_day, by_id_range
 from driftwatch.sources.workspace import Workspace
-from driftwatch.streaming.batches import add_counts, for_each_batch, matching_rows
+from driftwatch.streaming.batches import add_counts, for_each_batch
 
 SIDE_LAYOUT = (
     "inference_id bigint, logged_at timestamp_ntz, request_id bigint, prediction int, "
@@ -26,7 +29,10 @@ HOURLY_LAYOUT = (
 def inference_log_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
-    """Lands every inference exactly once in the store's log, by day, and counts what is stored."""
+    """Lands every inference exactly once in the store's log, by day, and counts what is stored.
+
+    Rows that another job has taken over from the same files are not stored again.
+    """
     workspace = Workspace(spark, output_dir)
     store = FeatureStore(workspace)
     inferences = stream_input(spark, data_dir, "inference_log", settings.stream)
@@ -49,47 +55,39 @@ class UniqueInferences:
     """A log with the lowest-numbered write of each request and model version.
 
     A write that arrives after a higher-numbered one names the row that it `displaces`. Merging is
-    thus a single append, and reading only has to leave out the few displaced rows.
+    thus a single append, and reading only has to leave out the few displaced rows. Rows are stored
+    by their `subject`: their request or, without one, their own id.
     """
 
     def __init__(self, workspace: Workspace) -> None:
-        layout = f"{INFERENCE_LOG}, displaces bigint, event_date date"
-        self._table = workspace.table("unique_inferences", layout, by_date="event_date").create()
+        layout = f"{INFERENCE_LOG}, subject bigint, displaces bigint"
+        self._table = workspace.table("unique_inferences", layout, folders=by_id_range("subject"))
+        self._table.create()
 
     def read(self) -> DataFrame:
         """The kept rows, with all their columns."""
         displacing = self._table.read().where("displaces IS NOT NULL")
         displaced = displacing.selectExpr("displaces AS inference_id")
-        return self._table.read().join(displaced, "inference_id", "left_anti").drop("displaces")
+        kept = self._table.read().join(displaced, "inference_id", "left_anti")
+        return kept.drop("subject", "displaces")
 
-    def merge(self, batch: DataFrame, tag: str) -> None:
+    def merge(self, batch: DataFrame, tag: Tag) -> None:
         """Stores the batch's rows that are new, or lower-numbered than the one kept so far."""
-        kept = first_writes(batch, ["model_version"]).withColumn("event_date", day_of("logged_at"))
+        subject = F.coalesce("request_id", "inference_id")
+        kept = first_writes(batch, ["model_version"]).withColumn("subject", subject)
         if self._table.was_written(without=tag):
-            kept = self._new_or_lower(checkpoint(kept), self._table.read(without=tag))
+            kept = self._new_or_lower(checkpoint(kept), tag)
         else:
             kept = kept.withColumn("displaces", F.lit(None))
         self._table.append(self._table.gathered(kept), tag)
 
-    @staticmethod
-    def _new_or_lower(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-        stored = stored.select("inference_id", "request_id", "model_version")
-        unrelated = (rows.where("request_id IS NULL") for rows in (stored, arrived))
-        rivals = matching_rows(stored, arrived, ["request_id"]).unionByName(
-            matching_rows(*unrelated, ["inference_id"])
-        )
-        # A row without a request is its own subject, so that they don't all share a null join key.
-        key = {
-            "subject": F.expr("coalesce(request_id, inference_id)"),
-            "has_request": F.expr("request_id IS NOT NULL"),
-        }
-        on = [*key, "model_version"]
-        lowest = rivals.withColumns(key).groupBy(*on).agg(F.min("inference_id").alias("displaces"))
-        return (
-            arrived.withColumns(key)
-            .join(lowest, on, "left")
-            .where("displaces IS NULL OR inference_id < displaces")
-        )
+    def _new_or_lower(self, arrived: DataFrame, tag: Tag) -> DataFrame:
+        kind = {"has_request": F.col("request_id").isNotNull()}
+        on = ["subject", *kind, "model_version"]
+        rivals = matching_rows(self._table, arrived, ["subject"], tag).withColumns(kind)
+        lowest = rivals.groupBy(*on).agg(F.min("inference_id").alias("displaces"))
+        compared = arrived.withColumns(kind).join(lowest, on, "left")
+        return compared.where("displaces IS NULL OR inference_id < displaces")
 
 
 def dedup_inference_stream(
@@ -114,14 +112,16 @@ def shadow_divergence_stream(
     are paired twice: as they were, which is subtracted, and as they are now, which is added.
     """
     workspace = Workspace(spark, output_dir)
-    sides = workspace.table("shadow_sides", SIDE_LAYOUT).create()
-    hourly = workspace.table("shadow_divergence", HOURLY_LAYOUT, key=["hour_start"]).create()
+    sides = workspace.table("shadow_sides", SIDE_LAYOUT, folders=by_id_range("request_id")).create()
+    hourly = workspace.table(
+        "shadow_divergence", HOURLY_LAYOUT, key=["hour_start"], folders=by_day("hour_start")
+    ).create()
 
-    def write(batch: DataFrame, tag: str) -> None:
-        arrived = sides.append(batch, tag)
+    def write(batch: DataFrame, tag: Tag) -> None:
+        arrived = sides.append(sides.gathered(batch), tag)
         signed = arrived.selectExpr("*", "1 AS sign")
         if sides.was_written(without=tag):
-            earlier = matching_rows(sides.read(without=tag), arrived, ["request_id"])
+            earlier = matching_rows(sides, arrived, ["request_id"], tag)
             signed = signed.unionByName(earlier.selectExpr("*", "explode(array(-1, 1)) AS sign"))
         increase = (
             shadow_pairs(signed, ["sign"])

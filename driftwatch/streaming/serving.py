@@ -1,25 +1,29 @@
 """Streams that answer prediction requests."""
 
 import logging
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from py4j.protocol import Py4JError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.config import DEFAULTS, Settings
 from driftwatch.functions.labels import DIVERGENCE_GAUGE
+from driftwatch.functions.times import utc_now
 from driftwatch.operators.answers import (
     ANSWER_LAYOUT,
     OK,
     RESPONSE_LAYOUT,
+    SHADOW_TOTALS,
     UNPROCESSABLE,
+    Outcome,
     Version,
     answer,
     inferences_in,
     responses_to,
+    telemetry_of,
+    with_shadow_totals,
 )
 from driftwatch.operators.inferences import with_divergence_rate
 from driftwatch.operators.profiling import stacked
@@ -30,24 +34,38 @@ from driftwatch.operators.requests import (
     check_bodies,
     split_by_verdict,
 )
-from driftwatch.operators.scrapes import PREDICTION_COUNTER, REQUEST_COUNTER
-from driftwatch.schema import PREDICT_ENDPOINT, PREDICT_REQUESTS, SHADOW_ENDPOINT, SHADOW_PREFIX
-from driftwatch.session import TooLargeError, run_together
+from driftwatch.operators.scrapes import LATENCY_COUNTER, PREDICTION_COUNTER, REQUEST_COUNTER
+from driftwatch.operators.telemetry import cumulative_histogram
+from driftwatch.schema import (
+    NO_VERSION,
+    PREDICT_ENDPOINT,
+    PREDICT_REQUESTS,
+    SHADOW_ENDPOINT,
+    SHADOW_PREFIX,
+)
+from driftwatch.session import TooLargeError, checkpoint, collect_bounded, local_frame, run_together
 from driftwatch.sources.feature_store import FeatureStore
 from driftwatch.sources.inputs import stream_files, stream_input
+from driftwatch.sources.manifest import Tag
 from driftwatch.sources.registry import Registry
-from driftwatch.sources.table import Table
+from driftwatch.sources.table import Table, by_day
 from driftwatch.sources.workspace import Workspace
-from driftwatch.streaming.batches import add_counts, for_each_batch, new_requests
+from driftwatch.streaming.batches import for_each_batch, new_requests
 
 log = logging.getLogger(__name__)
 
+ENDPOINTS = (PREDICT_ENDPOINT, SHADOW_ENDPOINT)
+VERSION_GAUGE = "model_version_info"
+
+_COUNTS_LAYOUT = "endpoint string, status_code int, prediction int, diverged boolean, count bigint"
+
 
 class RequestStream:
     """Answers the requests to some endpoints with the versions in their stages at its start.
 
     Each batch is decided once, into `answers`. Every other output is derived from there, so they
-    all agree even if a batch is replayed after another version was promoted.
+    all agree even if a batch is replayed after another version was promoted. The streams of a
+    workspace share these tables, so none answers a request that another has answered.
     """
 
     def __init__(
@@ -59,37 +77,40 @@ class RequestStream:
         self.endpoints = endpoints
         self.name = "_".join(["serve", *(endpoint.strip("/") for endpoint in endpoints)])
         self.store = FeatureStore(workspace)
-        self.answers = self._table("answers", ANSWER_LAYOUT, by_date="event_date")
-        self.responses = self._table("responses", RESPONSE_LAYOUT)
-        self.rejected = self._table("rejected", REJECTED_LAYOUT)
-        self.counts = self._table(
-            "counts",
-            "endpoint string, status_code int, prediction int, diverged boolean, count bigint",
-            key=["endpoint", "status_code"],
-        )
+        self.answers = _daily_table(workspace, "serving/answers", ANSWER_LAYOUT)
+        self.responses = _daily_table(workspace, "serving/responses", RESPONSE_LAYOUT)
+        self.rejected = _daily_table(workspace, "serving/rejected", REJECTED_LAYOUT)
+        self.telemetry = workspace.own("served_requests").create()
+        self.counts = workspace.table("serving/counts", _COUNTS_LAYOUT, key=["endpoint"]).create()
+        # The counts by the table's revision, so that they aren't read again in every batch.
+        self._totals: dict[int, Counter[Outcome]] = {}
 
-    def run(self) -> None:
-        """Loads the models and works off the requests."""
+    def run(self, registry: Registry | None = None) -> str:
+        """Loads the models and works off the requests; returns the version that answered."""
         spark = self.workspace.spark
-        champion, challenger = self._load(Registry(spark, self.data_dir))
+        champion, challenger = self._load(registry or Registry(spark, self.data_dir))
         requests = stream_input(spark, self.data_dir, "predict_requests", self.settings.stream)
-        ours = requests.where(F.col("endpoint").isin(*self.endpoints))
         write = partial(self._write, champion, challenger)
-        for_each_batch(ours, self.name, self.workspace, self.settings.stream, write)
+        for_each_batch(self.ours(requests), self.name, self.workspace, self.settings.stream, write)
+        return champion.name if champion else NO_VERSION
+
+    def ours(self, rows: DataFrame) -> DataFrame:
+        """The rows that concern the stream's endpoints."""
+        return rows.where(F.col("endpoint").isin(*self.endpoints))
 
     def request_counts(self) -> DataFrame:
         """The requests so far per endpoint and status."""
-        per_status = self.counts.read().groupBy("endpoint", "status_code")
+        per_status = self.ours(self.counts.read()).groupBy("endpoint", "status_code")
         return per_status.agg(F.sum("count").alias("request_count"))
 
     def prediction_counts(self) -> DataFrame:
         """The predictions so far per class."""
-        per_class = self.counts.read().where("prediction IS NOT NULL").groupBy("prediction")
-        return per_class.agg(F.sum("count").alias("request_count"))
+        predicted = self.ours(self.counts.read()).where("prediction IS NOT NULL")
+        return predicted.groupBy("prediction").agg(F.sum("count").alias("request_count"))
 
     def divergence(self) -> DataFrame:
         """One row: how often the two versions were compared so far, and how often they differed."""
-        compared = self.counts.read().where("diverged IS NOT NULL")
+        compared = self.ours(self.counts.read()).where("diverged IS NOT NULL")
         return with_divergence_rate(
             compared.selectExpr(
                 "coalesce(sum(count), 0) AS pair_count",
@@ -97,50 +118,59 @@ class RequestStream:
             )
         )
 
-    def _table(self, name: str, layout: str, **options: object) -> Table:
-        return self.workspace.table(f"{self.name}/{name}", layout, **options).create()
-
     def _load(self, registry: Registry) -> tuple[Version | None, Version | None]:
-        champion, challenger = registry.contenders(self.settings.model.name)
+        name = self.settings.model.name
+        champion, challenger = registry.contenders(name)
         if champion is None:
-            log.error("%s has no champion: valid requests get 503", self.settings.model.name)
+            log.error("%s has no champion: valid requests get 503", name)
             return None, None
-        serving, shadowing = Version(str(champion), registry.load(champion)), None
+        serving, shadowing = Version(str(champion), registry.load(name, champion)), None
         wanted = self.settings.stream.shadow_mode and SHADOW_ENDPOINT in self.endpoints
         if wanted and challenger is not None:
             try:
-                shadowing = Version(f"{SHADOW_PREFIX}{challenger}", registry.load(challenger))
-            except (LookupError, ValueError, TooLargeError) as error:
+                shadowing = Version(f"{SHADOW_PREFIX}{challenger}", registry.load(name, challenger))
+            except (FileNotFoundError, LookupError, ValueError, TooLargeError) as error:
                 log.warning("Serving without the challenger: %s", error)
         return serving, shadowing
 
     def _write(
-        self, champion: Version | None, challenger: Version | None, batch: DataFrame, tag: str
+        self, champion: Version | None, challenger: Version | None, batch: DataFrame, tag: Tag
     ) -> None:
-        checked = check_bodies(new_requests(batch, "received_at", tag, self.answers))
-
-        def decide(shadowing: Version | None) -> DataFrame:
-            decided = answer(checked, champion, shadowing)
-            return self.answers.append(self.answers.gathered(decided), tag)
-
-        try:
-            answers = decide(challenger)
-        except (PySparkException, Py4JError):
-            if challenger is None:
-                raise
-            log.exception("Answering %s without the challenger", tag)
-            answers = decide(None)
-        diverged = F.expr("prediction != shadow_prediction AS diverged")
-        counted = answers.groupBy("endpoint", "status_code", "prediction", diverged).count()
-        order, run_at = ["request_id", "model_version"], self.settings.scoring.run_at
+        checked = check_bodies(new_requests(batch, tag, self.answers))
+        decided = self.answers.gathered(answer(checked, champion, challenger))
+        outcomes = Outcome.all_for(self.endpoints)
+        counters = (outcome.counter() for outcome in outcomes)
+        answers, counts = self.answers.append_measured(decided, tag, *counters)
+        totals = self._totals_before(tag) + Counter(dict(zip(outcomes, counts, strict=True)))
+        # Only a stream that keeps up with its requests knows how long their callers waited.
+        is_live = self.settings.stream.interval_seconds is not None
+
+        def respond() -> None:
+            self.responses.append(with_shadow_totals(responses_to(answers), totals), tag)
+            self.telemetry.append(telemetry_of(answers, utc_now() if is_live else None), tag)
+
         run_together(
             self.workspace.spark,
-            lambda: self.responses.append(responses_to(answers), tag),
+            respond,
             lambda: self.rejected.append(answers.where(f"status_code = {UNPROCESSABLE}"), tag),
-            lambda: self.store.log_inferences(inferences_in(answers), order, run_at, tag),
-            lambda: add_counts(self.counts, counted, ["count"], tag),
+            lambda: self.store.log_served(inferences_in(answers), tag),
+            lambda: self._store_totals(totals, tag),
         )
 
+    def _totals_before(self, tag: Tag) -> Counter[Outcome]:
+        if not self.counts.was_written(without=tag):
+            return Counter()
+        if (known := self._totals.get(self.counts.revision())) and not self.counts.has(tag):
+            return known
+        limit = len(Outcome.all_for(ENDPOINTS))
+        stored = collect_bounded(self.counts.read(without=tag), limit, "kinds of outcome")
+        return Counter({Outcome(*outcome): count for *outcome, count in stored})
+
+    def _store_totals(self, totals: Mapping[Outcome, int], tag: Tag) -> None:
+        rows = ({**outcome._asdict(), "count": count} for outcome, count in totals.items())
+        self.counts.append(local_frame(self.workspace.spark, rows, _COUNTS_LAYOUT).coalesce(1), tag)
+        self._totals = {self.counts.revision(): Counter(totals)}
+
 
 def serve_predictions_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -148,7 +178,7 @@ def serve_predictions_stream(
     """Checks each prediction request, answers it with the champion and logs the inference."""
     stream = RequestStream(Workspace(spark, output_dir), data_dir, settings, [PREDICT_ENDPOINT])
     stream.run()
-    return stream.responses.read()
+    return stream.ours(stream.responses.read()).drop("endpoint", "event_date", *SHADOW_TOTALS)
 
 
 def serve_shadow_stream(
@@ -157,7 +187,7 @@ def serve_shadow_stream(
     """Answers shadow requests with the champion, and logs and compares the challenger's scores."""
     stream = RequestStream(Workspace(spark, output_dir), data_dir, settings, [SHADOW_ENDPOINT])
     stream.run()
-    return responses_to(stream.answers.read().where(f"status_code = {OK}")).selectExpr(
+    return responses_to(stream.ours(stream.answers.read()).where(f"status_code = {OK}")).selectExpr(
         "request_id",
         "prediction",
         "prediction_proba",
@@ -174,11 +204,11 @@ def serving_metrics_stream(
 ) -> DataFrame:
     """Serves both endpoints in one stream into one inference log, and returns its counters.
 
-    The readings are named and labelled like the scraped metrics of any other server.
+    The readings are named and labelled like the scraped metrics of any other server. Latency
+    buckets count only what was answered by a stream with an interval, since no other is timed.
     """
-    endpoints = [PREDICT_ENDPOINT, SHADOW_ENDPOINT]
-    stream = RequestStream(Workspace(spark, output_dir), data_dir, settings, endpoints)
-    stream.run()
+    stream = RequestStream(Workspace(spark, output_dir), data_dir, settings, ENDPOINTS)
+    version = {"endpoint": "", "tag": stream.run(), "reading": 1.0}
     readings = {
         REQUEST_COUNTER: stream.request_counts().selectExpr(
             "endpoint", "string(status_code) AS tag", "double(request_count) AS reading"
@@ -189,6 +219,10 @@ def serving_metrics_stream(
         DIVERGENCE_GAUGE: stream.divergence().selectExpr(
             "'' AS endpoint", "'' AS tag", "divergence_rate AS reading"
         ),
+        LATENCY_COUNTER: cumulative_histogram(stream.telemetry.read()).selectExpr(
+            "endpoint", "upper_bound AS tag", "double(bucket_count) AS reading"
+        ),
+        VERSION_GAUGE: local_frame(spark, [version], "endpoint string, tag string, reading double"),
     }
     return stacked(readings, "metric")
 
@@ -198,22 +232,27 @@ def split_request_files(
 ) -> DataFrame:
     """Sorts the requests in a folder of JSON Lines files into accepted and rejected ones.
 
-    Returns the counts of both per day and endpoint.
+    Returns the counts of both per day and endpoint. A line that is no request at all, for want of a
+    readable id, time or endpoint, is quarantined with its text and file.
     """
     workspace = Workspace(spark, output_dir)
     accepted, rejected = sorted_requests(workspace)
+    quarantine = unreadable_lines(workspace)
 
-    def write(batch: DataFrame, tag: str) -> None:
-        fresh = new_requests(batch, "received_at", tag, accepted, rejected)
-        good, bad = split_by_verdict(fresh)
+    def write(lines: DataFrame, tag: Tag) -> None:
+        parsed = checkpoint(_parse_envelopes(lines))
+        requests = parsed.where("line IS NULL").select("request.*")
+        good, bad = split_by_verdict(new_requests(requests, tag, accepted, rejected))
         run_together(
             spark,
             lambda: accepted.append(accepted.gathered(good), tag),
             lambda: rejected.append(rejected.gathered(bad), tag),
+            lambda: quarantine.append(parsed.where("line IS NOT NULL"), tag),
         )
 
-    requests = stream_files(spark, data_dir, PREDICT_REQUESTS, settings.stream, "json")
-    for_each_batch(requests, "split_requests", workspace, settings.stream, write)
+    lines = stream_files(spark, data_dir, "value string", settings.stream, "text")
+    lines = lines.where(F.col("value").rlike(r"\S")).selectExpr("value", "_metadata.file_path")
+    for_each_batch(lines, "split_requests", workspace, settings.stream, write)
     return (
         accepted.read()
         .unionByName(rejected.read(), allowMissingColumns=True)
@@ -230,9 +269,29 @@ def split_request_files(
 def sorted_requests(workspace: Workspace) -> list[Table]:
     """The accepted requests with their defaults, and the rejected ones with body and violations."""
     layouts = {"accepted": ACCEPTED_LAYOUT, "rejected": REJECTED_LAYOUT}
-    return [
-        workspace.table(
-            f"split_requests/{name}", f"{layout}, event_date date", by_date="event_date"
-        ).create()
-        for name, layout in layouts.items()
-    ]
+    return [_daily_table(workspace, f"split_requests/{name}", layouts[name]) for name in layouts]
+
+
+def unreadable_lines(workspace: Workspace) -> Table:
+    """The lines of request files that hold no request."""
+    return workspace.table("split_requests/unreadable", "file_path string, line string").create()
+
+
+def _parse_envelopes(lines: DataFrame) -> DataFrame:
+    """Each line's `request`, and the `line` itself if it holds none."""
+    options = {"columnNameOfCorruptRecord": "corrupt"}
+    request = F.from_json("value", f"{PREDICT_REQUESTS}, corrupt string", options)
+    is_whole = F.expr(
+        """request.corrupt IS NULL AND request.request_id IS NOT NULL
+        AND request.received_at IS NOT NULL AND request.endpoint IS NOT NULL"""
+    )
+    return lines.withColumn("request", request).select(
+        F.col("request").dropFields("corrupt").alias("request"),
+        F.when(~is_whole, F.col("file_path")).alias("file_path"),
+        F.when(~is_whole, F.col("value")).alias("line"),
+    )
+
+
+def _daily_table(workspace: Workspace, name: str, layout: str) -> Table:
+    dated = f"{layout}, event_date date"
+    return workspace.table(name, dated, folders=by_day("received_at")).create()

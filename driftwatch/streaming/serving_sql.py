@@ -43,4 +43,10 @@ FROM answered WHERE prediction IS NOT NULL GROUP BY ALL
 UNION ALL
 SELECT 'shadow_divergence_rate', '', '', coalesce(avg((prediction != shadow_prediction)::INT), 0)
 FROM answered
+UNION ALL
+SELECT 'model_version_info', '', coalesce(max(version_no)::VARCHAR, 'none'), 1
+FROM (
+    SELECT version_no FROM stage_events WHERE model_name = 'income_model'
+    GROUP BY 1 HAVING arg_max(stage, (changed_at, event_id)) = 'Production'
+)
 """

@@ -14,7 +14,8 @@ from driftwatch.operators.telemetry import (
     in_sliding_windows,
 )
 from driftwatch.sources.inputs import stream_input
-from driftwatch.sources.table import Table
+from driftwatch.sources.manifest import Tag
+from driftwatch.sources.table import Table, by_day
 from driftwatch.sources.workspace import Workspace
 from driftwatch.streaming.batches import add_counts, for_each_batch, new_requests
 
@@ -39,7 +40,7 @@ def request_rate_stream(
         "request_rates",
         workspace,
         settings.stream,
-        workspace.table("request_rates", RATE_LAYOUT, key=key),
+        workspace.table("request_rates", RATE_LAYOUT, key=key, folders=by_day("window_end")),
         lambda totals: totals.withColumn("per_second", F.col("request_count") / WINDOW_SECONDS),
     )
 
@@ -48,7 +49,7 @@ def latency_p95_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Keeps each endpoint's 95th latency percentile of the last minute, estimated from buckets."""
-    workspace = Workspace(spark, output_dir)
+    workspace, key = Workspace(spark, output_dir), ["window_end", "endpoint"]
     served = stream_input(spark, data_dir, "served_requests", settings.stream)
     timed = served.where("latency_seconds IS NOT NULL")
     return _keep_windows(
@@ -56,7 +57,7 @@ def latency_p95_stream(
         "latencies",
         workspace,
         settings.stream,
-        workspace.table("latencies", LATENCY_LAYOUT, key=["window_end", "endpoint"]),
+        workspace.table("latencies", LATENCY_LAYOUT, key=key, folders=by_day("window_end")),
         lambda totals: totals.withColumn("p95_seconds", bucket_p95("request_count")),
         bucket_counts(),
     ).drop(*BUCKETS)
@@ -73,11 +74,11 @@ def _keep_windows(
 ) -> DataFrame:
     """Adds each request, the first time it is seen, to the counters of the windows that hold it."""
     layout = ", ".join(f"{column} {kind}" for column, kind in served.dtypes)
-    seen = workspace.table(f"{name}_seen", f"{layout}, event_date date", by_date="event_date")
+    seen = workspace.table(f"{name}_seen", layout, folders=by_day("finished_at"))
     counters = [F.count("*").alias("request_count"), *more_counters]
 
-    def write(batch: DataFrame, tag: str) -> None:
-        fresh = seen.append(seen.gathered(new_requests(batch, "finished_at", tag, seen)), tag)
+    def write(batch: DataFrame, tag: Tag) -> None:
+        fresh = seen.append(seen.gathered(new_requests(batch, tag, seen)), tag)
         increase = in_sliding_windows(fresh, "finished_at", windows.key[1:], counters)
         add_counts(windows, increase, increase.columns[len(windows.key) :], tag, derive)
 

@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.stated_results import BATCH_JOBS, STREAM_JOBS
 from tests.support import assert_matches_sql
@@ -23,6 +24,11 @@ CASES = [
 ]
 
 
+def assert_scalable(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
 @pytest.fixture(scope="module")
 def comparisons(spark, request):
     """The selected comparisons, a few at a time, since one small job leaves most cores idle."""
@@ -30,12 +36,16 @@ def comparisons(spark, request):
     def compare(data_dir, job):
         result = job(spark, data_dir)
         assert_matches_sql(result, JOBS[job], data_dir)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        assert_scalable(result)
+
+    def checked_write(writer, *arguments, write=DataFrameWriter.parquet, **options):
+        assert_scalable(writer._df)
+        write(writer, *arguments, **options)
 
     items = request.session.items
     selected = (item.callspec.params for item in items if item.module is request.module)
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
         yield {
             (case["folder"], case["job"]): pool.submit(
                 compare, request.getfixturevalue(case["folder"]), case["job"]

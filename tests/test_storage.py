@@ -1,9 +1,11 @@
 """Stored tables and the feature store."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JError
 from pyspark.errors import PySparkException
@@ -13,8 +15,12 @@ from pyspark.sql import functions as F
 from driftwatch.plans import features, ingestion, scoring
 from driftwatch.schema import CENSUS_RAW, FEATURE_TABLE, INFERENCE_LOG
 from driftwatch.session import SHARED_FOLDER_SETTING, local_frame
+from driftwatch.sources import files
 from driftwatch.sources import table as table_module
 from driftwatch.sources.feature_store import INFERENCES, TEST, TRAIN, FeatureStore
+from driftwatch.sources.history import matching_rows
+from driftwatch.sources.manifest import ConcurrentWriteError, LostCheckpointError, Tag
+from driftwatch.sources.table import by_day, by_id_range
 from driftwatch.sources.workspace import Workspace
 from tests.support import assert_same_rows, by_key, people
 
@@ -49,13 +55,69 @@ def test_upserts_hide_older_rows_survive_compaction_and_skip_known_tags(
 
 def test_many_appends_are_merged_once_each_and_keep_their_tags(spark, workspace, monkeypatch):
     monkeypatch.setattr(table_module, "MAX_UNMERGED_WRITES", 2)
-    table = workspace.table("log", "id bigint, day date", by_date="day")
+    table = workspace.table("log", "id bigint, day date", folders=by_day("day"))
     for batch in (0, 1, 2, 3, 4, 1):
         rows = spark.range(batch, batch + 1).selectExpr("id", "DATE '2025-04-01' AS day")
         assert table.append(rows, f"b{batch}").first().id == batch
     assert sorted(row.id for row in table.read().collect()) == [0, 1, 2, 3, 4]
     assert sorted(row.id for row in table.read(without="b4").collect()) == [0, 1, 2, 3]
-    assert len(table.read().inputFiles()) == 3
+    assert len(table.read().inputFiles()) == 2
+
+
+def test_a_day_of_batches_costs_the_same_however_old_the_table_is(spark, workspace, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_UNMERGED_WRITES", 2)
+    monkeypatch.setattr("driftwatch.sources.manifest.COMMITS_PER_SNAPSHOT", 2)
+    opened, listed = [], []
+    for name, calls in (("read_text", opened), ("list_names", listed)):
+        real = getattr(files, name)
+        monkeypatch.setattr(files, name, lambda s, p, f=real, c=calls: c.append(p) or f(s, p))
+
+    def reopened():
+        key = ["day", "id"]
+        return workspace.table("counts", "day date, id int", key=key, folders=by_day("day"))
+
+    rows_written = []
+    for day in range(4):
+        for batch in range(4):
+            rows = spark.range(batch, batch + 2, 1, 1)
+            rows = rows.withColumn("day", F.date_from_unix_date(F.lit(day)))
+            opened.clear()
+            reopened().append(rows, Tag("stream", "query", 4 * day + batch))
+            assert len(opened) <= 2
+        written = Path(reopened().path).rglob("*.parquet")
+        rows_written.append(sum(pq.read_metadata(file).num_rows for file in written))
+    assert rows_written[3] - rows_written[2] == rows_written[2] - rows_written[1] < 3 * 8
+    assert all("/commit=" in path for path in listed)
+    table = reopened()
+    assert table.read().count() == 4 * 5 and len(table.read(parts=["1970-01-02"]).inputFiles()) == 1
+    in_use = {Path(file).parents[1].name for file in table.read().inputFiles()}
+    others = (folder for folder in Path(table.path).glob("commit=*") if folder.name not in in_use)
+    assert table.unused_folders() == sorted(map(str, others))
+
+
+def test_a_late_row_opens_only_its_own_range_of_ids(spark, workspace):
+    table = workspace.table("seen", "id bigint", folders=by_id_range("id"))
+    step = 2**table_module.ID_RANGE_BITS
+    table.append(spark.range(0, 10 * step, step // 2, 1))
+    batch = local_frame(spark, [{"id": step}, {"id": 9 * step}, {"id": 9 * step + 1}], "id bigint")
+    found = matching_rows(table, batch, ["id"], "")
+    assert sorted(found.collect()) == [(step,), (9 * step,)]
+    assert {Path(file).parent.name for file in found.inputFiles()} == {"id_range=1", "id_range=9"}
+
+
+def test_batches_of_another_query_or_from_the_past_are_refused(spark, workspace):
+    table = workspace.table("numbers", "id bigint")
+    table.append(spark.range(1), Tag("stream", "query", 5))
+    for tag in (Tag("stream", "other query", 5), Tag("stream", "query", 4)):
+        with pytest.raises(LostCheckpointError):
+            table.append(spark.range(1), tag)
+
+
+def test_of_many_writers_one_claims_a_number(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        for path in (tmp_path / str(number) for number in range(10)):
+            won = list(pool.map(files.claim, [spark] * 8, [str(path)] * 8, "abcdefgh"))
+            assert won.count(True) == 1 and path.read_text() == "abcdefgh"[won.index(True)]
 
 
 def test_a_write_that_is_overtaken_by_another_fails(spark, workspace, monkeypatch):
@@ -68,12 +130,13 @@ def test_a_write_that_is_overtaken_by_another_fails(spark, workspace, monkeypatc
         write(*arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", write_while_overtaken)
-    with pytest.raises(table_module.ConcurrentWriteError):
+    with pytest.raises(ConcurrentWriteError):
         ours.replace(spark.range(5, 9))
     assert ours.read().collect() == [(0,)]
 
 
 def test_a_compaction_never_hides_an_append_that_it_did_not_read(spark, workspace, monkeypatch):
+    monkeypatch.setattr(table_module, "MAX_UNMERGED_WRITES", 2)
     ours, theirs = (workspace.table("numbers", "id bigint") for _ in range(2))
     for number in (0, 1):
         ours.append(spark.range(number, number + 1))
@@ -83,7 +146,7 @@ def test_a_compaction_never_hides_an_append_that_it_did_not_read(spark, workspac
         return rows
 
     monkeypatch.setattr(ours, "gathered", append_meanwhile)
-    with pytest.raises(table_module.ConcurrentWriteError):
+    with pytest.raises(ConcurrentWriteError):
         ours.compact()
     assert sorted(ours.read().collect()) == [(0,), (1,), (2,)]
 
@@ -139,7 +202,7 @@ def test_logging_keeps_own_times_and_refuses_a_batch_without_a_column(spark, wor
 def test_a_scored_batch_leaves_earlier_log_rows_unchanged(spark, odd_dir, workspace):
     appended = scoring.score_batch_to_log(spark, odd_dir, workspace.path)
     given = spark.read.parquet(f"{odd_dir}/inference_log.parquet")
-    stored = by_key(FeatureStore(workspace).read(INFERENCES).drop("event_date"), "inference_id")
+    stored = by_key(FeatureStore(workspace).read(INFERENCES).select(given.columns), "inference_id")
     new = [stored.pop(row.inference_id) for row in appended.collect()]
     assert new and all(row.request_id is None and row.caller_id is None for row in new)
     assert_same_rows(stored.values(), given.collect())

@@ -5,20 +5,22 @@ import time
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkRuntimeError, StreamingQueryException
 
 from driftwatch.config import DEFAULTS
 from driftwatch.operators import lookup
-from driftwatch.operators.trees import Model, Node
+from driftwatch.operators.forest import Node
+from driftwatch.operators.trees import Model
 from driftwatch.schema import PREDICT_ENDPOINT, SHADOW_ENDPOINT
 from driftwatch.sources.feature_store import INFERENCES
 from driftwatch.sources.registry import Registry
 from driftwatch.sources.table import Table
 from driftwatch.sources.workspace import Workspace
-from driftwatch.streaming import inference_log, monitors, serving, traffic
+from driftwatch.streaming import batches, inference_log, monitors, serving, traffic
 from tests.stated_results import STREAM_JOBS
 from tests.support import (
     add_file,
@@ -95,7 +97,7 @@ def test_predictions_are_logged_counted_and_rejected_exactly_once(interrupted, o
     rejected = by_key(stream.rejected.read(), "request_id")
 
     assert logged.keys() == {key for key, row in responses.items() if row.status_code == 200}
-    assert sorted(row.inference_id for row in logged.values()) == list(range(1, len(logged) + 1))
+    assert len({row.inference_id for row in logged.values()}) == len(logged)
     for key, row in logged.items():
         assert row.logged_at == sent[key]["received_at"]
         assert row.prediction_proba == pytest.approx(responses[key].prediction_proba, abs=6e-5)
@@ -113,9 +115,14 @@ def test_shadow_scores_are_logged_and_compared_but_never_sent(interrupted, odd_d
     rows = by_key(result, "request_id")
     logged = by_key(stream.store.read(INFERENCES), "request_id", "model_version")
     assert logged.keys() == {(key, version) for key in rows for version in ("9", "shadow-v10")}
-    assert not any("shadow" in column for column in stream.responses.read().columns)
+    responses = stream.responses.read()
+    totals = ["shadow_divergence_rate", "shadow_total_requests"]
+    assert [column for column in responses.columns if "shadow" in column] == totals
     diverged = sum(row.diverged for row in rows.values())
     assert stream.divergence().first()[:3] == (len(rows), diverged, diverged / len(rows))
+    told = responses.where("status_code = 200").groupBy(*totals).count().sort(totals[1]).collect()
+    assert [row[1] for row in told] == list(accumulate(row[2] for row in told))
+    assert told[-1][:2] == (round(diverged / len(rows), 4), len(rows))
 
 
 def two_requests(endpoint):
@@ -137,7 +144,7 @@ def test_trouble_with_the_challenger_does_not_stop_the_responses(
     if trouble == "fails to score":
         load, childless = Registry.load, Model({0: {0: Node("age", threshold=30.0)}})
         monkeypatch.setattr(
-            Registry, "load", lambda self, v: childless if v == 10 else load(self, v)
+            Registry, "load", lambda self, name, v: childless if v == 10 else load(self, name, v)
         )
     data_dir = tables(
         predict_requests=two_requests(SHADOW_ENDPOINT),
@@ -151,6 +158,43 @@ def test_trouble_with_the_challenger_does_not_stop_the_responses(
     assert stream.divergence().first() == (0, 0, 0.0, "green")
 
 
+def test_a_failed_write_is_not_blamed_on_the_challenger(
+    spark, tables, odd_rows, workspace, monkeypatch
+):
+    data_dir = tables(**odd_rows | {"predict_requests": two_requests(SHADOW_ENDPOINT)})
+
+    def fail_once(*_):
+        monkeypatch.undo()
+        raise PySparkRuntimeError("the disk is full")
+
+    monkeypatch.setattr(Table, "append", fail_once)
+    with pytest.raises(StreamingQueryException, match="the disk is full"):
+        serving.serve_shadow_stream(spark, data_dir, workspace.path)
+    [row] = serving.serve_shadow_stream(spark, data_dir, workspace.path).collect()
+    assert row.shadow_version == "shadow-v10" and row.shadow_proba is not None
+
+
+def test_a_stream_that_lost_its_checkpoint_fails(spark, tables, workspace, monkeypatch):
+    data_dir = tables(inference_log=people(3))
+    inference_log.inference_log_stream(spark, data_dir, workspace.path)
+    monkeypatch.setattr(batches, "_checkpoint", lambda *_: workspace.location("streams/blank"))
+    with pytest.raises(StreamingQueryException, match="restore the stream's checkpoint"):
+        inference_log.inference_log_stream(spark, data_dir, workspace.path)
+
+
+def test_each_unreadable_line_is_quarantined_with_its_text_and_file(spark, tmp_path, workspace):
+    # The broken lines are made up for the test.
+    broken = ["{not json", "{not json", '{"request_id": "seven"}', "[]", '{"body": "{}"}']
+    whole = json.dumps(two_requests(PREDICT_ENDPOINT)[0], default=datetime.isoformat)
+    (arriving := tmp_path / "arriving").mkdir()
+    (arriving / "mixed.json").write_text("\n".join([*broken, "", whole]))
+    result = serving.split_request_files(spark, str(arriving), workspace.path)
+    assert [row[1:4] for row in result.collect()] == [(PREDICT_ENDPOINT, 1, 0)]
+    quarantined = serving.unreadable_lines(workspace).read().collect()
+    assert sorted(row.line for row in quarantined) == sorted(broken)
+    assert {Path(row.file_path).name for row in quarantined} == {"mixed.json"}
+
+
 def test_request_files_are_split_across_restarts(spark, tmp_path, workspace):
     arriving = tmp_path / "arriving"
     arriving.mkdir()
@@ -181,14 +225,18 @@ def test_a_later_run_time_adds_checks_from_the_stored_counts(spark, tables, work
     assert checks == [(0, 0.0, False, "green"), (5, 0.153846, True, "red")]
 
 
-def test_with_an_interval_a_stream_keeps_running_and_picks_up_new_files(spark, tables, workspace):
+def test_with_an_interval_a_stream_keeps_running_and_picks_up_new_files(
+    spark, tables, workspace, monkeypatch
+):
+    own = batches.small_state_session(spark)
+    monkeypatch.setattr(monitors, "small_state_session", lambda _: own)
     data_dir = tables(stage_events=history((1, "Staging")))
     ongoing = DEFAULTS.changed(stream={"interval_seconds": 1})
     with ThreadPoolExecutor(1) as pool:
         job = pool.submit(monitors.registry_upsert_stream, spark, data_dir, workspace.path, ongoing)
-        while not (spark.streams.active or job.done()):
+        while not (own.streams.active or job.done()):
             time.sleep(0.1)
-        (query,) = spark.streams.active
+        (query,) = own.streams.active
         try:
             query.processAllAvailable()
             add_file(data_dir, "stage_events", history((1, "Staging"), (1, "Production"))[1:])
