@@ -8,6 +8,8 @@ from dataclasses import dataclass, fields, replace
 from datetime import date, datetime, timedelta
 from typing import Any
 
+from driftwatch.schema import SERVED_MODEL
+
 
 @dataclass(frozen=True)
 class DataSettings:
@@ -27,10 +29,10 @@ class ModelSettings:
     """Which model is served and how its boosted trees are grown.
 
     Each tree sees `row_share` of the rows and each split `feature_share` of the features. A split
-    chooses among `max_bins` ranges of a number or as many groups of a text's values.
+    chooses among `max_bins` ranges of a number, or of a text's values in the order of label rate.
     """
 
-    name: str = "income_model"
+    name: str = SERVED_MODEL
     n_estimators: int = 200
     max_depth: int = 6
     learning_rate: float = 0.1

@@ -1,43 +1,38 @@
-"""Fitting gradient-boosted trees with MLlib, and turning them into a self-contained model."""
+"""Fitting gradient-boosted trees with MLlib, and turning them into a model that can be saved."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from driftwatch.config import ModelSettings
-from driftwatch.functions.literals import array_of
-from driftwatch.operators.encoding import count_categories, most_frequent
-from driftwatch.operators.trees import LEAF, Model, Node, Tree
-from driftwatch.schema import LABEL, MODEL_FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
-from driftwatch.session import checkpoint, collect_bounded, shuffle_width
+from driftwatch.operators.encoding import learn_ranked_dictionary, with_codes
+from driftwatch.operators.forest import LEAF, Node, Tree
+from driftwatch.operators.trees import CODE_OF, Model, self_contained
+from driftwatch.schema import LABEL, MODEL_FEATURES
+from driftwatch.session import checkpoint, collect_bounded
 
 IMPORTANCE_LAYOUT = "feature string, importance double, importance_rank int"
 
 # Every level of every tree is a Spark job, so tasks must be worth starting and still fit in memory.
 MIN_ROWS_PER_TASK = 20_000
 MAX_ROWS_PER_TASK = 5_000_000
+MAX_SMALL_TASKS = 64
 
-# Equal rows beyond this number are folded into that many weighted ones.
-MAX_COPIES = 1_000
-
-Vocabulary = Mapping[str, Sequence[str]]
+_INPUTS = tuple(CODE_OF.get(name, name) for name in MODEL_FEATURES)
+_CELLS_PER_TASK = 64
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded examples, ready for any number of fits.
-
-    A text's code is its place in the vocabulary, from 1. Code 0 is shared by the values too rare
-    for a bin of their own and, later, by values that training never saw.
-    """
+    """Encoded examples, ready for any number of fits, and the code of every text among them."""
 
     examples: DataFrame
-    vocabulary: Vocabulary
+    dictionary: DataFrame
     row_count: int
 
 
@@ -57,37 +52,25 @@ class Fit:
         ]
 
 
-def prepare(train: DataFrame, settings: ModelSettings) -> TrainingSet:
-    """Encodes all training rows and lays them out by content, so ids and files can't sway a fit."""
+def prepare(train: DataFrame) -> TrainingSet:
+    """Encodes all training rows. Neither their ids, their files nor the cluster can sway a fit.
+
+    Codes follow the label rate and are split on as numbers, so a bin holds values that act alike.
+    """
     row_count = train.count()
     if row_count == 0:
         raise ValueError("there are no rows to train on")
-    vocabulary = _most_frequent_categories(train, settings.max_bins - 1)
-    codes = {
-        name: F.array_position(array_of(values, "string"), F.col(name)).cast("int")
-        for name, values in vocabulary.items()
-    }
-    content = [*MODEL_FEATURES, LABEL]
-    weighted = (
-        train.withColumns(codes)
-        .groupBy(*content)
-        .count()
-        .selectExpr(
-            *content,
-            f"greatest(count / {MAX_COPIES}, 1D) AS weight",
-            f"explode(sequence(1, least(count, {MAX_COPIES}))) AS copy",
-        )
-    )
+    dictionary = checkpoint(learn_ranked_dictionary(train))
     tasks = max(
-        min(math.ceil(row_count / MIN_ROWS_PER_TASK), shuffle_width(train.sparkSession)),
+        min(math.ceil(row_count / MIN_ROWS_PER_TASK), MAX_SMALL_TASKS),
         math.ceil(row_count / MAX_ROWS_PER_TASK),
     )
-    laid_out = weighted.repartition(tasks, *content, "copy").sortWithinPartitions(*content)
-    nominal = (_nominal(name, len(values) + 1) for name, values in vocabulary.items())
-    assembler = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="features")
-    examples = assembler.transform(laid_out.select(*NUMERIC_FEATURES, *nominal, LABEL, "weight"))
-    examples = checkpoint(examples.select("features", LABEL, "weight"))
-    return TrainingSet(examples, vocabulary, row_count)
+    dealt = _dealt_by_content(train.select(*MODEL_FEATURES, LABEL), row_count, tasks)
+    encoded = with_codes(dealt, dictionary, CODE_OF, "task").drop(*CODE_OF)
+    laid_out = encoded.repartitionById(tasks, "task").sortWithinPartitions(*_INPUTS, LABEL)
+    unfolded = laid_out.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    examples = VectorAssembler(inputCols=list(_INPUTS), outputCol="features").transform(unfolded)
+    return TrainingSet(checkpoint(examples.select("features", LABEL)), dictionary, row_count)
 
 
 def fit(training: TrainingSet, settings: ModelSettings, seed: int, save_to: str) -> Fit:
@@ -98,7 +81,6 @@ def fit(training: TrainingSet, settings: ModelSettings, seed: int, save_to: str)
     """
     fitted = GBTClassifier(
         labelCol=LABEL,
-        weightCol="weight",
         lossType="logistic",
         maxIter=settings.n_estimators,
         maxDepth=settings.max_depth,
@@ -110,6 +92,7 @@ def fit(training: TrainingSet, settings: ModelSettings, seed: int, save_to: str)
         seed=seed,
     ).fit(training.examples)
     fitted.save(save_to)
+    training.dictionary.write.parquet(f"{save_to}/dictionary")
 
     saved = training.examples.sparkSession.read.parquet(f"{save_to}/data")
     most_nodes = settings.n_estimators * 2 ** (settings.max_depth + 1)
@@ -117,31 +100,30 @@ def fit(training: TrainingSet, settings: ModelSettings, seed: int, save_to: str)
     for node in collect_bounded(saved.select("treeID", "nodeData.*"), most_nodes, "tree nodes"):
         nodes[node.treeID][node.id] = node
     # MLlib's probability is the logistic function of twice its margin.
-    trees = {
-        tree_no: _export(nodes[tree_no], 2 * weight, training.vocabulary)
-        for tree_no, weight in enumerate(fitted.treeWeights)
-    }
+    trees = {n: _export(nodes[n], 2 * weight) for n, weight in enumerate(fitted.treeWeights)}
     shares = fitted.featureImportances.toArray().tolist()
-    return Fit(Model(trees), dict(zip(MODEL_FEATURES, shares)))
-
-
-def _most_frequent_categories(train: DataFrame, count: int) -> Vocabulary:
-    """Per text feature, its most frequent values among those that occur more than once."""
-    frequent = most_frequent(count_categories(train).where("train_rows > 1"), count)
-    found = collect_bounded(frequent, count * len(TEXT_FEATURES), "categories")
-    return {
-        name: sorted(row.category for row in found if row.feature == name) for name in TEXT_FEATURES
-    }
+    return Fit(self_contained(Model(trees, training.dictionary)), dict(zip(MODEL_FEATURES, shares)))
 
 
-def _nominal(name: str, codes: int) -> Column:
-    """The column marked as unordered categories. MLlib reads the mark only on doubles."""
-    mark = {"ml_attr": {"type": "nominal", "num_vals": codes}} if codes > 1 else {}
-    return F.col(name).cast("double").alias(name, metadata=mark)
+def _dealt_by_content(rows: DataFrame, row_count: int, tasks: int) -> DataFrame:
+    """Adds each row's `task`, and the number of `copies` for which it stands there.
 
-
-def _export(saved: Mapping[int, Row], scale: float, vocabulary: Vocabulary) -> Tree:
-    """One MLlib tree with splits on the text itself, so that scoring needs no separate encoding."""
+    Rows go by their hash. Only those so frequent that they would burden one task are counted first,
+    and their copies are shared among all the tasks.
+    """
+    cell = F.pmod(F.xxhash64(*rows.columns), F.lit(tasks * _CELLS_PER_TASK))
+    singly = rows.withColumns({"task": (cell % tasks).cast("int"), "copies": F.lit(1)})
+    if tasks == 1:
+        return singly
+    sizes = rows.groupBy(cell.alias("cell")).count().where(F.col("count") > row_count / tasks / 4)
+    is_heavy = cell.isin([row.cell for row in collect_bounded(sizes, 4 * tasks, "heavy cells")])
+    counted = rows.where(is_heavy).groupBy(*rows.columns).count()
+    shared = counted.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    shared = shared.withColumn("copies", F.expr(f"int((count + task) DIV {tasks})")).drop("count")
+    return singly.where(~is_heavy).unionByName(shared.where("copies > 0"))
+
+
+def _export(saved: Mapping[int, Row], scale: float) -> Tree:
     tree = {}
     pending = [(0, saved[0])]
     while pending:
@@ -151,17 +133,8 @@ def _export(saved: Mapping[int, Row], scale: float, vocabulary: Vocabulary) -> T
             value = 0.0 if math.isnan(node.prediction) else scale * node.prediction
             tree[number] = Node(LEAF, leaf_value=value)
             continue
-        feature = MODEL_FEATURES[node.split.featureIndex]
-        rule = node.split.leftCategoriesOrThreshold
-        left, right = saved[node.leftChild], saved[node.rightChild]
-        if feature in NUMERIC_FEATURES:
-            tree[number] = Node(feature, threshold=math.nextafter(rule[0], math.inf))
-        else:
-            # Unlisted text goes right, so the side that has code 0 must become the right one.
-            flipped = 0 in rule
-            values = enumerate(vocabulary[feature], start=1)
-            listed = tuple(text for code, text in values if (code in rule) != flipped)
-            tree[number] = Node(feature, categories=listed)
-            left, right = (right, left) if flipped else (left, right)
-        pending += [(2 * number + 1, left), (2 * number + 2, right)]
+        (at_most,) = node.split.leftCategoriesOrThreshold
+        tree[number] = Node(_INPUTS[node.split.featureIndex], math.nextafter(at_most, math.inf))
+        children = (saved[node.leftChild], saved[node.rightChild])
+        pending += enumerate(children, start=2 * number + 1)
     return tree

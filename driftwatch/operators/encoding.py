@@ -5,19 +5,22 @@ Free text can give a feature as many categories as rows, so a dictionary is alwa
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.functions.text import strip
 from driftwatch.operators.lookup import Lookup, size_in_bytes
 from driftwatch.operators.ordered import scan_in_order, sorted_blocks, top_rows
 from driftwatch.operators.profiling import stacked
-from driftwatch.schema import TEXT_FEATURES
+from driftwatch.schema import LABEL, TEXT_FEATURES
 from driftwatch.session import collect_bounded, local_frame
 
 DICTIONARY_LAYOUT = "feature string, category string, code int, train_rows bigint"
 COMMON_CATEGORIES = 1000
 
+# A category's label rate counts half once this many further rows have confirmed its first.
+HALF_TRUST_ROWS = 10
+
 _CATEGORY = ["feature", "category"]
 
 
@@ -39,23 +42,58 @@ def learn_dictionary(train: DataFrame) -> DataFrame:
     )
 
 
-def encode(rows: DataFrame, dictionary: DataFrame, row_id: str) -> DataFrame:
-    """Replaces text by the codes of a stored dictionary.
+def learn_ranked_dictionary(train: DataFrame) -> DataFrame:
+    """Gives every category a `code` of its own, which rises with its share of high incomes.
+
+    The share is drawn toward that of the whole table, the more the rarer the category. One row says
+    nothing, since its code would only give away its label. The null category stands for text that
+    training never saw, and gets the code that such a share would have.
+    """
+    overall = train.agg(F.avg(LABEL)).first()[0] or 0.0
+    trust = (F.count("*") - 1) / (F.count("*") - 1 + HALF_TRUST_ROWS)
+    counted = (
+        categories(train, [LABEL])
+        .groupBy(*_CATEGORY)
+        .agg(F.count("*").alias("train_rows"), ((F.avg(LABEL) - overall) * trust).alias("lift"))
+    )
+    spare = ({"feature": name, "train_rows": 0, "lift": 0.0} for name in TEXT_FEATURES)
+    layout = "feature string, category string, train_rows bigint, lift double"
+    entries = counted.unionByName(local_frame(train.sparkSession, spare, layout))
+    order = ["lift", "category"]
+    blocks = sorted_blocks(entries, ["feature", *order]).withColumn("seen", F.lit(1))
+    return scan_in_order(blocks, ["feature"], order, sums=["seen"]).selectExpr(
+        *_CATEGORY, "int(running_seen - 1) AS code", "train_rows"
+    )
+
+
+def with_codes(
+    rows: DataFrame, dictionary: DataFrame, columns: Mapping[str, str], row_id: Column | str
+) -> DataFrame:
+    """Adds, for each feature in `columns`, that column with its code in a stored dictionary.
 
-    A value that it lacks gets the code after the feature's last and counts in `unseen_features`.
+    A value that it lacks gets the code of the null category or else the one after the last, and
+    counts in `unseen_features`.
     """
-    measured = dictionary.groupBy("feature").agg(F.count("*"), size_in_bytes(dictionary))
+    spare = F.coalesce(F.max(F.when(F.col("category").isNull(), F.col("code"))), F.count("*"))
+    measured = dictionary.groupBy("feature").agg(spare, size_in_bytes(dictionary))
     sizes = {row[0]: row[1:] for row in collect_bounded(measured, len(TEXT_FEATURES), "features")}
     codes = {}
-    for name in TEXT_FEATURES:
-        known, size = sizes.get(name, (0, 0))
+    for name, column in columns.items():
+        spare_code, size = sizes.get(name, (0, 0))
         entries = dictionary.where(f"feature = '{name}'")
-        entries = entries.selectExpr(f"category AS {name}", f"code AS {name}_code")
+        entries = entries.selectExpr(f"category AS {name}", f"code AS {column}")
         rows = Lookup(entries, size).join(rows, [name], "left", row_id)
-        codes[name] = F.expr(f"coalesce({name}_code, {known})")
-    unseen = F.expr(" + ".join(f"int({name}_code IS NULL)" for name in codes))
-    encoded = rows.withColumns({**codes, "unseen_features": unseen})
-    return encoded.drop(*(f"{name}_code" for name in codes))
+        codes[column] = F.expr(f"coalesce({column}, {spare_code})")
+    unseen = F.expr(" + ".join(f"int({column} IS NULL)" for column in codes))
+    return rows.withColumns({**codes, "unseen_features": unseen})
+
+
+def encode(rows: DataFrame, dictionary: DataFrame, row_id: str) -> DataFrame:
+    """Replaces text by the codes of a stored dictionary, and adds `unseen_features`."""
+    columns = {name: f"{name}_code" for name in TEXT_FEATURES}
+    coded = with_codes(rows, dictionary, columns, row_id)
+    in_place = coded.withColumns({name: F.col(column) for name, column in columns.items()})
+    return in_place.drop(*columns.values())
 
 
 def code_skew(train: DataFrame, others: Mapping[str, DataFrame]) -> DataFrame:

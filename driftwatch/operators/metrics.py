@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from driftwatch.functions.labels import predicted_class
 from driftwatch.operators.lookup import Lookup
 from driftwatch.operators.ordered import BLOCK, quantile_blocks, up_to_row
-from driftwatch.operators.trees import Model, Scorer, score
+from driftwatch.operators.trees import Model, ready_to_score, score
 from driftwatch.schema import LABEL
 from driftwatch.session import checkpoint
 
@@ -34,10 +34,9 @@ def count_scores(scored: DataFrame, by: Sequence[str]) -> DataFrame:
 def roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per group: `positives`, `negatives`, rows left `unscored`, and the exact `auc`.
 
-    The AUC is null where a class is absent. The score column is read twice, so rows that are costly
-    to compute should go through `count_scores`, a checkpoint and `auc_from_counts` instead.
+    The AUC is null where a class is absent. The rows are read once; all else works on their counts.
     """
-    return _auc_by_blocks(count_scores(quantile_blocks(scored, "score"), [*by, BLOCK]), by)
+    return auc_from_counts(checkpoint(count_scores(scored, by)), by)
 
 
 def auc_from_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -52,7 +51,7 @@ def auc_from_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
 def model_aucs(rows: DataFrame, models: Mapping[str, Model]) -> dict[str, float | None]:
     """Each model's exact AUC on labelled rows, which are scored once for all of them."""
     scored = score(rows, models).unpivot([LABEL], list(models), "model", "score")
-    measured = auc_from_counts(checkpoint(count_scores(scored, ["model"])), ["model"])
+    measured = roc_auc(scored, ["model"])
     return dict.fromkeys(models) | dict(measured.select("model", "auc").take(len(models)))
 
 
@@ -128,7 +127,7 @@ def loss_after_each_tree(rows: DataFrame, models: Mapping[str, Model]) -> DataFr
 
     Each batch is summed up where it is scored, so no row is ever repeated per tree.
     """
-    scorer = Scorer(models)
+    rows, scorer = ready_to_score(rows, models)
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

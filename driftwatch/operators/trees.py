@@ -1,51 +1,43 @@
-"""Scoring rows with saved boosted trees.
+"""Models as they are saved, and scoring rows with them.
 
-A model is a list of nodes. In each tree node 0 is the root, and node n has the children 2n+1 and
-2n+2. A row goes left if its number is below the node's threshold or its text is one of the node's
-categories. Its margin is the sum of the leaves it reaches.
+A model is a list of nodes. Its splits on text either list their categories or, where those lists
+would be too long to travel with every task, compare the text's code in the model's dictionary.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
-from typing import Any, NamedTuple
+from collections.abc import Collection, Iterable, Mapping
+from dataclasses import dataclass, field, replace
+from functools import cache
+from typing import Any, Self
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from driftwatch.functions.labels import probability
-from driftwatch.schema import FEATURES, NUMERIC_FEATURES
-from driftwatch.session import ship_with_tasks
+from driftwatch.operators.encoding import with_codes
+from driftwatch.operators.forest import LEAF, Forest, Node, Scorer, splits_of
+from driftwatch.schema import FEATURES, TEXT_FEATURES
+from driftwatch.session import collect_bounded
 
-LEAF = "leaf"
+# What a split is on when it compares a text feature's code.
+CODE_OF = {name: f"{name}_code" for name in TEXT_FEATURES}
 
-ship_with_tasks(__name__)
+MAX_LISTED_BYTES = 64 * 2**20
 
-
-class Node(NamedTuple):
-    """A split on a feature, or a leaf."""
-
-    feature: str
-    threshold: float = 0.0
-    categories: tuple[str, ...] = ()
-    leaf_value: float = 0.0
-
-
-Tree = Mapping[int, Node]
+_ENTRY_BYTES = 32
 
 
 @dataclass(frozen=True)
 class Model:
     """Boosted trees by their number, each a mapping from node number to node."""
 
-    trees: Mapping[int, Tree]
+    trees: Forest
+    dictionary: DataFrame | None = field(default=None, compare=False)
 
     @classmethod
-    def from_nodes(cls, nodes: Iterable[Mapping[str, Any]]) -> "Model":
+    def from_nodes(cls, nodes: Iterable[Mapping[str, Any]]) -> Self:
         """The model in one version's rows of the node table. Refuses incomplete trees."""
         trees: dict[int, dict[int, Node]] = defaultdict(dict)
         for row in nodes:
@@ -54,10 +46,11 @@ class Model:
             )
         if not trees:
             raise ValueError("the model has no trees")
+        known = {*FEATURES, *CODE_OF.values()}
         for tree_no, tree in trees.items():
             splits = {number: node for number, node in tree.items() if node.feature != LEAF}
             needed = {0, *(2 * number + side for number in splits for side in (1, 2))}
-            if needed - tree.keys() or any(n.feature not in FEATURES for n in splits.values()):
+            if needed - tree.keys() or any(n.feature not in known for n in splits.values()):
                 raise ValueError(f"tree {tree_no} lacks a node or splits on an unknown feature")
         return cls(dict(sorted(trees.items())))
 
@@ -69,78 +62,81 @@ class Model:
             for number, node in sorted(tree.items())
         ]
 
-    def first(self, count: int) -> "Model":
+    def first(self, count: int) -> Self:
         """The model as it was after its first trees."""
-        return Model(dict(list(self.trees.items())[:count]))
+        return replace(self, trees=dict(list(self.trees.items())[:count]))
 
     def splits(self) -> list[Node]:
         """All inner nodes."""
-        return [n for tree in self.trees.values() for n in tree.values() if n.feature != LEAF]
-
-
-class Scorer:
-    """Applies named models to Arrow batches of the `features` that they split on."""
-
-    def __init__(self, models: Mapping[str, Model]) -> None:
-        splits = [node for model in models.values() for node in model.splits()]
-        self.models = models
-        self.features = sorted({node.feature for node in splits}) or [FEATURES[0]]
-        self.vocabulary = sorted({text for node in splits for text in node.categories} - {None})
-
-    def running_margins(self, columns: Sequence[pa.Array]) -> Iterator[tuple[str, int, np.ndarray]]:
-        """Each model's name, a tree's number and the rows' margins after that tree, in order."""
-        batch = _Batch(dict(zip(self.features, columns)), self.vocabulary)
-        for name, model in self.models.items():
-            margins = np.zeros(len(columns[0]))
-            for tree_no, tree in model.trees.items():
-                margins = margins + batch.leaf_values(tree)
-                yield name, tree_no, margins
-
-
-def score(rows: DataFrame, models: Mapping[str, Model]) -> DataFrame:
-    """Adds each model's probability under its key, in one pass. Features must not be null."""
-    scorer = Scorer(models)
+        return splits_of(self.trees)
+
+    def coded_features(self) -> list[str]:
+        """The text features for which the model needs its dictionary."""
+        used = {node.feature for node in self.splits()}
+        return [name for name, code in CODE_OF.items() if code in used]
+
+
+def self_contained(model: Model) -> Model:
+    """The model with its dictionary written into the splits, if that fits. It scores the same."""
+    text_of = {code: name for name, code in CODE_OF.items()}
+    size = F.sum(_ENTRY_BYTES + F.zeroifnull(F.octet_length("category")))
+    sizes = dict(model.dictionary.groupBy("feature").agg(size).take(len(CODE_OF)))
+    on_text = (text_of[node.feature] for node in model.splits() if node.feature in text_of)
+    if sum(sizes[feature] for feature in on_text) > MAX_LISTED_BYTES:
+        return model
+    needed = model.dictionary.where(F.col("feature").isin(model.coded_features()))
+    codes: dict[str, dict[str | None, int]] = defaultdict(dict)
+    for entry in collect_bounded(needed, MAX_LISTED_BYTES // _ENTRY_BYTES, "categories"):
+        codes[CODE_OF[entry.feature]][entry.category] = entry.code
+
+    @cache
+    def listing(split: Node) -> tuple[Node, bool]:
+        """Unlisted text goes right, so the sides are swapped where unseen text has to go left."""
+        is_left = {text: code < split.threshold for text, code in codes[split.feature].items()}
+        listed = sorted(text for text in is_left if is_left[text] != is_left[None])
+        return Node(text_of[split.feature], categories=tuple(listed)), is_left[None]
+
+    def rebuilt(tree: Mapping[int, Node], old: int = 0, new: int = 0) -> dict[int, Node]:
+        if tree[old].feature == LEAF:
+            return {new: tree[old]}
+        node, swap = listing(tree[old]) if tree[old].feature in text_of else (tree[old], False)
+        left = rebuilt(tree, 2 * old + 1 + swap, 2 * new + 1)
+        return {new: node} | left | rebuilt(tree, 2 * old + 2 - swap, 2 * new + 2)
+
+    return Model({number: rebuilt(tree) for number, tree in model.trees.items()})
+
+
+def ready_to_score(rows: DataFrame, models: Mapping[str, Model]) -> tuple[DataFrame, Scorer]:
+    """The rows with the codes that the models need, and the scorer for them."""
+    forests = {}
+    for number, (name, model) in enumerate(models.items()):
+        columns = {feature: f"_code_{number}_{feature}" for feature in model.coded_features()}
+        if columns:
+            rows = with_codes(rows, model.dictionary, columns, F.struct(*rows.columns))
+        forests[name] = _renamed(model.trees, {CODE_OF[of]: to for of, to in columns.items()})
+    return rows, Scorer(forests)
+
+
+def score(
+    rows: DataFrame, models: Mapping[str, Model], may_fail: Collection[str] = ()
+) -> DataFrame:
+    """Adds each model's probability under its key, in one pass. Features must not be null.
+
+    If the trees of a model in `may_fail` can't be applied, its probability is null.
+    """
+    encoded, scorer = ready_to_score(rows, models)
 
     @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in models]))
     def tree_margins(*columns: pa.Array) -> pa.Array:
-        final = {name: margins for name, _, margins in scorer.running_margins(columns)}
-        return pa.StructArray.from_arrays(list(final.values()), list(final))
+        return scorer.margins(columns, may_fail)
 
-    with_margins = rows.withColumn("_margins", tree_margins(*scorer.features))
+    with_margins = encoded.select(*rows.columns, tree_margins(*scorer.features).alias("_margins"))
     probabilities = {name: probability(F.col("_margins")[name]) for name in models}
     return with_margins.withColumns(probabilities).drop("_margins")
 
 
-class _Batch:
-    """An Arrow batch on which each split is one vector operation. Unlisted text has code 0."""
-
-    def __init__(self, columns: Mapping[str, pa.Array], vocabulary: Sequence[str]) -> None:
-        self.codes = {text: code for code, text in enumerate(vocabulary, start=1)}
-        self.columns = {}
-        for name, column in columns.items():
-            if name in NUMERIC_FEATURES:
-                self.columns[name] = column.to_numpy(zero_copy_only=False).astype(np.float64)
-            else:
-                places = pc.index_in(column, pa.array(vocabulary, column.type)).fill_null(-1)
-                self.columns[name] = places.to_numpy().astype(np.intp) + 1
-
-    def leaf_values(self, tree: Tree) -> np.ndarray:
-        """The value of the leaf that each row reaches, worked out from the leaves upward."""
-        narrowest = np.min_scalar_type(-len(tree)).type
-        values, reached = [], {}
-        for number, node in sorted(tree.items(), reverse=True):
-            if node.feature == LEAF:
-                reached[number] = narrowest(len(values))
-                values.append(node.leaf_value)
-            else:
-                left, right = reached.pop(2 * number + 1), reached.pop(2 * number + 2)
-                reached[number] = right + self._goes_left(node).view(np.int8) * (left - right)
-        return np.take(values, reached[0])
-
-    def _goes_left(self, node: Node) -> np.ndarray:
-        column = self.columns[node.feature]
-        if node.feature in NUMERIC_FEATURES:
-            return column < node.threshold
-        listed = np.zeros(len(self.codes) + 1, dtype=bool)
-        listed[[self.codes[text] for text in node.categories if text is not None]] = True
-        return listed.take(column)
+def _renamed(forest: Forest, names: Mapping[str, str]) -> Forest:
+    def renamed(node: Node) -> Node:
+        return node._replace(feature=names[node.feature]) if node.feature in names else node
+
+    return {number: {n: renamed(tree[n]) for n in tree} for number, tree in forest.items()}

@@ -53,7 +53,7 @@ def evaluate(
     if challenger is None:
         log.error("Evaluation failed: %s has no challenger", name)
         return None
-    models = registry.load_each({"production_auc": champion, "staging_auc": challenger})
+    models = registry.load_each(name, {"production_auc": champion, "staging_auc": challenger})
     contest = {"model_name": name, "production_version": champion, "staging_version": challenger}
     contest |= metrics.model_aucs(test, models)
     decided = comparison.apply_gate(
@@ -78,7 +78,7 @@ def evaluate_by_segment(
         return local_frame(spark, [], SEGMENT_LAYOUT)
     return comparison.compare_by_segment(
         read_input(spark, data_dir, "features_test"),
-        **registry.load_each(versions._asdict()),
+        **registry.load_each(settings.model.name, versions._asdict()),
         features=SEGMENT_FEATURES,
         threshold=settings.promotion.min_auc_improvement,
     )
@@ -90,7 +90,7 @@ def logloss_by_round(
     """Traces the test log loss and accuracy of champion and challenger after each tree."""
     registry = Registry(spark, data_dir)
     champion, challenger = registry.contenders(settings.model.name)
-    models = registry.load_each({PRODUCTION: champion, STAGING: challenger})
+    models = registry.load_each(settings.model.name, {PRODUCTION: champion, STAGING: challenger})
     if not models:
         return local_frame(spark, [], LOSS_LAYOUT)
     stage = F.col("model")

@@ -54,10 +54,10 @@ def score_batch_to_log(
 ) -> DataFrame:
     """Scores the test table with the champion and appends the results to the inference log.
 
-    A store without a log starts from the input's. A batch's `tag` makes a rerun harmless.
+    The log first takes over the input's rows. A batch's `tag` makes a rerun harmless.
     """
     store = FeatureStore(Workspace(spark, output_dir))
-    store.load_if_new(INFERENCES, read_input(spark, data_dir, "inference_log"))
+    store.take_over_log(data_dir)
     batch = read_input(spark, data_dir, "features_test")
     scored = with_champion_scores(batch, Registry(spark, data_dir), settings.model.name)
     if scored is None:
@@ -65,7 +65,8 @@ def score_batch_to_log(
     else:
         appended = store.log_inferences(scored, ["row_id"], settings.scoring.run_at, tag)
     log_rows = F.lit(store.inference_count()).cast("bigint")
-    return appended.drop("request_id", "caller_id", "event_date").withColumn("log_rows", log_rows)
+    shown = appended.drop("request_id", "caller_id", "scored_here", "event_date")
+    return shown.withColumn("log_rows", log_rows)
 
 
 def replay_challenger(
@@ -80,7 +81,7 @@ def replay_challenger(
     traffic = fill_features(read_input(spark, data_dir, "inference_log").where(~is_shadow()))
     champion, challenger = (predicted_class(F.col(role)) for role in versions._fields)
     return (
-        score(traffic, registry.load_each(versions._asdict()))
+        score(traffic, registry.load_each(settings.model.name, versions._asdict()))
         .groupBy(day_of("logged_at"))
         .agg(
             F.count("*").alias("row_count"),
@@ -99,7 +100,7 @@ def with_champion_scores(rows: DataFrame, registry: Registry, model_name: str) -
     if version is None:
         log.error("Nothing is scored: %s has no champion", model_name)
         return None
-    return score(rows, {"prediction_proba": registry.load(version)}).withColumns(
+    return score(rows, {"prediction_proba": registry.load(model_name, version)}).withColumns(
         {
             "prediction": predicted_class(F.col("prediction_proba")),
             "model_version": F.lit(str(version)),

@@ -63,7 +63,7 @@ def train_and_register(
     if version is not None:
         return version
     workspace = registry.workspace
-    training = boosting.prepare(train, settings.model)
+    training = boosting.prepare(train)
     fit = _fit(training, settings.model, settings.data.seed, workspace)
 
     scores = score(test, {"score": fit.model}).withColumn("run_id", F.lit(run_id))
@@ -91,7 +91,7 @@ def feature_importance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Trains the classifier and ranks the features by their share of the gain from all splits."""
-    training = boosting.prepare(read_input(spark, data_dir, "features_train"), settings.model)
+    training = boosting.prepare(read_input(spark, data_dir, "features_train"))
     fit = _fit(training, settings.model, settings.data.seed, Workspace(spark, output_dir))
     return local_frame(spark, fit.ranked_importances(), boosting.IMPORTANCE_LAYOUT)
 
@@ -111,7 +111,7 @@ def tune_classifier(
     workspace, data = Workspace(spark, output_dir), settings.data
     rows = read_input(spark, data_dir, "features_train")
     train, held_out = stratified_split(rows, "row_id", LABEL, data.test_size, data.seed)
-    training = boosting.prepare(train, settings.model)
+    training = boosting.prepare(train)
     largest = [replace(settings.model, n_estimators=max(tree_counts), max_depth=d) for d in depths]
     fits = run_together(spark, *(partial(_fit, training, s, data.seed, workspace) for s in largest))
 
@@ -132,6 +132,7 @@ def tune_classifier(
         runs.log(run_id, parameters, metrics)
         results.append(parameters | metrics)
     runs.save(best, "model", models[best].nodes())
+    training.dictionary.write.parquet(runs.location(best, "dictionary"))
     return local_frame(spark, results, TUNING_LAYOUT)
 
 

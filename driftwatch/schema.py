@@ -55,6 +55,9 @@ VALID_RANGES = {
     "hours_per_week": (1, 99),
 }
 
+# The model whose trees the input table `model_nodes` holds.
+SERVED_MODEL = "income_model"
+
 MISSING_TEXT = "Unknown"
 HIGH_INCOME, LOW_INCOME = ">50K", "<=50K"
 SHADOW_PREFIX = "shadow-v"

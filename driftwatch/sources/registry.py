@@ -1,6 +1,8 @@
-"""The model registry: a history of stage changes, and the saved trees of the served model."""
+"""The model registry: a history of stage changes, and the saved trees of each version."""
 
+import re
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime, timedelta
 from typing import Any, NamedTuple
 
@@ -9,8 +11,9 @@ from pyspark.sql import functions as F
 
 from driftwatch.functions.times import utc_now
 from driftwatch.operators import stages
+from driftwatch.operators.encoding import DICTIONARY_LAYOUT
 from driftwatch.operators.trees import Model
-from driftwatch.schema import INPUT_LAYOUTS, MODEL_NODES, STAGE_EVENTS, STAGING, UNSTAGED
+from driftwatch.schema import MODEL_NODES, SERVED_MODEL, STAGE_EVENTS, STAGING, UNSTAGED
 from driftwatch.session import collect_bounded, local_frame
 from driftwatch.sources.inputs import read_input
 from driftwatch.sources.table import Table
@@ -33,7 +36,7 @@ class Registry:
 
     def __init__(self, spark: SparkSession, data_dir: str) -> None:
         self.spark = spark
-        self.data_dir = data_dir
+        self.workspace = Workspace(spark, data_dir)
 
     def events(self) -> DataFrame:
         """All stage changes so far."""
@@ -44,36 +47,52 @@ class Registry:
         row = stages.contenders(self._events_of(model_name)).first()
         return Contenders(row.production_version, row.staging_version) if row else Contenders()
 
-    def load(self, version: int) -> Model:
-        """The saved trees of a version of the served model."""
-        return self.load_each({"model": version})["model"]
+    def load(self, model_name: str, version: int) -> Model:
+        """The saved trees of a version."""
+        return self.load_each(model_name, {"model": version})["model"]
 
-    def load_each(self, versions: Mapping[str, int | None]) -> dict[str, Model]:
+    def load_each(self, model_name: str, versions: Mapping[str, int | None]) -> dict[str, Model]:
         """The saved trees of several versions under their keys, leaving out absent versions."""
         wanted = {key: version for key, version in versions.items() if version is not None}
-        nodes = self._read("model_nodes").where(F.col("version_no").isin(list(wanted.values())))
+        nodes = self._nodes(model_name).where(F.col("version_no").isin(list(wanted.values())))
         found = collect_bounded(nodes, MAX_MODEL_NODES, "tree nodes to load")
         unsaved = set(wanted.values()) - {node.version_no for node in found}
         if unsaved:
-            raise LookupError(f"there are no saved trees for version {min(unsaved)}")
-        return {
-            key: Model.from_nodes(node for node in found if node.version_no == version)
-            for key, version in wanted.items()
-        }
+            raise LookupError(f"{model_name} has no saved trees for version {min(unsaved)}")
+
+        def assembled(version: int) -> Model:
+            model = Model.from_nodes(node for node in found if node.version_no == version)
+            if not model.coded_features():
+                return model
+            return replace(model, dictionary=self._dictionary(model_name, version).read())
+
+        return {key: assembled(version) for key, version in wanted.items()}
+
+    def _nodes(self, model_name: str) -> DataFrame:
+        if model_name == SERVED_MODEL:
+            return self._read("model_nodes")
+        table = self._other_nodes(model_name)
+        return table.read() if table.exists() else local_frame(self.spark, [], MODEL_NODES)
+
+    def _other_nodes(self, model_name: str) -> Table:
+        return self.workspace.table(f"{_folder(model_name)}/nodes", MODEL_NODES, key=["version_no"])
+
+    def _dictionary(self, model_name: str, version: int) -> Table:
+        return self.workspace.table(f"{_folder(model_name)}/codes_{version}", DICTIONARY_LAYOUT)
 
     def _events_of(self, model_name: str) -> DataFrame:
         return self.events().where(F.col("model_name") == model_name)
 
     def _read(self, name: str) -> DataFrame:
-        return read_input(self.spark, self.data_dir, name)
+        return read_input(self.spark, self.workspace.path, name)
 
 
 class WritableRegistry(Registry):
-    """A workspace's own registry. It starts as a copy of the input and then takes its place."""
+    """A workspace's own registry. It starts as a copy of a data folder's or, without one, empty."""
 
-    def __init__(self, workspace: Workspace, data_dir: str) -> None:
-        super().__init__(workspace.spark, data_dir)
-        self.workspace = workspace
+    def __init__(self, workspace: Workspace, data_dir: str | None = None) -> None:
+        super().__init__(workspace.spark, workspace.path)
+        self.data_dir = data_dir
 
     def move(self, moves: DataFrame) -> int:
         """Records new stages for versions, all or none, and returns how many."""
@@ -94,7 +113,10 @@ class WritableRegistry(Registry):
         The trees are written first, and replace any that an interrupted attempt left behind.
         """
         version = (self._events_of(model_name).agg(F.max("version_no")).first()[0] or 0) + 1
-        nodes = self._table("model_nodes")
+        if model.coded_features():
+            self._dictionary(model_name, version).replace(model.dictionary)
+        is_served = model_name == SERVED_MODEL
+        nodes = self._table("model_nodes") if is_served else self._other_nodes(model_name).create()
         first_id = (nodes.read().agg(F.max("node_id")).first()[0] or 0) + 1
         rows = (
             {**node, "node_id": node_id, "version_no": version}
@@ -118,8 +140,12 @@ class WritableRegistry(Registry):
         return self._table(name).read()
 
     def _table(self, name: str) -> Table:
-        key = ["version_no"] if name == "model_nodes" else []
-        table = self.workspace.table(f"registry/{name}", INPUT_LAYOUTS[name], key=key)
-        if not table.exists():
-            table.replace(super()._read(name))
-        return table
+        table = self.workspace.own(name)
+        if not table.exists() and self.data_dir is not None:
+            table.replace(read_input(self.spark, self.data_dir, name))
+        return table.create()
+
+
+def _folder(model_name: str) -> str:
+    """A folder for each name, with any character but those of `[a-z0-9_]` spelled by its number."""
+    return "registry/models/" + re.sub("[^a-z0-9_]", lambda odd: f"-{ord(odd[0])}-", model_name)

@@ -6,8 +6,10 @@ from pathlib import Path
 import pytest
 
 from driftwatch.operators.comparison import CONTEST_LAYOUT, apply_gate
+from driftwatch.operators.forest import LEAF, Node
 from driftwatch.operators.trees import Model
 from driftwatch.plans import evaluation, promotion, scoring
+from driftwatch.schema import STAGE_EVENTS
 from driftwatch.session import local_frame
 from driftwatch.sources.registry import WritableRegistry
 from tests.stated_results import BATCH_JOBS
@@ -79,6 +81,17 @@ def test_jobs_without_a_champion(spark, tables, odd_rows, job):
     assert_matches_sql(job(spark, data_dir), BATCH_JOBS[job], data_dir)
 
 
+def test_another_model_keeps_its_trees_apart_from_the_served_ones(spark, odd_dir, workspace):
+    registry = WritableRegistry(workspace, odd_dir)
+    served = registry.load("income_model", 9)
+    registry.move(local_frame(spark, history((8, "Archived"), model_name="Pilot/2"), STAGE_EVENTS))
+    pilot = Model({0: {0: Node(LEAF, leaf_value=0.5)}})
+    assert registry.register("Pilot/2", pilot, "run") == 9
+    assert (registry.load("income_model", 9), registry.load("Pilot/2", 9)) == (served, pilot)
+    with pytest.raises(LookupError, match="no saved trees"):
+        registry.load("pilot/2", 9)
+
+
 def test_a_tree_that_lacks_a_node_is_refused(odd_rows):
     nodes = [node for node in odd_rows["model_nodes"] if node["version_no"] == 9]
     model = Model.from_nodes(nodes)

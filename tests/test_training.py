@@ -1,15 +1,17 @@
 """Training, tuning and the whole training job. The models are small, to keep the tests short."""
 
 import json
+from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from driftwatch.config import DEFAULTS
-from driftwatch.operators import boosting
+from driftwatch.operators import boosting, lookup, trees
 from driftwatch.operators.trees import Model, score
 from driftwatch.plans import retraining, training
 from driftwatch.schema import FEATURE_TABLE, FEATURES
@@ -27,7 +29,7 @@ SMALL = DEFAULTS.changed(model={"n_estimators": 8, "max_depth": 4})
 def test_exported_trees_score_exactly_like_the_fitted_ones(spark, odd_dir, tmp_path):
     rows = read_input(spark, odd_dir, "features_train")
     settings = replace(TINY.model, n_estimators=4, max_depth=5, max_bins=4)
-    prepared = boosting.prepare(rows, settings)
+    prepared = boosting.prepare(rows)
     fit = boosting.fit(prepared, settings, 42, str(tmp_path / "fit"))
     fitted = GBTClassificationModel.load(str(tmp_path / "fit")).transform(prepared.examples)
     expected = sorted(row[0] for row in fitted.select(vector_to_array("probability")[1]).collect())
@@ -37,17 +39,49 @@ def test_exported_trees_score_exactly_like_the_fitted_ones(spark, odd_dir, tmp_p
 
     renumbered = rows.selectExpr("* EXCEPT (row_id)", "-row_id AS row_id").repartition(5)
     settings = replace(settings, n_estimators=2)
-    prepared = boosting.prepare(renumbered, settings)
+    prepared = boosting.prepare(renumbered)
     shorter = boosting.fit(prepared, settings, 42, str(tmp_path / "shorter"))
     assert shorter.model == fit.model.first(2)
 
 
-def test_many_equal_rows_are_folded_without_losing_weight(spark, monkeypatch):
-    monkeypatch.setattr(boosting, "MAX_COPIES", 30)
-    prepared = boosting.prepare(local_frame(spark, people(100), FEATURE_TABLE), TINY.model)
-    per_class = prepared.examples.groupBy("income").agg({"weight": "sum", "income": "count"})
-    found = {row.income: (row["count(income)"], row["sum(weight)"]) for row in per_class.collect()}
-    assert found == {0: (30, 75.0), 1: (25, 25.0)}
+def test_equal_rows_are_all_kept_and_spread_alike_on_any_cluster(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "MIN_ROWS_PER_TASK", 1_000)
+    rows = people(3_000, age=lambda i: 41 if i % 2 else i, occupation=lambda i: f"job {i % 2}")
+
+    def by_task(shuffle_width):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", shuffle_width)
+        given = local_frame(session, rows, FEATURE_TABLE).repartition(shuffle_width)
+        return boosting.prepare(given).examples.withColumn("task", F.spark_partition_id()).collect()
+
+    examples = by_task(2)
+    assert len(examples) == 3_000 and examples == by_task(11)
+    copies = Counter(row.task for row in examples if row.features[0] == 41)
+    assert copies == {0: 500, 1: 500, 2: 500}
+
+
+def test_hundreds_of_occupations_are_told_apart_with_or_without_a_separate_dictionary(
+    spark, workspace, tmp_path, monkeypatch
+):
+    jobs = {"occupation": lambda i: f"job {i % 300}", "income": lambda i: int(i % 300 % 7 < 2)}
+    train = local_frame(spark, people(1_200, **jobs) + people(1, occupation="rare"), FEATURE_TABLE)
+    test = local_frame(spark, people(300, **jobs) + people(1, occupation="unseen"), FEATURE_TABLE)
+    prepared = boosting.prepare(train)
+    codes = prepared.dictionary.where("feature = 'occupation'").select("code").collect()
+    assert sorted(code for (code,) in codes) == list(range(302))
+
+    with monkeypatch.context() as patch:
+        patch.setattr(trees, "MAX_LISTED_BYTES", 0)
+        settings = replace(DEFAULTS.model, n_estimators=3)
+        coded = boosting.fit(prepared, settings, 42, str(tmp_path / "fit")).model
+    registry, listed = WritableRegistry(workspace), trees.self_contained(coded)
+    reloaded = registry.load("income_model", registry.register("income_model", coded, "run"))
+    assert (reloaded.coded_features(), listed.coded_features()) == (["occupation"], [])
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
+    rows = score(test, {"joined": reloaded, "listed": listed}).collect()
+    assert len(rows) == 301 and all(0 < row.joined == row.listed < 1 for row in rows)
+    seen = [(row.income, row.joined) for row in rows if row.occupation != "unseen"]
+    assert brute_force.auc(*zip(*seen)) >= 0.99
 
 
 def test_a_training_run_is_accurate_recorded_and_registered(spark, given_dir, workspace):
@@ -71,7 +105,8 @@ def test_a_training_run_is_accurate_recorded_and_registered(spark, given_dir, wo
         (version, "None", run_id),
         (version, "Staging", run_id),
     ]
-    again = score(read_input(spark, given_dir, "features_test"), {"p": registry.load(version)})
+    reloaded = registry.load("income_model", version)
+    again = score(read_input(spark, given_dir, "features_test"), {"p": reloaded})
     assert all(rows[row.row_id][2::2] == (row.p, str(version)) for row in again.collect())
     assert workspace.reference_snapshot.read().count() == 5000
 

@@ -6,7 +6,8 @@ from random import Random
 import pytest
 
 from driftwatch.operators import trees
-from driftwatch.operators.trees import LEAF, Model, Node
+from driftwatch.operators.forest import LEAF, Node
+from driftwatch.operators.trees import Model
 from driftwatch.schema import FEATURE_TABLE
 from driftwatch.session import local_frame
 from tests.support import people
