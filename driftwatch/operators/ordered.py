@@ -7,7 +7,6 @@ one carried row that stands for everything before it. Blocks affect balance only
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -130,17 +129,28 @@ def number_in_order(rows: DataFrame, order: Sequence[str], name: str, start: int
     return _number(quantile_blocks(rows, order[0]), order, name, start)
 
 
-def number_shuffled(rows: DataFrame, row_id: str, name: str, start: int = 0) -> DataFrame:
-    """Numbers the rows from `start` without gaps, in a repeatable order unrelated to their ids."""
+def number_shuffled(
+    rows: DataFrame, row_id: str, name: str, start: int = 0, apart: Column | None = None
+) -> DataFrame:
+    """Numbers the rows from `start` without gaps, in a repeatable order unrelated to their ids.
+
+    The rows for which `apart` holds are numbered from `start` by themselves, in the same pass.
+    """
     bits = (block_count(rows.sparkSession) - 1).bit_length()
     place = draw(row_id, 0, "numbering")
     block = (F.shiftright(place, 64 - bits) + 2 ** (bits - 1)).cast("int")
-    return _number(rows.withColumn(BLOCK, block), [place], name, start)
+    if apart is not None:
+        block += apart.cast("int") * 2**bits
+    return _number(rows.withColumn(BLOCK, block), [place], name, start, restart_at=2**bits)
 
 
-def _number(rows: DataFrame, order: Sequence[Column | str], name: str, start: int) -> DataFrame:
-    sizes = dict(collect_bounded(rows.groupBy(BLOCK).count(), MAX_BLOCKS, "blocks"))
-    in_order = (sizes.get(block, 0) for block in range(max(sizes, default=0)))
-    first = array_of(accumulate(in_order, initial=start), "bigint")[F.col(BLOCK)]
+def _number(
+    rows: DataFrame, order: Sequence[Column | str], name: str, start: int, restart_at: int = 0
+) -> DataFrame:
+    sizes = dict(collect_bounded(rows.groupBy(BLOCK).count(), 2 * MAX_BLOCKS, "blocks"))
+    firsts = [start]
+    for block in range(1, max(sizes, default=0) + 1):
+        firsts.append(start if block == restart_at else firsts[-1] + sizes.get(block - 1, 0))
     position = F.row_number().over(Window.partitionBy(BLOCK).orderBy(*order))
+    first = array_of(firsts, "bigint")[F.col(BLOCK)]
     return rows.withColumn(name, first + position - 1).drop(BLOCK)

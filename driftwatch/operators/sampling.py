@@ -72,14 +72,19 @@ def proportional_quotas(sizes: Sizes, share: float) -> Sizes:
     return quotas
 
 
+def is_held_out(rows: DataFrame, row_id: str, label: str, test_size: float, seed: int) -> Column:
+    """A condition that holds for that share of the rows, and of each class."""
+    drawn = draw(row_id, seed, "split")
+    return lowest_draws(
+        rows, drawn, F.col(label), lambda sizes: proportional_quotas(sizes, test_size)
+    )
+
+
 def stratified_split(
     rows: DataFrame, row_id: str, label: str, test_size: float, seed: int
 ) -> tuple[DataFrame, DataFrame]:
     """The rows to train on and the rows to hold out, both with the table's class shares."""
-    drawn = draw(row_id, seed, "split")
-    held_out = lowest_draws(
-        rows, drawn, F.col(label), lambda sizes: proportional_quotas(sizes, test_size)
-    )
+    held_out = is_held_out(rows, row_id, label, test_size, seed)
     return rows.where(~held_out), rows.where(held_out)
 
 

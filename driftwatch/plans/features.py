@@ -4,6 +4,7 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from driftwatch.config import DEFAULTS, DataSettings, Settings
 from driftwatch.operators.cleaning import clean_features, clip_to_ranges, has_label
@@ -11,9 +12,9 @@ from driftwatch.operators.inferences import last_days
 from driftwatch.operators.ordered import number_shuffled
 from driftwatch.operators.profiling import stacked
 from driftwatch.operators.sampling import (
+    is_held_out,
     sample_with_replacement,
     sample_without_replacement,
-    stratified_split,
 )
 from driftwatch.plans.validation import refuse_failed_verdict
 from driftwatch.schema import FEATURE_TABLE, FEATURES, LABEL, MONITORED_FEATURES, MONITORED_NUMERIC
@@ -21,14 +22,13 @@ from driftwatch.session import run_together
 from driftwatch.sources import files
 from driftwatch.sources.feature_store import (
     ID_COLUMNS,
-    INPUT_NAMES,
     TEST,
     TRAIN,
     FeatureStore,
     require_feature_table,
 )
 from driftwatch.sources.inputs import read_as_stored, read_input
-from driftwatch.sources.table import Table
+from driftwatch.sources.table import Partitioning, Table
 from driftwatch.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -41,14 +41,16 @@ def init_feature_store(
 ) -> DataFrame:
     """Creates and loads the store's three tables, and lists them with their rows and id ranges.
 
-    A table that holds data already keeps it, so the job can run before any other.
+    A table that holds data already keeps it, and the log gains the given rows that it lacks. So the
+    job can run before or after any other.
     """
     store = FeatureStore(Workspace(spark, output_dir))
 
-    def load(name: str, source: str) -> None:
-        store.load_if_new(name, read_as_stored(spark, data_dir, source))
+    def load(name: str) -> None:
+        store.load_if_new(name, read_as_stored(spark, data_dir, name))
 
-    run_together(spark, *(partial(load, *pair) for pair in INPUT_NAMES.items()))
+    loads = (partial(load, TRAIN), partial(load, TEST), partial(store.take_over_log, data_dir))
+    run_together(spark, *loads)
     store.create()
     return stacked(
         {
@@ -69,25 +71,24 @@ def build_feature_tables(
     workspace = Workspace(spark, output_dir)
     refuse_failed_verdict(workspace)
     build_features(read_input(spark, data_dir, "census_raw"), workspace, settings.data)
-    both = stacked({split: processed(workspace, split).read() for split in SPLITS}, "split_name")
-    return both.select("record_id", "split_name", "row_id", *FEATURES, LABEL)
+    return processed(workspace).read().select("record_id", "split_name", "row_id", *FEATURES, LABEL)
 
 
-def processed(workspace: Workspace, split: str) -> Table:
-    """One split as processed files, which also tell each row's raw record."""
-    return workspace.table(f"processed/{split}", f"record_id bigint, {FEATURE_TABLE}")
+def processed(workspace: Workspace) -> Table:
+    """Both splits as processed files, a folder for each, which also tell each row's raw record."""
+    layout = f"record_id bigint, {FEATURE_TABLE}, split_name string"
+    by_split = Partitioning("split_name", "string", "split_name")
+    return workspace.table("processed", layout, folders=by_split)
 
 
 def build_features(raw: DataFrame, workspace: Workspace, settings: DataSettings) -> dict:
     """Writes both splits as processed files and then to the store, and reports their sizes."""
-    spark, store = workspace.spark, FeatureStore(workspace)
+    spark, store, splits = workspace.spark, FeatureStore(workspace), processed(workspace)
     cleaned = clean_features(raw.where(has_label()))
-    splits = stratified_split(cleaned, "record_id", LABEL, settings.test_size, settings.seed)
-
-    def process(split: str, rows: DataFrame) -> DataFrame:
-        return processed(workspace, split).replace(number_shuffled(rows, "record_id", "row_id"))
-
-    train, test = run_together(spark, *(partial(process, *each) for each in zip(SPLITS, splits)))
+    held_out = is_held_out(cleaned, "record_id", LABEL, settings.test_size, settings.seed)
+    named = cleaned.withColumn("split_name", F.when(held_out, "test").otherwise("train"))
+    splits.replace(number_shuffled(named, "record_id", "row_id", apart=held_out))
+    train, test = (splits.read(parts=[split]) for split in SPLITS)
     counts = run_together(
         spark,
         partial(store.overwrite_features, TRAIN, train),
