@@ -30,6 +30,13 @@ SMALL_SAMPLE = 1000
 IS_CONTINUOUS = f"distinct_numbers > {FEW_VALUES}"
 HAS_BOTH_SIDES = "reference_values > 0 AND current_values > 0"
 
+SUMMARY_LAYOUT = (
+    "drift_score double, drift_detected boolean, drifted_columns int, total_columns int, "
+    "drift_threshold double, current_rows bigint, reference_rows bigint, features array<struct<"
+    "feature string, test_name string, result double, threshold double, drifted boolean, "
+    "current_values bigint>>"
+)
+
 
 def ks_p_value() -> Column:
     """The p-value of the Kolmogorov-Smirnov test, with Stephens' correction for finite samples."""
@@ -109,7 +116,7 @@ def summarize(verdicts: DataFrame, threshold: float, by: Sequence[str] = ()) ->
     Drift is detected when the unrounded score exceeds the threshold. A check without current rows
     compares no columns.
     """
-    verdict = "struct(feature, test_name, result, threshold, drifted)"
+    verdict = "struct(feature, test_name, result, threshold, drifted, current_values)"
     aggregates = (
         "round(avg(int(drifted)), 6) AS drift_score",
         f"avg(int(drifted)) > {threshold}D AND max(current_rows) > 0 AS drift_detected",

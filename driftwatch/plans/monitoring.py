@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.config import DEFAULTS, MonitoringSettings, Settings
-from driftwatch.functions.times import midnight, moment
+from driftwatch.functions.times import in_utc, midnight, moment
 from driftwatch.operators import drift
 from driftwatch.operators.distances import compare
 from driftwatch.operators.inferences import last_days, logged_between
@@ -75,12 +75,22 @@ def run_check(
     reference: DataFrame, inferences: DataFrame, workspace: Workspace, settings: MonitoringSettings
 ) -> dict:
     """Runs one check, reports on it unless its window is empty, and stores and returns it."""
-    summary = measure_drift(reference, inferences, settings).first()
-    report_path = write_report(workspace, settings.as_of, summary) if summary.current_rows else None
-    check = {**summary.asDict(), "run_date": settings.as_of.date(), "report_path": report_path}
+    summary = measure_drift(reference, inferences, settings).first().asDict(recursive=True)
+    report = write_report(workspace, settings.as_of, summary) if summary["current_rows"] else None
+    dated = {"run_date": settings.as_of.date(), "report_path": report}
     table = stored_checks(workspace)
-    table.append(local_frame(workspace.spark, [check], table.layout))
-    log.info("Drift score %s over %d rows", summary.drift_score, summary.current_rows)
+    table.append(local_frame(workspace.spark, [summary | dated], table.layout))
+    log.info("Drift score %s over %d rows", summary["drift_score"], summary["current_rows"])
+    return summary
+
+
+def check_and_alert(
+    reference: DataFrame, inferences: DataFrame, workspace: Workspace, settings: MonitoringSettings
+) -> dict:
+    """As `run_check`, and drift raises an alert unless that check time has one already."""
+    check = run_check(reference, inferences, workspace, settings)
+    if check["drift_detected"]:
+        AlertLog(workspace).raise_alerts({in_utc(settings.as_of): check})
     return check
 
 
@@ -90,7 +100,7 @@ def drift_column_report(
     """Reports each monitored feature's distance from the reference, and its verdict."""
     profile = profile_of(*reference_and_window(spark, data_dir, settings), MONITORED_FEATURES)
     kind = F.when(F.col("feature").isin(*NUMERIC_FEATURES), "numeric").otherwise("text")
-    return drift.with_verdicts(compare(profile)).select(
+    return drift.with_verdicts(compare(profile), settings.monitoring.small_sample_tests).select(
         "feature",
         kind.alias("kind"),
         "test_name",
@@ -128,18 +138,11 @@ def drift_alerts(
     """Runs the daily checks, and raises an alert with a retraining request for each drifted one."""
     workspace, monitoring = Workspace(spark, output_dir), settings.monitoring
     dates = monitoring.check_dates
-    verdicts = _daily_verdicts(spark, data_dir, settings, monitoring.small_sample_tests)
+    verdicts = _daily_verdicts(spark, data_dir, settings)
     checks = drift.summarize(verdicts, monitoring.drift_threshold, ["check_date"])
-    drifted = [
-        {
-            "triggered_at": midnight(check.check_date),
-            "drift_score": check.drift_score,
-            "report_path": write_report(workspace, midnight(check.check_date), check),
-        }
-        for check in collect_bounded(checks.where("drift_detected"), len(dates), "checks")
-    ]
+    drifted = collect_bounded(checks.where("drift_detected"), len(dates), "checks")
     alert_log = AlertLog(workspace)
-    alert_log.raise_alerts(drifted)
+    alert_log.raise_alerts({midnight(c.check_date): c.asDict(recursive=True) for c in drifted})
     first, last = moment(midnight(dates[0])), moment(midnight(dates[-1]))
     return alert_log.read().where(F.col("triggered_at").between(first, last))
 
@@ -153,9 +156,7 @@ def reference_and_window(
     return read_input(spark, data_dir, "reference_snapshot"), window
 
 
-def _daily_verdicts(
-    spark: SparkSession, data_dir: str, settings: Settings, small_sample_tests: bool = False
-) -> DataFrame:
+def _daily_verdicts(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
     dates, days = settings.monitoring.check_dates, settings.monitoring.window_days
     covered = logged_between(
         read_input(spark, data_dir, "inference_log"),
@@ -167,11 +168,12 @@ def _daily_verdicts(
         daily_counts(covered, MONITORED_FEATURES),
         dates,
         days,
-        small_sample_tests,
+        settings.monitoring.small_sample_tests,
     )
 
 
 def _by_kind(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The features as numbers or as text, whatever types their files happen to have."""
     kinds = {name: "DOUBLE" if name in NUMERIC_FEATURES else "STRING" for name in features}
+    kinds |= {name: "INT" for name in NUMERIC_FEATURES if (name, "int") in rows.dtypes}
     return rows.selectExpr(*(f"try_cast({name} AS {kinds[name]}) AS {name}" for name in features))

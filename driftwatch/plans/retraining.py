@@ -2,27 +2,28 @@
 
 import json
 import logging
+from collections.abc import Callable
 from dataclasses import asdict
 from datetime import datetime
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from driftwatch.config import DEFAULTS, Settings
-from driftwatch.functions.times import moment
+from driftwatch.functions.times import in_utc
 from driftwatch.operators.profiling import fingerprint
 from driftwatch.plans.evaluation import evaluate
 from driftwatch.plans.features import build_features
 from driftwatch.plans.ingestion import ingest
-from driftwatch.plans.monitoring import measure_drift, run_check
+from driftwatch.plans.monitoring import check_and_alert, measure_drift
 from driftwatch.plans.promotion import apply_evaluation_record
 from driftwatch.plans.training import train_and_register
 from driftwatch.plans.validation import release_batches
 from driftwatch.schema import NO_VERSION
 from driftwatch.session import local_frame
 from driftwatch.sources import files
-from driftwatch.sources.alerts import AlertLog
+from driftwatch.sources.alerts import AlertLog, by_check_time
 from driftwatch.sources.feature_store import TEST, TRAIN, FeatureStore
 from driftwatch.sources.inputs import input_stamp, read_as_stored, read_input
 from driftwatch.sources.registry import WritableRegistry
@@ -44,6 +45,7 @@ OUTCOME_LAYOUT = (
     "retrained boolean, train_rows bigint, test_rows bigint, staging_version string, "
     "staging_auc double, production_auc double, promoted boolean, drift_score_after double"
 )
+BEGUN_RUN_FILE = "stages/requested_run.json"
 
 
 class StageResult(NamedTuple):
@@ -83,6 +85,23 @@ class TrainingJob:
             results.append(result)
         return results
 
+    def run_and_sum_up(self) -> dict[str, Any]:
+        """As `run`, and returns what the stages found, the versions and the decision."""
+        results = self.run()
+        found = {key: value for result in results for key, value in result.outputs.items()}
+        if retrained := results[-1].action != BLOCKED:
+            before = found["production_version"]
+        else:
+            champion = self.registry.contenders(self.settings.model.name).champion
+            before = NO_VERSION if champion is None else str(champion)
+            found |= {"train_rows": 0, "test_rows": 0, "should_promote": False}
+        return found | {
+            "retrained": retrained,
+            "promoted": found["should_promote"],
+            "production_before": before,
+            "production_after": found["staging_version"] if found["should_promote"] else before,
+        }
+
     def run_stage(self, stage: str) -> StageResult:
         """Brings one stage up to date. The stage before it must have finished."""
         depends_on, record = self._depends_on(stage), self._record(stage)
@@ -162,38 +181,82 @@ class TrainingJob:
         return self.workspace.location(f"stages/{stage}.json")
 
 
-class AlertTrainingJob(TrainingJob):
-    """The training job that answers one drift alert. It starts from the typed raw records."""
+class RequestedTraining(TrainingJob):
+    """One run that answers retraining requests. It trains a new version even on unchanged data.
 
-    stages = TrainingJob.stages[1:]
+    The run takes its input once. So when it is resumed, later deliveries wait for the next run and
+    it never registers a second version.
+    """
 
     def __init__(
-        self, workspace: Workspace, data_dir: str, settings: Settings, triggered_at: datetime
+        self, workspace: Workspace, data_dir: str, settings: Settings, run_id: str
     ) -> None:
         super().__init__(workspace, data_dir, settings)
-        self.triggered_at = triggered_at
+        self.run_id = run_id
 
     def _occasion(self) -> dict[str, Any]:
-        return {"alert": self.triggered_at.isoformat()}
+        return {"run": self.run_id}
+
+    def _depends_on(self, stage: str) -> dict[str, Any]:
+        return super()._depends_on(stage) | (self._occasion() if stage == "train" else {})
+
+    def _carry_out(self, stage: str, run_id: str) -> dict[str, Any]:
+        return super()._carry_out(stage, self.run_id)
+
+
+class TrainingFromRawRecords(RequestedTraining):
+    """A requested run that starts from the typed raw records, and ends with another drift check."""
+
+    stages = TrainingJob.stages[1:]
+
+    def run_and_sum_up(self) -> dict[str, Any]:
+        """Adds `drift_score_after`, measured against the new baseline."""
+        outcome = super().run_and_sum_up()
+        if outcome["retrained"]:
+            baseline = self.workspace.reference_snapshot.read()
+            inferences = read_as_stored(self.spark, self.data_dir, "inference_log")
+            again = measure_drift(baseline, inferences, self.settings.monitoring)
+            outcome["drift_score_after"] = again.select("drift_score").first()[0]
+        return outcome
 
     def _raw_records(self) -> DataFrame:
         return read_as_stored(self.spark, self.data_dir, "census_raw")
 
 
+def retrainings(workspace: Workspace) -> Table:
+    """For each answered request, the run that answered it and how that ended."""
+    outcome = f"retrained boolean, {END_TO_END_LAYOUT}, drift_score_after double"
+    return workspace.table("retrainings", f"triggered_at timestamp_ntz, run_id string, {outcome}")
+
+
+def answer_requests(
+    workspace: Workspace, training: Callable[[str], RequestedTraining]
+) -> dict[str, Any] | None:
+    """Answers all stored requests, whatever their age; returns the last run's outcome, if any ran.
+
+    The requests that are open when a run begins share it. They are noted first, so a stopped run is
+    finished for just those, and any that were stored meanwhile get the next one.
+    """
+    spark, path = workspace.spark, workspace.location(BEGUN_RUN_FILE)
+    requests, answered, outcome = AlertLog(workspace).requests, retrainings(workspace), None
+    while waiting := by_check_time(requests).keys() - by_check_time(answered).keys():
+        run = files.read_json(spark, path) if files.exists(spark, path) else {"requests": []}
+        times = waiting.intersection(map(datetime.fromisoformat, run["requests"]))
+        if not times:
+            times, run = waiting, {"run_id": new_run_id(), "requests": sorted(waiting)}
+            files.write_json(spark, path, run)
+        outcome = training(run["run_id"]).run_and_sum_up() | {"run_id": run["run_id"]}
+        rows = (outcome | {"triggered_at": at} for at in sorted(times))
+        answered.append(local_frame(spark, rows, answered.layout).coalesce(1))
+    return outcome
+
+
 def retrain_end_to_end(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Ingests, validates, builds features, trains, evaluates and promotes; one row sums it up."""
     job = TrainingJob(Workspace(spark, output_dir), data_dir, settings)
-    found = _summary(job.run())
-    if found["retrained"]:
-        before = found["production_version"]
-    else:
-        champion = job.registry.contenders(settings.model.name).champion
-        before = NO_VERSION if champion is None else str(champion)
-    after = found["staging_version"] if found["promoted"] else before
-    row = {"train_rows": 0, "test_rows": 0, "production_before": before, "production_after": after}
-    return local_frame(spark, [row | found], END_TO_END_LAYOUT)
+    return local_frame(spark, [job.run_and_sum_up()], END_TO_END_LAYOUT)
 
 
 def rerun_changed_stages(
@@ -224,41 +287,20 @@ def retrain_on_drift(
 ) -> DataFrame:
     """Checks for drift and, once per alert, retrains, gates the new model and checks again.
 
-    It is the stored request that starts retraining, so a run that was stopped after it had replaced
-    the baseline is still finished by the next one.
+    It is the stored requests that start retraining. So the job also answers those of earlier
+    checks, and finishes a run that was stopped after it had replaced the baseline. It reports the
+    run that it made or, when repeated, the one that answered this check.
     """
     workspace, monitoring = Workspace(spark, output_dir), settings.monitoring
     inferences = read_as_stored(spark, data_dir, "inference_log")
     reference = read_as_stored(spark, data_dir, "reference_snapshot")
-    check = run_check(reference, inferences, workspace, monitoring)
-    alerts = AlertLog(workspace)
-    if check["drift_detected"]:
-        alerts.raise_alerts([{**check, "triggered_at": monitoring.as_of}])
-    outcome = {"retrained": False, "promoted": False}
-    if alerts.asks_for_retraining(monitoring.as_of):
-        job = AlertTrainingJob(workspace, data_dir, settings, monitoring.as_of)
-        outcome = _answer_alert(job, inferences)
+    check = check_and_alert(reference, inferences, workspace, monitoring)
+    training = partial(TrainingFromRawRecords, workspace, data_dir, settings)
+    outcome = answer_requests(workspace, training)
+    if outcome is None:
+        recorded = by_check_time(retrainings(workspace)).get(in_utc(monitoring.as_of))
+        outcome = recorded.asDict() if recorded else {}
+    if not outcome.get("retrained"):
+        outcome = {"retrained": False, "promoted": False}
     layout = f"drift_score double, drift_detected boolean, {OUTCOME_LAYOUT}"
     return local_frame(spark, [check | outcome], layout)
-
-
-def _answer_alert(job: AlertTrainingJob, inferences: DataFrame) -> dict[str, Any]:
-    """Runs the job and measures drift against its new baseline, unless the outcome is on record."""
-    workspace, layout = job.workspace, f"triggered_at timestamp_ntz, {OUTCOME_LAYOUT}"
-    outcomes = workspace.table("retrainings", layout).create()
-    recorded = outcomes.read().where(F.col("triggered_at") == moment(job.triggered_at)).first()
-    if recorded:
-        return recorded.asDict()
-    outcome = {**_summary(job.run()), "triggered_at": job.triggered_at}
-    if outcome["retrained"]:
-        baseline = workspace.reference_snapshot.read()
-        again = measure_drift(baseline, inferences, job.settings.monitoring)
-        outcome["drift_score_after"] = again.select("drift_score").first()[0]
-    outcomes.append(local_frame(workspace.spark, [outcome], layout))
-    return outcome
-
-
-def _summary(results: list[StageResult]) -> dict[str, Any]:
-    found = {key: value for result in results for key, value in result.outputs.items()}
-    retrained = results[-1].action != BLOCKED
-    return {**found, "retrained": retrained, "promoted": retrained and found["should_promote"]}

@@ -6,13 +6,11 @@ None of them writes to the real inference log.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from driftwatch.config import DEFAULTS, Settings
 from driftwatch.operators import drift
 from driftwatch.operators.distances import compare
 from driftwatch.operators.perturbation import perturb
-from driftwatch.operators.sampling import sample_with_replacement
 from driftwatch.operators.shifts import smallest_flagged_shift
 from driftwatch.operators.value_counts import (
     feature_values,
@@ -21,19 +19,8 @@ from driftwatch.operators.value_counts import (
     reference_counts,
     side_by_side,
 )
-from driftwatch.plans.monitoring import run_check
 from driftwatch.schema import LABEL, MONITORED_FEATURES, MONITORED_NUMERIC, TEXT_FEATURES
-from driftwatch.session import checkpoint, local_frame
-from driftwatch.sources.alerts import AlertLog
-from driftwatch.sources.feature_store import INFERENCES, FeatureStore
 from driftwatch.sources.inputs import read_input, read_inputs
-from driftwatch.sources.workspace import Workspace
-
-DRILL_VERSION = "drill"
-DRILL_LAYOUT = (
-    "noise_factor double, current_rows bigint, drift_score double, drifted_features array<string>, "
-    "drift_detected boolean, retraining_requested boolean"
-)
 
 
 def perturb_numerics(
@@ -79,38 +66,3 @@ def drift_detection_limit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Finds the smallest whole upward shift of each numeric feature that the monitor would flag."""
     reference, test = read_inputs(spark, data_dir, "reference_snapshot", "features_test").values()
     return smallest_flagged_shift(profile_of(reference, test, MONITORED_NUMERIC))
-
-
-def drift_alert_drill(
-    spark: SparkSession,
-    data_dir: str,
-    settings: Settings = DEFAULTS,
-    noise_factor: float = 0.3,
-    draws: int | None = None,
-) -> DataFrame:
-    """Rehearses the whole alert path: logs drifted traffic, checks it and expects an alert.
-
-    The traffic is drawn from the test table, by default as many rows as that has. Log, report and
-    alert go to a new folder of their own, so the drill never sets off real retraining.
-    """
-    workspace, monitoring, seed = Workspace(spark), settings.monitoring, settings.data.seed
-    reference, test = read_inputs(spark, data_dir, "reference_snapshot", "features_test").values()
-    drawn = checkpoint(sample_with_replacement(test, "row_id", draws, seed))
-    traffic = perturb(drawn, "draw_no", [noise_factor], seed).withColumns(
-        {
-            "prediction": F.lit(None),
-            "prediction_proba": F.lit(None),
-            "model_version": F.lit(DRILL_VERSION),
-        }
-    )
-    store, alerts = FeatureStore(workspace), AlertLog(workspace)
-    store.log_inferences(traffic, ["draw_no"], monitoring.as_of)
-    check = run_check(reference, store.read(INFERENCES), workspace, monitoring)
-    if check["drift_detected"]:
-        alerts.raise_alerts([{**check, "triggered_at": monitoring.as_of}])
-    outcome = {
-        "noise_factor": float(noise_factor),
-        "drifted_features": [verdict.feature for verdict in check["features"] if verdict.drifted],
-        "retraining_requested": alerts.asks_for_retraining(monitoring.as_of),
-    }
-    return local_frame(spark, [check | outcome], DRILL_LAYOUT)

@@ -1,15 +1,13 @@
 """What a drift check leaves behind: dated reports, alerts, a flag file and retraining requests."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from datetime import datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from driftwatch.functions.times import moment
-from driftwatch.session import local_frame
+from driftwatch.session import collect_bounded, local_frame
 from driftwatch.sources import files
 from driftwatch.sources.table import Table
 from driftwatch.sources.workspace import Workspace
@@ -22,17 +20,25 @@ ALERT_LAYOUT = (
 DRIFT_EVENT = "drift-detected"
 FLAG_FILE = "drift_flag.txt"
 
+# There is one alert for each drifted check: this many are a century of hourly checks.
+MAX_ALERTS = 1_000_000
 
-def write_report(workspace: Workspace, checked_at: datetime, check: Row) -> str:
+Check = Mapping[str, Any]
+
+
+def write_report(workspace: Workspace, checked_at: datetime, check: Check) -> str:
     """Writes a check's summary and verdicts as the JSON report of its date; returns the path."""
-    path = workspace.location(f"reports/drift_{checked_at.date()}.json")
-    document = {"checked_at": checked_at, **check.asDict(recursive=True)}
-    files.write_json(workspace.spark, path, document)
-    return path
+    return _write(workspace, f"reports/drift_{checked_at.date()}.json", checked_at, check)
+
+
+def by_check_time(table: Table) -> dict[datetime, Row]:
+    """The rows of a table that has one for each alert, if it exists."""
+    found = collect_bounded(table.read(), MAX_ALERTS, "alerts") if table.was_written() else []
+    return {row.triggered_at: row for row in found}
 
 
 class AlertLog:
-    """Alerts, at most one per check time, each with a request to retrain.
+    """Alerts, at most one per check time, each with a report of its own and a request to retrain.
 
     Nothing is sent anywhere: whoever retrains polls the requests or the flag file.
     """
@@ -46,29 +52,38 @@ class AlertLog:
         """All alerts so far."""
         return self.alerts.create().read()
 
-    def asks_for_retraining(self, triggered_at: datetime) -> bool:
-        """Whether a request is stored for the check of that time."""
-        is_that_check = F.col("triggered_at") == moment(triggered_at)
-        return self.requests.exists() and not self.requests.read().where(is_that_check).isEmpty()
+    def raise_alerts(self, drifted: Mapping[datetime, Check]) -> None:
+        """Stores the drifted checks that have no alert yet, and flags the newest alert.
 
-    def raise_alerts(self, checks: Sequence[Mapping[str, Any]]) -> None:
-        """Stores the drifted checks that have no alert yet, and flags the newest alert."""
-        if not checks:
+        An alert's report is written before it, and never again once the alert is stored.
+        """
+        if not drifted:
             return
-        log.warning("Drift detected in %d check(s)", len(checks))
-        spark = self.workspace.spark
-        events = ({**check, "event_type": DRIFT_EVENT} for check in checks)
-        _add_new(self.alerts, local_frame(spark, events, ALERT_LAYOUT))
-        _add_new(self.requests, self.read())
-        newest = self.read().orderBy(F.desc("triggered_at")).first()
-        flag = {
-            "drift_score": newest.drift_score,
-            "triggered_at": newest.triggered_at.isoformat(),
-            "report_path": newest.report_path,
+        raised = {at: row.asDict() for at, row in by_check_time(self.alerts).items()}
+        new = {at: self._alert(at, drifted[at]) for at in sorted(drifted.keys() - raised.keys())}
+        self._add(self.alerts, new)
+        raised |= new
+        requested = by_check_time(self.requests)
+        self._add(self.requests, {at: alert for at, alert in raised.items() if at not in requested})
+        newest = raised[max(raised)] | {"triggered_at": max(raised).isoformat()}
+        lines = (f"{key}={newest[key]}\n" for key in ("drift_score", "triggered_at", "report_path"))
+        files.write_text(self.workspace.spark, self.workspace.location(FLAG_FILE), "".join(lines))
+
+    def _alert(self, at: datetime, check: Check) -> dict[str, Any]:
+        log.warning("Drift score %s at %s", check["drift_score"], at)
+        name = f"reports/alerts/drift_{at.isoformat().replace(':', '')}.json"
+        return {
+            "triggered_at": at,
+            "drift_score": check["drift_score"],
+            "event_type": DRIFT_EVENT,
+            "report_path": _write(self.workspace, name, at, check),
         }
-        lines = "".join(f"{key}={value}\n" for key, value in flag.items())
-        files.write_text(spark, self.workspace.location(FLAG_FILE), lines)
+
+    def _add(self, table: Table, alerts: Mapping[datetime, Mapping[str, Any]]) -> None:
+        if alerts:
+            table.append(local_frame(table.spark, alerts.values(), ALERT_LAYOUT).coalesce(1))
 
 
-def _add_new(table: Table, rows: DataFrame) -> None:
-    table.append(rows.join(table.create().read(), "triggered_at", "left_anti"))
+def _write(workspace: Workspace, name: str, checked_at: datetime, check: Check) -> str:
+    files.write_json(workspace.spark, workspace.location(name), {"checked_at": checked_at, **check})
+    return workspace.location(name)

@@ -1,31 +1,21 @@
 """Streams that keep data checks, drift scores and the registry's state up to date."""
 
-from collections.abc import Iterable
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.config import DEFAULTS, Settings
 from driftwatch.functions.labels import DRIFT_GAUGE, RED_FROM, severity
 from driftwatch.functions.times import day_of
-from driftwatch.operators import drift, stages
+from driftwatch.operators import stages
 from driftwatch.operators.expectations import FEATURE_RULES, run_suite
-from driftwatch.operators.value_counts import COUNTS_LAYOUT, VALUE, daily_counts, reference_counts
-from driftwatch.schema import MONITORED_FEATURES
 from driftwatch.sources.inputs import read_input, stream_input
 from driftwatch.sources.workspace import Workspace
-from driftwatch.streaming.batches import add_counts, dates_in, for_each_batch, keep_updated
+from driftwatch.streaming.batches import keep_updated, small_state_session
+from driftwatch.streaming.drift_monitor import DriftMonitor
 
 DAILY_CHECK_LAYOUT = (
     "event_date date, check_name string, checked bigint, unexpected bigint, success boolean"
 )
-# A value is keyed by its hash, which is never null. Values that share one are updated together.
-DAILY_COUNTS_LAYOUT = f"event_date date, value_hash bigint, {COUNTS_LAYOUT}"
-DRIFT_SCORE_LAYOUT = (
-    "check_date date, current_rows bigint, drift_score double, drift_detected boolean, "
-    "severity string"
-)
 
 
 def validate_inference_stream(
@@ -38,7 +28,8 @@ def validate_inference_stream(
     workspace = Workspace(spark, output_dir)
     key = ["event_date", "check_name"]
     results = workspace.table("inference_checks", DAILY_CHECK_LAYOUT, key=key).create()
-    inferences = stream_input(spark, data_dir, "inference_log", settings.stream)
+    session = small_state_session(spark)
+    inferences = stream_input(session, data_dir, "inference_log", settings.stream)
     checks = (
         run_suite(inferences, FEATURE_RULES, [day_of("logged_at")])
         .selectExpr("event_date", "inline(results)")
@@ -58,7 +49,8 @@ def registry_upsert_stream(
     workspace = Workspace(spark, output_dir)
     layout = stages.CURRENT_STAGE_LAYOUT
     table = workspace.table("current_stages", layout, key=stages.VERSION).create()
-    events = stream_input(spark, data_dir, "stage_events", settings.stream)
+    session = small_state_session(spark)
+    events = stream_input(session, data_dir, "stage_events", settings.stream)
     keep_updated(stages.current_stages(events), "current_stages", workspace, settings.stream, table)
     return stages.mark_latest(table.read())
 
@@ -68,43 +60,12 @@ def drift_monitor_stream(
 ) -> DataFrame:
     """Keeps each daily check's drift score and severity up to date as inferences arrive.
 
-    A batch is folded into counts of values per day. Only the checks that look back on one of its
-    days are computed again, from those counts and not from the log. The checks end at
+    Each drifted check raises one alert with a retraining request. The checks end at
     `monitoring.as_of`, so a stream that keeps running is given a time in the future.
     """
-    workspace, monitoring = Workspace(spark, output_dir), settings.monitoring
-    key = ["event_date", "value_hash"]
-    counts = workspace.table("daily_value_counts", DAILY_COUNTS_LAYOUT, key=key).create()
-    scores = workspace.table("drift_scores", DRIFT_SCORE_LAYOUT, key=["check_date"]).create()
     reference = read_input(spark, data_dir, "reference_snapshot")
-    look_back = [timedelta(days=days) for days in range(1, monitoring.window_days + 1)]
-    never_scored = set(monitoring.check_dates) - dates_in(scores.read(), "check_date")
-
-    def revise(changed_days: Iterable[date]) -> None:
-        affected = {day + later for day in changed_days for later in look_back}
-        dates = sorted(never_scored | affected.intersection(monitoring.check_dates))
-        if not dates:
-            return
-        verdicts = drift.daily_verdicts(
-            reference_counts(reference, MONITORED_FEATURES),
-            counts.read().where(F.col("event_date").between(dates[0] - look_back[-1], dates[-1])),
-            dates,
-            monitoring.window_days,
-            monitoring.small_sample_tests,
-        )
-        checks = drift.summarize(verdicts, monitoring.drift_threshold, ["check_date"])
-        colour = severity(F.col("drift_score"), RED_FROM[DRIFT_GAUGE])
-        scores.append(checks.withColumn("severity", colour))
-        never_scored.clear()
-
-    def write(batch: DataFrame, tag: str) -> None:
-        arrived = daily_counts(batch, MONITORED_FEATURES)
-        arrived = arrived.withColumn("value_hash", F.xxhash64(*VALUE))
-        updated = add_counts(counts, arrived, ["rows"], tag)
-        revise(dates_in(updated, "event_date"))
-
-    inferences = stream_input(spark, data_dir, "inference_log", settings.stream)
-    watched = inferences.select("logged_at", *MONITORED_FEATURES)
-    for_each_batch(watched, "drift_monitor", workspace, settings.stream, write)
-    revise([])
-    return scores.read()
+    monitor = DriftMonitor(Workspace(spark, output_dir), reference, settings)
+    monitor.run(data_dir)
+    colour = severity(F.col("drift_score"), RED_FROM[DRIFT_GAUGE]).alias("severity")
+    checks = monitor.checks.read()
+    return checks.select("check_date", "current_rows", "drift_score", "drift_detected", colour)

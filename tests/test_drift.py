@@ -14,13 +14,17 @@ from driftwatch.config import DEFAULTS
 from driftwatch.functions import tails
 from driftwatch.operators.distances import compare, compare_each
 from driftwatch.operators.drift import with_verdicts
+from driftwatch.operators.ordered import BLOCK
+from driftwatch.operators.perturbation import perturb
+from driftwatch.operators.sampling import sample_with_replacement
 from driftwatch.operators.value_counts import count_values, for_each, profile_of, side_by_side
 from driftwatch.plans import diagnosis, monitoring, what_if
 from driftwatch.plans.diagnosis_sql import DAILY_KS_SQL
 from driftwatch.plans.monitoring_sql import ALERTS_SQL
 from driftwatch.schema import FEATURE_TABLE, INFERENCE_LOG, MONITORED_FEATURES, MONITORED_NUMERIC
-from driftwatch.session import local_frame
-from driftwatch.sources.alerts import FLAG_FILE, AlertLog
+from driftwatch.session import checkpoint, local_frame
+from driftwatch.sources.alerts import FLAG_FILE, AlertLog, by_check_time
+from driftwatch.sources.feature_store import INFERENCES, FeatureStore
 from driftwatch.sources.inputs import read_inputs
 from tests.brute_force import scaled_wasserstein
 from tests.support import assert_matches_sql, assert_same_rows, by_key, people, read_table, run_sql
@@ -117,6 +121,9 @@ def test_each_drifted_check_raises_one_alert_however_often_it_runs(spark, given_
     assert rows == sorted(AlertLog(workspace).requests.read().collect())
     for row in rows:
         assert json.loads(Path(row.report_path).read_text())["drift_score"] == row.drift_score
+    newest_report = Path(rows[-1].report_path).read_text()
+    monitoring.drift_check(spark, given_dir, workspace.path)
+    assert Path(rows[-1].report_path).read_text() == newest_report
     assert Path(workspace.location(FLAG_FILE)).read_text().splitlines() == [
         f"drift_score={rows[-1].drift_score}",
         f"triggered_at={rows[-1].triggered_at.isoformat()}",
@@ -180,13 +187,39 @@ def test_sensitivity_measures_the_perturbed_table_and_rises_with_the_factor(spar
         assert rows[0.3, name].distance == pytest.approx(expected)
 
 
-def test_a_drill_ends_in_a_retraining_request_only_if_it_adds_noise(spark, given_dir):
-    loud = what_if.drift_alert_drill(spark, given_dir, draws=500).first()
-    assert (loud.current_rows, loud.drift_detected, loud.retraining_requested) == (500, True, True)
-    assert loud.drift_score == round(len(loud.drifted_features) / 13, 6) > 0.8
-    quiet = what_if.drift_alert_drill(spark, given_dir, noise_factor=0).first()
-    assert quiet.current_rows == len(read_table(given_dir, "features_test"))
-    assert (quiet.drift_detected, quiet.retraining_requested) == (False, False)
+@pytest.mark.parametrize(("noise_factor", "draws"), [(0.3, 500), (0, None)])
+def test_a_drill_ends_in_a_retraining_request_only_if_it_adds_noise(
+    spark, given_dir, workspace, noise_factor, draws
+):
+    reference, test = read_inputs(spark, given_dir, "reference_snapshot", "features_test").values()
+    drawn = checkpoint(sample_with_replacement(test, "row_id", draws, seed=42))
+    # The traffic is made up for the test, and has no scores.
+    unscored = dict.fromkeys(["prediction", "prediction_proba", "model_version"], F.lit(None))
+    traffic = perturb(drawn, "draw_no", [noise_factor], 42).withColumns(unscored)
+    store, settings = FeatureStore(workspace), DEFAULTS.monitoring
+    store.log_inferences(traffic, ["draw_no"], settings.as_of)
+    check = monitoring.check_and_alert(reference, store.read(INFERENCES), workspace, settings)
+    assert check["current_rows"] == (draws or test.count())
+    assert check["drift_score"] > 0.8 if noise_factor else not check["drift_detected"]
+    requested = by_check_time(AlertLog(workspace).requests)
+    assert list(requested) == [settings.as_of] * bool(noise_factor)
+
+
+def test_every_report_follows_the_setting_for_small_samples(spark, tables):
+    # Too small a change in too few rows to be significant, but far by distance.
+    data_dir = tables(
+        reference_snapshot=people(4, sex=lambda i: ["Male", "Female"][i % 2]),
+        inference_log=people(4, sex=lambda i: "Male" if i else "Female"),
+    )
+    for small_sample_tests in (False, True):
+        changed = {"small_sample_tests": small_sample_tests, "history_days": 0}
+        settings = DEFAULTS.changed(monitoring=changed)
+        drifted = [
+            monitoring.drift_column_report(spark, data_dir, settings).where("drifted"),
+            monitoring.drift_history(spark, data_dir, settings=settings).where("drifted"),
+            monitoring.drift_episodes(spark, data_dir, settings),
+        ]
+        assert [rows.count() for rows in drifted] == [int(not small_sample_tests)] * 3
 
 
 def test_a_feature_is_compared_by_its_kind_and_not_by_its_stored_type(spark):
@@ -230,7 +263,9 @@ def test_score_drift_equals_the_area_between_the_distribution_functions(spark, t
 def test_any_two_tables_can_be_compared_on_fractional_numbers_and_text(spark):
     before = spark.range(60).selectExpr("id / 7 AS price", "'open' AS status")
     after = spark.range(90).selectExpr("IF(id = 0, double('NaN'), id / 9) price", "'open' status")
-    verdicts = by_key(with_verdicts(compare(profile_of(before, after, before.columns))), "feature")
+    profile = profile_of(before, after, before.columns)
+    assert max(size for _, size in profile.groupBy(BLOCK).count().collect()) < 10
+    verdicts = by_key(with_verdicts(compare(profile)), "feature")
     distance = scaled_wasserstein(np.arange(60) / 7, np.arange(1, 90) / 9)
     assert verdicts["price"].result == pytest.approx(distance) and verdicts["price"].drifted
     assert (verdicts["status"].result, verdicts["status"].drifted) == (0.0, False)
