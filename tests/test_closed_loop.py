@@ -1,19 +1,31 @@
 """With one folder for input and output, each job builds on what the others wrote."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from driftwatch.plans import monitoring, promotion, retraining
+from driftwatch.operators.answers import telemetry_of
+from driftwatch.operators.trees import score
+from driftwatch.plans import features, monitoring, operations, promotion, retraining
+from driftwatch.session import local_frame
+from driftwatch.sources.alerts import AlertLog, by_check_time
 from driftwatch.sources.inputs import read_input
-from driftwatch.streaming import serving
-from tests.support import TINY, add_file, by_key, delivery, people
+from driftwatch.sources.registry import Registry
+from driftwatch.sources.workspace import Workspace
+from driftwatch.streaming import inference_log, lifecycle, serving
+from tests.support import PERSON, TINY, add_file, by_key, delivery, people
 
 
-def requests_at(received_at, ids):
+def stop(*_):
+    raise InterruptedError("stopped by the test")
+
+
+def requests_at(received_at, ids, endpoint="/predict"):
     """Made-up requests that give an age and leave all else to the defaults."""
-    envelope = {"received_at": received_at, "endpoint": "/predict"}
+    envelope = {"received_at": received_at, "endpoint": endpoint}
     return [{**envelope, "request_id": i, "body": json.dumps({"age": 20 + i % 9})} for i in ids]
 
 
@@ -38,12 +50,138 @@ def test_retraining_resumes_although_its_new_baseline_shows_no_drift(spark, tabl
     before, young = people(80, workclass="Private"), people(80, age=25)
     folder = tables(reference_snapshot=before, inference_log=young, census_raw=young)
 
-    def stop(*_):
-        raise InterruptedError
-
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(retraining, "evaluate", stop)
         retraining.retrain_on_drift(spark, folder, folder, TINY)
-    summary = retraining.retrain_on_drift(spark, folder, folder, TINY).first()
+    later = TINY.changed(monitoring={"as_of": datetime(2025, 5, 2, 9, 30)})
+    summary = retraining.retrain_on_drift(spark, folder, folder, later).first()
     assert (summary.drift_detected, summary.retrained, summary.promoted) == (False, True, True)
     assert {row.version_no for row in read_input(spark, folder, "stage_events").collect()} == {1}
+
+
+def test_a_second_alert_on_unchanged_data_trains_a_second_version(spark, tables, workspace):
+    before, young = people(80, workclass="Private"), people(80, age=25)
+    data_dir = tables(reference_snapshot=before, inference_log=young, census_raw=young)
+    outcomes = []
+    for day in (1, 2):
+        settings = TINY.changed(monitoring={"as_of": datetime(2025, 5, day)})
+        row = retraining.retrain_on_drift(spark, data_dir, workspace.path, settings).first()
+        outcomes.append((row.retrained, row.staging_version, row.promoted))
+    assert outcomes == [(True, "1", True), (True, "2", False)]
+
+
+def test_given_and_served_rows_are_each_logged_once_in_any_order(spark, tables, odd_rows):
+    init, land = features.init_feature_store, inference_log.inference_log_stream
+    serve, serve_both = serving.serve_predictions_stream, serving.serving_metrics_stream
+    orders = [(serve,), (serve, init, land), (init, land, serve), (land, serve, init, serve_both)]
+    given = {name: odd_rows[name] for name in ("stage_events", "model_nodes")}
+    given |= {"reference_snapshot": people(9), "inference_log": people(7, request_id=lambda i: i)}
+    given |= {"predict_requests": requests_at(datetime(2025, 4, 28), range(5))}
+
+    def run(jobs, folder):
+        for job in jobs:
+            job(spark, folder, folder)
+        assert monitoring.drift_check(spark, folder, folder).first().current_rows == 7 + 5
+        add_file(folder, "inference_log", people(10)[7:])
+        land(spark, folder, folder)
+        logged = by_key(read_input(spark, folder, "inference_log"), "inference_id")
+        assert sorted(key for key, row in logged.items() if not row.scored_here) == [*range(10)]
+        assert sorted(row.request_id for row in logged.values() if row.scored_here) == [*range(5)]
+
+    with ThreadPoolExecutor(len(orders)) as pool:
+        list(pool.map(run, orders, [tables(**given) for _ in orders]))
+
+
+def test_serving_and_monitoring_together_feed_the_dashboard_and_alert_once(spark, tables, odd_rows):
+    at = datetime(2025, 4, 30, 23, 59, 30)
+    requests = requests_at(at, [0, 1, 1]) + requests_at(at, [2, 3, 4], "/shadow")
+    requests[0]["body"] = "{}"
+    elsewhere = {"request_id": 1, "instance_id": 7, "finished_at": at, "endpoint": "/predict"}
+    folder = tables(
+        **{name: odd_rows[name] for name in ("stage_events", "model_nodes")},
+        reference_snapshot=people(9),
+        inference_log=people(6, logged_at=lambda i: datetime(2025, 4, 20 + i), age=None),
+        predict_requests=requests,
+        served_requests=[elsewhere | {"status_code": 200}],
+    )
+    first = by_key(lifecycle.serve_and_monitor(spark, folder, folder), "feature")
+    assert first == by_key(lifecycle.serve_and_monitor(spark, folder, folder), "feature")
+    assert len(first) == 13 and {row[6:] for row in first.values()} == {(True, 6, 4, 3)}
+    assert (first["age"].current_values, first["age"].current_rows) == (7, 9)
+    assert first["capital_gain"][1:4] == (9, 0.0, False)
+    assert AlertLog(Workspace(spark, folder)).requests.read().count() == 1
+
+    panels = by_key(operations.dashboard_snapshot(spark, folder), "panel", "series")
+    assert panels["total_requests", "total"].reading == 5 + 1
+    assert panels["request_rate", "/predict 200"].reading == pytest.approx(2 / 60)
+    assert not any(panel == "latency_p95" for panel, _ in panels)
+
+
+def test_a_timed_request_has_the_latency_that_its_caller_waited(spark):
+    times = ({"received_at": datetime(2025, 4, 1, 0, 0, second)} for second in (1, 5))
+    answers = local_frame(spark, times, "received_at timestamp_ntz")
+    timed = telemetry_of(answers, datetime(2025, 4, 1, 0, 0, 3, 500_000))
+    assert [row.latency_seconds for row in timed.collect()] == [2.5, None]
+
+
+def test_a_first_model_goes_live_once_although_the_job_is_stopped(
+    spark, tables, odd_rows, workspace, monkeypatch
+):
+    rows = people(80, occupation=lambda i: "Pilot" if i % 4 == 0 else f"job {i % 4}")
+    jobs = ["Pilot", "job 1", "unseen"]
+    requests = requests_at(datetime(2025, 4, 1), range(4), "/shadow")
+    for request, job in zip(requests, [*jobs, None], strict=True):
+        request["body"] = json.dumps(PERSON | {"occupation": job})
+    data_dir = tables(
+        features_train=rows,
+        features_test=rows,
+        predict_requests=requests,
+        stage_events=odd_rows["stage_events"],
+    )
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(lifecycle, "apply_evaluation_record", stop)
+        lifecycle.train_and_serve(spark, data_dir, workspace.path, TINY)
+    responses = sorted(lifecycle.train_and_serve(spark, data_dir, workspace.path, TINY).collect())
+
+    registry = Registry(spark, workspace.path)
+    moves = [(event.version_no, event.stage) for event in sorted(registry.events().collect())]
+    assert moves == [(1, "None"), (1, "Staging"), (1, "Production")]
+    as_table = spark.createDataFrame(people(3, occupation=jobs.__getitem__))
+    expected = score(as_table, {"p": registry.load("income_model", 1)}).sort("row_id").collect()
+    assert responses[:3] == [(r.row_id, 200, int(r.p > 0.5), round(r.p, 4), "1") for r in expected]
+    assert (responses[0].prediction, responses[1].prediction) == (1, 0)
+    assert responses[3] == (3, 422, None, None, None)
+    assert workspace.own("inference_log").read().select("model_version").collect() == [("1",)] * 3
+
+
+def test_alerts_of_a_stream_are_each_answered_once_across_a_stop(
+    spark, tables, workspace, monkeypatch
+):
+    def logged(day, count, **changes):
+        return people(count, logged_at=datetime(2025, 4, day, 12), **changes)
+
+    shifted = {"sex": "Male", "race": "White"}
+    settings = TINY.changed(monitoring={"window_days": 1, "history_days": 3})
+    data_dir = tables(
+        reference_snapshot=people(9),
+        census_source=delivery(1),
+        inference_log=[row for day in (27, 28, 30) for row in logged(day, 1, **shifted)],
+    )
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped by"):
+        patch.setattr(retraining, "evaluate", stop)
+        lifecycle.retrain_from_alerts_stream(spark, data_dir, workspace.path, settings)
+    alerts = AlertLog(workspace)
+    assert sorted(at.day for at in by_check_time(alerts.requests)) == [28, 29]
+
+    # Late rows take the drift out of the first check, and a new delivery waits for the next run.
+    add_file(data_dir, "inference_log", logged(27, 200))
+    add_file(data_dir, "census_source", delivery(2))
+    for _ in range(2):
+        result = lifecycle.retrain_from_alerts_stream(spark, data_dir, workspace.path, settings)
+        assert [row[:6] for row in sorted(result.collect())] == [
+            (datetime(2025, 4, 29), 0.153846, True, 64, "1", "none"),
+            (datetime(2025, 5, 1), 0.153846, True, 128, "2", "1"),
+        ]
+    answered = by_key(retraining.retrainings(workspace).read(), "triggered_at")
+    assert answered.keys() == by_key(alerts.read(), "triggered_at").keys()
+    assert (len(answered), len({row.run_id for row in answered.values()})) == (3, 2)
