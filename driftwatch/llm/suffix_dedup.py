@@ -19,8 +19,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from driftwatch.llm.anchors import Anchoring, Suffixes
 from driftwatch.llm.arrays import (
@@ -57,7 +56,9 @@ MAX_RANGES = 2**14
 SAMPLES_PER_RANGE = 32
 
 _SUFFIX_LAYOUT = letter_layout("surroundings", "doc_ids", "places", "extents")
-_VERDICT_LAYOUT = f"{letter_layout('spans')}, undecided binary, doc_id long"
+_UNDECIDED = ("windows", "doc_ids", "blocks")
+_VERDICT_LAYOUT = letter_layout("spans", *_UNDECIDED)
+_SPAN = np.dtype([("start", np.int32), ("length", np.int32)])
 
 
 def remove_repeated_passages(
@@ -83,8 +84,9 @@ def remove_repeated_passages(
         return buckets.letters(block, data, suffixes, doc_ids[chosen])
 
     def cut(rows: pa.RecordBatch, repeats: pa.RecordBatch) -> list:
-        starts, ends = content(repeats, "spans", np.int32).reshape(-1, 2).T.astype(np.int64)
-        return _without_spans(rows["text"], starts, ends, whole_characters)
+        spans = content(repeats, "spans", _SPAN)
+        starts = spans["start"].astype(np.int64)
+        return _without_spans(rows["text"], starts, starts + spans["length"], whole_characters)
 
     blocks = Blocks.of(docs, sizes, lambda rows: (rows, len(flat_bytes(rows["text"])[0])))
     suffix_count = anchoring.expected_suffixes(blocks.entries)
@@ -93,7 +95,8 @@ def remove_repeated_passages(
     estimates = sketch.merge(blocks.map(sketched, SKETCH_LAYOUT))
     letters = blocks.map_with(estimates, dealt, _SUFFIX_LAYOUT)
     verdicts = at_shards(letters, buckets.count, buckets.sort, _VERDICT_LAYOUT, readings=1)
-    return blocks.with_columns(_across_boundaries(verdicts), cut, RESULT_LAYOUT)
+    repeats = at_shards(verdicts, buckets.count, buckets.compare_across, letter_layout("spans"))
+    return blocks.with_columns(repeats, cut, RESULT_LAYOUT)
 
 
 class _Dealt(NamedTuple):
@@ -177,6 +180,24 @@ class Buckets:
                 held.append(self._opened(letters[some]))
         yield from self._sort_suffixes(bucket, held, overflowed)
 
+    def compare_across(self, shard: int, readings: Iterator[Batches]) -> Batches:
+        """Settles the windows that several buckets may hold, and passes on what they settled."""
+        size = self.anchoring.window_bytes
+        windows, firsts = np.zeros((0, size), np.uint8), np.zeros(0, np.int64)
+        for letters in next(readings):
+            windows = np.vstack([windows, content(letters, "windows", np.uint8).reshape(-1, size)])
+            doc_ids = np.append(firsts, content(letters, "doc_ids", np.int64))
+            order, equals = multikey_quicksort(windows)
+            windows = windows[order[equals[:-1]]]
+            firsts = np.minimum.reduceat(doc_ids[order], equals[:-1])
+        for letters in next(readings):
+            yield _returned(letters.filter(letters["windows"].is_null()))
+            rest, string = letters.drop_null(), f"S{size}"
+            ranks = np.searchsorted(windows.view(string).ravel(), content(rest, "windows", string))
+            is_copy = content(rest, "doc_ids", np.int64) > firsts[ranks]
+            blocks, spans = content(rest, "blocks", np.int64), content(rest, "spans", _SPAN)
+            yield letters_to(blocks[is_copy], shard, spans=spans[is_copy])
+
     def _ranges(self, anchors: np.ndarray) -> list[np.ndarray]:
         return [np.searchsorted(self.splitters, anchors, side) for side in ("left", "right")]
 
@@ -200,8 +221,8 @@ class Buckets:
         doc_ids = suffixes.doc_ids[order]
         is_copy = doc_ids > run_minimum(doc_ids, equals)
         copies = order[is_copy]
-        spans = suffixes.places[copies, None] + suffixes.extents[copies]
-        yield _decided(letters_to(suffixes.blocks[copies], bucket, spans=spans))
+        spans = _spans(*(suffixes.places[copies] + suffixes.extents[copies].T))
+        yield _settled(bucket, suffixes.blocks[copies], spans)
 
         # The others can share single windows, with suffixes that have the same leading bytes.
         suffixes = suffixes.take(order[~is_copy])
@@ -226,22 +247,19 @@ class Buckets:
         shifted = sliding_window_view(suffixes.surroundings, size, axis=1)
         windows = shifted[owner, shift + self.anchoring.reach]
         order, equals = multikey_quicksort(windows)
-        owner, starts = owner[order], (suffixes.places[owner] + shift)[order]
-        doc_ids, blocks = suffixes.doc_ids[owner], suffixes.blocks[owner]
-        spans = np.column_stack([starts, starts + size]).astype(np.int32)
-        is_copy = doc_ids > run_minimum(doc_ids, equals)
-        yield _decided(letters_to(blocks[is_copy], bucket, spans=spans[is_copy]))
+        starts, doc_ids = suffixes.places[owner] + shift, suffixes.doc_ids[owner]
+        blocks, is_copy = suffixes.blocks[owner], np.empty(len(order), bool)
+        is_copy[order] = doc_ids[order] > run_minimum(doc_ids[order], equals)
+        yield _settled(bucket, blocks[is_copy], _spans(starts[is_copy], starts[is_copy] + size))
 
         left = np.flatnonzero(is_open[owner] & ~is_copy)
-        each = np.arange(len(left) + 1)
-        yield pa.record_batch(
-            {
-                "addressee": blocks[left],
-                "sender": np.full(len(left), bucket),
-                "spans": binaries(spans[left], 2 * spans.itemsize * each),
-                "undecided": binaries(windows[order[left]], size * each),
-                "doc_id": doc_ids[left],
-            }
+        yield letters_to(
+            mix(windows[left] @ mix(np.arange(size) + 1)) % np.uint64(self.count),
+            bucket,
+            spans=_spans(starts[left], starts[left] + size),
+            windows=windows[left],
+            doc_ids=doc_ids[left],
+            blocks=blocks[left],
         )
 
 
@@ -267,17 +285,23 @@ def _draw_anchors(texts: pa.Array, anchoring: Anchoring, rate: float, seed: int)
     return pa.array(anchors.tolist(), pa.binary())
 
 
-def _decided(letters: pa.RecordBatch) -> pa.RecordBatch:
-    nothing = pa.nulls(letters.num_rows)
-    return letters.append_column("undecided", nothing).append_column("doc_id", nothing)
+def _spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    spans = np.empty(len(starts), _SPAN)
+    spans["start"], spans["length"] = starts, ends - starts
+    return spans
+
+
+def _settled(bucket: int, blocks: np.ndarray, spans: np.ndarray) -> pa.RecordBatch:
+    """Letters that the comparison across boundaries only has to return, to the spans' blocks."""
+    letters = _returned(letters_to(blocks, bucket, spans=spans))
+    for name in _UNDECIDED:
+        letters = letters.append_column(name, pa.nulls(letters.num_rows))
+    return letters
 
 
-def _across_boundaries(verdicts: DataFrame) -> DataFrame:
-    """Keeps the spans to remove. Of each window, a bucket has handed on one document's at most."""
-    decided = F.col("undecided").isNull()
-    same = Window.partitionBy("undecided", F.when(decided, F.xxhash64("addressee", "sender")))
-    compared = verdicts.withColumn("first", F.min("doc_id").over(same))
-    return compared.where(decided | (F.col("doc_id") > F.col("first"))).select("addressee", "spans")
+def _returned(letters: pa.RecordBatch) -> pa.RecordBatch:
+    swapped = letters.select(["sender", "addressee", "spans"])
+    return swapped.rename_columns(["addressee", "sender", "spans"])
 
 
 def _without_spans(texts: pa.Array, starts: np.ndarray, ends: np.ndarray, widen: bool) -> list:
