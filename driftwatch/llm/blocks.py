@@ -34,6 +34,9 @@ from driftwatch.session import checkpoint, shuffle_width
 _READ_AT_ONCE_BYTES = 8 * 2**20
 _MIN_SHARD_ENTRIES = 2**12
 
+# A block is compressed once, but lies on disk twice: as stored, and shuffled to meet its replies.
+_ZSTD_LEVEL = 5
+
 
 @dataclass(frozen=True)
 class Sizes:
@@ -201,7 +204,7 @@ def _opened(stored: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
 
 def _compress(rows: pa.RecordBatch) -> bytes:
     sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", _ZSTD_LEVEL), use_threads=False)
     with pa.ipc.new_stream(sink, rows.schema, options=options) as writer:
         writer.write_batch(rows)
     return sink.getvalue().to_pybytes()

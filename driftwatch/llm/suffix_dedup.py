@@ -11,7 +11,7 @@ Every match is decided by comparing the bytes themselves.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
@@ -55,10 +55,10 @@ RESULT_LAYOUT = f"n_bytes long, n_removed long, removed_spans {SPANS_TYPE}, kept
 MAX_RANGES = 2**14
 SAMPLES_PER_RANGE = 32
 
-_SUFFIX_LAYOUT = letter_layout("surroundings", "doc_ids", "places", "extents")
+_SUFFIX_CONTENTS = ("surroundings", "doc_ids", "places", "extents")
 _UNDECIDED = ("windows", "doc_ids", "blocks")
 _VERDICT_LAYOUT = letter_layout("spans", *_UNDECIDED)
-_SPAN = np.dtype([("start", np.int32), ("length", np.int32)])
+_SPAN = np.dtype([("start", np.int32), ("length", np.int16)])
 
 
 def remove_repeated_passages(
@@ -93,7 +93,7 @@ def remove_repeated_passages(
     sketch = CountMin.sized_for(docs.sparkSession, suffix_count, sizes)
     buckets = Buckets.sampled_from(blocks, anchoring, sizes)
     estimates = sketch.merge(blocks.map(sketched, SKETCH_LAYOUT))
-    letters = blocks.map_with(estimates, dealt, _SUFFIX_LAYOUT)
+    letters = blocks.map_with(estimates, dealt, letter_layout(*_SUFFIX_CONTENTS))
     verdicts = at_shards(letters, buckets.count, buckets.sort, _VERDICT_LAYOUT, readings=1)
     repeats = at_shards(verdicts, buckets.count, buckets.compare_across, letter_layout("spans"))
     return blocks.with_columns(repeats, cut, RESULT_LAYOUT)
@@ -108,6 +108,18 @@ class _Dealt(NamedTuple):
     places: np.ndarray
     extents: np.ndarray
 
+    @classmethod
+    def opened(cls, packed: pa.RecordBatch) -> Self:
+        letters = _recoded(packed, zstandard.ZstdDecompressor().decompress)
+        places = content(letters, "places", np.int32)
+        return cls(
+            content(letters, "surroundings", np.uint8).reshape(len(places), -1),
+            content(letters, "doc_ids", np.int64),
+            senders(letters, "places", np.int32),
+            places,
+            content(letters, "extents", np.int16).reshape(-1, 2),
+        )
+
     def take(self, chosen: np.ndarray | slice) -> Self:
         return self._make(column[chosen] for column in self)
 
@@ -164,20 +176,18 @@ class Buckets:
             extents=extents.astype(np.int16),
         )
         # The shuffle's own codec gains little on snippets of text.
-        compress = zstandard.ZstdCompressor(level=1).compress
-        packed = pa.array(map(compress, letters["surroundings"].to_pylist()), pa.binary())
-        return letters.set_column(2, "surroundings", packed)
+        return _recoded(letters, zstandard.ZstdCompressor(level=1).compress)
 
     def sort(self, bucket: int, readings: Iterator[Batches]) -> Batches:
         """Finds a bucket's repeats. If it overflows, its parts are compared like buckets."""
         held, overflowed = [], False
         for letters in next(readings):
-            counts = np.diff(flat_bytes(letters["places"])[1]) // 4
-            for some in slices_of(counts, self.capacity // 4 + 1):
+            sizes = np.array([*map(zstandard.frame_content_size, letters["places"].to_pylist())])
+            for some in slices_of(sizes // np.int32().itemsize, self.capacity // 4 + 1):
                 if sum(len(part.places) for part in held) >= self.capacity:
                     overflowed = True
                     yield from self._sort_suffixes(bucket, held, overflowed)
-                held.append(self._opened(letters[some]))
+                held.append(_Dealt.opened(letters[some]))
         yield from self._sort_suffixes(bucket, held, overflowed)
 
     def compare_across(self, shard: int, readings: Iterator[Batches]) -> Batches:
@@ -201,17 +211,6 @@ class Buckets:
     def _ranges(self, anchors: np.ndarray) -> list[np.ndarray]:
         return [np.searchsorted(self.splitters, anchors, side) for side in ("left", "right")]
 
-    def _opened(self, letters: pa.RecordBatch) -> _Dealt:
-        places = content(letters, "places", np.int32)
-        unpacked = map(zstandard.ZstdDecompressor().decompress, letters["surroundings"].to_pylist())
-        return _Dealt(
-            np.frombuffer(b"".join(unpacked), np.uint8).reshape(len(places), -1),
-            content(letters, "doc_ids", np.int64),
-            senders(letters, "places", np.int32),
-            places,
-            content(letters, "extents", np.int16).reshape(-1, 2),
-        )
-
     def _sort_suffixes(self, bucket: int, held: list[_Dealt], overflowed: bool) -> Batches:
         """Empties `held`. A suffix that equals an earlier document's loses all its windows."""
         suffixes = _Dealt(*map(np.concatenate, zip(*held, strict=True)))
@@ -250,7 +249,9 @@ class Buckets:
         starts, doc_ids = suffixes.places[owner] + shift, suffixes.doc_ids[owner]
         blocks, is_copy = suffixes.blocks[owner], np.empty(len(order), bool)
         is_copy[order] = doc_ids[order] > run_minimum(doc_ids[order], equals)
-        yield _settled(bucket, blocks[is_copy], _spans(starts[is_copy], starts[is_copy] + size))
+        runs = run_bounds(owner, is_copy)
+        firsts, lasts = runs[:-1][is_copy[runs[:-1]]], runs[1:][is_copy[runs[:-1]]] - 1
+        yield _settled(bucket, blocks[firsts], _spans(starts[firsts], starts[lasts] + size))
 
         left = np.flatnonzero(is_open[owner] & ~is_copy)
         yield letters_to(
@@ -285,6 +286,11 @@ def _draw_anchors(texts: pa.Array, anchoring: Anchoring, rate: float, seed: int)
     return pa.array(anchors.tolist(), pa.binary())
 
 
+def _recoded(letters: pa.RecordBatch, recode: Callable[[bytes], bytes]) -> pa.RecordBatch:
+    contents = {name: [*map(recode, letters[name].to_pylist())] for name in _SUFFIX_CONTENTS}
+    return pa.record_batch({name: letters[name] for name in ("addressee", "sender")} | contents)
+
+
 def _spans(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     spans = np.empty(len(starts), _SPAN)
     spans["start"], spans["length"] = starts, ends - starts

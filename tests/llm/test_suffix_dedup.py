@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -93,7 +94,8 @@ def test_suffixes_like_a_splitter_are_dealt_over_the_buckets_beside_it():
     doc_ids = np.zeros(len(suffixes.places), np.int64)
     letters = Buckets(anchoring, splitters, 1, 100).letters(0, data, suffixes, doc_ids)
     assert letters["addressee"].to_pylist() == [1, 2, 3, 4]
-    assert all(800 < len(places) // 4 < 1_200 for places in letters["places"].to_pylist())
+    counts = (len(zstandard.decompress(places)) // 4 for places in letters["places"].to_pylist())
+    assert all(800 < count < 1_200 for count in counts)
 
 
 @settings(deadline=None)
