@@ -62,12 +62,12 @@ class Packing:
         doesn't depend on how the input is partitioned.
         """
         spark = docs.sparkSession
-        definition = broadcast(spark, files.read_text(spark, tokenizer_file))
+        encoder = broadcast(spark, Encoder(files.read_text(spark, tokenizer_file)))
 
         def packed(shard: int, batches: Batches) -> Batches:
-            encoder, next_id = Encoder(definition.value), shard << 32
+            next_id = shard << 32
             for run in by_text_bytes(batches, self.run_bytes):
-                pieces = self._pieces(run, encoder, next_id)
+                pieces = self._pieces(run, encoder.value, next_id)
                 next_id = pieces["sequence_id"][-1].as_py() + 1
                 yield pieces
 

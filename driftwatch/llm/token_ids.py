@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import os
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,8 @@ class Encoder:
         return pa.LargeListArray.from_arrays(offsets, ids)
 
     def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        # Spark runs a task on every core already, and each thread would keep a cache of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         parts, lengths = [np.zeros(0, np.uint32)], []
         for some in in_pieces(texts, _BYTES_PER_BATCH):
             listed = some.to_pylist()
