@@ -15,12 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from driftwatch.llm.arrays import sums, window_hashes
+from driftwatch.llm.arrays import mix, sums, window_hashes
 from driftwatch.llm.examples import labelled_texts
 from driftwatch.llm.tasks import PIECE_BYTES, Batches, broadcast, total_of, with_text_columns
 from driftwatch.llm.text import Characters, Words, in_pieces
 from driftwatch.session import checkpoint
 
+_END_OF_TEXT, _SAME_WORD_TWICE = mix(np.array([1, 2]))
+
 
 @dataclass(frozen=True)
 class Subwords:
@@ -30,17 +32,25 @@ class Subwords:
     gram_sizes: range = range(3, 6)
 
     def rows(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each kind of feature, the table rows of all the texts and their bounds."""
+        """For each kind of feature, the table rows of all the texts and their bounds.
+
+        The end of a text counts as a word. All pairs of two equal words share one row, so that
+        stuttering is learned once and not for each word anew.
+        """
         words = Words.of(texts)
         (hashes,) = words.hashes()
-        for length in (1, 2):
-            firsts, bounds = words.windows(length)
-            rows = (window_hashes(hashes, length)[firsts] >> (64 - self.bits)).astype(np.uint32)
-            yield np.maximum(rows, 1), bounds
+        with_ends = np.insert(hashes, words.bounds[1:], _END_OF_TEXT)
+        yield self._rows_of(with_ends), words.bounds + np.arange(len(words.bounds))
+        firsts, bounds = words.windows(2)
+        pairs = np.where(hashes[:-1] == hashes[1:], _SAME_WORD_TWICE, window_hashes(hashes, 2))
+        yield self._rows_of(pairs[firsts]), bounds
         characters = Characters.of(texts)
         for rows in characters.gram_buckets(self.gram_sizes, self.bits, in_words=True):
             yield rows, characters.bounds
 
+    def _rows_of(self, hashes: np.ndarray) -> np.ndarray:
+        return np.maximum((hashes >> (64 - self.bits)).astype(np.uint32), 1)
+
 
 @dataclass(frozen=True)
 class Descent:

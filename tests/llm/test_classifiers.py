@@ -40,7 +40,9 @@ def test_subwords_tell_three_classes_apart_when_trained_in_several_shards(spark)
 def test_features_are_words_their_pairs_and_the_grams_inside_words():
     kinds = Subwords().rows(pa.array(["né\n abc"]))
     # " né", "né ", " ab", "abc", "bc "; " né ", " abc", "abc "; " abc ".
-    assert [np.count_nonzero(rows) for rows, _ in kinds] == [2, 1, 5, 3, 1]
+    assert [np.count_nonzero(rows) for rows, _ in kinds] == [2 + 1, 1, 5, 3, 1]
+    _, (pairs, _), *_ = Subwords().rows(pa.array(["a a b b"]))
+    assert pairs[0] == pairs[2] != pairs[1]
 
 
 def test_without_examples_every_class_is_equally_likely(spark):
