@@ -6,7 +6,7 @@ equal anchors, and neighbouring windows mostly share theirs.
 """
 
 from dataclasses import dataclass
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
@@ -28,6 +28,10 @@ class Suffixes(NamedTuple):
     ends: np.ndarray
     hashes: np.ndarray
 
+    def take(self, chosen: np.ndarray | slice) -> Self:
+        """Some of the suffixes."""
+        return self._make(column[chosen] for column in self)
+
 
 @dataclass(frozen=True)
 class Anchoring:

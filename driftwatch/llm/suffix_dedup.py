@@ -80,8 +80,7 @@ def remove_repeated_passages(
     def dealt(block: int, rows: pa.RecordBatch, estimates: pa.RecordBatch) -> pa.RecordBatch:
         data, suffixes, doc_ids = _anchored(rows, anchoring)
         chosen = sketch.repeated(suffixes.hashes, doc_ids, estimates)
-        suffixes = Suffixes(*(column[chosen] for column in suffixes))
-        return buckets.letters(block, data, suffixes, doc_ids[chosen])
+        return buckets.letters(block, data, suffixes.take(chosen), doc_ids[chosen])
 
     def cut(rows: pa.RecordBatch, repeats: pa.RecordBatch) -> list:
         spans = content(repeats, "spans", _SPAN)
@@ -161,22 +160,12 @@ class Buckets:
     def letters(
         self, block: int, data: np.ndarray, suffixes: Suffixes, doc_ids: np.ndarray
     ) -> pa.RecordBatch:
-        """Deals a block's suffixes to their buckets."""
-        surroundings = self.anchoring.surroundings(data, suffixes)
-        lowest, highest = self._ranges(self.anchoring.leading_bytes(surroundings))
-        draws = np.where(highest > lowest, mix(suffixes.places + block), suffixes.hashes)
-        choices = (highest - lowest + 1) * self.fan
-        extents = np.column_stack([suffixes.starts, suffixes.ends]) - suffixes.places[:, None]
-        letters = letters_to(
-            lowest * self.fan + draws.astype(np.uint32) % choices,
-            block,
-            surroundings=surroundings,
-            doc_ids=doc_ids,
-            places=suffixes.places.astype(np.int32),
-            extents=extents.astype(np.int16),
+        """Deals a block's suffixes to their buckets, a bounded number at a time."""
+        starts = range(0, max(len(doc_ids), 1), self.capacity)
+        parts = (slice(start, start + self.capacity) for start in starts)
+        return pa.concat_batches(
+            [self._letters(block, data, suffixes.take(some), doc_ids[some]) for some in parts]
         )
-        # The shuffle's own codec gains little on snippets of text.
-        return _recoded(letters, zstandard.ZstdCompressor(level=1).compress)
 
     def sort(self, bucket: int, readings: Iterator[Batches]) -> Batches:
         """Finds a bucket's repeats. If it overflows, its parts are compared like buckets."""
@@ -208,6 +197,25 @@ class Buckets:
             blocks, spans = content(rest, "blocks", np.int64), content(rest, "spans", _SPAN)
             yield letters_to(blocks[is_copy], shard, spans=spans[is_copy])
 
+    def _letters(
+        self, block: int, data: np.ndarray, suffixes: Suffixes, doc_ids: np.ndarray
+    ) -> pa.RecordBatch:
+        surroundings = self.anchoring.surroundings(data, suffixes)
+        lowest, highest = self._ranges(self.anchoring.leading_bytes(surroundings))
+        draws = np.where(highest > lowest, mix(suffixes.places + block), suffixes.hashes)
+        choices = (highest - lowest + 1) * self.fan
+        extents = np.column_stack([suffixes.starts, suffixes.ends]) - suffixes.places[:, None]
+        letters = letters_to(
+            lowest * self.fan + draws.astype(np.uint32) % choices,
+            block,
+            surroundings=surroundings,
+            doc_ids=doc_ids,
+            places=suffixes.places.astype(np.int32),
+            extents=extents.astype(np.int16),
+        )
+        # The shuffle's own codec gains little on snippets of text.
+        return _recoded(letters, zstandard.ZstdCompressor(level=1).compress)
+
     def _ranges(self, anchors: np.ndarray) -> list[np.ndarray]:
         return [np.searchsorted(self.splitters, anchors, side) for side in ("left", "right")]
 

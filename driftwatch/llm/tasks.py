@@ -24,6 +24,7 @@ Batches = Iterator[pa.RecordBatch]
 PIECE_BYTES = 2**18
 
 _MIN_CELLS_PER_STRIPE = 2**14
+_MAX_SHARDS_PER_TASK = 32
 
 
 def whole_text() -> Column:
@@ -71,7 +72,7 @@ def by_value(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[i
 
 def dealt_by(rows: DataFrame, shard: str, shards: int) -> DataFrame:
     """Deals the shards, numbered from 0, over the tasks in turn, which a hash would do unevenly."""
-    tasks = min(shards, shuffle_width(rows.sparkSession))
+    tasks = min(shards, max(shuffle_width(rows.sparkSession), shards // _MAX_SHARDS_PER_TASK))
     return rows.repartitionById(tasks, (F.col(shard) % tasks).cast("int"))
 
 

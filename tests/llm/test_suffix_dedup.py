@@ -92,7 +92,7 @@ def test_suffixes_like_a_splitter_are_dealt_over_the_buckets_beside_it():
     splitters = np.array([b"A", *[b"a" * anchoring.anchor_bytes] * 3, b"z"])
     suffixes = anchoring.suffixes(data, np.ones(len(data), bool))
     doc_ids = np.zeros(len(suffixes.places), np.int64)
-    letters = Buckets(anchoring, splitters, 1, 100).letters(0, data, suffixes, doc_ids)
+    letters = Buckets(anchoring, splitters, 1, len(data)).letters(0, data, suffixes, doc_ids)
     assert letters["addressee"].to_pylist() == [1, 2, 3, 4]
     counts = (len(zstandard.decompress(places)) // 4 for places in letters["places"].to_pylist())
     assert all(800 < count < 1_200 for count in counts)
