@@ -10,6 +10,7 @@ import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +19,8 @@ from driftwatch.config import Settings
 from driftwatch.functions.times import in_utc, utc_now
 from driftwatch.session import local_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 # The jobs whose result can mean failure, so that whatever runs them stops before the next one.
 FAILURES: dict[str, Callable[[DataFrame], bool]] = {
     "validate_raw_table": lambda report: not report.first().suite_passed,
@@ -25,29 +28,33 @@ FAILURES: dict[str, Callable[[DataFrame], bool]] = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """Every job by name: the public functions from a session and a data folder to a DataFrame."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            members = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-            for name, function in members:
-                signature = inspect.signature(function)
-                if (
-                    function.__module__ == module.name
-                    and not name.startswith("_")
-                    and list(signature.parameters)[:2] == ["spark", "data_dir"]
-                    and signature.return_annotation is DataFrame
-                ):
-                    found[name] = function
+            found |= jobs_in(importlib.import_module(module.name))
     return found
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Runs one job and returns the exit code."""
-    parser = _parser()
+def jobs_in(module: ModuleType) -> Jobs:
+    """The jobs that one module defines."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+        and inspect.signature(function).return_annotation is DataFrame
+    }
+
+
+def main(arguments: Sequence[str] | None = None, available: Jobs | None = None) -> int:
+    """Runs one job, by default one of `jobs()`, and returns the exit code."""
+    available = available or jobs()
+    parser = _parser(available)
     given = parser.parse_args(arguments)
-    job, options = jobs()[given.job], dict(given.option or [])
+    job, options = available[given.job], dict(given.option or [])
     accepted = inspect.signature(job).parameters
     if unknown := options.keys() - accepted.keys():
         parser.error(f"{given.job} takes no {', '.join(sorted(unknown))}")
@@ -66,15 +73,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return int(given.job in FAILURES and FAILURES[given.job](result))
 
 
-def _parser() -> argparse.ArgumentParser:
-    listing = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in jobs().items())
+def _parser(available: Jobs) -> argparse.ArgumentParser:
+    listing = (f"  {name}\n      {job.__doc__.splitlines()[0]}" for name, job in available.items())
     parser = argparse.ArgumentParser(
         prog="driftwatch",
         epilog="jobs:\n" + "\n".join(sorted(listing)),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     add = parser.add_argument
-    add("job", choices=jobs(), metavar="JOB")
+    add("job", choices=available, metavar="JOB")
     add("data_dir", metavar="DATA_DIR", help="the folder of input tables")
     add("--output", metavar="DIR", help="where the job keeps its tables, and resumes from")
     add("--settings", metavar="FILE", help="a TOML file that overrides the default parameters")
