@@ -1,14 +1,12 @@
 """Each operator applied, with its production parameters, to the corpus tables of a data folder."""
 
-import os
-from pathlib import Path
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.llm.chat_formatting import ChatFormat
 from driftwatch.llm.class_language_model import score_documents
 from driftwatch.llm.decontamination import Containment
+from driftwatch.llm.inputs import default_tokenizer, read_documents, read_table
 from driftwatch.llm.language_id import train_language_model
 from driftwatch.llm.packing import Packing
 from driftwatch.llm.quality_classifier import train_classifier
@@ -17,30 +15,6 @@ from driftwatch.llm.simhash import SimHash
 from driftwatch.llm.substring_dedup import remove_repeated_windows
 from driftwatch.llm.suffix_dedup import remove_repeated_passages
 from driftwatch.llm.text_statistics import COUNTS
-from driftwatch.sources import files
-from driftwatch.sources.inputs import input_path
-
-TOKENIZER_NAME = "byte_bpe_50k.json"
-
-_SMALL_FILE_BYTES = 128 * 2**20
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A corpus table with the columns that its files have."""
-    return spark.read.parquet(input_path(data_dir, name))
-
-
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents. A small single file, which one task would read, is dealt over all cores."""
-    docs, path = read_table(spark, data_dir, "documents"), input_path(data_dir, "documents")
-    if files.is_file(spark, path) and files.size_of(spark, path) <= _SMALL_FILE_BYTES:
-        return docs.repartition(spark.sparkContext.defaultParallelism)
-    return docs
-
-
-def default_tokenizer() -> str:
-    """The byte-level tokenizer in the local folder that `TOKENIZER_DIR` names."""
-    return f"file://{Path(os.environ['TOKENIZER_DIR'], TOKENIZER_NAME).absolute()}"
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
