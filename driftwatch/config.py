@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from datetime import date, datetime, timedelta
 from typing import Any
@@ -13,8 +13,9 @@ from driftwatch.schema import SERVED_MODEL
 
 @dataclass(frozen=True)
 class DataSettings:
-    """How records are split and sampled."""
+    """Which tables of delivered files are trained on, and how records are split and sampled."""
 
+    deliveries: Sequence[str] = ("census_source",)
     test_size: float = 0.2
     seed: int = 42
     reference_sample_size: int = 5000

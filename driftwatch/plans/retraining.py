@@ -5,7 +5,7 @@ import logging
 from collections.abc import Callable
 from dataclasses import asdict
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ from driftwatch.session import local_frame
 from driftwatch.sources import files
 from driftwatch.sources.alerts import AlertLog, by_check_time
 from driftwatch.sources.feature_store import TEST, TRAIN, FeatureStore
-from driftwatch.sources.inputs import input_stamp, read_as_stored, read_input
+from driftwatch.sources.inputs import input_stamp, read_as_stored, read_inputs
 from driftwatch.sources.registry import WritableRegistry
 from driftwatch.sources.run_log import new_run_id
 from driftwatch.sources.table import Table
@@ -126,7 +126,8 @@ class TrainingJob:
         workspace, settings = self.workspace, self.settings
         match stage:
             case "ingest":
-                return ingest(read_input(self.spark, self.data_dir, "census_source"), workspace)
+                delivered = read_inputs(self.spark, self.data_dir, *settings.data.deliveries)
+                return ingest(reduce(DataFrame.union, delivered.values()), workspace)
             case "validate":
                 return release_batches(self._raw_records(), workspace)
             case "build_features":
@@ -153,9 +154,10 @@ class TrainingJob:
         if stage not in self.stages:
             raise ValueError(f"there is no stage {stage!r}, only {self.stages}")
         data = self.settings.data
+        sampling = {"seed": data.seed, "reference_sample_size": data.reference_sample_size}
         parameters = {
             "build_features": {"test_size": data.test_size, "seed": data.seed},
-            "train": asdict(self.settings.model) | asdict(data),
+            "train": asdict(self.settings.model) | sampling,
             "evaluate": asdict(self.settings.promotion),
         }.get(stage, {})
         position = self.stages.index(stage)
@@ -168,7 +170,8 @@ class TrainingJob:
         return parameters | {earlier: record["produced"]}
 
     def _occasion(self) -> dict[str, Any]:
-        return {"census_source": input_stamp(self.spark, self.data_dir, "census_source")}
+        names = self.settings.data.deliveries
+        return {"deliveries": [input_stamp(self.spark, self.data_dir, name) for name in names]}
 
     def _raw_records(self) -> DataFrame:
         return self.workspace.raw.read()

@@ -106,6 +106,7 @@ METRIC_SAMPLES = (
 
 INPUT_LAYOUTS = {
     "census_source": CENSUS_SOURCE,
+    "census_update": CENSUS_SOURCE,
     "census_raw": CENSUS_RAW,
     "features_train": FEATURE_TABLE,
     "features_test": FEATURE_TABLE,

@@ -175,11 +175,11 @@ def test_the_training_job_resumes_and_then_repeats_only_what_changed(
     }
     assert WritableRegistry(workspace, data_dir).contenders("income_model") == (1, 2)
     add_file(data_dir, "census_source", delivery(4, oldest=130))
-    assert rerun(deeper) == {"ingest": ["census_source"], "validate": ["ingest"]}
+    assert rerun(deeper) == {"ingest": ["deliveries"], "validate": ["ingest"]}
     workspace.released.replace(workspace.raw.read())
     assert rerun(deeper) == {"validate": ["outputs"]}
     add_file(data_dir, "census_source", delivery(3))
-    assert rerun(deeper, "ingest") == {"ingest": ["census_source"]}
+    assert rerun(deeper, "ingest") == {"ingest": ["deliveries"]}
     assert rerun(deeper, "validate") == {"validate": ["ingest"]}
 
 
