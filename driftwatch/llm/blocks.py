@@ -95,7 +95,8 @@ def at_shards(
     """Lets each shard `reply` to its letters, which are streamed to it `readings` times.
 
     A shard can tally on the first reading and answer on the second, so it holds only its distinct
-    keys while the letters stay with Spark, which can spill them.
+    keys while the letters stay with Spark, which can spill them. Letters come in a fixed order, so
+    a task that is run again replies exactly as before.
     """
 
     def serve(shard: int, batches: Batches) -> Batches:
@@ -103,7 +104,8 @@ def at_shards(
 
     reading = F.explode(F.sequence(F.lit(1), F.lit(readings)))
     delivered = dealt_by(letters, "addressee", shards).withColumn("reading", reading)
-    return map_shards(delivered, ["addressee", "reading"], serve, layout)
+    order = ["addressee", "reading", *letters.drop("addressee").columns]
+    return map_shards(delivered, order, serve, layout)
 
 
 @dataclass(frozen=True)

@@ -41,7 +41,9 @@ def hamming_links(
     def verified(_: int, batches: Batches) -> Batches:
         return contracted(_close_pairs(pa.concat_batches(list(batches)), plan.distance))
 
-    return map_shards(dealt_by(sharded, "shard", shards), ["shard"], verified, LINK_LAYOUT)
+    # Stored, because a task that is run again may connect the same fingerprints by other links.
+    dealt = dealt_by(sharded, "shard", shards)
+    return checkpoint(map_shards(dealt, ["shard"], verified, LINK_LAYOUT))
 
 
 def _plan_entries(fingerprints: np.ndarray, plan: SearchPlan) -> Batches:
