@@ -31,7 +31,8 @@ from driftwatch.llm.tasks import (
 from driftwatch.llm.text import binaries, flat_bytes
 from driftwatch.session import checkpoint, shuffle_width
 
-_READ_AT_ONCE_BYTES = 8 * 2**20
+READ_AT_ONCE_BYTES = 8 * 2**20
+
 _MIN_SHARD_ENTRIES = 2**12
 
 # A block is compressed once, but lies on disk twice: as stored, and shuffled to meet its replies.
@@ -222,7 +223,7 @@ def _gathered(letters: Batches) -> Batches:
     for batch in letters:
         held.append(batch)
         size += batch.nbytes
-        if size >= _READ_AT_ONCE_BYTES:
+        if size >= READ_AT_ONCE_BYTES:
             yield pa.concat_batches(held)
             held, size = [], 0
     if held:

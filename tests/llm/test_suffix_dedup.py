@@ -10,11 +10,12 @@ import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from driftwatch.llm import suffix_dedup
+from driftwatch.llm import suffix_buckets
 from driftwatch.llm.anchors import Anchoring
 from driftwatch.llm.blocks import Sizes
 from driftwatch.llm.multikey_quicksort import multikey_quicksort
-from driftwatch.llm.suffix_dedup import Buckets, remove_repeated_passages
+from driftwatch.llm.suffix_buckets import Buckets
+from driftwatch.llm.suffix_dedup import remove_repeated_passages
 from tests.llm.corpus import TINY_SIZES, frame, odd_documents, prose, runs_of, with_clashing_columns
 
 
@@ -58,7 +59,7 @@ def test_equals_brute_force(spark, sizes):
 
 @pytest.mark.parametrize("size", [1, 7, 19])
 def test_equals_brute_force_on_two_letters(spark, monkeypatch, size):
-    monkeypatch.setattr(suffix_dedup, "MAX_RANGES", 3)
+    monkeypatch.setattr(suffix_buckets, "MAX_RANGES", 3)
     draw = random.Random(size)
     docs = [(id_, "".join(draw.choices("a\0", [3, 1], k=draw.randrange(200)))) for id_ in range(60)]
     result = remove_repeated_passages(frame(spark, docs), size, sizes=TINY_SIZES)
@@ -66,7 +67,7 @@ def test_equals_brute_force_on_two_letters(spark, monkeypatch, size):
 
 
 def test_a_bucket_that_overflows_loses_nothing(spark, monkeypatch):
-    monkeypatch.setattr(suffix_dedup, "SAMPLES_PER_RANGE", 0)
+    monkeypatch.setattr(suffix_buckets, "SAMPLES_PER_RANGE", 0)
     docs = overlapping_documents()
     result = remove_repeated_passages(frame(spark, docs), sizes=TINY_SIZES)
     assert found(result) == Counter(brute_force(docs, 50))
