@@ -31,7 +31,8 @@ def inference_log_stream(
 ) -> DataFrame:
     """Lands every inference exactly once in the store's log, by day, and counts what is stored.
 
-    Rows that another job has taken over from the same files are not stored again.
+    Rows that another job has taken over from the same files are not stored again, and rows that
+    other jobs scored into the log are not counted.
     """
     workspace = Workspace(spark, output_dir)
     store = FeatureStore(workspace)
@@ -39,6 +40,7 @@ def inference_log_stream(
     for_each_batch(inferences, "inference_log", workspace, settings.stream, store.append_logged)
     return (
         store.read(INFERENCES)
+        .where("NOT scored_here")
         .groupBy("event_date", "model_version")
         .agg(
             F.count("*").alias("row_count"),
