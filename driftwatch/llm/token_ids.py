@@ -6,6 +6,7 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from driftwatch.llm.arrays import bounds_of
@@ -17,6 +18,7 @@ CLOSING_MARKS = "\"')]»”’"
 
 _WORDS_PER_CALL = 256
 _BYTES_PER_BATCH = 2**16
+_REMEMBERED_BYTES = 40 * 2**20
 
 
 class Encoder:
@@ -30,13 +32,15 @@ class Encoder:
         self._described = np.zeros(size, bool)
         self._ends_sentence = np.zeros(size, bool)
         self._byte_lengths = np.zeros(size, np.int64)
+        self._known_words = pa.array([], pa.large_binary())
+        self._known_ids = pa.array([], pa.large_list(pa.uint32()))
         self._by_word = _is_cut_at_spaces(self._tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the texts end to end, and their bounds.
 
-        Where the tokenizer never looks across the start of a space, each distinct word is encoded
-        only once, which is several times faster.
+        Where the tokenizer never looks across the end of a word, each distinct word is encoded only
+        once, which is several times faster.
         """
         if not self._by_word:
             return self._encode_each(texts)
@@ -45,13 +49,25 @@ class Encoder:
         begins[bounds] = True
         cuts = np.flatnonzero(begins)
         words = binaries(data, cuts).dictionary_encode()
-        ids = self._encode_words(words.dictionary).take(words.indices)
+        ids = self._recall_or_encode(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, bounds)]
 
     def ends_sentence(self, ids: np.ndarray) -> np.ndarray:
         """Which of the ids, as `encode` gave them, are the last of a sentence or line."""
         return self._ends_sentence[ids]
 
+    def _recall_or_encode(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Those met first are remembered, as far as there is room."""
+        places = pc.index_in(self._known_words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, self._encode_words(new)])
+        if self._known_words.nbytes + new.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(entries)
+
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Runs of words are encoded as one text, and the ids are parted again by their lengths."""
         data, bounds = flat_bytes(words)
@@ -96,7 +112,7 @@ def _is_cut_at_spaces(tokenizer: Tokenizer) -> bool:
         and not any(getattr(tokenizer.model, name, True) for name in decorations)
         and all(
             added.content.isascii()
-            and " " not in added.content
+            and not set(added.content) & set(" \n.,")
             and not (added.lstrip or added.rstrip or added.single_word)
             for added in tokenizer.get_added_tokens_decoder().values()
         )
@@ -104,12 +120,16 @@ def _is_cut_at_spaces(tokenizer: Tokenizer) -> bool:
 
 
 def _begins_word(data: np.ndarray) -> np.ndarray:
-    """For each place and the end, whether a space there follows what is surely no white space.
+    """For each place and the end, whether byte-level splitting surely begins a piece there.
 
-    That is a visible ASCII character, or a two-byte one from U+00C0 on.
+    It does at a space or line break after what is no white space (visible ASCII, or a two-byte
+    character from U+00C0 on), and at a full stop or comma after a letter from a to z.
     """
     visible = (data > SPACE) & (data < 0x7F)
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+    before, here = data[:-1], data[1:]
+    after_letter = (before >= ord("a")) & (before <= ord("z"))
     begins = np.zeros(len(data) + 1, bool)
-    begins[1:-1] = visible[:-1] & (data[1:] == SPACE)
+    begins[1:-1] = visible[:-1] & ((here == SPACE) | (here == ord("\n")))
+    begins[1:-1] |= after_letter & ((here == ord(".")) | (here == ord(",")))
     return begins

@@ -19,7 +19,7 @@ from tests.llm.corpus import frame, odd_documents, prose, with_clashing_columns
 BYTE_LEVEL, WORD_LEVEL = (
     Path(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "word_bpe_49k.json")
 )
-FRAGMENTS = [*"ab é1.'\n\t \u0085 \x1c😀漢", " ", "  ", "'s", " the", "<|endoftext|>"]
+FRAGMENTS = [*"ab é1.,'\n\t \u0085 \x1c😀漢", " ", "  ", "'s", " the", "<|endoftext|>"]
 
 
 def sequences_of(pieces):
