@@ -18,13 +18,14 @@ from driftwatch.llm.examples import share_drawn
 from driftwatch.llm.tasks import Batches, broadcast, total_of, whole_text, with_text_columns
 from driftwatch.llm.text import ROW_BYTES, Characters, in_pieces
 from driftwatch.operators.ordered import top_rows
-from driftwatch.session import checkpoint, collect_bounded, local_frame, shuffle_width
+from driftwatch.session import checkpoint, collect_bounded, local_frame
 
 UNDETERMINED = "und"
 
 # A model holds a weight for each language and n-gram bucket, and is broadcast.
 MAX_LANGUAGES = 512
 
+_EXAMPLES_PER_TASK = 1_000
 _MAX_MATRIX_CELLS = 2**24
 _SOFTMAX_SHARPNESS = 4.0
 
@@ -149,7 +150,7 @@ def _balanced_sample(labelled: DataFrame, limit: int) -> tuple[tuple[str, ...],
     draw = share_drawn("text")
     thinned = labelled.join(known, "name").where(draw * F.col("texts") < 1.25 * quota + 100)
     first = top_rows(thinned.distinct(), ["language"], [draw, "text"], quota, "rank")
-    examples = first.select("language", "rank", "text").repartition(shuffle_width(spark))
+    examples = first.select("language", "rank", "text").repartition(limit // _EXAMPLES_PER_TASK + 1)
     return tuple(row["name"] for row in found), checkpoint(examples)
 
 
