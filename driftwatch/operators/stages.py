@@ -4,7 +4,7 @@ A version's stage is that of its last event. A model's *champion* is its highest
 Production and its *challenger* the highest in Staging.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from driftwatch.functions.labels import version_text
@@ -40,19 +40,16 @@ def mark_latest(stages: DataFrame) -> DataFrame:
 
 def contenders(events: DataFrame) -> DataFrame:
     """Per model, its champion as `production_version` and its challenger as `staging_version`."""
-    return (
-        current_stages(events)
-        .groupBy("model_name")
-        .agg(
-            F.expr(f"max(IF(stage = '{PRODUCTION}', version_no, NULL)) AS production_version"),
-            F.expr(f"max(IF(stage = '{STAGING}', version_no, NULL)) AS staging_version"),
-        )
+    return _leading_versions(events).selectExpr(
+        "model_name",
+        "champion.version_no AS production_version",
+        "challenger.version_no AS staging_version",
     )
 
 
 def loadable_versions(events: DataFrame) -> DataFrame:
     """Per model, what a server would load for Production and for Staging."""
-    slots = current_stages(events).selectExpr(
+    slots = _stages_by_model(events).selectExpr(
         "*", f"explode(array('{PRODUCTION}', '{STAGING}')) AS slot"
     )
     held = slots.groupBy("model_name", "slot").agg(
@@ -71,7 +68,8 @@ def loadable_versions(events: DataFrame) -> DataFrame:
 
 def staging_moves(events: DataFrame) -> DataFrame:
     """The moves that bring each model's highest unstaged version to Staging."""
-    newest = mark_latest(current_stages(events)).where(f"stage = '{UNSTAGED}' AND latest_in_stage")
+    versions = mark_latest(_stages_by_model(events))
+    newest = versions.where(f"stage = '{UNSTAGED}' AND latest_in_stage")
     return newest.select(*VERSION, F.lit(STAGING).alias("stage"), "run_id")
 
 
@@ -81,21 +79,53 @@ def promotion_moves(events: DataFrame, evaluations: DataFrame) -> DataFrame:
     An evaluation counts only while its two versions are still champion and challenger, so one that
     is stale or was applied already moves nothing.
     """
-    now = contenders(events).toDF("model_name", "champion", "challenger")
-    wins = evaluations.join(now, "model_name").where(
-        "should_promote AND staging_version = challenger AND production_version <=> champion"
+    wins = evaluations.join(_leading_versions(events), "model_name").where(
+        """should_promote AND staging_version = challenger.version_no
+        AND production_version <=> champion.version_no"""
     )
     moves = wins.selectExpr(
         "model_name",
-        f"stack(2, champion, '{ARCHIVED}', challenger, '{PRODUCTION}') AS (version_no, stage)",
+        f"stack(2, champion, '{ARCHIVED}', challenger, '{PRODUCTION}') AS (moved, stage)",
+    )
+    return moves.where("moved IS NOT NULL").select(
+        "model_name", "moved.version_no", "stage", "moved.run_id"
     )
-    return moves.join(current_stages(events).select(*VERSION, "run_id"), VERSION)
 
 
 def stage_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Per version, its `stage_before` and `stage_after`, given the events at two times."""
-    earlier = current_stages(before).selectExpr(*VERSION, "stage AS stage_before")
-    later = mark_latest(current_stages(after)).selectExpr(
-        *VERSION, "stage AS stage_after", "latest_in_stage"
+    both = before.selectExpr("*", "'before' AS seen").unionByName(
+        after.selectExpr("*", "'after' AS seen")
+    )
+    event = F.struct("changed_at", "event_id", "stage")
+
+    def stage(seen: str) -> Column:
+        return F.max(F.when(F.col("seen") == seen, event)).stage
+
+    versions = (
+        both.repartition("model_name")
+        .groupBy(*VERSION)
+        .agg(stage("before").alias("stage_before"), stage("after").alias("stage"))
+    )
+    return mark_latest(versions).dropna().withColumnRenamed("stage", "stage_after")
+
+
+def _stages_by_model(events: DataFrame) -> DataFrame:
+    """`current_stages` after one shuffle, which also serves every later step by model.
+
+    A model has a few events for each training run, however large its data.
+    """
+    return current_stages(events.repartition("model_name"))
+
+
+def _leading_versions(events: DataFrame) -> DataFrame:
+    """Per model, the `version_no` and `run_id` of its `champion` and of its `challenger`."""
+
+    def highest(stage: str) -> Column:
+        return F.max(F.when(F.col("stage") == stage, F.struct("version_no", "run_id")))
+
+    return (
+        _stages_by_model(events)
+        .groupBy("model_name")
+        .agg(highest(PRODUCTION).alias("champion"), highest(STAGING).alias("challenger"))
     )
-    return earlier.join(later, VERSION)
