@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import partial
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -124,14 +125,15 @@ class RequestStream:
         if champion is None:
             log.error("%s has no champion: valid requests get 503", name)
             return None, None
-        serving, shadowing = Version(str(champion), registry.load(name, champion)), None
         wanted = self.settings.stream.shadow_mode and SHADOW_ENDPOINT in self.endpoints
         if wanted and challenger is not None:
+            both = {str(champion): champion, f"{SHADOW_PREFIX}{challenger}": challenger}
             try:
-                shadowing = Version(f"{SHADOW_PREFIX}{challenger}", registry.load(name, challenger))
+                serving, shadowing = starmap(Version, registry.load_each(name, both).items())
+                return serving, shadowing
             except (FileNotFoundError, LookupError, ValueError, TooLargeError) as error:
-                log.warning("Serving without the challenger: %s", error)
-        return serving, shadowing
+                log.warning("Loading the champion without the challenger: %s", error)
+        return Version(str(champion), registry.load(name, champion)), None
 
     def _write(
         self, champion: Version | None, challenger: Version | None, batch: DataFrame, tag: Tag

@@ -142,10 +142,13 @@ def test_trouble_with_the_challenger_does_not_stop_the_responses(
     spark, tables, odd_rows, workspace, monkeypatch, trouble
 ):
     if trouble == "fails to score":
-        load, childless = Registry.load, Model({0: {0: Node("age", threshold=30.0)}})
-        monkeypatch.setattr(
-            Registry, "load", lambda self, name, v: childless if v == 10 else load(self, name, v)
-        )
+        load_each, childless = Registry.load_each, Model({0: {0: Node("age", threshold=30.0)}})
+
+        def with_broken_challenger(registry, name, versions):
+            broken = {key: childless for key, version in versions.items() if version == 10}
+            return load_each(registry, name, versions) | broken
+
+        monkeypatch.setattr(Registry, "load_each", with_broken_challenger)
     data_dir = tables(
         predict_requests=two_requests(SHADOW_ENDPOINT),
         stage_events=history((9, "Production"), (77 if trouble == "not saved" else 10, "Staging")),
