@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from driftwatch.operators.cleaning import clean_features
@@ -73,14 +73,16 @@ def ingest(source: DataFrame, workspace: Workspace) -> dict:
 
 
 def _store(fields: DataFrame, unreadable: DataFrame, workspace: Workspace) -> dict:
-    raw, rejected_rows = run_together(
+    ingested, rejected, row_count = Observation(), Observation(), F.count("*").alias("rows")
+    records = type_records(fields).observe(ingested, row_count, F.avg(LABEL).alias("high_share"))
+    run_together(
         workspace.spark,
-        lambda: workspace.raw.replace(type_records(fields)),
-        lambda: rejected_lines(workspace).replace(unreadable).count(),
+        lambda: workspace.raw.replace(records),
+        lambda: rejected_lines(workspace).replace(unreadable.observe(rejected, row_count)),
     )
-    rows, high_share = raw.agg(F.count("*"), F.avg(LABEL)).first()
+    rows, high_share = ingested.get["rows"], ingested.get["high_share"]
     shares = {"0": round(1 - high_share, 3), "1": round(high_share, 3)} if rows else {}
-    report = {"ingested_rows": rows, "rejected_rows": rejected_rows, "class_shares": shares}
+    report = {"ingested_rows": rows, "rejected_rows": rejected.get["rows"], "class_shares": shares}
     log.info("Ingested: %s", report)
     files.write_json(workspace.spark, workspace.location("reports/ingestion.json"), report)
     return report
