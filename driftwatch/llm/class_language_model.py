@@ -2,10 +2,10 @@
 
     P(word | previous) = P(class of word | class of previous) * P(word | class of word)
 
-Every word has its own exact count and emission probability, in a vocabulary that stays sharded over
-the cluster. Classes are learned for *units*: the end of a text, each frequent word, and pools of
-the rarer words by their ending, which move between classes together because one rare word says too
-little. Every token of every training document thus counts in the bigrams.
+Every word has its own exact count, class and emission probability, in a vocabulary that stays
+sharded over the cluster, and is exchanged between the classes by its own bigrams. The exchange
+starts from classes of *units*: the end of a text, each frequent word, and pools of the other words
+by their ending. An unseen word has no bigrams, and takes the commonest class in its pool.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from driftwatch.llm.arrays import mix, sums
+from driftwatch.llm.arrays import bounds_of, mix, sums
 from driftwatch.llm.blocks import (
     Blocks,
     Sizes,
@@ -29,9 +29,17 @@ from driftwatch.llm.blocks import (
     senders,
 )
 from driftwatch.llm.exchange_clustering import class_bigrams, exchange
+from driftwatch.llm.sharded_exchange import (
+    BIGRAMS_LAYOUT,
+    WORDS_LAYOUT,
+    bigram_letters,
+    exchange_words,
+    packed,
+    unpacked,
+)
 from driftwatch.llm.tasks import Batches, total_of
 from driftwatch.llm.text import Words, flat_bytes
-from driftwatch.session import checkpoint
+from driftwatch.session import checkpoint, release_shuffles
 
 RESULT_LAYOUT = (
     "n_tokens long, n_known long, train_tokens long, base_score double, score double,"
@@ -47,7 +55,10 @@ _TO_VOCABULARY = -1
 
 @dataclass(frozen=True)
 class Clustering:
-    """The shape of the model. `discount` is taken from each word's count to smooth it."""
+    """The shape of the model. `discount` is taken from each word's count to smooth it.
+
+    `frequent_words` and `pools` shape the start of the exchange, not which words it moves.
+    """
 
     classes: int = 32
     frequent_words: int = 1_500
@@ -92,16 +103,19 @@ def score_documents(
 
     def scored(rows: pa.RecordBatch, replies: pa.RecordBatch) -> list:
         tokens = _Tokens.of(rows)
-        counts = np.zeros(len(tokens.words), np.int64)
-        counts[content(replies, "entries", np.int32)] = content(replies, "counts", np.int64)
-        return model.score(tokens, counts)
+        counts, known = np.zeros(len(tokens.words), np.int64), content(replies, "entries", np.int32)
+        counts[known] = content(replies, "counts", np.int64)
+        classes = model.class_of_unit[model.units.of(tokens.words)]
+        classes[known] = content(replies, "classes", np.uint16)
+        return model.score(tokens, counts, classes)
 
     blocks = Blocks.of(marked, sizes, tokenized)
     counted = _count_words(blocks, sizes)
     vocabulary = counted.where(F.col("addressee") == _TO_VOCABULARY)
-    model = ClassModel.fitted_to(blocks, vocabulary, clustering)
     replies = counted.where(F.col("addressee") != _TO_VOCABULARY)
-    return blocks.with_columns(replies, scored, RESULT_LAYOUT, without=["text"])
+    model, classes = ClassModel.fitted_to(blocks, vocabulary, replies, clustering)
+    classified = _with_classes(replies, classes)
+    return blocks.with_columns(classified, scored, RESULT_LAYOUT, without=["text"])
 
 
 class _Tokens(NamedTuple):
@@ -142,7 +156,7 @@ class Units:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """All of the model but the words' counts. Its size doesn't depend on the corpus."""
+    """All of the model but the words' counts and classes. Its size doesn't depend on the corpus."""
 
     units: Units
     class_of_unit: np.ndarray
@@ -151,8 +165,10 @@ class ClassModel:
     discount: float
 
     @classmethod
-    def fitted_to(cls, blocks: Blocks, vocabulary: DataFrame, clustering: Clustering) -> Self:
-        """Counts the bigrams of units over all training tokens, and clusters the units."""
+    def fitted_to(
+        cls, blocks: Blocks, vocabulary: DataFrame, replies: DataFrame, clustering: Clustering
+    ) -> tuple[Self, DataFrame]:
+        """Clusters the units and then all words. Returns the model and each shard's classes."""
         units = Units(_most_frequent(vocabulary, clustering.frequent_words), clustering.pools)
         size = len(units)
 
@@ -165,13 +181,21 @@ class ClassModel:
             return cells
 
         def count_words(shards: Batches) -> np.ndarray:
-            return sum(np.bincount(units.of(_words(some)), minlength=size) for some in shards)
+            members = np.zeros((size, clustering.classes))
+            for some in shards:
+                np.add.at(members, (units.of(_words(some)), content(some, "classes", np.uint16)), 1)
+            return members
 
         bigrams = blocks.total_of(count_bigrams, size, size)
-        classes = exchange(bigrams, clustering.classes, clustering.max_sweeps)
-        members = np.bincount(classes, total_of(vocabulary, count_words, size), clustering.classes)
-        transitions = class_bigrams(bigrams, classes, clustering.classes)
-        return cls(units, classes, transitions, members, clustering.discount)
+        start = exchange(bigrams, clustering.classes, clustering.max_sweeps)
+        table = class_bigrams(bigrams, start, clustering.classes)
+        classes, firsts = _starting_classes(vocabulary, units, start), _first_ids(vocabulary)
+        if firsts[-1] > 1:
+            pairs = _word_bigrams(blocks, replies, firsts)
+            classes, table = exchange_words(classes, pairs, firsts, table, clustering.max_sweeps)
+        members = total_of(_with_classes(vocabulary, classes), count_words, size, len(table))
+        commonest = np.where(members.any(axis=1), members.argmax(axis=1), start)
+        return cls(units, commonest, table, members.sum(axis=0), clustering.discount), classes
 
     def transitions(self) -> np.ndarray:
         """`P(class | previous class)`, interpolated with the classes' shares (Witten and Bell)."""
@@ -189,9 +213,8 @@ class ClassModel:
         mass = np.maximum(counts - self.discount, 0) + shared[classes]
         return mass / (self.transition_counts.sum(axis=0) + 1)[classes]
 
-    def score(self, tokens: _Tokens, word_counts: np.ndarray) -> list:
-        """The result columns of a block, given the corpus counts of its words."""
-        word_classes = self.class_of_unit[self.units.of(tokens.words)]
+    def score(self, tokens: _Tokens, word_counts: np.ndarray, word_classes: np.ndarray) -> list:
+        """The result columns of a block, given the corpus counts and the classes of its words."""
         emitted = np.log10(np.append(1, self.emissions(word_classes, word_counts)))
         sequence = np.append(_END, word_classes)[tokens.numbers]
         moves = np.log10(self.transitions())[np.roll(sequence, 1), sequence]
@@ -212,7 +235,7 @@ class ClassModel:
 
 
 def _count_words(blocks: Blocks, sizes: Sizes) -> DataFrame:
-    """Letters that tell each block the counts of its known words, and the vocabulary itself."""
+    """Letters that tell each block its known words' counts and places, and the vocabulary."""
     shards = sizes.shards(blocks.stored.sparkSession, blocks.entries)
 
     def counted(block: int, rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -227,7 +250,10 @@ def _count_words(blocks: Blocks, sizes: Sizes) -> DataFrame:
         )
 
     letters = blocks.map(counted, letter_layout("words", "counts", "entries"))
-    return checkpoint(at_shards(letters, shards, _add_counts, letter_layout("entries", "counts")))
+    replies = at_shards(letters, shards, _add_counts, letter_layout("entries", "counts", "places"))
+    stored = checkpoint(replies)
+    release_shuffles(replies)
+    return stored
 
 
 def _add_counts(shard: int, readings: Iterator[Batches]) -> Batches:
@@ -242,8 +268,53 @@ def _add_counts(shard: int, readings: Iterator[Batches]) -> Batches:
         found = pc.index_in(_words(letters, "words"), words).fill_null(-1).to_numpy()
         known, entries = found >= 0, content(letters, "entries", np.int32)
         asking = senders(letters, "entries", np.int32)[known]
-        yield letters_to(asking, shard, entries=entries[known], counts=counts[found[known]])
-    yield letters_to(np.full(len(words), _TO_VOCABULARY), shard, entries=words, counts=counts)
+        at = found[known].astype(np.int32)
+        yield letters_to(asking, shard, entries=entries[known], counts=counts[at], places=at)
+    addressees, at = np.full(len(words), _TO_VOCABULARY), np.arange(len(words), dtype=np.int32)
+    yield letters_to(addressees, shard, entries=words, counts=counts, places=at)
+
+
+def _first_ids(vocabulary: DataFrame) -> np.ndarray:
+    """The id of each shard's first word, counting from 1, and then the id after the last word."""
+    sizes = dict(vocabulary.select("sender", F.octet_length("places")).collect())
+    lengths = [sizes.get(shard, 0) // 4 for shard in range(max(sizes, default=0) + 1)]
+    return 1 + bounds_of(np.array(lengths))
+
+
+def _starting_classes(vocabulary: DataFrame, units: Units, class_of_unit: np.ndarray) -> DataFrame:
+    def started(shards: Batches) -> Batches:
+        for shard in (some[at : at + 1] for some in shards for at in range(some.num_rows)):
+            words = Words.of_data(content(shard, "entries", np.uint8))
+            hashes, classes = words.hashes()[0] >> 1, class_of_unit[units.of(words.as_arrow())]
+            yield pa.record_batch(
+                {"shard": shard["sender"], "hashes": [packed(hashes)], "classes": [packed(classes)]}
+            )
+
+    return vocabulary.mapInArrow(started, WORDS_LAYOUT)
+
+
+def _word_bigrams(blocks: Blocks, replies: DataFrame, firsts: np.ndarray) -> DataFrame:
+    def counted(_: int, rows: pa.RecordBatch, mail: pa.RecordBatch) -> pa.RecordBatch:
+        words, numbers, _, is_learned = _Tokens.of(rows)
+        ids, known = np.zeros(1 + len(words), np.int64), 1 + content(mail, "entries", np.int32)
+        ids[known] = firsts[senders(mail, "places", np.int32)] + content(mail, "places", np.int32)
+        return bigram_letters(numbers[is_learned], ids, firsts)
+
+    return blocks.map_with(replies.drop("counts"), counted, BIGRAMS_LAYOUT)
+
+
+def _with_classes(letters: DataFrame, classes: DataFrame) -> DataFrame:
+    """The shards' letters with the `classes` of their words instead of their `places`."""
+
+    def looked_up(sent: pa.Table, shard: pa.Table) -> pa.Table:
+        own = unpacked(shard["classes"][0].as_py()).astype(np.uint16)
+        found = [own[np.frombuffer(at.as_py(), np.int32)].tobytes() for at in sent["places"]]
+        return sent.drop_columns("places").append_column(
+            "classes", pa.array(found, sent["places"].type)
+        )
+
+    together = letters.groupBy("sender").cogroup(classes.groupBy("shard"))
+    return together.applyInArrow(looked_up, letter_layout("entries", "counts", "classes"))
 
 
 def _most_frequent(vocabulary: DataFrame, limit: int) -> list[bytes]:

@@ -6,7 +6,10 @@ model of Brown et al. (1992), until hardly any moves.
 
 import numpy as np
 
-_SETTLED_SHARE = 0.01
+SETTLED_SHARE = 0.01
+
+# A gain below this share of the likelihood's largest term may be a rounding error.
+_ROUNDING = 1e-14
 
 
 def class_bigrams(bigrams: np.ndarray, assignment: np.ndarray, classes: int) -> np.ndarray:
@@ -26,11 +29,62 @@ def exchange(bigrams: np.ndarray, classes: int, max_sweeps: int) -> np.ndarray:
         before = assignment.copy()
         for word in by_frequency[counts[by_frequency] > 0]:
             _move(word, bigrams, assignment, table)
-        if counts[assignment != before].sum() <= _SETTLED_SHARE * counts.sum():
+        if counts[assignment != before].sum() <= SETTLED_SHARE * counts.sum():
             break
     return assignment
 
 
+def log_likelihood(table: np.ndarray) -> float:
+    """The part of the log likelihood that depends on the classes, given their bigrams."""
+    return _x_log_x(table).sum() - sum(_x_log_x(table.sum(axis=axis)).sum() for axis in (0, 1))
+
+
+def best_classes(
+    following: np.ndarray,
+    preceding: np.ndarray,
+    itself: np.ndarray,
+    old: np.ndarray,
+    table: np.ndarray,
+) -> np.ndarray:
+    """The best class for each of many words, were it the only one to leave its `old` class.
+
+    A word's rows count its neighbours by class, apart from the times that it follows `itself`.
+    As texts have ends, no row is all zeros.
+    """
+    words, in_class = np.arange(len(old)), table.sum(axis=1)
+    totals = following.sum(axis=1) + itself
+    distinct, which = np.unique(totals, return_inverse=True)
+    gains = (-2 * _growth(in_class, distinct[:, None]))[which]
+    gains[words, old] = -2 * _growth(in_class[old] - totals, totals)
+
+    within = following + preceding + itself[:, None]
+    word, to = np.nonzero(within > 0)
+    added = within[word, to]
+    gains[word, to] += _growth(table[to, to] - added * (to == old[word]), added)
+    gains += _gains_across(following, preceding, old, table)
+    gains += _gains_across(preceding, following, old, table.T)
+
+    best = 1 + gains[:, 1:].argmax(axis=1)
+    margin = 1e-9 + _ROUNDING * _x_log_x(table.sum())
+    return np.where(gains[words, best] > gains[words, old] + margin, best, old)
+
+
+def _gains_across(
+    side: np.ndarray, other_side: np.ndarray, old: np.ndarray, table: np.ndarray
+) -> np.ndarray:
+    """What each word, once out of its class, adds to each row of the table off the diagonal."""
+    word, beside = np.nonzero(side > 0)
+    counts, home, cells = side[word, beside], old[word], np.arange(len(word))
+    # Most counts are small, so that few pairs of count and class need logarithms.
+    distinct, which = np.unique(counts.astype(np.int64) * len(table) + beside, return_inverse=True)
+    terms = _growth(table.T[distinct % len(table)], distinct[:, None] // len(table))[which]
+    own = np.flatnonzero(beside == home)
+    terms[own] = _growth(table.T[beside[own]] - other_side[word[own]], counts[own, None])
+    terms[cells, home] = _growth(table[home, beside] - counts, counts)
+    terms[cells, beside] = 0
+    return np.add.reduceat(terms, np.searchsorted(word, np.arange(len(old))))
+
+
 def _move(word: int, bigrams: np.ndarray, assignment: np.ndarray, table: np.ndarray) -> None:
     """Takes the word out of its class and puts it into the best, keeping `table` up to date."""
     old, itself = assignment[word], bigrams[word, word]

@@ -62,6 +62,11 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def release_shuffles(rows: DataFrame) -> None:
+    """Lets Spark free the shuffles that led to the rows, once all that needs them is stored."""
+    rows._jdf.queryExecution().toRdd().cleanShuffleDependencies(True)
+
+
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     configured = spark.conf.get("spark.sql.shuffle.partitions")

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from driftwatch.llm.class_language_model import ClassModel, Clustering, Units, score_documents
-from driftwatch.llm.exchange_clustering import class_bigrams, exchange
+from driftwatch.llm.exchange_clustering import best_classes, class_bigrams, exchange
 from tests.llm.corpus import (
     TINY_SIZES,
     frame,
@@ -69,6 +69,36 @@ def test_held_out_grammar_is_likelier_than_unigrams_say_and_than_shuffled_words(
     assert all(row.perplexity > 100 for row in rows[120:])
 
 
+def test_rare_words_with_one_ending_are_classed_by_their_own_bigrams(spark):
+    count = 2 * Clustering().frequent_words
+    texts = [f"the n{n}xx sleeps we v{n}xx it" for n in range(count)] * 2
+    probes = [f"the {kind}{n}xx sleeps we v0xx it" for kind in "nv" for n in range(count)]
+    docs = frame(spark, enumerate(texts + probes))
+    rows = sorted(score_documents(docs, F.col("doc_id") < len(texts)).collect())
+    pairs = zip(rows[-2 * count : -count], rows[-count:], strict=True)
+    assert all(noun.score > verb.score + 3 for noun, verb in pairs)
+
+
+def test_scores_do_not_depend_on_blocks_or_shards(spark):
+    docs = [(id_, prose(id_, 4 * id_)) for id_ in range(30)]
+    whole = sorted(score_documents(frame(spark, docs, 1)).collect())
+    sharded = sorted(score_documents(frame(spark, docs), sizes=TINY_SIZES).collect())
+    assert [row.score for row in sharded] == pytest.approx([row.score for row in whole])
+
+
+def test_best_classes_equal_trying_every_move():
+    draw = np.random.default_rng(0)
+    sequence, bigrams = draw.zipf(1.3, 600) % 40, np.zeros((40, 40))
+    np.add.at(bigrams, (np.roll(sequence, 1), sequence), 1)
+    old, itself = np.append(0, draw.integers(1, 5, 39)), bigrams.diagonal()
+    others, table = bigrams - np.diag(itself), class_bigrams(bigrams, old, 5)
+    following, preceding = others @ np.eye(5)[old], others.T @ np.eye(5)[old]
+    chosen = best_classes(following[1:], preceding[1:], itself[1:], old[1:], table)
+    for word, best in enumerate(chosen, 1):
+        moves = {to: np.where(np.arange(40) == word, to, old) for to in range(1, 5)}
+        assert best == max(moves, key=lambda to: likelihood(bigrams, moves[to], 5))
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     (row,) = score_documents(frame(spark, [(1, "a b")]), F.lit(False)).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0)
