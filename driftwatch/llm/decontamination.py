@@ -6,6 +6,9 @@ each with a signature of its own (after Zhu et al., "LSH Ensemble", 2016). If a
 item's `q` shingles is in a document, however scattered, one hash function gives the item and some
 tile the same minimum with a chance of at least `t * q / (q + tile - 1)`. That fixes how many hash
 functions a partition needs. Candidates are then verified on the shingles themselves.
+
+An item shorter than a shingle is one shingle of its own length. It needs no signature: every window
+of that length in a document is looked up.
 """
 
 import functools
@@ -63,8 +66,9 @@ class Containment:
     def find_leaks(self, docs: DataFrame, items: DataFrame) -> DataFrame:
         """Adds `leaks`: the `item_id` and exact `containment` of each item in the text, sorted.
 
-        Case of A to Z and ASCII punctuation are ignored. Items and documents shorter than a shingle
-        match nothing. Items with the same text are all reported, and repeated rows of items once.
+        Case of A to Z and ASCII punctuation are ignored. An item shorter than a shingle must occur
+        whole, and one without words matches nothing. Items with the same text are all reported, and
+        repeated rows of items once.
         """
         given = items.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
         weight = F.sum(F.octet_length("text") + _INDEX_BYTES_PER_ITEM)
@@ -155,6 +159,34 @@ class SizePartition:
             yield from ((texts[start], item) for item in items[agreements >= _MIN_AGREEMENTS])
 
 
+@dataclass(frozen=True)
+class ShortItems:
+    """The items of one `length` below that of a shingle, in the order of their hashes."""
+
+    length: int
+    keys: np.ndarray
+    items: np.ndarray
+
+    @classmethod
+    def of(cls, words: Words, length: int) -> Self:
+        """Indexes those of the texts that have so many words."""
+        items = np.flatnonzero(np.diff(words.bounds) == length)
+        keys = window_hashes(*words.hashes(), length)[words.bounds[items]]
+        order = np.argsort(keys)
+        return cls(length, keys[order], items[order])
+
+    def candidates(self, words: Words, word_hashes: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The texts and items for which a window has the item's hash, each pair once."""
+        starts, bounds = words.windows(self.length)
+        keys = window_hashes(word_hashes, self.length)[starts]
+        firsts = np.searchsorted(self.keys, keys)
+        known = np.flatnonzero(self.keys.take(firsts, mode="clip") == keys)
+        counts = np.searchsorted(self.keys, keys[known], "right") - firsts[known]
+        texts = np.repeat(np.searchsorted(bounds, known, "right") - 1, counts)
+        pairs = np.unique(texts << 32 | self.items[ranges(firsts[known], counts)])
+        return zip(*np.divmod(pairs, 2**32), strict=True)
+
+
 @dataclass(frozen=True)
 class ItemIndex:
     """A block of items, each distinct sequence of words once with all its ids."""
@@ -163,6 +195,7 @@ class ItemIndex:
     texts: list[bytes]
     item_ids: list[list[int | None]]
     partitions: list[SizePartition]
+    short_items: list[ShortItems]
 
     @classmethod
     def of(cls, items: Iterable[tuple[int | None, str]], containment: Containment) -> Self:
@@ -172,7 +205,8 @@ class ItemIndex:
         for number, (item_id, _) in enumerate(given):
             ids_by_text[folded.of_text(number)].append(item_id)
         texts = list(ids_by_text)
-        hashes, bounds = containment.shingle_hashes(Words.of(pa.array(texts, pa.large_binary())))
+        words = Words.of(pa.array(texts, pa.large_binary()))
+        hashes, bounds = containment.shingle_hashes(words)
         sizes = np.array([len(containment.shingles(text)) for text in texts], np.int64)
         tiles = np.minimum(2 ** np.frexp(sizes)[1], _MAX_TILE)
         partitions = []
@@ -181,7 +215,9 @@ class ItemIndex:
             functions = containment.functions_needed(sizes[members].min(), tile)
             own = [hashes[bounds[member] : bounds[member + 1]] for member in members]
             partitions.append(SizePartition.of(members, own, tile, functions))
-        return cls(containment, texts, list(ids_by_text.values()), partitions)
+        lengths = np.unique(np.diff(words.bounds)[sizes == 0]).tolist()
+        short_items = [ShortItems.of(words, length) for length in lengths if length > 0]
+        return cls(containment, texts, list(ids_by_text.values()), partitions, short_items)
 
     def search(self, texts: pa.Array) -> list[list[tuple[int | None, float]]]:
         """For each text, the id and the containment of the items in it."""
@@ -190,14 +226,21 @@ class ItemIndex:
         for partition in self.partitions:
             for text, item in partition.candidates(hashes, bounds):
                 candidates[text].append(item)
+        word_hashes = words.hashes() if self.short_items else []
+        for short in self.short_items:
+            for text, item in short.candidates(words, *word_hashes):
+                candidates[text].append(item)
         verified = {text: self._verify(words.of_text(text), of) for text, of in candidates.items()}
         return [verified.get(text, []) for text in range(len(texts))]
 
     def _verify(self, text: bytes, items: list[int]) -> list[tuple[int | None, float]]:
         present, leaks = self.containment.shingles(text), []
         for item in items:
-            wanted = self.containment.shingles(self.texts[item])
-            if (share := len(wanted & present) / len(wanted)) >= self.containment.threshold:
+            if wanted := self.containment.shingles(self.texts[item]):
+                share = len(wanted & present) / len(wanted)
+            else:
+                share = float(b" " + self.texts[item] in b" " + text)
+            if share >= self.containment.threshold:
                 leaks += [(item_id, share) for item_id in self.item_ids[item]]
         return sorted(set(leaks), key=lambda leak: (leak[0] is not None, leak[0] or 0, leak[1]))
 

@@ -13,13 +13,18 @@ ITEMS = [(id_, prose(-id_, words)) for id_, words in enumerate([5, 6, 9, 14, 20,
 ITEMS += [(20, ITEMS[4][1]), ITEMS[5], (None, ITEMS[6][1]), (21, None), (22, ""), (23, "one")]
 
 
-def shingles_of(text):
+def shingles_of(text, length):
     words = re.findall(r"[a-z0-9\x80-\U0010ffff]+", lowered(text))
-    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+    return {tuple(words[at : at + length]) for at in range(len(words) - length + 1)}
+
+
+def longest_shingles_of(item):
+    return next(filter(None, (shingles_of(item, length) for length in range(5, 0, -1))), set())
 
 
 def leaks_in(text):
-    present, wanted = shingles_of(text), [(id_, shingles_of(item)) for id_, item in ITEMS]
+    present = set().union(*(shingles_of(text, length) for length in range(1, 6)))
+    wanted = [(id_, longest_shingles_of(item)) for id_, item in ITEMS]
     shares = {(id_, len(own & present) / len(own)) for id_, own in wanted if own}
     return tuple(sorted((leak for leak in shares if leak[1] >= 0.8), key=lambda leak: leak[0] or 0))
 
@@ -46,6 +51,25 @@ def test_equals_brute_force(spark, index_bytes):
     assert 50 < sum(bool(row.leaks) for row in found) < len(docs) - 40
 
 
+def test_items_shorter_than_a_shingle_are_found_whole(spark):
+    # The items and documents are made up for the test.
+    items = list(enumerate(["Zorp", "red fox", "Red, fox!", "a b c", "we ran far off", "?!"]))
+    expected = {
+        "zorp": [0],
+        "then the RED\nfox met a red fox and zorp": [0, 1, 2],
+        "a b c. We ran far off": [3, 4],
+        "zorps bred fox a c b we ran too far off": [],
+        "ends in red": [],
+        "fox begins": [],
+        "?!": [],
+        None: [],
+    }
+    docs = frame(spark, enumerate(expected), partitions=1)
+    found = Containment().find_leaks(docs, frame(spark, items).toDF("item_id", "text")).collect()
+    assert {row.text: [leak.item_id for leak in row.leaks] for row in found} == expected
+    assert {leak.containment for row in found for leak in row.leaks} == {1}
+
+
 def test_no_items_or_no_documents(spark):
     items, docs = frame(spark, ITEMS).toDF("item_id", "text"), frame(spark, ITEMS[:2])
     found = Containment().find_leaks(docs, items.limit(0))
