@@ -11,6 +11,8 @@ import numpy as np
 _FIRST, _SECOND = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
+_TABLE_PER_VALUE = 4
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scrambles 64-bit integers one to one, so that every bit depends on all the others."""
@@ -49,6 +51,21 @@ def sums(values: np.ndarray, bounds: np.ndarray, dtype: type = np.float64) -> np
     return totals
 
 
+def distinct_numbers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of integers from 0 on, rising, and each value's place among them.
+
+    They are sorted only if they lie too far apart to be marked in a table.
+    """
+    size = values.max(initial=0) + 1
+    if size > _TABLE_PER_VALUE * len(values):
+        return np.unique(values, return_inverse=True)
+    is_taken, places = np.zeros(size, bool), np.empty(size, np.int32)
+    is_taken[values] = True
+    distinct = np.flatnonzero(is_taken)
+    places[distinct] = np.arange(len(distinct))
+    return distinct, places.take(values)
+
+
 def run_bounds(*columns: np.ndarray) -> np.ndarray:
     """The bounds of the runs of neighbours that are equal in all the columns."""
     edge = np.ones(len(columns[0]) + 1, bool)

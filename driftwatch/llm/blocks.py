@@ -25,7 +25,9 @@ from driftwatch.llm.tasks import (
     by_text_bytes,
     by_value,
     dealt_by,
+    map_batches,
     map_shards,
+    release_memory,
     total_of,
 )
 from driftwatch.llm.text import binaries, flat_bytes
@@ -139,7 +141,7 @@ class Blocks:
         numbered = plain.withColumns(
             {"text": F.col("text").cast("string"), "row": F.monotonically_increasing_id()}
         )
-        stored = checkpoint(numbered.mapInArrow(pack, "block long, n long, payload binary"))
+        stored = checkpoint(map_batches(numbered, pack, "block long, n long, payload binary"))
         return cls(stored.drop("n"), stored.agg(F.sum("n")).first()[0] or 0, docs.schema)
 
     def map(self, work: Callable[[int, pa.RecordBatch], pa.RecordBatch], layout: str) -> DataFrame:
@@ -149,7 +151,7 @@ class Blocks:
         def each_block(batches: Batches) -> Batches:
             return (work(number, rows).cast(fields) for number, rows in _opened(batches))
 
-        return self.stored.mapInArrow(each_block, layout)
+        return map_batches(self.stored, each_block, layout)
 
     def total_of(self, partial: Callable[[Batches], np.ndarray], *shape: int) -> np.ndarray:
         """The sum of the arrays that `partial` makes of the blocks of each task."""
@@ -169,8 +171,13 @@ class Blocks:
             mail = pa.record_batch([c.combine_chunks() for c in letters.columns], letters.schema)
             return pa.Table.from_batches([work(number, rows, mail).cast(fields)])
 
+        def then_release(block: pa.Table, letters: pa.Table) -> pa.Table:
+            made = one_block(block, letters)
+            release_memory()
+            return made
+
         together = self.stored.groupBy("block").cogroup(replies.groupBy("addressee"))
-        return together.applyInArrow(one_block, layout)
+        return together.applyInArrow(then_release, layout)
 
     def with_columns(
         self,

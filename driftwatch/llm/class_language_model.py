@@ -114,7 +114,9 @@ def score_documents(
     vocabulary = counted.where(F.col("addressee") == _TO_VOCABULARY)
     replies = counted.where(F.col("addressee") != _TO_VOCABULARY)
     model, classes = ClassModel.fitted_to(blocks, vocabulary, replies, clustering)
-    classified = _with_classes(replies, classes)
+    counts_alone = vocabulary.withColumns({name: F.lit(b"") for name in ("entries", "places")})
+    classified = _with_classes(replies.unionByName(counts_alone), classes)
+    classified = classified.where(F.col("addressee") != _TO_VOCABULARY)
     return blocks.with_columns(classified, scored, RESULT_LAYOUT, without=["text"])
 
 
@@ -235,7 +237,7 @@ class ClassModel:
 
 
 def _count_words(blocks: Blocks, sizes: Sizes) -> DataFrame:
-    """Letters that tell each block its known words' counts and places, and the vocabulary."""
+    """Letters that tell each block its known words' places, and the vocabulary with its counts."""
     shards = sizes.shards(blocks.stored.sparkSession, blocks.entries)
 
     def counted(block: int, rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -268,8 +270,8 @@ def _add_counts(shard: int, readings: Iterator[Batches]) -> Batches:
         found = pc.index_in(_words(letters, "words"), words).fill_null(-1).to_numpy()
         known, entries = found >= 0, content(letters, "entries", np.int32)
         asking = senders(letters, "entries", np.int32)[known]
-        at = found[known].astype(np.int32)
-        yield letters_to(asking, shard, entries=entries[known], counts=counts[at], places=at)
+        at, no_counts = found[known].astype(np.int32), np.zeros((len(asking), 0), np.uint8)
+        yield letters_to(asking, shard, entries=entries[known], counts=no_counts, places=at)
     addressees, at = np.full(len(words), _TO_VOCABULARY), np.arange(len(words), dtype=np.int32)
     yield letters_to(addressees, shard, entries=words, counts=counts, places=at)
 
@@ -304,14 +306,23 @@ def _word_bigrams(blocks: Blocks, replies: DataFrame, firsts: np.ndarray) -> Dat
 
 
 def _with_classes(letters: DataFrame, classes: DataFrame) -> DataFrame:
-    """The shards' letters with the `classes` of their words instead of their `places`."""
+    """The shards' letters with the `counts` and `classes` of their words instead of their `places`.
+
+    The letters must include the vocabulary, where alone the counts are stored.
+    """
 
     def looked_up(sent: pa.Table, shard: pa.Table) -> pa.Table:
-        own = unpacked(shard["classes"][0].as_py()).astype(np.uint16)
-        found = [own[np.frombuffer(at.as_py(), np.int32)].tobytes() for at in sent["places"]]
-        return sent.drop_columns("places").append_column(
-            "classes", pa.array(found, sent["places"].type)
-        )
+        counts = sent["counts"][pc.index(sent["addressee"], _TO_VOCABULARY).as_py()]
+        known = {
+            "counts": np.frombuffer(counts.as_py(), np.int64),
+            "classes": unpacked(shard["classes"][0].as_py()).astype(np.uint16),
+        }
+        places = [np.frombuffer(at.as_py(), np.int32) for at in sent["places"]]
+        told = sent.drop_columns(["counts", "places"])
+        for name, own in known.items():
+            found = pa.array([own[at].tobytes() for at in places], sent["places"].type)
+            told = told.append_column(name, found)
+        return told
 
     together = letters.groupBy("sender").cogroup(classes.groupBy("shard"))
     return together.applyInArrow(looked_up, letter_layout("entries", "counts", "classes"))

@@ -6,6 +6,8 @@ model of Brown et al. (1992), until hardly any moves.
 
 import numpy as np
 
+from driftwatch.llm.arrays import bounds_of, distinct_numbers
+
 SETTLED_SHARE = 0.01
 
 # A gain below this share of the likelihood's largest term may be a rounding error.
@@ -54,13 +56,11 @@ def best_classes(
     words, in_class = np.arange(len(old)), table.sum(axis=1)
     totals = following.sum(axis=1) + itself
     distinct, which = np.unique(totals, return_inverse=True)
-    gains = (-2 * _growth(in_class, distinct[:, None]))[which]
+    gains = (-2 * _growth(in_class, distinct[:, None])).take(which, axis=0)
     gains[words, old] = -2 * _growth(in_class[old] - totals, totals)
 
-    within = following + preceding + itself[:, None]
-    word, to = np.nonzero(within > 0)
-    added = within[word, to]
-    gains[word, to] += _growth(table[to, to] - added * (to == old[word]), added)
+    word, to, added = _filled(following + preceding + itself[:, None])
+    gains[word, to] += _growth(table.diagonal()[to] - added * (to == old[word]), added)
     gains += _gains_across(following, preceding, old, table)
     gains += _gains_across(preceding, following, old, table.T)
 
@@ -73,16 +73,42 @@ def _gains_across(
     side: np.ndarray, other_side: np.ndarray, old: np.ndarray, table: np.ndarray
 ) -> np.ndarray:
     """What each word, once out of its class, adds to each row of the table off the diagonal."""
-    word, beside = np.nonzero(side > 0)
-    counts, home, cells = side[word, beside], old[word], np.arange(len(word))
+    size, (word, beside, counts) = len(table), _filled(side)
     # Most counts are small, so that few pairs of count and class need logarithms.
-    distinct, which = np.unique(counts.astype(np.int64) * len(table) + beside, return_inverse=True)
-    terms = _growth(table.T[distinct % len(table)], distinct[:, None] // len(table))[which]
+    kinds, which = distinct_numbers(counts.astype(np.int64) * size + beside)
+    amounts, columns = np.divmod(kinds, size)
+    terms = _x_log_x(table.T[columns] + amounts[:, None]) - _x_log_x(table.T)[columns]
+    terms[np.arange(len(kinds)), columns] = 0
+    gains = _sums_of_rows(terms, which, np.bincount(word, minlength=len(old)))
+
+    # A word's own bigrams leave the column and the row of its class with it.
+    home = old[word]
     own = np.flatnonzero(beside == home)
-    terms[own] = _growth(table.T[beside[own]] - other_side[word[own]], counts[own, None])
-    terms[cells, home] = _growth(table[home, beside] - counts, counts)
-    terms[cells, beside] = 0
-    return np.add.reduceat(terms, np.searchsorted(word, np.arange(len(old))))
+    cell, to, taken = _filled(other_side[word[own]])
+    before, added = table[to, home[own[cell]]], counts[own[cell]]
+    gains[word[own[cell]], to] += _growth(before - taken, added) - _growth(before, added)
+    returned = _growth(table[home, beside] - counts, counts)
+    returned[own] = 0
+    gains[np.arange(len(old)), old] = np.bincount(word, returned, len(old))
+    return gains
+
+
+def _sums_of_rows(rows: np.ndarray, chosen: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The sum of each list of chosen rows: first all the lists' first rows, then their second."""
+    order = np.argsort(-lengths)
+    starts, totals = bounds_of(lengths)[order], np.zeros((len(lengths), rows.shape[1]))
+    for place, longer in enumerate(len(lengths) - np.bincount(lengths).cumsum()[:-1]):
+        totals[:longer] += rows.take(chosen.take(starts[:longer] + place), axis=0)
+    in_order = np.empty_like(totals)
+    in_order[order] = totals
+    return in_order
+
+
+def _filled(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, the column and the value of each count above 0."""
+    cells = np.flatnonzero(counts > 0)
+    rows = cells // counts.shape[1]
+    return rows, cells - rows * counts.shape[1], counts.take(cells)
 
 
 def _move(word: int, bigrams: np.ndarray, assignment: np.ndarray, table: np.ndarray) -> None:

@@ -14,15 +14,17 @@ import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame
 
-from driftwatch.llm.arrays import bounds_of, owners, run_bounds, sums
+from driftwatch.llm.arrays import bounds_of, distinct_numbers, ranges, run_bounds, sums
 from driftwatch.llm.exchange_clustering import SETTLED_SHARE, best_classes, log_likelihood
-from driftwatch.session import checkpoint, release_shuffles
+from driftwatch.session import checkpoint
 
 BIGRAMS_LAYOUT = "shard long, keys binary, counts binary"
 WORDS_LAYOUT = "shard long, hashes binary, classes binary"
 
-_OWN = -1
+# The senders of a shard's letters to itself: its words' classes after a step, and before it.
+_OWN, _EARLIER = -1, -2
 _CELLS_AT_ONCE = 2**16
+_SUMMED_AT_ONCE = 256
 
 # The packed arrays of a shard, and its letters by sender.
 _Shard = dict[str, bytes]
@@ -40,17 +42,27 @@ class _Tally(NamedTuple):
 def packed(numbers: np.ndarray) -> bytes:
     """Integers from 0 on, compressed with their bytes grouped by significance."""
     width = np.min_scalar_type(numbers.max(initial=0)).itemsize
-    planes = numbers.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T.tobytes()
+    narrow = numbers.astype(f"u{width}")
+    planes = b"".join((narrow >> 8 * place).astype(np.uint8) for place in range(width))
     header = bytes([width]) + len(numbers).to_bytes(7)
     return header + pa.compress(planes, "zstd", asbytes=True)
 
 
 def unpacked(data: bytes) -> np.ndarray:
     """The inverse of `packed`."""
+    return _narrow(data).astype(np.int64)
+
+
+def _narrow(data: bytes) -> np.ndarray:
+    """Packed integers in the smallest unsigned type that holds them."""
     width, count = data[0], int.from_bytes(data[1:8])
-    planes = np.frombuffer(pa.decompress(data[8:], width * count, "zstd", asbytes=True), np.uint8)
-    numbers = np.stack(list(planes.reshape(width, count)), axis=1)
-    return numbers.ravel().view(f"<u{width}").astype(np.int64)
+    planes = pa.decompress(memoryview(data)[8:], width * count, "zstd", asbytes=True)
+    *lower, highest = np.frombuffer(planes, np.uint8).reshape(width, count)
+    numbers = highest.astype(f"u{width}")
+    for plane in reversed(lower):
+        numbers <<= 8
+        numbers |= plane
+    return numbers
 
 
 def bigram_letters(sequence: np.ndarray, ids: np.ndarray, firsts: np.ndarray) -> pa.RecordBatch:
@@ -63,9 +75,9 @@ def bigram_letters(sequence: np.ndarray, ids: np.ndarray, firsts: np.ndarray) ->
     tokens = ranks[sequence]
     sides = [(2 * tokens + side) * len(ids) + np.roll(tokens, 2 * side - 1) for side in (0, 1)]
     pairs, counts = np.unique(np.stack(sides)[:, tokens > 0], return_counts=True)
-    rows, neighbours = np.divmod(pairs, len(ids))
-    shards = (np.searchsorted(firsts, ids, "right") - 1)[rows >> 1]
-    keys = (2 * (ids[rows >> 1] - firsts[shards]) + (rows & 1)) * firsts[-1] + ids[neighbours]
+    rows, homes = pairs // len(ids), np.searchsorted(firsts, ids, "right") - 1
+    leading = (2 * (ids - firsts[homes])[:, None] + (0, 1)) * firsts[-1]
+    shards, keys = homes.take(rows >> 1), leading.take(rows) + ids.take(pairs - rows * len(ids))
     bounds = run_bounds(shards)
     runs = list(map(slice, bounds, bounds[1:]))
     return pa.record_batch(
@@ -87,23 +99,30 @@ def exchange_words(
     dropped and they take turns in two halves, chosen by hash so that the sharding doesn't matter.
     """
     shards = _stored_shards(words, bigrams, firsts)
-    release_shuffles(bigrams)
     mail = shards.flatMap(_first_letters).partitionBy(shards.getNumPartitions())
+    steps = []
     for _ in range(max_sweeps):
-        moved_tokens, turns = 0, [(0, 0)]
+        moved_tokens, turns, dropped = 0, [(0, 0)], None
         while turns:
             bits, ending = turns.pop()
-            sent = _step(shards, mail, table, bits, ending)
-            after = _tally(shards, mail, sent, table)
+            if dropped is None:
+                sent = _step(shards, mail, table, bits, ending)
+            else:
+                sent = _half_step(shards, dropped, bits, ending)
+            steps.append(sent)
+            after, dropped = _tally(shards, sent, table), None
             if log_likelihood(after.table) > log_likelihood(table):
                 mail, table, moved_tokens = sent, after.table, moved_tokens + after.moved_tokens
             elif after.moved_words > 1 and bits < 63:
                 turns += [(bits + 1, ending), (bits + 1, ending | 1 << bits)]
+                dropped = sent
         if moved_tokens <= SETTLED_SHARE * table.sum():
             break
     classes = mail.filter(_is_own).mapValues(lambda letter: letter[1])
-    layout = "shard long, classes binary"
-    return checkpoint(words.sparkSession.createDataFrame(classes, layout)), table
+    stored = checkpoint(words.sparkSession.createDataFrame(classes, "shard long, classes binary"))
+    for sent in steps:
+        sent.cleanShuffleDependencies()
+    return stored, table
 
 
 def _stored_shards(words: DataFrame, bigrams: DataFrame, firsts: np.ndarray) -> RDD:
@@ -124,6 +143,9 @@ def _stored_shards(words: DataFrame, bigrams: DataFrame, firsts: np.ndarray) ->
 
     letters = words.unionByName(bigrams, allowMissingColumns=True).rdd
     dealt = letters.map(lambda row: (row.shard, row.asDict())).partitionBy(len(firsts) - 1)
+    # Once the bigrams are dealt, the shuffles that they were counted from can make room.
+    dealt.context.runJob(dealt, lambda own: [sum(1 for _ in own)], [0])
+    letters.cleanShuffleDependencies(blocking=True)
     shards = dealt.mapPartitionsWithIndex(gather, preservesPartitioning=True)
     shards.checkpoint()
     # Any job writes the whole checkpoint, and a job on one partition computes the least twice.
@@ -150,27 +172,28 @@ def _linked(number: int, keys: np.ndarray, counts: np.ndarray, firsts: np.ndarra
     is_other = ids != firsts[number] + (rows >> 1)
     itself = np.zeros(size, np.int64)
     itself[rows[~is_other] >> 1] = counts[~is_other]
-    rows = rows[is_other]
-    distinct, places = np.unique(np.append(0, ids[is_other]), return_inverse=True)
+    rows, counts = rows[is_other], counts[is_other]
+    distinct, places = distinct_numbers(np.append(0, ids[is_other]))
     homes = (np.searchsorted(firsts, distinct, "right") - 1)[places[1:]]
     wanted = np.sort((homes * size + (rows >> 1))[homes >= 0])
     arrays = {"itself": itself, "wanted": np.diff(wanted[run_bounds(wanted)[:-1]], prepend=0)}
     for side, name in enumerate(("following", "preceding")):
-        on_side = rows & 1 == side
+        on_side = np.flatnonzero(rows & 1 == side)
         arrays[f"{name} lengths"] = np.bincount(rows[on_side] >> 1, minlength=size)
         arrays[f"{name} places"] = places[1:][on_side]
-        arrays[f"{name} counts"] = counts[is_other][on_side]
+        arrays[f"{name} counts"] = counts[on_side]
     return {name: packed(values) for name, values in arrays.items()}
 
 
 def _first_letters(numbered: tuple[int, _Shard]) -> Iterator[tuple]:
     number, shard = numbered
-    return _letters(number, shard, unpacked(shard["classes"]))
+    return _letters(number, shard, _narrow(shard["classes"]), shard["classes"])
 
 
-def _letters(number: int, shard: _Shard, classes: np.ndarray) -> Iterator[tuple]:
+def _letters(number: int, shard: _Shard, classes: np.ndarray, earlier: bytes) -> Iterator[tuple]:
     """Tells each shard the classes of its words' neighbours here, and this one all of them."""
     yield number, (_OWN, packed(classes))
+    yield number, (_EARLIER, earlier)
     addressees, words = np.divmod(unpacked(shard["wanted"]).cumsum(), len(classes))
     for start, end in itertools.pairwise(run_bounds(addressees)):
         yield int(addressees[start]), (number, packed(classes[words[start:end]]))
@@ -180,69 +203,112 @@ def _is_own(addressed: tuple) -> bool:
     return addressed[1][0] == _OWN
 
 
-def _at_shards(shards: RDD, mail: RDD, work: Callable[[int, _Shard, list], Iterator]) -> RDD:
-    """What `work` makes of each shard and the letters to it."""
+def _at_shards(shards: RDD, mail: RDD, work: Callable[[int, _Shard, _Letters], Iterator]) -> RDD:
+    """What `work` makes of each shard and the letters to it, which share a partition."""
+
+    def each_shard(number: int, addressed: Iterable[tuple]) -> Iterator:
+        held = [item for _, item in addressed]
+        letters = dict(item for item in held if isinstance(item, tuple))
+        for shard in (item for item in held if isinstance(item, dict)):
+            yield from work(number, shard, letters)
 
-    def each_shard(grouped: tuple) -> Iterator:
-        number, ((shard,), letters) = grouped
-        return work(number, shard, list(letters))
+    together = shards.union(mail).partitionBy(shards.getNumPartitions())
+    return together.mapPartitionsWithIndex(each_shard)
 
-    return shards.cogroup(mail, shards.getNumPartitions()).flatMap(each_shard)
 
+def _neighbours(
+    shard: _Shard, letters: _Letters, *sides: str, of: np.ndarray | None = None
+) -> Iterator[tuple]:
+    """For each side: how many neighbours each word has there, their classes and their counts.
 
-def _neighbours(shard: _Shard, letters: _Letters, *sides: str) -> Iterator[tuple]:
-    """For each side: how many neighbours each word has there, their classes and their counts."""
+    With a mask, they are those `of` the words that it marks.
+    """
     senders = sorted(sender for sender in letters if sender >= 0)
-    told = np.concatenate([[0], *(unpacked(letters[sender]) for sender in senders)])
+    told = np.concatenate([np.zeros(1, np.uint8), *(_narrow(letters[at]) for at in senders)])
     for side in sides:
-        lengths, places, counts = (shard[f"{side} {n}"] for n in ("lengths", "places", "counts"))
-        yield unpacked(lengths), told[unpacked(places)], unpacked(counts)
+        lengths = unpacked(shard[f"{side} lengths"])
+        places, counts = _narrow(shard[f"{side} places"]), _narrow(shard[f"{side} counts"])
+        if of is not None and not of.all():
+            links = np.repeat(of, lengths)
+            lengths, places, counts = lengths[of], places[links], counts[links]
+        yield lengths, told.take(places), counts
+
+
+def _has_turn(shard: _Shard, bits: int, ending: int) -> np.ndarray:
+    return unpacked(shard["hashes"]) & (2**bits - 1) == ending
 
 
 def _step(shards: RDD, mail: RDD, table: np.ndarray, bits: int, ending: int) -> RDD:
     """The letters after the words whose hashes have that `ending` of so many `bits` have moved."""
-    size = len(table)
 
-    def by_class(lengths: np.ndarray, classes: np.ndarray, counts: np.ndarray) -> Iterator:
-        bounds = bounds_of(lengths)
-        for some in pieces(len(lengths)):
-            links, own = slice(bounds[some.start], bounds[some.stop]), lengths[some]
-            cells = np.bincount(owners(own) * size + classes[links], counts[links], len(own) * size)
-            yield cells.reshape(-1, size)
-
-    def pieces(words: int) -> list[slice]:
-        cuts = [*range(0, words, max(_CELLS_AT_ONCE // size, 1)), words]
-        return list(map(slice, cuts, cuts[1:]))
-
-    def move(number: int, shard: _Shard, received: list) -> Iterator[tuple]:
-        letters, itself = dict(received), unpacked(shard["itself"])
-        old = unpacked(letters[_OWN])
-        sides = itertools.starmap(by_class, _neighbours(shard, letters, "following", "preceding"))
-        best = [
-            best_classes(following, preceding, itself[some], old[some], table)
-            for some, following, preceding in zip(pieces(len(old)), *sides, strict=True)
-        ]
-        has_turn = unpacked(shard["hashes"]) & (2**bits - 1) == ending
-        return _letters(number, shard, np.where(has_turn, np.concatenate(best), old))
+    def move(number: int, shard: _Shard, letters: _Letters) -> Iterator[tuple]:
+        has_turn, classes = _has_turn(shard, bits, ending), unpacked(letters[_OWN])
+        sides = list(_neighbours(shard, letters, "following", "preceding", of=has_turn))
+        itself = unpacked(shard["itself"])[has_turn]
+        classes[has_turn] = _choices(sides, itself, classes[has_turn], table)
+        return _letters(number, shard, classes, letters[_OWN])
 
     return _at_shards(shards, mail, move).partitionBy(shards.getNumPartitions())
 
 
-def _tally(shards: RDD, mail: RDD, sent: RDD, table: np.ndarray) -> _Tally:
-    """Counts anew after the step that led from `mail`, with its `table`, to `sent`."""
-    size, earlier = len(table), _OWN - 1
+def _choices(
+    sides: list[tuple], itself: np.ndarray, old: np.ndarray, table: np.ndarray
+) -> np.ndarray:
+    """Each word's best class, given its `_neighbours` on both sides.
+
+    Most words occur once. Of those with the same class between the same two, one chooses for all.
+    """
+    size, bounds = len(table), [bounds_of(lengths) for lengths, _, _ in sides]
+    totals = sums(sides[0][2], bounds[0], np.int64) + itself
+    once, chooser = np.flatnonzero(totals == 1), np.arange(len(old))
+    context = old[once]
+    for (_, classes, _), starts in zip(sides, bounds, strict=True):
+        context = context * size + classes[starts[once]]
+    distinct, alike = distinct_numbers(context)
+    speakers = np.empty(len(distinct), np.int64)
+    speakers[alike] = once
+    chooser[once] = speakers[alike]
+
+    def by_class(words: np.ndarray) -> Iterator[np.ndarray]:
+        for (lengths, classes, counts), starts in zip(sides, bounds, strict=True):
+            links = ranges(starts[words], lengths[words])
+            cells = np.repeat(np.arange(len(words)) * size, lengths[words]) + classes.take(links)
+            yield np.bincount(cells, counts.take(links), len(words) * size).reshape(-1, size)
+
+    # Words of like frequency go together, since they share most of their counts' logarithms.
+    choosing, best = np.flatnonzero(chooser == np.arange(len(old))), old.copy()
+    choosing, at_once = choosing[np.argsort(totals[choosing])], max(_CELLS_AT_ONCE // size, 1)
+    for start in range(0, len(choosing), at_once):
+        words = choosing[start : start + at_once]
+        best[words] = best_classes(*by_class(words), itself[words], old[words], table)
+    return best[chooser]
+
+
+def _half_step(shards: RDD, dropped: RDD, bits: int, ending: int) -> RDD:
+    """As `_step`, for part of the words of a step just dropped, whose choices therefore stand."""
+
+    def move(number: int, shard: _Shard, letters: _Letters) -> Iterator[tuple]:
+        chosen, old = _narrow(letters[_OWN]), _narrow(letters[_EARLIER])
+        classes = np.where(_has_turn(shard, bits, ending), chosen, old)
+        return _letters(number, shard, classes, letters[_EARLIER])
+
+    return _at_shards(shards, dropped, move).partitionBy(shards.getNumPartitions())
+
+
+def _tally(shards: RDD, sent: RDD, table: np.ndarray) -> _Tally:
+    """Counts anew after the step that led from `table` to the letters `sent`."""
+    size = len(table)
 
-    def count(_: int, shard: _Shard, received: list) -> Iterator[np.ndarray]:
-        letters, itself = dict(received), unpacked(shard["itself"])
-        own = unpacked(letters[_OWN])
+    def count(_: int, shard: _Shard, letters: _Letters) -> Iterator[np.ndarray]:
+        own, itself = unpacked(letters[_OWN]), unpacked(shard["itself"])
         ((lengths, classes, counts),) = _neighbours(shard, letters, "following")
         cells = np.bincount(np.repeat(own * size, lengths) + classes, counts, size * size)
         cells[:: size + 1] += np.bincount(own, itself, size)
-        moved = (sums(counts, bounds_of(lengths)) + itself)[own != unpacked(letters[earlier])]
+        moved = (sums(counts, bounds_of(lengths)) + itself)[own != _narrow(letters[_EARLIER])]
         yield np.append(cells, [len(moved), moved.sum()])
 
-    before = mail.filter(_is_own).mapValues(lambda letter: (earlier, letter[1]))
-    totals = _at_shards(shards, sent.union(before), count).treeReduce(np.add)
+    parts = _at_shards(shards, sent, count)
+    totals = parts.treeReduce(np.add, 1 + (shards.getNumPartitions() > _SUMMED_AT_ONCE))
     after = totals[:-2].reshape(size, size).copy()
     # A class is entered as often as it is left, and from an end whenever not from a word.
     after[0] = np.append(table[0, 0], (after.sum(axis=1) - after.sum(axis=0))[1:])

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from driftwatch.llm.arrays import bounds_of, run_bounds
 from driftwatch.llm.text import in_pieces, row_sizes
-from driftwatch.session import shuffle_width
+from driftwatch.session import release_shuffles, shuffle_width
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -37,17 +37,40 @@ def arrow_schema(layout: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(layout))
 
 
+def release_memory() -> None:
+    """Hands the memory that Arrow and NumPy have freed back to the system.
+
+    Spark keeps more Python workers than it runs tasks, and each would stay at its highest use.
+    """
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
+def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], layout: str) -> DataFrame:
+    """What `work` makes of each partition, in tasks that leave their workers small."""
+
+    def then_release(batches: Batches) -> Batches:
+        yield from work(batches)
+        release_memory()
+
+    return rows.mapInArrow(then_release, layout)
+
+
 def with_text_columns(
     docs: DataFrame, layout: str, compute: Callable[[pa.Array], Sequence], piece: int = PIECE_BYTES
 ) -> DataFrame:
     """Adds the columns that `compute` makes of each piece of texts. Nothing is shuffled."""
     fields = arrow_schema(layout)
 
-    @F.arrow_udf(StructType.fromDDL(layout))
-    def text_columns(texts: pa.Array) -> pa.Array:
+    def computed(texts: pa.Array) -> pa.Array:
         made = [pa.record_batch(list(compute(some)), fields) for some in in_pieces(texts, piece)]
         return pa.concat_batches(made).to_struct_array()
 
+    @F.arrow_udf(StructType.fromDDL(layout))
+    def text_columns(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(computed, batches)
+        release_memory()
+
     columns = text_columns(whole_text())
     return docs.withColumns({name: columns[name] for name in fields.names})
 
@@ -86,7 +109,7 @@ def map_shards(
         for shard, own in by_value(batches, shard_column):
             yield from (made.cast(fields) for made in work(shard, own) if made.num_rows)
 
-    return rows.sortWithinPartitions(*order).mapInArrow(each_shard, layout)
+    return map_batches(rows.sortWithinPartitions(*order), each_shard, layout)
 
 
 def total_of(rows: DataFrame, partial: Callable[[Batches], np.ndarray], *shape: int) -> np.ndarray:
@@ -110,8 +133,10 @@ def total_of(rows: DataFrame, partial: Callable[[Batches], np.ndarray], *shape:
         yield pa.record_batch({"stripe": [stripe], "cells": [cells.tobytes()]})
 
     parts = dealt_by(rows.mapInArrow(striped, layout), "stripe", stripes)
-    for row in map_shards(parts, ["stripe"], added, layout).collect():
+    summed = map_shards(parts, ["stripe"], added, layout)
+    for row in summed.collect():
         total[row.stripe :: stripes] = np.frombuffer(row.cells)
+    release_shuffles(summed)
     return total.reshape(shape)
 
 

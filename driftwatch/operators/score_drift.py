@@ -6,6 +6,8 @@ scores where the functions can't cross, those terms add up to a difference of tw
 only the scores in the remaining ranges are sorted, and the result is still exact.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,14 +16,18 @@ from driftwatch.operators.distances import MIN_DEVIATION
 from driftwatch.operators.drift import DISTANCE_THRESHOLD
 from driftwatch.operators.lookup import Lookup
 from driftwatch.operators.ordered import up_to_row
-from driftwatch.session import checkpoint
+from driftwatch.session import checkpoint, shuffle_width
 
 # No range then holds more than 100,000 distinct 32-bit floats, however the scores crowd together.
 RANGES_PER_DOUBLING = 128
 
+# The scores are sorted in as many tasks as give each about this many.
+ROWS_PER_TASK = 500_000
+
 _CHECK = ("model_version", "event_date")
 _SIDES = ("baseline", "current")
 _CONTEXT = ("baseline_rows", "current_rows", "baseline_below", "current_below")
+_PLACED_SCORE = ("range_no", *_CHECK, *_CONTEXT, "score")
 
 
 def score_drift(log: DataFrame, baseline_days: int) -> DataFrame:
@@ -92,23 +98,53 @@ def _summarize_ranges(scores: DataFrame, baseline_days: int) -> DataFrame:
     )
 
 
-def _areas_by_score(scores: DataFrame, ranges: DataFrame, baseline_days: int) -> DataFrame:
-    """What each distinct score within the given ranges adds to its check's `area`."""
+def _scores_within(scores: DataFrame, ranges: DataFrame, baseline_days: int) -> DataFrame:
+    """Each score once for every check that has its range, with a count of 1 on its side."""
     wanted = ranges.selectExpr(
         *_CHECK,
         "range_no",
         *_CONTEXT,
         f"explode(sequence(event_date - {baseline_days}, event_date)) AS scored_on",
     )
-    counted = (
+    return (
         Lookup.of_stored(wanted)
         .join(scores, ["model_version", "scored_on", "range_no"], "inner", "inference_id")
-        .groupBy("range_no", *_CHECK, *_CONTEXT, "score")
-        .agg(
-            F.expr("count_if(scored_on < event_date) AS baseline"),
-            F.expr("count_if(scored_on = event_date) AS current"),
+        .selectExpr(
+            *_PLACED_SCORE,
+            "int(scored_on < event_date) AS baseline",
+            "int(scored_on = event_date) AS current",
         )
     )
+
+
+def _dealt_by_range(scores: DataFrame, ranges: DataFrame, baseline_days: int) -> DataFrame:
+    """The scores within the ranges, in tasks whose size doesn't grow with the log.
+
+    Equal scores are counted first only in ranges too full for a task, where most must be repeats.
+    Elsewhere that would hold nearly every score in a hash table, once for each of its checks.
+    """
+    rows = F.col("baseline") + F.col("current")
+    is_crowded = rows > ROWS_PER_TASK
+    size, crowded = ranges.agg(
+        F.zeroifnull(F.sum(F.least(rows, F.lit(ROWS_PER_TASK)))), F.count_if(is_crowded)
+    ).first()
+    counted = _scores_within(scores, ranges.where(~is_crowded), baseline_days)
+    if crowded:
+        counted = counted.unionByName(
+            _scores_within(scores, ranges.where(is_crowded), baseline_days)
+            .groupBy(*_PLACED_SCORE)
+            .agg(*(F.sum(side).alias(side) for side in _SIDES))
+        )
+    tasks = max(math.ceil(size / ROWS_PER_TASK), shuffle_width(scores.sparkSession))
+    return counted.repartition(tasks, "range_no", *_CHECK)
+
+
+def _areas_by_score(scores: DataFrame, ranges: DataFrame, baseline_days: int) -> DataFrame:
+    """What the scores within the given ranges add to each check's `area`.
+
+    The terms of equal scores add up to the same in any order.
+    """
+    counted = _dealt_by_range(scores, ranges, baseline_days)
     so_far = up_to_row(Window.partitionBy("range_no", *_CHECK).orderBy("score"))
     reached = {side: F.col(f"{side}_below") + F.sum(side).over(so_far) for side in _SIDES}
     gap = reached["baseline"] / F.col("baseline_rows") - reached["current"] / F.col("current_rows")
