@@ -3,6 +3,7 @@
 Nodes are numbered as in `forest`. A row goes left if its bin is at most the split's last bin.
 """
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
@@ -11,6 +12,8 @@ from driftwatch.session import ship_with_tasks
 
 # Residuals are whole multiples of this step, so their sums are exact in any order.
 _STEP = 2.0**-20
+# A joint histogram of this size stays in the processor's cache.
+_JOINT_CELLS = 2**14
 
 # The bins of each feature, the labels as -1 or 1, the margins, and which rows the next tree sees.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
@@ -45,19 +48,46 @@ def advanced(block: Block, trees: Iterable[BinnedTree], share: float, seed: Sequ
 
 
 def histograms(
-    blocks: Iterable[Block], splits: Splits, leaves: Sequence[int], features: int, width: int
+    blocks: Iterable[Block], splits: Splits, leaves: Sequence[int], widths: Sequence[int]
 ) -> np.ndarray:
-    """By feature, leaf and bin: the drawn rows' residuals (real part) and number (imaginary)."""
-    cells = np.zeros((features, len(leaves) * width), complex)
+    """By feature, leaf and bin: the drawn rows' residuals (real part) and number (imaginary).
+
+    `widths` are the features' numbers of bins. A bundle of features shares one pass over the rows,
+    which fills their joint histogram; that of each feature is its sum over the others.
+    """
+    bundles = bundled(widths, _JOINT_CELLS // len(leaves))
+    joints = [np.zeros((len(leaves), *(widths[at] for at in own)), complex) for own in bundles]
+    cell_type = np.min_scalar_type(max(joint.size for joint in joints))
     for bins, signs, margins, drawn in blocks:
         places = _marks(bins, splits, {leaf: place for place, leaf in enumerate(leaves)})
         rows = np.flatnonzero(drawn & (places >= 0))
         residuals = signs.take(rows) - np.tanh(margins.take(rows) / 2)
-        amounts = (np.rint(residuals / _STEP) * _STEP).astype(float) + 1j
-        firsts = places.take(rows).astype(np.intp) * width
-        for own, column in zip(cells, bins):
-            np.add.at(own, firsts + column.take(rows), amounts)
-    return cells.reshape(features, len(leaves), width)
+        amounts = np.full(len(rows), 1j)
+        amounts.real = np.rint(residuals / _STEP) * _STEP
+        for bundle, joint in zip(bundles, joints):
+            cells = places.astype(cell_type)
+            for feature in bundle:
+                cells *= widths[feature]
+                cells += bins[feature]
+            np.add.at(joint.ravel(), cells.take(rows).astype(np.intp), amounts)
+    apart = np.zeros((len(widths), len(leaves), max(widths)), complex)
+    for bundle, joint in zip(bundles, joints):
+        for axis, feature in enumerate(bundle, start=1):
+            apart[feature, :, : widths[feature]] = np.einsum(joint, range(joint.ndim), [0, axis])
+    return apart
+
+
+def bundled(widths: Sequence[int], most_cells: int) -> list[list[int]]:
+    """The features in few groups, each with at most so many combinations of bins or one feature."""
+    bundles, sizes = [], [max(width, 2) for width in widths]
+    for feature in sorted(range(len(sizes)), key=lambda at: -sizes[at]):
+        for bundle in bundles:
+            if math.prod(sizes[at] for at in (*bundle, feature)) <= most_cells:
+                bundle.insert(0, feature)
+                break
+        else:
+            bundles.append([feature])
+    return bundles
 
 
 def _marks(bins: np.ndarray, splits: Splits, marks: Mapping[int, int]) -> np.ndarray:

@@ -44,7 +44,7 @@ def boost(
 ) -> tuple[Forest, list[float]]:
     """The trees for the examples' `features` of these names, and each one's share of the gain."""
     edges = _bin_edges(examples, row_count, settings.max_bins, seed)
-    width, seed = 1 + max(map(len, edges)), seed % 2**64
+    widths, seed = [1 + len(own) for own in edges], seed % 2**64
     start = _blocks(examples, row_count, edges).persist(_CACHED)
     trees, gains, cached = [], np.zeros(len(names)), []
     try:
@@ -53,7 +53,7 @@ def boost(
             blocks = _advanced(earlier, trees[since:], settings.row_share, (seed, number, 0))
             cached.append(blocks.persist(_CACHED))
             draws = np.random.default_rng((seed, number, 1))
-            splits, means, gained = _grow(blocks, len(names), width, settings, draws)
+            splits, means, gained = _grow(blocks, widths, settings, draws)
             # The first tree is fitted to the labels, the others to twice the residuals.
             scale, weight = (2, settings.learning_rate) if number else (1, 1)
             trees.append((splits, {leaf: 2 * scale * weight * means[leaf] for leaf in means}))
@@ -88,7 +88,7 @@ def _edges_of(column: np.ndarray, bins: int) -> np.ndarray:
 
 
 def _blocks(examples: DataFrame, row_count: int, edges: Sequence[np.ndarray]) -> RDD:
-    """Numbered blocks, in at most one task for each core. Their rows don't depend on the cluster."""
+    """Numbered blocks, in at most one task a core. Their rows don't depend on the cluster."""
     block_rows, label = BLOCK_ROWS, LABEL
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,11 +121,12 @@ def _advanced(blocks: RDD, trees: list[BinnedTree], share: float, seed: Sequence
 
 
 def _grow(
-    blocks: RDD, features: int, width: int, settings: ModelSettings, draws: np.random.Generator
+    blocks: RDD, widths: Sequence[int], settings: ModelSettings, draws: np.random.Generator
 ) -> tuple[Splits, dict[int, float], np.ndarray]:
     """One tree's splits, the mean residual in each leaf, and the gain from each feature."""
+    features = len(widths)
     splits, gains = {}, np.zeros(features)
-    level = _histograms(blocks, splits, [0], features, width)
+    level = _histograms(blocks, splits, [0], widths)
     totals = {0: level[0][0].sum()}
     for depth in range(1, settings.max_depth + 1):
         siblings = []
@@ -140,17 +141,17 @@ def _grow(
                 siblings.append((cells, *sorted(children, key=lambda child: totals[child].imag)))
         if not siblings or depth == settings.max_depth:
             break
-        level = _histograms(blocks, splits, [small for _, small, _ in siblings], features, width)
+        level = _histograms(blocks, splits, [small for _, small, _ in siblings], widths)
         level |= {large: parent - level[small] for parent, small, large in siblings}
     means = {leaf: float(total.real / max(total.imag, 1)) for leaf, total in totals.items()}
     return splits, means, gains
 
 
 def _histograms(
-    blocks: RDD, splits: Splits, leaves: Sequence[int], features: int, width: int
+    blocks: RDD, splits: Splits, leaves: Sequence[int], widths: Sequence[int]
 ) -> dict[int, np.ndarray]:
     def of_task(numbered: Iterator[tuple]) -> Iterator[np.ndarray]:
-        yield histograms((block for _, block in numbered), splits, leaves, features, width)
+        yield histograms((block for _, block in numbered), splits, leaves, widths)
 
     parts = blocks.mapPartitions(of_task)
     add_up = parts.treeReduce if blocks.getNumPartitions() > _SUMMED_AT_ONCE else parts.reduce
