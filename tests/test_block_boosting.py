@@ -1,6 +1,7 @@
 """Training on tables too large for MLlib. With lowered bounds, small tables count as large."""
 
 from dataclasses import replace
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -8,10 +9,12 @@ import pytest
 from driftwatch.config import DEFAULTS
 from driftwatch.operators import binned_trees, block_boosting, boosting
 from driftwatch.operators.trees import score
-from driftwatch.plans import training
+from driftwatch.plans import retraining, training
 from driftwatch.schema import FEATURE_TABLE
 from driftwatch.session import local_frame
-from tests.support import TINY, people
+from driftwatch.streaming import lifecycle
+from tests import brute_force
+from tests.support import TINY, delivery, people
 
 
 @pytest.fixture(autouse=True)
@@ -80,3 +83,16 @@ def test_tuning_fits_each_depth_once_on_all_training_rows(spark, tables, boosted
     rows = training.tune_classifier(spark, data_dir, tree_counts=(2, 4), depths=(3, 4)).collect()
     assert boosted == [480, 480]
     assert len(rows) == 4 and min(row.validation_auc for row in rows) >= 0.80
+
+
+def test_a_model_from_blocks_is_promoted_and_served(spark, tables, boosted):
+    request = {"endpoint": "/predict", "received_at": datetime(2025, 4, 28)}
+    requests = [
+        request | {"request_id": hours, "body": f'{{"age": 40, "hours_per_week": {hours}}}'}
+        for hours in (20, 56)
+    ]
+    given = {"features_train": earners(600), "features_test": earners(90)}
+    data_dir = tables(**given, predict_requests=requests)
+    rows = sorted(lifecycle.train_and_serve(spark, data_dir, settings=TINY).collect())
+    assert boosted == [600]
+    assert [(*row[:3], row.model_version) for row in rows] == [(20, 200, 0, "1"), (56, 200, 1, "1")]
