@@ -96,3 +96,11 @@ def test_a_model_from_blocks_is_promoted_and_served(spark, tables, boosted):
     rows = sorted(lifecycle.train_and_serve(spark, data_dir, settings=TINY).collect())
     assert boosted == [600]
     assert [(*row[:3], row.model_version) for row in rows] == [(20, 200, 0, "1"), (56, 200, 1, "1")]
+
+
+def test_importances_from_blocks_go_to_what_decides_income(spark, tables, boosted):
+    data_dir = tables(features_train=earners(600))
+    rows = training.feature_importance(spark, data_dir, settings=TINY).sort("importance_rank")
+    used = {row.feature: row.importance for row in rows.collect() if row.importance}
+    assert boosted == [600]
+    assert list(used) == ["age", "hours_per_week"] and sum(used.values()) == pytest.approx(1)
