@@ -104,3 +104,10 @@ def test_importances_from_blocks_go_to_what_decides_income(spark, tables, booste
     used = {row.feature: row.importance for row in rows.collect() if row.importance}
     assert boosted == [600]
     assert list(used) == ["age", "hours_per_week"] and sum(used.values()) == pytest.approx(1)
+
+
+def test_a_rerun_fits_in_blocks_again_only_after_a_change(spark, tables, workspace, boosted):
+    data_dir, deeper = tables(census_source=delivery(1)), TINY.changed(model={"max_depth": 3})
+    for settings, fits in ((TINY, 1), (deeper, 2), (deeper, 2)):
+        retraining.rerun_changed_stages(spark, data_dir, workspace.path, settings)
+        assert boosted == [64] * fits
