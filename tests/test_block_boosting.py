@@ -111,3 +111,11 @@ def test_a_rerun_fits_in_blocks_again_only_after_a_change(spark, tables, workspa
     for settings, fits in ((TINY, 1), (deeper, 2), (deeper, 2)):
         retraining.rerun_changed_stages(spark, data_dir, workspace.path, settings)
         assert boosted == [64] * fits
+
+
+def test_a_model_from_blocks_scores_every_test_row(spark, tables, boosted):
+    persons = earners(700)
+    data_dir = tables(features_train=persons[:600], features_test=persons[600:])
+    rows = training.train_classifier(spark, data_dir, settings=TINY).collect()
+    assert boosted == [600] and len(rows) == 100
+    assert brute_force.auc(*zip(*((row.income, row.prediction_proba) for row in rows))) >= 0.81
