@@ -119,3 +119,13 @@ def test_a_model_from_blocks_scores_every_test_row(spark, tables, boosted):
     rows = training.train_classifier(spark, data_dir, settings=TINY).collect()
     assert boosted == [600] and len(rows) == 100
     assert brute_force.auc(*zip(*((row.income, row.prediction_proba) for row in rows))) >= 0.81
+
+
+def test_drift_is_answered_by_one_fit_in_blocks(spark, tables, boosted):
+    data_dir = tables(
+        reference_snapshot=people(9),
+        inference_log=people(9, sex="Male", race="White", occupation="Tech-support"),
+        census_raw=people(80, age=lambda i: 30 if i % 4 else 60),
+    )
+    summary = retraining.retrain_on_drift(spark, data_dir, settings=TINY).first()
+    assert boosted == [64] and summary.retrained and summary.staging_auc >= 0.75
