@@ -129,3 +129,14 @@ def test_drift_is_answered_by_one_fit_in_blocks(spark, tables, boosted):
     )
     summary = retraining.retrain_on_drift(spark, data_dir, settings=TINY).first()
     assert boosted == [64] and summary.retrained and summary.staging_auc >= 0.75
+
+
+def test_alerts_that_are_open_together_share_one_fit_in_blocks(spark, tables, boosted):
+    data_dir = tables(
+        reference_snapshot=people(9),
+        inference_log=people(9, sex="Male", race="White", occupation="Tech-support"),
+        census_source=delivery(1),
+    )
+    rows = lifecycle.retrain_from_alerts_stream(spark, data_dir, settings=TINY).collect()
+    assert boosted == [64] and len(rows) > 1
+    assert all(row.staging_version == "1" and row.staging_auc >= 0.75 for row in rows)
