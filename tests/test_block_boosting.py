@@ -140,3 +140,9 @@ def test_alerts_that_are_open_together_share_one_fit_in_blocks(spark, tables, bo
     rows = lifecycle.retrain_from_alerts_stream(spark, data_dir, settings=TINY).collect()
     assert boosted == [64] and len(rows) > 1
     assert all(row.staging_version == "1" and row.staging_auc >= 0.75 for row in rows)
+
+
+def test_only_passing_deliveries_reach_the_blocks(spark, tables, boosted):
+    data_dir = tables(census_source=delivery(1) + delivery(2, oldest=120))
+    summary = retraining.retrain_end_to_end(spark, data_dir, settings=TINY).first()
+    assert boosted == [64] and summary.promoted and summary.staging_auc >= 0.75
