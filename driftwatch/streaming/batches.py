@@ -9,6 +9,7 @@ checkpoint fails instead of mistaking new batches for old ones.
 from collections.abc import Callable, Sequence
 from functools import cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -23,6 +24,8 @@ from driftwatch.sources.workspace import Workspace
 
 SMALL_STATE_PARTITIONS = 8
 
+_FIXED_SETTING_ERRORS = ("CANNOT_MODIFY_CONFIG", "CANNOT_MODIFY_STATIC_CONFIG")
+
 
 def for_each_batch(
     rows: DataFrame,
@@ -53,7 +56,12 @@ def small_state_session(spark: SparkSession) -> SparkSession:
     """
     session = spark.newSession()
     for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(key, value)
+        try:
+            session.conf.set(key, value)
+        except AnalysisException as error:
+            # Such a setting belongs to the Spark context, which both sessions share.
+            if error.getCondition() not in _FIXED_SETTING_ERRORS:
+                raise
     session.conf.set("spark.sql.shuffle.partitions", SMALL_STATE_PARTITIONS)
     return session
 

@@ -277,3 +277,12 @@ def test_streams_agree_when_batches_are_too_large_to_broadcast_and_tables_are_co
     )
     with ThreadPoolExecutor(len(jobs)) as pool:
         list(pool.map(compare, jobs))
+
+
+def test_a_session_is_copied_although_a_builder_has_changed_a_fixed_setting(spark, tmp_path):
+    given = spark.newSession()
+    options = {"spark.checkpoint.dir": str(tmp_path), "own.setting": "kept"}
+    spark._get_j_spark_session_module(spark._jvm).applyModifiableSettings(
+        given._jsparkSession, options
+    )
+    assert batches.small_state_session(given).conf.get("own.setting") == "kept"
