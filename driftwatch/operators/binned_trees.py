@@ -3,8 +3,9 @@
 Nodes are numbered as in `forest`. A row goes left if its bin is at most the split's last bin.
 """
 
+import gc
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 import numpy as np
 
@@ -14,6 +15,8 @@ from driftwatch.session import ship_with_tasks
 _STEP = 2.0**-20
 # A joint histogram of this size stays in the processor's cache.
 _JOINT_CELLS = 2**14
+# A task makes far fewer objects than this, and an imported library more.
+_MOST_TRACKED_OBJECTS = 10_000
 
 # The bins of each feature, the labels as -1 or 1, the margins, and which rows the next tree sees.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
@@ -25,6 +28,17 @@ BinnedTree = tuple[Splits, Mapping[int, float]]
 ship_with_tasks(__name__)
 
 
+def settle_worker() -> None:
+    """Hides a worker's libraries from the garbage collector. Call it before reading any block.
+
+    A worker collects garbage after every task, and going through all that it has imported takes
+    longer than counting a level of a tree.
+    """
+    if len(gc.get_objects()) > _MOST_TRACKED_OBJECTS:
+        gc.collect()
+        gc.freeze()
+
+
 def to_bins(features: np.ndarray, labels: np.ndarray, edges: Sequence[np.ndarray]) -> np.ndarray:
     """For each example, the bins of its features and then its label."""
     columns = [*map(np.searchsorted, edges, features.T), labels]
@@ -93,14 +107,18 @@ def bundled(widths: Sequence[int], most_cells: int) -> list[list[int]]:
 def _marks(bins: np.ndarray, splits: Splits, marks: Mapping[int, int]) -> np.ndarray:
     """The mark of the leaf that each row reaches, or -1, worked out from the leaves upward."""
     narrowest = np.min_scalar_type(-len(marks) - 1).type
-
-    def below(node: int) -> np.ndarray:
-        if node not in splits:
-            return narrowest(marks.get(node, -1))
-        (feature, last), left, right = splits[node], below(2 * node + 1), below(2 * node + 2)
-        return right + (bins[feature] <= last).view(np.int8) * (left - right)
-
-    return below(0) if splits else np.full(bins.shape[1], below(0))
+    reached = _below(0, bins, splits, lambda leaf: narrowest(marks.get(leaf, -1)))
+    return reached if splits else np.full(bins.shape[1], reached)
+
+
+def _below(node: int, bins: np.ndarray, splits: Splits, mark_of: Callable) -> np.ndarray:
+    # Nested in `_marks`, this would refer to itself and so keep each block alive after its turn.
+    if node not in splits:
+        return mark_of(node)
+    feature, last = splits[node]
+    left = _below(2 * node + 1, bins, splits, mark_of)
+    right = _below(2 * node + 2, bins, splits, mark_of)
+    return right + (bins[feature] <= last).view(np.int8) * (left - right)
 
 
 def _bin_type(edges: Sequence[np.ndarray]) -> np.dtype:

@@ -21,6 +21,7 @@ from driftwatch.operators.binned_trees import (
     Splits,
     advanced,
     histograms,
+    settle_worker,
     to_bins,
     to_block,
 )
@@ -151,6 +152,7 @@ def _histograms(
     blocks: RDD, splits: Splits, leaves: Sequence[int], widths: Sequence[int]
 ) -> dict[int, np.ndarray]:
     def of_task(numbered: Iterator[tuple]) -> Iterator[np.ndarray]:
+        settle_worker()
         yield histograms((block for _, block in numbered), splits, leaves, widths)
 
     parts = blocks.mapPartitions(of_task)

@@ -1,5 +1,7 @@
 """Training on tables too large for MLlib. With lowered bounds, small tables count as large."""
 
+import gc
+import weakref
 from dataclasses import replace
 from datetime import datetime
 
@@ -59,6 +61,39 @@ def test_features_that_share_a_pass_get_their_own_exact_histograms(widths):
     assert len(binned_trees.bundled(widths, 2**13)) < len(widths)
 
 
+def test_a_block_is_freed_after_its_turn_without_the_garbage_collector():
+    seen, alive = [], []
+
+    def blocks():
+        for _ in range(9):
+            bins = np.zeros((2, 5), np.uint8)
+            seen.append(weakref.ref(bins))
+            alive.append(sum(block() is not None for block in seen))
+            yield bins, np.ones(5, np.int8), np.zeros(5), np.ones(5, bool)
+
+    gc.disable()
+    try:
+        binned_trees.histograms(blocks(), {0: (0, 1)}, [1], (4, 4))
+    finally:
+        gc.enable()
+    assert len(alive) == 9 and max(alive) <= 2
+
+
+def test_workers_do_not_search_their_libraries_for_garbage(spark, tmp_path, monkeypatch):
+    tasks, burdened = (spark.sparkContext.accumulator(0) for _ in range(2))
+    histograms = block_boosting.histograms
+
+    def noted(*arguments):
+        tasks.add(1)
+        burdened.add(int(len(gc.get_objects()) > 12_000))
+        return histograms(*arguments)
+
+    monkeypatch.setattr(block_boosting, "histograms", noted)
+    prepared = boosting.prepare(local_frame(spark, earners(600), FEATURE_TABLE))
+    boosting.fit(prepared, TINY.model, 42, str(tmp_path / "fit"))
+    assert tasks.value > 0 and burdened.value == 0
+
+
 def test_blocks_give_the_scores_of_mllib_when_nothing_is_drawn(spark, tmp_path, monkeypatch):
     rows = local_frame(spark, earners(600), FEATURE_TABLE)
     settings = replace(DEFAULTS.model, n_estimators=4, max_depth=3, row_share=1, feature_share=1)
