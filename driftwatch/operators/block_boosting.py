@@ -11,7 +11,6 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,10 +42,10 @@ _CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 def boost(
     examples: DataFrame, row_count: int, names: Sequence[str], settings: ModelSettings, seed: int
 ) -> tuple[Forest, list[float]]:
-    """The trees for the examples' `features` of these names, and each one's share of the gain."""
-    edges = _bin_edges(examples, row_count, settings.max_bins, seed)
+    """The trees for the examples' columns of these names, and each one's share of the gain."""
+    edges = _bin_edges(examples.select(*names), row_count, settings.max_bins, seed)
     widths, seed = [1 + len(own) for own in edges], seed % 2**64
-    start = _blocks(examples, row_count, edges).persist(_CACHED)
+    start = _blocks(examples, row_count, names, edges).persist(_CACHED)
     trees, gains, cached = [], np.zeros(len(names)), []
     try:
         for number in range(settings.n_estimators):
@@ -68,10 +67,10 @@ def boost(
     return forest, (gains / (gains.sum() or 1)).tolist()
 
 
-def _bin_edges(examples: DataFrame, row_count: int, bins: int, seed: int) -> list[np.ndarray]:
+def _bin_edges(features: DataFrame, row_count: int, bins: int, seed: int) -> list[np.ndarray]:
     size = max(bins**2, _MIN_EDGE_ROWS)
-    drawn = examples.sample(min(size / row_count, 1.0), seed).select(vector_to_array("features"))
-    sample = np.array([row[0] for row in collect_bounded(drawn, 2 * size, "sampled examples")])
+    drawn = features.sample(min(size / row_count, 1.0), seed)
+    sample = np.array(collect_bounded(drawn, 2 * size, "sampled examples"), float)
     return [_edges_of(column, bins) for column in sample.T]
 
 
@@ -88,14 +87,19 @@ def _edges_of(column: np.ndarray, bins: int) -> np.ndarray:
     return np.array(chosen)
 
 
-def _blocks(examples: DataFrame, row_count: int, edges: Sequence[np.ndarray]) -> RDD:
+def _blocks(
+    examples: DataFrame, row_count: int, names: Sequence[str], edges: Sequence[np.ndarray]
+) -> RDD:
     """Numbered blocks, in at most one task a core. Their rows don't depend on the cluster."""
     block_rows, label = BLOCK_ROWS, LABEL
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, held = None, []
         for batch in batches:
-            features = batch["features"].flatten().to_numpy().reshape(batch.num_rows, -1)
+            columns = [batch[name].to_numpy(zero_copy_only=False) for name in names]
+            features = np.array(columns, float).T
+            if np.isnan(features).any():
+                raise ValueError("features must not be null or NaN")
             binned = to_bins(features, batch[label].to_numpy(), edges)
             numbers, starts = np.unique(batch["row"].to_numpy() // block_rows, return_index=True)
             for own, rows in zip(numbers.tolist(), np.split(binned, starts[1:])):
@@ -108,7 +112,7 @@ def _blocks(examples: DataFrame, row_count: int, edges: Sequence[np.ndarray]) ->
             yield pa.record_batch({"number": [number], "rows": [b"".join(held)]})
 
     numbered = examples.select(
-        vector_to_array("features").alias("features"),
+        *names,
         F.expr(f"IF({LABEL} IN (0, 1), {LABEL}, raise_error('labels must be 0 or 1')) AS {LABEL}"),
         F.monotonically_increasing_id().alias("row"),
     )

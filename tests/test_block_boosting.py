@@ -7,6 +7,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from driftwatch.config import DEFAULTS
 from driftwatch.operators import binned_trees, block_boosting, boosting
@@ -141,6 +142,19 @@ def test_importances_from_blocks_go_to_what_decides_income(spark, tables, booste
     assert list(used) == ["age", "hours_per_week"] and sum(used.values()) == pytest.approx(1)
 
 
+def test_blocks_are_made_without_a_vector_for_each_row(spark, tables, boosted, monkeypatch):
+    monkeypatch.delattr(boosting, "VectorAssembler")
+    rows = training.feature_importance(spark, tables(features_train=earners(600)), settings=TINY)
+    assert boosted == [600] and rows.count() == 14
+
+
+def test_blocks_refuse_a_null_number(spark, tables):
+    persons = earners(600)
+    persons[7]["age"] = None
+    with pytest.raises(PythonException, match="features must not be null"):
+        training.feature_importance(spark, tables(features_train=persons), settings=TINY)
+
+
 def test_a_rerun_fits_in_blocks_again_only_after_a_change(spark, tables, workspace, boosted):
     data_dir, deeper = tables(census_source=delivery(1)), TINY.changed(model={"max_depth": 3})
     for settings, fits in ((TINY, 1), (deeper, 2), (deeper, 2)):
