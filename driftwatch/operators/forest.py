@@ -19,6 +19,9 @@ from driftwatch.session import ship_with_tasks
 
 LEAF = "leaf"
 
+# Trees repeat the same few splits, so a batch remembers its rows' sides, up to this size.
+_REMEMBERED_BYTES = 2**24
+
 ship_with_tasks(__name__)
 
 
@@ -75,6 +78,7 @@ class _Batch:
     def __init__(self, columns: Mapping[str, pa.Array], vocabulary: Sequence[str]) -> None:
         self.codes = {text: code for code, text in enumerate(vocabulary, start=1)}
         self.size = len(next(iter(columns.values())))
+        self.sides: dict[Node, np.ndarray] = {}
         self.columns = {}
         for name, column in columns.items():
             if name in TEXT_FEATURES:
@@ -100,9 +104,18 @@ class _Batch:
                 values.append(node.leaf_value)
             else:
                 left, right = reached.pop(2 * number + 1), reached.pop(2 * number + 2)
-                reached[number] = right + self._goes_left(node).view(np.int8) * (left - right)
+                reached[number] = right + self._side(node) * (left - right)
         return np.take(values, reached[0])
 
+    def _side(self, node: Node) -> np.ndarray:
+        """1 for the rows that go left and 0 for the others."""
+        side = self.sides.get(node)
+        if side is None:
+            side = self._goes_left(node).view(np.int8)
+            if len(self.sides) * self.size < _REMEMBERED_BYTES:
+                self.sides[node] = side
+        return side
+
     def _goes_left(self, node: Node) -> np.ndarray:
         column = self.columns[node.feature]
         if node.feature not in TEXT_FEATURES:

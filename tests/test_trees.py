@@ -3,9 +3,11 @@
 import math
 from random import Random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import Row
 
-from driftwatch.operators import trees
+from driftwatch.operators import forest, trees
 from driftwatch.operators.forest import LEAF, Node
 from driftwatch.operators.trees import Model
 from driftwatch.schema import FEATURE_TABLE
@@ -42,3 +44,25 @@ def test_scores_equal_those_of_a_walk(spark):
         for name, model in models.items():
             margin = sum(walk(tree, row) for tree in model.trees.values())
             assert row[name] == pytest.approx(1 / (1 + math.exp(-margin)), rel=1e-12)
+
+
+@pytest.mark.parametrize("room, comparisons", [(1_000, 3), (4, 1 + 2 * 10)])
+def test_a_repeated_split_is_compared_once_while_there_is_room(monkeypatch, room, comparisons):
+    splits = (Node("age", 30.0), Node("age", 31.0), Node("race", categories=("White",)))
+    stumps = {
+        i: {0: splits[i % 3], 1: Node(LEAF, leaf_value=i), 2: Node(LEAF, leaf_value=-1)}
+        for i in range(30)
+    }
+    rows = [Row(age=29 + i, race=TEXTS[i]) for i in range(4)]
+    compared, goes_left = [], forest._Batch._goes_left
+
+    def noted(batch, node):
+        compared.append(node)
+        return goes_left(batch, node)
+
+    monkeypatch.setattr(forest._Batch, "_goes_left", noted)
+    monkeypatch.setattr(forest, "_REMEMBERED_BYTES", room)
+    margins = forest.Scorer({"stumps": stumps}).margins(list(map(pa.array, zip(*rows))), ())
+    expected = [sum(walk(tree, row) for tree in stumps.values()) for row in rows]
+    assert margins.field("stumps").to_pylist() == expected
+    assert len(compared) == comparisons
