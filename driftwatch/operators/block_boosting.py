@@ -34,7 +34,8 @@ MIN_ROWS_PER_TASK = 200_000
 # As in MLlib, the edges of the bins come from a sample of this size. All rows are then binned.
 _MIN_EDGE_ROWS = 10_000
 # After so many trees the margins are worked out afresh, which keeps the blocks' lineage short.
-_TREES_PER_LINEAGE = 25
+# Doing so applies all earlier trees to every row again.
+_TREES_PER_LINEAGE = 50
 _SUMMED_AT_ONCE = 64
 _CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 

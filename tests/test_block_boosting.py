@@ -162,6 +162,19 @@ def test_a_rerun_fits_in_blocks_again_only_after_a_change(spark, tables, workspa
         assert boosted == [64] * fits
 
 
+def test_a_full_fit_seldom_applies_earlier_trees_again(spark, tmp_path, monkeypatch):
+    applied, advanced = [], block_boosting._advanced
+
+    def noted(blocks, trees, *rest):
+        applied.append(len(trees))
+        return advanced(blocks, trees, *rest)
+
+    monkeypatch.setattr(block_boosting, "_advanced", noted)
+    prepared = boosting.prepare(local_frame(spark, earners(100), FEATURE_TABLE))
+    boosting.fit(prepared, replace(DEFAULTS.model, max_depth=1), 42, str(tmp_path / "fit"))
+    assert len(applied) == 200 and sum(applied) < 500
+
+
 def test_a_model_from_blocks_scores_every_test_row(spark, tables, boosted):
     persons = earners(700)
     data_dir = tables(features_train=persons[:600], features_test=persons[600:])
