@@ -37,6 +37,7 @@ _MIN_EDGE_ROWS = 10_000
 # Doing so applies all earlier trees to every row again.
 _TREES_PER_LINEAGE = 50
 _SUMMED_AT_ONCE = 64
+_CODEC = "zstd"
 _CACHED = StorageLevel.MEMORY_AND_DISK_DESER
 
 
@@ -160,9 +161,17 @@ def _histograms(
         settle_worker()
         yield histograms((block for _, block in numbered), splits, leaves, widths)
 
-    parts = blocks.mapPartitions(of_task)
-    add_up = parts.treeReduce if blocks.getNumPartitions() > _SUMMED_AT_ONCE else parts.reduce
-    return dict(zip(leaves, add_up(np.add).swapaxes(0, 1)))
+    cells = _added_up(blocks.mapPartitions(of_task)).reshape(len(widths), len(leaves), -1)
+    return dict(zip(leaves, cells.swapaxes(0, 1)))
+
+
+def _added_up(parts: RDD) -> np.ndarray:
+    """The sum of the tasks' histograms, as a flat array."""
+    if parts.getNumPartitions() > _SUMMED_AT_ONCE:
+        return parts.treeReduce(np.add).ravel()
+    # Most bytes are zero, and a result that outgrows a worker's buffer arrives some 40 ms later.
+    sent = parts.map(lambda cells: (pa.compress(cells.tobytes(), _CODEC, True), cells.nbytes))
+    return sum(np.frombuffer(pa.decompress(*part, _CODEC), complex) for part in sent.collect())
 
 
 def _best_split(cells: np.ndarray, min_rows: int) -> tuple[float, int, int]:

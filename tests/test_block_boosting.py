@@ -1,12 +1,14 @@
 """Training on tables too large for MLlib. With lowered bounds, small tables count as large."""
 
 import gc
+import pickle
 import weakref
 from dataclasses import replace
 from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.errors import PythonException
 
 from driftwatch.config import DEFAULTS
@@ -183,6 +185,30 @@ def test_a_model_from_blocks_scores_every_test_row(spark, tables, boosted):
     assert brute_force.auc(*zip(*((row.income, row.prediction_proba) for row in rows))) >= 0.81
 
 
+def test_the_histograms_of_a_deep_level_travel_small_and_whole(spark, monkeypatch):
+    draws, widths = np.random.default_rng(0), [64] + [8] * 13
+    bins = draws.integers(0, widths, (500, 14)).T.astype(np.uint8)
+    block = bins, draws.choice(np.int8([-1, 1]), 500), draws.normal(size=500), np.ones(500, bool)
+    splits, leaves = {node: (node % 14, 3) for node in range(15)}, range(15, 31)
+    expected = binned_trees.histograms([block] * 2, splits, leaves, widths)
+    blocks = spark.sparkContext.parallelize([(0, block), (1, block)], 2)
+    sizes, collect = [], RDD.collect
+
+    def noted(parts):
+        results = collect(parts)
+        sizes.extend(len(pickle.dumps(result)) for result in results)
+        return results
+
+    def counted():
+        return np.stack([*block_boosting._histograms(blocks, splits, leaves, widths).values()], 1)
+
+    monkeypatch.setattr(RDD, "collect", noted)
+    assert (counted() == expected).all()
+    assert len(sizes) == 2 and max(sizes) < 2**16
+    monkeypatch.setattr(block_boosting, "_SUMMED_AT_ONCE", 1)
+    assert (counted() == expected).all()
+
+
 def test_drift_is_answered_by_one_fit_in_blocks(spark, tables, boosted):
     data_dir = tables(
         reference_snapshot=people(9),
