@@ -103,15 +103,22 @@ def side_by_side(reference: DataFrame, current: DataFrame, by: Sequence[str] = (
     )
 
 
-def profile_of(reference: DataFrame, current: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The profile of two whole tables, from one pass over each.
+def profile_of(
+    reference: DataFrame,
+    current: DataFrame,
+    features: Sequence[str],
+    counted: DataFrame | None = None,
+) -> DataFrame:
+    """The profile of two whole tables, from one pass over each unless `current` is `counted`.
 
     Numbers other than 32-bit integers can crowd anywhere, so they get blocks by their quantiles.
     """
-    profile = side_by_side(
-        with_every_feature(feature_values(reference, features), features),
-        feature_values(current, features),
-    )
+    if counted is None:
+        values = feature_values(current, features)
+    else:
+        values = counted.where(F.col("feature").isin(*features))
+    known = with_every_feature(feature_values(reference, features), features)
+    profile = side_by_side(known, values)
     kinds = (rows.schema[name].dataType for rows in (reference, current) for name in features)
     if any(isinstance(kind, FractionalType | LongType) for kind in kinds):
         return quantile_blocks(checkpoint(profile), "number")

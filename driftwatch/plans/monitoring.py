@@ -13,13 +13,14 @@ from driftwatch.operators import drift
 from driftwatch.operators.distances import compare
 from driftwatch.operators.inferences import last_days, logged_between
 from driftwatch.operators.value_counts import (
+    count_values,
     daily_counts,
     profile_of,
     reference_counts,
     shared_features,
 )
 from driftwatch.schema import MONITORED_FEATURES, NUMERIC_FEATURES
-from driftwatch.session import collect_bounded, local_frame
+from driftwatch.session import checkpoint, collect_bounded, local_frame
 from driftwatch.sources.alerts import AlertLog, write_report
 from driftwatch.sources.inputs import read_as_stored, read_input
 from driftwatch.sources.table import Table
@@ -56,26 +57,41 @@ def stored_checks(workspace: Workspace) -> Table:
     return workspace.table("drift_checks", layout, key=["run_date"])
 
 
+def count_window(inferences: DataFrame, settings: MonitoringSettings) -> DataFrame:
+    """Stores the counts of a check's logged values, to hold them against several references."""
+    features = _monitored_in(inferences)
+    current = last_days(inferences, settings.as_of, settings.window_days)
+    return checkpoint(count_values(_by_kind(current, features), features))
+
+
 def measure_drift(
-    reference: DataFrame, inferences: DataFrame, settings: MonitoringSettings
+    reference: DataFrame,
+    inferences: DataFrame,
+    settings: MonitoringSettings,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
-    """The one-row summary of a check on the monitored features that both tables have."""
-    features = shared_features(MONITORED_FEATURES, reference, inferences)
-    if not features:
-        raise ValueError("the reference and the inferences share no monitored feature")
+    """The one-row summary of a check on the monitored features that both tables have.
+
+    The inferences are not read again if `count_window` has `counted` them.
+    """
+    features = _monitored_in(reference, inferences)
     current = last_days(inferences, settings.as_of, settings.window_days)
     sides = (_by_kind(rows, features) for rows in (reference, current))
-    statistics = compare(profile_of(*sides, features))
+    statistics = compare(profile_of(*sides, features, counted))
     verdicts = drift.with_verdicts(statistics, settings.small_sample_tests)
     summary = drift.summarize(verdicts, settings.drift_threshold)
     return summary.withColumn("check_window_days", F.lit(settings.window_days))
 
 
 def run_check(
-    reference: DataFrame, inferences: DataFrame, workspace: Workspace, settings: MonitoringSettings
+    reference: DataFrame,
+    inferences: DataFrame,
+    workspace: Workspace,
+    settings: MonitoringSettings,
+    counted: DataFrame | None = None,
 ) -> dict:
     """Runs one check, reports on it unless its window is empty, and stores and returns it."""
-    summary = measure_drift(reference, inferences, settings).first().asDict(recursive=True)
+    summary = measure_drift(reference, inferences, settings, counted).first().asDict(recursive=True)
     report = write_report(workspace, settings.as_of, summary) if summary["current_rows"] else None
     dated = {"run_date": settings.as_of.date(), "report_path": report}
     table = stored_checks(workspace)
@@ -85,10 +101,14 @@ def run_check(
 
 
 def check_and_alert(
-    reference: DataFrame, inferences: DataFrame, workspace: Workspace, settings: MonitoringSettings
+    reference: DataFrame,
+    inferences: DataFrame,
+    workspace: Workspace,
+    settings: MonitoringSettings,
+    counted: DataFrame | None = None,
 ) -> dict:
     """As `run_check`, and drift raises an alert unless that check time has one already."""
-    check = run_check(reference, inferences, workspace, settings)
+    check = run_check(reference, inferences, workspace, settings, counted)
     if check["drift_detected"]:
         AlertLog(workspace).raise_alerts({in_utc(settings.as_of): check})
     return check
@@ -172,6 +192,13 @@ def _daily_verdicts(spark: SparkSession, data_dir: str, settings: Settings) -> D
     )
 
 
+def _monitored_in(*tables: DataFrame) -> list[str]:
+    features = shared_features(MONITORED_FEATURES, *tables)
+    if not features:
+        raise ValueError("the reference and the inferences share no monitored feature")
+    return features
+
+
 def _by_kind(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """The features as numbers or as text, whatever types their files happen to have."""
     kinds = {name: "DOUBLE" if name in NUMERIC_FEATURES else "STRING" for name in features}

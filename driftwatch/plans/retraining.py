@@ -16,7 +16,7 @@ from driftwatch.operators.profiling import fingerprint
 from driftwatch.plans.evaluation import evaluate
 from driftwatch.plans.features import build_features
 from driftwatch.plans.ingestion import ingest
-from driftwatch.plans.monitoring import check_and_alert, measure_drift
+from driftwatch.plans.monitoring import check_and_alert, count_window, measure_drift
 from driftwatch.plans.promotion import apply_evaluation_record
 from driftwatch.plans.training import train_and_register
 from driftwatch.plans.validation import release_batches
@@ -208,17 +208,31 @@ class RequestedTraining(TrainingJob):
 
 
 class TrainingFromRawRecords(RequestedTraining):
-    """A requested run that starts from the typed raw records, and ends with another drift check."""
+    """A requested run that starts from the typed raw records, and ends with another drift check.
+
+    That check reads the log only if its window is not given as `counted`.
+    """
 
     stages = TrainingJob.stages[1:]
 
+    def __init__(
+        self,
+        workspace: Workspace,
+        data_dir: str,
+        settings: Settings,
+        run_id: str,
+        counted: DataFrame | None = None,
+    ) -> None:
+        super().__init__(workspace, data_dir, settings, run_id)
+        self.counted = counted
+
     def run_and_sum_up(self) -> dict[str, Any]:
         """Adds `drift_score_after`, measured against the new baseline."""
         outcome = super().run_and_sum_up()
         if outcome["retrained"]:
             baseline = self.workspace.reference_snapshot.read()
             inferences = read_as_stored(self.spark, self.data_dir, "inference_log")
-            again = measure_drift(baseline, inferences, self.settings.monitoring)
+            again = measure_drift(baseline, inferences, self.settings.monitoring, self.counted)
             outcome["drift_score_after"] = again.select("drift_score").first()[0]
         return outcome
 
@@ -297,8 +311,9 @@ def retrain_on_drift(
     workspace, monitoring = Workspace(spark, output_dir), settings.monitoring
     inferences = read_as_stored(spark, data_dir, "inference_log")
     reference = read_as_stored(spark, data_dir, "reference_snapshot")
-    check = check_and_alert(reference, inferences, workspace, monitoring)
-    training = partial(TrainingFromRawRecords, workspace, data_dir, settings)
+    counted = count_window(inferences, monitoring)
+    check = check_and_alert(reference, inferences, workspace, monitoring, counted)
+    training = partial(TrainingFromRawRecords, workspace, data_dir, settings, counted=counted)
     outcome = answer_requests(workspace, training)
     if outcome is None:
         recorded = by_check_time(retrainings(workspace)).get(in_utc(monitoring.as_of))

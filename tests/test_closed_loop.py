@@ -70,6 +70,39 @@ def test_a_second_alert_on_unchanged_data_trains_a_second_version(spark, tables,
     assert outcomes == [(True, "1", True), (True, "2", False)]
 
 
+def test_the_check_after_retraining_does_not_read_the_log_again(spark, tables, monkeypatch):
+    data_dir = tables(
+        reference_snapshot=people(80, workclass="Private"),
+        inference_log=people(70, age=25, sex="Male"),
+        census_raw=people(80, age=25),
+    )
+    rows_read, read_as_stored = spark.sparkContext.accumulator(0), retraining.read_as_stored
+    read_by_first_check, answer_requests = [], retraining.answer_requests
+
+    def noted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    def read(session, folder, name):
+        rows = read_as_stored(session, folder, name)
+        if name == "reference_snapshot":
+            return rows.drop("sex")
+        return rows.mapInArrow(noted, rows.schema) if name == "inference_log" else rows
+
+    def answer(*arguments):
+        read_by_first_check.append(rows_read.value)
+        return answer_requests(*arguments)
+
+    monkeypatch.setattr(retraining, "read_as_stored", read)
+    monkeypatch.setattr(retraining, "answer_requests", answer)
+    summary = retraining.retrain_on_drift(spark, data_dir, settings=TINY).first()
+    # Only the new baseline has the one feature that still drifts.
+    scores = (summary.drift_score, summary.drift_score_after)
+    assert scores == pytest.approx((2 / 12, 1 / 13), abs=1e-6)
+    assert rows_read.value > 0 and read_by_first_check == [rows_read.value]
+
+
 def test_given_and_served_rows_are_each_logged_once_in_any_order(spark, tables, odd_rows):
     init, land = features.init_feature_store, inference_log.inference_log_stream
     serve, serve_both = serving.serve_predictions_stream, serving.serving_metrics_stream
