@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import FractionalType, IntegralType, LongType, NumericType
+from pyspark.sql.types import FractionalType, IntegralType, LongType, NumericType, StructField
 
 from driftwatch.functions.literals import array_of
 from driftwatch.functions.times import day_of
@@ -21,6 +21,9 @@ VALUE = ("feature", "number", "text")
 IS_PRESENT = "(number IS NOT NULL OR text IS NOT NULL)"
 COUNTS_LAYOUT = "feature string, number double, text string, rows bigint"
 
+_NO_VALUE = {"number": "double(NULL)", "text": "string(NULL)"}
+_FILLERS = {"number": "0D", "text": "''"}
+
 
 def shared_features(wanted: Iterable[str], *tables: DataFrame) -> list[str]:
     """The wanted columns that all the tables have."""
@@ -33,24 +36,36 @@ def feature_values(rows: DataFrame, features: Sequence[str], by: Sequence[str] =
 
     A feature is numeric or text by its column's type. NaN and infinities count as missing.
     """
-    schema, no_number, no_text = rows.schema, "double(NULL)", "string(NULL)"
     values = []
     for name in features:
-        kind = schema[name].dataType
-        if isinstance(kind, IntegralType):
-            value = f"double({name}), {no_text}"
-        elif isinstance(kind, NumericType):
-            value = f"IF(abs({name}) < double('Infinity'), double({name}), NULL), {no_text}"
-        else:
-            value = f"{no_number}, string({name})"
-        values.append(f"'{name}', {value}")
+        kind, value = _value_of(rows.schema[name])
+        values.append("'{}', {number}, {text}".format(name, **_NO_VALUE | {kind: value}))
     unpivot = f"stack({len(values)}, {', '.join(values)}) AS (feature, number, text)"
     return rows.selectExpr(*by, unpivot, "1L AS rows")
 
 
 def count_values(rows: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """The `rows` with each value of each feature, per group."""
-    return feature_values(rows, features, by).groupBy(*by, *VALUE).agg(F.count("*").alias("rows"))
+    """The `rows` with each value of each feature, per group.
+
+    Unlike `feature_values`, this builds no row for each value: it counts under the feature's place
+    in the list. The kind of value that a feature lacks is filled in meanwhile, since keys without
+    nulls are quicker to look up.
+    """
+    kinds, values = zip(*(_value_of(rows.schema[name]) for name in features))
+    keys, restored = {}, []
+    for kind, filler in _FILLERS.items():
+        cases = (f"WHEN {at} THEN {values[at]}" for at, own in enumerate(kinds) if own == kind)
+        chosen = f"CASE _place {' '.join(cases)} ELSE {filler} END" if kind in kinds else filler
+        keys[kind] = F.expr(chosen)
+        is_own = F.lit([own == kind for own in kinds])[F.col("_place")]
+        restored.append(F.when(is_own, F.col(kind)).alias(kind))
+    return (
+        rows.withColumn("_place", F.explode(F.lit(list(range(len(features))))))
+        .withColumns(keys)
+        .groupBy(*by, "_place", *keys)
+        .agg(F.count("*").alias("rows"))
+        .select(*by, F.lit(list(features))[F.col("_place")].alias("feature"), *restored, "rows")
+    )
 
 
 def with_every_feature(counts: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -152,3 +167,13 @@ def largest_share_changes(profile: DataFrame, count: int) -> DataFrame:
         "current_share",
         "current_share - reference_share AS share_change",
     )
+
+
+def _value_of(feature: StructField) -> tuple[str, str]:
+    """Whether the column gives a `number` or a `text`, and that value as SQL."""
+    name = feature.name
+    if isinstance(feature.dataType, IntegralType):
+        return "number", f"double({name})"
+    if isinstance(feature.dataType, NumericType):
+        return "number", f"IF(abs({name}) < double('Infinity'), double({name}), NULL)"
+    return "text", f"string({name})"
