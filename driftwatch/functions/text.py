@@ -41,7 +41,10 @@ def normalized_names(header: Column | str) -> Column:
 
 def parse_integer(text: Column) -> Column:
     """The 32-bit integer that padded text spells with an optional sign and digits, or null."""
-    return _spelled_as(text, _INTEGER).try_cast("int")
+    # Matching a pattern is slow, and needless where the text is just how its number is printed.
+    number = text.try_cast("int")
+    is_plain = number.cast("string") == F.trim(text)
+    return F.when(is_plain, number).otherwise(_spelled_as(text, _INTEGER).try_cast("int"))
 
 
 def truncate_decimal(text: Column) -> Column:
