dedup_inference_stream: shuffle each batch once

Symptom: Deduplicating a 43 MB log wrote and read 449 MB of shuffle.
Evidence: Whole rows were shuffled twice, 193 MB to find the first writes and 206 MB to gather them by folder, and sorted three times. Later batches also shuffled them to join the stored ids.
Fix: One range shuffle by folder and inference now serves the comparison, the stored ids and the write. A pilot sets the number of tasks and finds inferences written so often that they are reduced beforehand; it never decides a result.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 445 -> 456 s, shuffle 4.58 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.64 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 570 -> 71 MB; at 6 GB of input CPU 1715 -> 1831 s, shuffle 27.70 -> 10.48 GB, spill 8.32 -> 8.56 GB, read 4.82 -> 9.81 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 1107 -> 1074 MB; with hot keys, at 1 GB of input CPU 403 -> 438 s, shuffle 4.57 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.63 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 570 -> 71 MB.

@@ -32,7 +32,7 @@ def last_days(log: DataFrame, as_of: datetime, days: int) -> DataFrame:
 def first_writes(log: DataFrame, also_by: Sequence[Column | str] = ()) -> DataFrame:
     """The row with the lowest id of each request, and every row that belongs to no request."""
     unrelated = F.expr("IF(request_id IS NULL, inference_id, NULL)")
-    return top_rows(log, ["request_id", unrelated, *also_by], ["inference_id"], 1).drop("_rank")
+    return top_rows(log, [*also_by, "request_id", unrelated], ["inference_id"], 1).drop("_rank")
 
 
 def shadow_pairs(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:

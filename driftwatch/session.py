@@ -8,12 +8,14 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PILOT_ROWS_PER_PART = 100
+PILOT_ONE_IN = 1_000
 
 
 class TooLargeError(RuntimeError):
@@ -85,6 +87,18 @@ def pilot_sample(rows: DataFrame, parts: int) -> tuple[DataFrame, int]:
     return (rows.sample(size / total, seed=0) if size < total else rows), size
 
 
+def pilot_counts(rows: DataFrame, key: Column, limit: int) -> tuple[int, dict[Any, int]]:
+    """About how many rows there are, and how many have each of the `limit` commonest keys.
+
+    Both come from one pass, for rows that can't be counted unread. The key must not be null.
+    """
+    pilot = rows.sample(1 / PILOT_ONE_IN, seed=0).select(key.alias("key"))
+    largest = pilot.rollup("key").count().orderBy(F.desc("count")).take(limit + 1)
+    counts = {value: count * PILOT_ONE_IN for value, count in largest}
+    total = counts.pop(None, 0)
+    return total, counts
+
+
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetches a result that is small by design, and fails rather than fetch more than `limit`."""
     fetched = rows.take(limit + 1)

@@ -38,6 +38,13 @@ class Partitioning(NamedTuple):
     expression: str
 
 
+class KeyRanges(NamedTuple):
+    """A division of rows among tasks that keeps those of one key together."""
+
+    key: Sequence[str]
+    tasks: int
+
+
 def by_day(time: str) -> Partitioning:
     """Folders by the date of a timestamp."""
     return Partitioning("event_date", "date", f"CAST({time} AS DATE)")
@@ -143,12 +150,16 @@ class Table:
         live = self._live(without)
         return self._rows_of(live if parts is None else _within(live, parts))
 
-    def gathered(self, rows: DataFrame) -> DataFrame:
+    def gathered(self, rows: DataFrame, *, ranges: KeyRanges | None = None) -> DataFrame:
         """The rows arranged to make few files, for when a shuffle has scattered every partition.
 
-        Adaptive execution still splits a heavy partition over many tasks.
+        Adaptive execution still splits a heavy partition over many tasks. With `ranges` it is split
+        between keys, so a window over the partition and the key needs no shuffle of its own.
         """
-        return self._placed(rows).hint("rebalance", *self._folder_column())
+        placed = self._placed(rows)
+        if ranges:
+            return placed.repartitionByRange(ranges.tasks, *self._folder_column(), *ranges.key)
+        return placed.hint("rebalance", *self._folder_column())
 
     def compact(self) -> None:
         """Merges the small writes in each partition that has too many."""

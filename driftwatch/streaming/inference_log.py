@@ -1,18 +1,19 @@
 """Streams that store inferences: all of them, their first writes, or their shadow pairs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from driftwatch.config import DEFAULTS, Settings
 from driftwatch.functions.times import period_start
 from driftwatch.operators.inferences import first_writes, shadow_pairs, with_divergence_rate
+from driftwatch.operators.ordered import block_count
 from driftwatch.schema import INFERENCE_LOG
-from driftwatch.session import checkpoint
+from driftwatch.session import checkpoint, pilot_counts
 from driftwatch.sources.feature_store import INFERENCES, FeatureStore
 from driftwatch.sources.history import matching_rows
 from driftwatch.sources.inputs import stream_input
 from driftwatch.sources.manifest import Tag
-from driftwatch.sources.table import by_day, by_id_range
+from driftwatch.sources.table import KeyRanges, by_day, by_id_range
 from driftwatch.sources.workspace import Workspace
 from driftwatch.streaming.batches import add_counts, for_each_batch
 
@@ -25,6 +26,14 @@ HOURLY_LAYOUT = (
     "severity string"
 )
 
+# A task sorts so many logged rows in some 50 MB.
+WRITES_PER_TASK = 2**17
+CROWDED_WRITES = WRITES_PER_TASK // 8
+
+_FOLDERS = by_id_range("subject")
+_KEY = ("subject", "request_id", "model_version")
+_FOLDER_AND_KEY = (_FOLDERS.column, *_KEY)
+
 
 def inference_log_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
@@ -62,8 +71,10 @@ class UniqueInferences:
     """
 
     def __init__(self, workspace: Workspace) -> None:
-        layout = f"{INFERENCE_LOG}, subject bigint, displaces bigint"
-        self._table = workspace.table("unique_inferences", layout, folders=by_id_range("subject"))
+        layout = f"{INFERENCE_LOG}, subject bigint, displaces bigint, {_FOLDERS.column} bigint"
+        # Rows bring their folder along. Were it derived anew, Spark would sort them by it again.
+        folders = _FOLDERS._replace(expression=_FOLDERS.column)
+        self._table = workspace.table("unique_inferences", layout, folders=folders)
         self._table.create()
 
     def read(self) -> DataFrame:
@@ -71,27 +82,53 @@ class UniqueInferences:
         displacing = self._table.read().where("displaces IS NOT NULL")
         displaced = displacing.selectExpr("displaces AS inference_id")
         kept = self._table.read().join(displaced, "inference_id", "left_anti")
-        return kept.drop("subject", "displaces")
+        return kept.drop("subject", "displaces", _FOLDERS.column)
 
     def merge(self, batch: DataFrame, tag: Tag) -> None:
-        """Stores the batch's rows that are new, or lower-numbered than the one kept so far."""
-        subject = F.coalesce("request_id", "inference_id")
-        kept = first_writes(batch, ["model_version"]).withColumn("subject", subject)
+        """Stores the batch's rows that are new, or lower-numbered than the one kept so far.
+
+        One shuffle and one sort serve both to compare the writes and to fill the folders.
+        """
+        arrived = batch.withColumn("subject", F.coalesce("request_id", "inference_id"))
+        arrived = arrived.withColumn(_FOLDERS.column, F.expr(_FOLDERS.expression))
+        arrived, ranges = _evenly_divisible(arrived)
         if self._table.was_written(without=tag):
-            kept = self._new_or_lower(checkpoint(kept), tag)
+            kept = self._new_or_lower(arrived, ranges, tag)
         else:
+            kept = first_writes(self._table.gathered(arrived, ranges=ranges), _FOLDER_AND_KEY)
             kept = kept.withColumn("displaces", F.lit(None))
-        self._table.append(self._table.gathered(kept), tag)
-
-    def _new_or_lower(self, arrived: DataFrame, tag: Tag) -> DataFrame:
-        kind = {"has_request": F.col("request_id").isNotNull()}
-        on = ["subject", *kind, "model_version"]
-        rivals = matching_rows(self._table, arrived, ["subject"], tag).withColumns(kind)
-        lowest = rivals.groupBy(*on).agg(F.min("inference_id").alias("displaces"))
-        compared = arrived.withColumns(kind).join(lowest, on, "left")
+        self._table.append(kept, tag)
+
+    def _new_or_lower(self, arrived: DataFrame, ranges: KeyRanges, tag: Tag) -> DataFrame:
+        """Each id kept so far travels with the batch, as a row of only its key and `displaces`."""
+        subjects = checkpoint(arrived.select("subject", _FOLDERS.column))
+        rivals = matching_rows(self._table, subjects, ["subject"], tag)
+        lowest = (
+            rivals.dropna(subset=["inference_id", "model_version"])
+            .groupBy(*_FOLDER_AND_KEY)
+            .agg(F.min("inference_id").alias("displaces"))
+        )
+        both = arrived.unionByName(lowest, allowMissingColumns=True)
+        gathered = self._table.gathered(both, ranges=ranges)
+        compared = first_writes(gathered, [*_FOLDER_AND_KEY, "displaces"]).withColumn(
+            "displaces", F.min("displaces").over(Window.partitionBy(*_FOLDER_AND_KEY))
+        )
         return compared.where("displaces IS NULL OR inference_id < displaces")
 
 
+def _evenly_divisible(writes: DataFrame) -> tuple[DataFrame, KeyRanges]:
+    """The writes that need comparing, and ranges that give each task about as many.
+
+    An inference written so often that it would crowd a task is reduced to its first write at once.
+    """
+    key, most_tasks = F.xxhash64(*_KEY), block_count(writes.sparkSession)
+    total, commonest = pilot_counts(writes, key, most_tasks)
+    if crowded := [value for value, count in commonest.items() if count >= CROWDED_WRITES]:
+        firsts = first_writes(writes.where(key.isin(crowded)), ["model_version"])
+        writes = writes.where(~key.isin(crowded)).unionByName(firsts)
+    return writes, KeyRanges(_KEY, min(total // WRITES_PER_TASK + 1, most_tasks))
+
+
 def dedup_inference_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -8,7 +8,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from driftwatch.config import DEFAULTS
 from driftwatch.schema import FEATURES, INPUT_LAYOUTS
@@ -146,6 +147,23 @@ def by_key(result: DataFrame, *key: str) -> dict:
     return found
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def record_writes(monkeypatch: pytest.MonkeyPatch) -> list[DataFrame]:
+    """A list that gains every DataFrame written as Parquet from now on."""
+    written, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        written.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return written
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [round(value, 6) for value in row if isinstance(value, float)]
