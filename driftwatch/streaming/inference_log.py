dedup_inference_stream: read without a join when no row was displaced

Symptom: Reading the deduplicated log shuffled every stored row, even when there was none to leave out.
Evidence: The anti-join with the displaced ids caused 47 of the 223 MB of shuffle on 1.84 million rows. Spark drops the join only after it has shuffled the log.
Fix: Look for a displaced id first, which Parquet statistics answer, and join only if there is one. The ids are not broadcast, since their number grows with the log.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 445 -> 456 s, shuffle 4.58 -> 1.75 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.64 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 570 -> 71 MB; at 6 GB of input CPU 1715 -> 1831 s, shuffle 27.70 -> 10.48 GB, spill 8.32 -> 8.56 GB, read 4.82 -> 9.81 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 1107 -> 1074 MB; with hot keys, at 1 GB of input CPU 403 -> 438 s, shuffle 4.57 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 1.63 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 570 -> 71 MB.

@@ -79,9 +79,11 @@ class UniqueInferences:
 
     def read(self) -> DataFrame:
         """The kept rows, with all their columns."""
-        displacing = self._table.read().where("displaces IS NOT NULL")
-        displaced = displacing.selectExpr("displaces AS inference_id")
-        kept = self._table.read().join(displaced, "inference_id", "left_anti")
+        kept = self._table.read()
+        displaced = kept.where("displaces IS NOT NULL").selectExpr("displaces AS inference_id")
+        # Spark would shuffle the whole log before it found that there is nothing to leave out.
+        if not displaced.isEmpty():
+            kept = kept.join(displaced, "inference_id", "left_anti")
         return kept.drop("subject", "displaces", _FOLDERS.column)
 
     def merge(self, batch: DataFrame, tag: Tag) -> None:

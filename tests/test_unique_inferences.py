@@ -33,6 +33,12 @@ def test_a_batch_is_shuffled_and_sorted_once(spark, workspace, monkeypatch):
     assert (later.count("- Exchange "), later.count("Sort [")) == (2, 1)
 
 
+def test_a_log_without_displaced_rows_is_read_without_a_join(spark, workspace):
+    found = merged(workspace, writes(spark, (1, 7, "9")), writes(spark, (2, 7, "9"), (3, 8, "9")))
+    assert "Join" not in plan_of(found) and "Exchange" not in plan_of(found)
+    assert sorted(row.inference_id for row in found.collect()) == [1, 3]
+
+
 @pytest.mark.parametrize("cut", [0, 4, 10])
 def test_null_requests_repeated_ids_and_empty_batches(spark, workspace, cut):
     rows = [
