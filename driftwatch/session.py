score_batch_to_log: store a log that is grouped by day without a shuffle

Symptom: Scoring 160,000 rows into a log of 1.84 million wrote and read 195 MB of shuffle, over four times the input.
Evidence: 168 MB came from gathering the earlier rows by day, although each of their files covered only a few days.
Fix: On the log's first write, count each task's rows by day. If they make few, well-filled files, write them where they lie with one open file per day, which needs no sort either; otherwise gather them as before. The writer setting lives in a copy of the session.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 360 -> 325 s, shuffle 1.95 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.66 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 268 -> 71 MB; at 6 GB of input CPU 1171 -> 889 s, shuffle 11.64 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.92 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 302 -> 235 MB; with hot keys, at 1 GB of input CPU 361 -> 362 s, shuffle 1.98 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.66 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 268 -> 38 MB.

@@ -8,6 +8,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,6 +18,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 PILOT_ROWS_PER_PART = 100
 PILOT_ONE_IN = 1_000
 
+_FIXED_SETTING_ERRORS = ("CANNOT_MODIFY_CONFIG", "CANNOT_MODIFY_STATIC_CONFIG")
+
 
 class TooLargeError(RuntimeError):
     """Something that has to fit into one process, such as a model, is beyond its bound."""
@@ -41,6 +44,28 @@ def local_session(cores: int | str = "*", conf: Mapping[str, str] | None = None)
     return builder.config(map=options).getOrCreate()
 
 
+def session_like(spark: SparkSession, settings: Mapping[str, Any]) -> SparkSession:
+    """A copy of the session with some settings changed, which jobs on the original never see."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        try:
+            session.conf.set(key, value)
+        except AnalysisException as error:
+            # Such a setting belongs to the Spark context, which both sessions share.
+            if error.getCondition() not in _FIXED_SETTING_ERRORS:
+                raise
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, Any]) -> DataFrame:
+    """The same rows in a copy of their session, for settings that only their query may have."""
+    session = session_like(rows.sparkSession, settings)
+    dataset = getattr(session._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(session._jsparkSession, rows._jdf.logicalPlan()), session)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, made the session's checkpoint folder if it has none.
 

@@ -107,8 +107,9 @@ class FeatureStore:
         """Adds inferences that bring their own ids, except those that the log has already."""
         log, identity = self._tables[INFERENCES], ["inference_id", "logged_at", "model_version"]
         require_columns(rows, identity)
-        fresh = unseen_rows(rows, identity, tag, log)
-        log.append(log.gathered(fresh.withColumn("scored_here", F.lit(False))), tag)
+        fresh = unseen_rows(rows, identity, tag, log).withColumn("scored_here", F.lit(False))
+        # Only the comparison with earlier rows moves them out of the tasks that read them.
+        log.append(log.gathered(fresh, as_read=not log.was_written(without=tag)), tag)
 
     def log_inferences(
         self, scored: DataFrame, order: Sequence[str], at: datetime, tag: str = ""

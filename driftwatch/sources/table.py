@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from driftwatch.session import local_frame
+from driftwatch.session import local_frame, with_settings
 from driftwatch.sources import files
 from driftwatch.sources.manifest import WHOLE, Manifest, Tag, Write
 
@@ -26,6 +26,12 @@ MAX_UNMERGED_WRITES = 8
 ID_RANGE_BITS = 20
 ID_RANGE_FOLDERS = 1_024
 
+# Rows are written where they lie if a task needs fewer open files than this, which take a few MB
+# each, and if the average file gets so many rows.
+MAX_OPEN_FILES = 32
+MIN_ROWS_PER_FILE = 10_000
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+
 _COMMIT = "commit"
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
@@ -150,15 +156,22 @@ class Table:
         live = self._live(without)
         return self._rows_of(live if parts is None else _within(live, parts))
 
-    def gathered(self, rows: DataFrame, *, ranges: KeyRanges | None = None) -> DataFrame:
+    def gathered(
+        self, rows: DataFrame, *, ranges: KeyRanges | None = None, as_read: bool = False
+    ) -> DataFrame:
         """The rows arranged to make few files, for when a shuffle has scattered every partition.
 
         Adaptive execution still splits a heavy partition over many tasks. With `ranges` it is split
         between keys, so a window over the partition and the key needs no shuffle of its own.
+
+        Rows that are still `as_read` from files are cheap to count by task. If they make few files
+        as they lie, they are neither shuffled nor sorted: a task keeps a file open per partition.
         """
         placed = self._placed(rows)
         if ranges:
             return placed.repartitionByRange(ranges.tasks, *self._folder_column(), *ranges.key)
+        if as_read and self._makes_few_files(placed):
+            return with_settings(placed, {OPEN_FILES_SETTING: MAX_OPEN_FILES})
         return placed.hint("rebalance", *self._folder_column())
 
     def compact(self) -> None:
@@ -221,6 +234,18 @@ class Table:
             return rows
         return rows.withColumn(self.folders.column, F.expr(self.folders.expression))
 
+    def _makes_few_files(self, placed: DataFrame) -> bool:
+        by_file = placed.groupBy(F.spark_partition_id().alias("task"), *self._folder_column())
+        by_task = (
+            by_file.count()
+            .groupBy("task")
+            .agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
+        )
+        few_at_once = F.max("files") < MAX_OPEN_FILES
+        one_task = F.count("*") == 1
+        well_filled = F.sum("rows") >= F.sum("files") * MIN_ROWS_PER_FILE
+        return bool(by_task.agg(few_at_once & (one_task | well_filled)).first()[0])
+
     def _kinds(self) -> dict[str, str]:
         kinds = {field.name: field.dataType.simpleString() for field in self.schema}
         return kinds | ({self.folders.column: self.folders.kind} if self.folders else {})

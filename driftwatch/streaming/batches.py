@@ -9,13 +9,12 @@ checkpoint fails instead of mistaking new batches for old ones.
 from collections.abc import Callable, Sequence
 from functools import cache
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from driftwatch.config import StreamSettings
-from driftwatch.session import checkpoint
+from driftwatch.session import checkpoint, session_like
 from driftwatch.sources import files
 from driftwatch.sources.history import matching_rows, unseen_rows
 from driftwatch.sources.manifest import Tag
@@ -24,8 +23,6 @@ from driftwatch.sources.workspace import Workspace
 
 SMALL_STATE_PARTITIONS = 8
 
-_FIXED_SETTING_ERRORS = ("CANNOT_MODIFY_CONFIG", "CANNOT_MODIFY_STATIC_CONFIG")
-
 
 def for_each_batch(
     rows: DataFrame,
@@ -54,16 +51,7 @@ def small_state_session(spark: SparkSession) -> SparkSession:
 
     Spark commits a state store for every shuffle partition in every batch, even an empty one.
     """
-    session = spark.newSession()
-    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        try:
-            session.conf.set(key, value)
-        except AnalysisException as error:
-            # Such a setting belongs to the Spark context, which both sessions share.
-            if error.getCondition() not in _FIXED_SETTING_ERRORS:
-                raise
-    session.conf.set("spark.sql.shuffle.partitions", SMALL_STATE_PARTITIONS)
-    return session
+    return session_like(spark, {"spark.sql.shuffle.partitions": SMALL_STATE_PARTITIONS})
 
 
 def keep_updated(
