score_batch_to_log: write a batch of one day from the tasks that number it

Symptom: A scored batch was shuffled twice on its way into the log.
Evidence: For 160,000 rows, numbering wrote 14 MB of shuffle and gathering by day another 14 MB, although a batch without its own times belongs to a single day.
Fix: Such a batch stays where numbering left it, one file per task. Its time is set again after the write's measuring step, so Spark doesn't sort by the constant day. A batch with its own times is gathered as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 360 -> 325 s, shuffle 1.95 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.66 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 268 -> 71 MB; at 6 GB of input CPU 1171 -> 889 s, shuffle 11.64 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.92 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 302 -> 235 MB; with hot keys, at 1 GB of input CPU 361 -> 362 s, shuffle 1.98 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.66 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 268 -> 38 MB.

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from driftwatch.functions.times import moment
@@ -127,7 +127,9 @@ class FeatureStore:
         )
         last = self._highest_inference_id()
         numbered = number_in_order(complete, order, "inference_id", last + 1)
-        return self._log_own(self._tables[INFERENCES].gathered(numbered), last, tag)
+        shared_time = {"logged_at": moment(at)} if "logged_at" in absent else {}
+        by_day = self._tables[INFERENCES].gathered(numbered, one_part=bool(shared_time))
+        return self._log_own(by_day, last, tag, **shared_time)
 
     def log_served(self, scored: DataFrame, tag: Tag) -> None:
         """Adds a stream's scores under new ids, which have gaps and so need no count and no sort.
@@ -150,10 +152,12 @@ class FeatureStore:
         self.take_over_log(self._workspace.path)
         return _highest(log.read(), "inference_id", 0) if log.was_written() else 0
 
-    def _log_own(self, numbered: DataFrame, last: int, tag: Tag | str) -> DataFrame:
+    def _log_own(
+        self, numbered: DataFrame, last: int, tag: Tag | str, **constants: Column
+    ) -> DataFrame:
         log, marked = self._tables[INFERENCES], numbered.withColumn("scored_here", F.lit(True))
         highest = F.greatest(F.max("inference_id"), F.lit(last))
-        stored, (last,) = log.append_measured(marked, tag, highest)
+        stored, (last,) = log.append_measured(marked, tag, highest, **constants)
         self._highest_ids = {log.revision(): last}
         return stored
 

@@ -135,15 +135,19 @@ class Table:
         return self._rows_of([self._write(self._manifest(), rows, 0, _as_tag(tag))])
 
     def append_measured(
-        self, rows: DataFrame, tag: Tag | str, *aggregates: Column
+        self, rows: DataFrame, tag: Tag | str, *aggregates: Column, **constants: Column
     ) -> tuple[DataFrame, list[Any]]:
-        """As `append`, and aggregates of the stored rows, which are taken while writing them."""
+        """As `append`, and aggregates of the stored rows, which are taken while writing them.
+
+        Measuring hides from Spark which columns are `constants`. Those named are set again after
+        it, so that rows aren't sorted by a partition which they all share.
+        """
         if self.has(tag):
             stored = self.append(rows, tag)
             return stored, list(stored.agg(*aggregates).first())
         observation, names = Observation(), [f"value_{n}" for n in range(len(aggregates))]
         named = (aggregate.alias(name) for aggregate, name in zip(aggregates, names, strict=True))
-        stored = self.append(rows.observe(observation, *named), tag)
+        stored = self.append(rows.observe(observation, *named).withColumns(constants), tag)
         return stored, list(map(observation.get.__getitem__, names))
 
     def read(self, without: Tag | str = "", parts: Collection[str] | None = None) -> DataFrame:
@@ -157,7 +161,12 @@ class Table:
         return self._rows_of(live if parts is None else _within(live, parts))
 
     def gathered(
-        self, rows: DataFrame, *, ranges: KeyRanges | None = None, as_read: bool = False
+        self,
+        rows: DataFrame,
+        *,
+        ranges: KeyRanges | None = None,
+        as_read: bool = False,
+        one_part: bool = False,
     ) -> DataFrame:
         """The rows arranged to make few files, for when a shuffle has scattered every partition.
 
@@ -166,8 +175,11 @@ class Table:
 
         Rows that are still `as_read` from files are cheap to count by task. If they make few files
         as they lie, they are neither shuffled nor sorted: a task keeps a file open per partition.
+        Rows from a shuffle that all belong in `one_part` stay too, since a task makes one file.
         """
         placed = self._placed(rows)
+        if one_part:
+            return placed
         if ranges:
             return placed.repartitionByRange(ranges.tasks, *self._folder_column(), *ranges.key)
         if as_read and self._makes_few_files(placed):

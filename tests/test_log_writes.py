@@ -4,6 +4,8 @@ from datetime import datetime, timedelta
 
 import pytest
 
+from driftwatch.schema import INFERENCE_LOG
+from driftwatch.session import local_frame
 from driftwatch.sources import table as table_module
 from driftwatch.sources.feature_store import INFERENCES, FeatureStore
 from driftwatch.sources.inputs import read_given
@@ -58,3 +60,24 @@ def test_repeated_ids_and_null_rows_are_taken_over_as_they_are(take_over):
 def test_an_empty_log_is_taken_over(take_over):
     _, file_count = take_over([])
     assert file_count == 0
+
+
+@pytest.mark.parametrize("own_times", [False, True])
+def test_a_numbered_batch_is_shuffled_again_only_if_it_has_its_own_times(
+    spark, workspace, monkeypatch, own_times
+):
+    batch = local_frame(spark, on_days(0, 1, 0, 1) * 2, INFERENCE_LOG)
+    batch = batch if own_times else batch.drop("logged_at")
+    written = record_writes(monkeypatch)
+    stored = FeatureStore(workspace).log_inferences(batch, ["inference_id"], datetime(2025, 5, 2))
+    plan = plan_of(written[0].sortWithinPartitions("event_date"))
+    assert plan.count("- Exchange ") == plan.count("Sort [") == (2 if own_times else 1)
+    assert len(stored.inputFiles()) == (2 if own_times else 1)
+    assert sorted(row.inference_id for row in stored.collect()) == list(range(1, 9))
+
+
+def test_an_empty_batch_without_times_adds_nothing(spark, workspace, tmp_path):
+    add_file(tmp_path, "inference_log", [])
+    store, batch = FeatureStore(workspace), read_given(spark, str(tmp_path), "inference_log")
+    stored = store.log_inferences(batch.drop("logged_at"), ["inference_id"], datetime(2025, 5, 2))
+    assert stored.isEmpty() and store.inference_count() == 0
