score_batch_to_log: keep files that are open side by side small in memory

Symptom: Storing a log without a shuffle took more executor memory than sorting it had.
Evidence: Executors reached 1,789 MB although tasks reported 18 MB. Each open Parquet file holds a page and a dictionary per column, which task memory doesn't count.
Fix: That write uses pages and dictionaries of at most 64 KB, and pages of at most 2,000 rows. Other writes keep their settings.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 360 -> 325 s, shuffle 1.95 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.66 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 268 -> 71 MB; at 6 GB of input CPU 1171 -> 889 s, shuffle 11.64 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 3.92 GB, longest task 11 -> 20 s, peak JVM execution memory of a task 302 -> 235 MB; with hot keys, at 1 GB of input CPU 361 -> 362 s, shuffle 1.98 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.66 GB, longest task 7 -> 14 s, peak JVM execution memory of a task 268 -> 38 MB.

@@ -32,6 +32,13 @@ MAX_OPEN_FILES = 32
 MIN_ROWS_PER_FILE = 10_000
 OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
 
+# Every open file holds an unfinished page and a dictionary of each column in memory.
+SMALL_PAGES = {
+    "parquet.page.size": 2**16,
+    "parquet.page.row.count.limit": 2_000,
+    "parquet.dictionary.page.size": 2**16,
+}
+
 _COMMIT = "commit"
 _NULL_PART = "__HIVE_DEFAULT_PARTITION__"
 
@@ -183,7 +190,7 @@ class Table:
         if ranges:
             return placed.repartitionByRange(ranges.tasks, *self._folder_column(), *ranges.key)
         if as_read and self._makes_few_files(placed):
-            return with_settings(placed, {OPEN_FILES_SETTING: MAX_OPEN_FILES})
+            return with_settings(placed, {OPEN_FILES_SETTING: MAX_OPEN_FILES, **SMALL_PAGES})
         return placed.hint("rebalance", *self._folder_column())
 
     def compact(self) -> None:

@@ -1,7 +1,9 @@
 """How rows get into the inference log's folders by day."""
 
 from datetime import datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from driftwatch.schema import INFERENCE_LOG
@@ -42,6 +44,14 @@ def test_files_of_a_few_days_each_are_stored_without_a_shuffle(spark, take_over,
     assert spark.conf.get(OPEN_FILES_SETTING) == "0"
 
 
+def test_files_that_are_open_side_by_side_keep_their_dictionaries_small(take_over, workspace):
+    take_over(people(40_000, request_id=lambda i: i // 2 * 7**20 % 2**63))
+    [file] = Path(workspace.path).rglob("*.parquet")
+    requests = pq.read_metadata(file).row_group(0).column(2)
+    assert requests.path_in_schema == "request_id"
+    assert requests.data_page_offset - requests.dictionary_page_offset < 70_000
+
+
 def test_rows_that_would_make_many_small_files_are_gathered(take_over):
     written, file_count = take_over(*[on_days(0, 1, 2)] * 3)
     assert "Exchange" in plan_of(written) and file_count == 3
